@@ -1,0 +1,131 @@
+"""Following the crawl as pages arrive. Order of arrival and batch boundaries do not matter."""
+
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from topcut.functions.urls import EVENTS_URL
+from topcut.ingest import extraction
+from topcut.ingest.cleaning import clean_appearances
+from topcut.ingest.pages import FETCH_ORDER, current_pages
+from topcut.ingest.rejects import REJECTS
+from topcut.operators.ordering import in_slices, with_previous
+from topcut.session import concurrently
+from topcut.sources.inputs import stream_table
+from topcut.sources.scratch import materialize
+from topcut.sources.warehouse import Draft, Warehouse
+from topcut.streaming.runner import CATCH_UP, Pace, keep_current
+from topcut.tables import APPEARANCES, SITE_PAGES, Table
+
+LIVE_APPEARANCES = APPEARANCES.variant("live_appearances", page_id="bigint")
+LIVE_PAGE_REJECTS = replace(REJECTS, name="live_rejected_pages", order=("event_id",))
+
+# Which page each tournament's results come from, remembered also if that page gave none.
+APPLIED_PAGES = Table(
+    "applied_pages",
+    {"event_id": "bigint", "fetched_at": "timestamp", "page_id": "bigint"},
+    key=("event_id",),
+    order=("event_id",),
+)
+
+FETCH_LOG = Table(
+    "fetch_log", {"url": "string", "fetched_at": "timestamp", "page_id": "bigint", "digest": "binary"}
+)
+PAGE_STATUS = Table(
+    "page_status",
+    {
+        "url": "string",
+        "n_fetches": "bigint",
+        "n_failed": "bigint",
+        "n_changes": "bigint",
+        "last_changed_at": "timestamp",
+        "is_failing": "boolean",
+    },
+    key=("url",),
+    order=("url",),
+)
+
+
+def stream_page_ingest(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    events_url: str = EVENTS_URL,
+) -> DataFrame:
+    """Parse tournament pages as they are fetched and keep an appearances table current.
+
+    A newer page replaces all results and rejects of an older one, even if it has none itself.
+    A failed fetch, or an older page that arrives late, changes nothing.
+    """
+    warehouse = Warehouse(spark, target)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return extraction.parse_site_pages(current_pages(batch, "event", events_url=events_url))
+
+    def drafts_for(parsed: DataFrame) -> list[Draft]:
+        fetch = F.struct(*FETCH_ORDER)
+        applied = warehouse.read(APPLIED_PAGES).select("event_id", fetch.alias("applied"))
+        newer = materialize(
+            parsed.where(F.col("row_no") == extraction.WHOLE_PAGE)
+            .join(applied, "event_id", "left")
+            .where(F.col("applied").isNull() | (fetch > F.col("applied")))
+            .select(*APPLIED_PAGES.columns)
+        )
+        events = newer.select("event_id")
+        parsed = parsed.join(events, "event_id", "left_semi")
+        rows, rejects = clean_appearances(extraction.standings(parsed))
+        changes = {
+            LIVE_APPEARANCES: rows.join(newer, "event_id"),
+            LIVE_PAGE_REJECTS: rejects.unionByName(extraction.unreadable(parsed)),
+            APPLIED_PAGES: newer,
+        }
+        merges = [partial(warehouse.draft_merge, *change, events) for change in changes.items()]
+        return concurrently(spark, merges)
+
+    pages = stream_table(spark, source, SITE_PAGES, pace.files_per_batch)
+    keep_current("page_ingest", pages, warehouse, drafts_for, pace, condense=parse)
+    return warehouse.read(LIVE_APPEARANCES)
+
+
+def stream_page_changes(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep, for each address, how often its page really changed and whether fetches are failing.
+
+    A late fetch can land between any two earlier ones, so the whole history matters. It is kept
+    as a table of digests rather than as per-address state, which one busy address would outgrow.
+    Each batch recounts only the addresses that it touches.
+    """
+    warehouse = Warehouse(spark, target)
+
+    def drafts_for(fetches: DataFrame) -> list[Draft]:
+        log = warehouse.draft_append(FETCH_LOG, fetches)
+        urls = materialize(fetches.select("url").distinct())
+        status = _page_status(warehouse.read_draft(log).join(urls, "url", "left_semi"))
+        return [log, warehouse.draft_merge(PAGE_STATUS, status, urls)]
+
+    pages = stream_table(spark, source, SITE_PAGES, pace.files_per_batch)
+    fetches = FETCH_LOG.conform(pages.withColumn("digest", F.unhex(F.sha2("html", 256))))
+    keep_current("page_changes", fetches, warehouse, drafts_for, pace)
+    return warehouse.read(PAGE_STATUS)
+
+
+def _page_status(fetches: DataFrame) -> DataFrame:
+    # Failed fetches are ordered apart, so that a page is compared with the last one that loaded.
+    fetches = fetches.withColumn("failed", F.col("digest").isNull())
+    ordered = in_slices(fetches, "url", "failed", *FETCH_ORDER)
+    changed = F.col("digest") != F.col("previous.digest")
+    return (
+        with_previous(ordered, ["url", "failed"], "digest")
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.count_if("failed").alias("n_failed"),
+            F.count_if(changed).alias("n_changes"),
+            F.max(F.when(changed, F.col("fetched_at"))).alias("last_changed_at"),
+            F.max_by("failed", F.struct(*FETCH_ORDER)).alias("is_failing"),
+        )
+    )
