@@ -20,8 +20,8 @@ PRIOR_TEAMS = 5
 def team_completion(spark: SparkSession, source: str, from_year: int = FORECAST_FROM) -> DataFrame:
     """Suggest the missing member of each team of 2024 or later, hiding each member in turn.
 
-    Earlier teams give rules such as "teams with X also hold Y", and rules without an X from plain
-    popularity. The suggestion is the Y of the most reliable rule that the visible members trigger.
+    Earlier teams give rules such as "teams with X also hold Y". The suggestion is the Y of the most
+    reliable rule that the visible members trigger, or the most popular name if there is none.
     """
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
     teams = materialize(lineups(appearances).join(dated_events(tournaments), "event_id"))
@@ -57,7 +57,7 @@ def _with_cues(teams: DataFrame) -> DataFrame:
 
 
 def _best_rules(teams: DataFrame, per_cue: int) -> DataFrame:
-    """Per trigger, its most reliable `rules`, each with the `doubt` left in it."""
+    """Per trigger, its most reliable `rules`, as structs that sort from best to worst."""
     age = F.datediff(teams.select(F.max("played_on")).scalar(), "played_on")
     cued = _with_cues(teams.select("members", F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight")))
     triggered = cued.groupBy("trigger").agg(F.sum("weight").alias("triggered"))
@@ -67,11 +67,13 @@ def _best_rules(teams: DataFrame, per_cue: int) -> DataFrame:
         .groupBy("trigger", "name")
         .agg(F.sum("weight").alias("confirmed"))
     )
+    by_doubt = Window.partitionBy("trigger").orderBy("doubt", "name")
+    rule = F.struct(F.isnull("trigger.cue").alias("is_last_resort"), "doubt", "name", "trigger.cue")
     return (
         join_back(confirmed, triggered, "trigger")
         .withColumn("doubt", 1 - F.col("confirmed") / (F.col("triggered") + PRIOR_TEAMS))
-        .withColumn("place", F.row_number().over(Window.partitionBy("trigger").orderBy("doubt", "name")))
+        .withColumn("place", F.row_number().over(by_doubt))
         .where(F.col("place") <= per_cue)
         .groupBy("trigger")
-        .agg(F.collect_list(F.struct("doubt", "name", "trigger.cue")).alias("rules"))
+        .agg(F.collect_list(rule).alias("rules"))
     )

@@ -15,6 +15,16 @@ JOB_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
+NEW_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat more generated classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -27,8 +37,8 @@ def apply_job_defaults(spark: SparkSession) -> None:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and partition counts are left to the launcher."""
-    base = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = SparkSession.builder.appName(name).config(map=base | dict(settings or {})).getOrCreate()
+    chosen = NEW_SESSION_DEFAULTS | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     apply_job_defaults(spark)
     return spark
 
