@@ -25,12 +25,12 @@ SPECIES = [
 ]
 COMMON_NAMES = ["Aster", "Birch", "Cedar", "Elm", "Fern", "Iron Fern", "Alpine Cedar", "Dahlia"]
 ODD_NAMES = [
-    *("Elm Elm", "Red Elm Form", "Elm-Wash", "elm", "Elm ", " Elm", "Elm X", "Aster Birch"),
+    *("Elm Elm", "Red Elm Form", "Elm-Wash", "elm", "Elm ", " Elm", "Elm\xa0X", "Aster Birch"),
     *("a%b", "axb", "x_y\\", "Tail\n", "Tail", "", " ", "Astr", "Birhc", "DAHLIAAA", "A|B", "Ｚ"),
     *("🌿 Ñandú", "Old 🌿 Ñandú", "🌱 ñandu", "Great " * 300 + "Iron Fern"),
 ]
 PLAYERS = [
-    *("Ana", "ana", "Ana ", "\tANA\r\n", "Zoë", "Zoë", "Bo Li", "Bo  Li", "", " "),
+    *("Ana", "ana", "Ana ", "\tANA\r\n", "Zoë", "Zoe\u0308", "Bo Li", "Bo\xa0 Li", "", " "),
     *("Cy", "Di", "Ｅｄ", "😀", "O'Neil", "Мария"),
 ]
 COUNTRIES = ["Peru", "Peru", "Chile", "chile", "Åland & Co", "", None]
@@ -50,7 +50,7 @@ ERAS = ["gen_4", "gen_8", "gen_9", "gen_9", "gen_9", "gen_10", "gen_4\n", "a/b=c
 PLACEMENTS = [1, 1, 2, 2, 3, 5, 8, 9, 17, 0, -1, 2**31 - 1, -(2**31)]
 NUMBERS = [
     *("1", "1", "2", "3", "8", "9", " 1", "+2", "-1", "007\n", "2147483647", "0" * 30 + "4"),
-    *("2147483648", "5.0", "1,024", "1e2", "١", " 1", "DQ", "", None),
+    *("2147483648", "5.0", "1,024", "1e2", "١", "\xa01", "DQ", "", None),
 ]
 RULESET_ERAS = [("Old Rules", "gen_4"), ("New Rules", "gen_9"), ("A & B", "gen_8")]
 RULESETS = [*(label for label, _ in RULESET_ERAS * 4), "", "", "new rules", "New Rules ", None]
@@ -77,7 +77,8 @@ def _tournament(draw, event_id, n):
     date = NON_DATES[n] if n < len(NON_DATES) else DATES[n % len(DATES)]
     size = draw.choice([None, 0, -3, 2, 7, 8, 30, 2**31 - 1])
     winner = draw.choice([*PLAYERS, None])
-    return event_id, date, draw.choice(COUNTRIES), draw.choice(TITLES), size, winner, draw.choice(ERAS)
+    country, title = draw.choice(COUNTRIES), draw.choice(TITLES)
+    return event_id, date, country, title, size, winner, draw.choice(ERAS)
 
 
 def _members(draw):
@@ -107,14 +108,16 @@ def _scraped_tournaments(draw):
             + (draw.choice(NUMBERS), draw.choice(PLAYERS), draw.choice(RULESETS))
             for _ in range(2)
         ] + [(None,) * 6] * (event_id % 5 == 0)
-        for minutes in draw.sample(range(0, 1500, 30), 25 if event_id == 20 else draw.randint(1, 4)):
+        n_readings = 25 if event_id == 20 else draw.randint(1, 4)
+        for minutes in draw.sample(range(0, 1500, 30), n_readings):
             rows.append((event_id, at(minutes), *draw.choice(versions)))
     return _delivered(draw, rows)
 
 
 def _standing(draw):
     members = draw.choice([_members(draw)] * 6 + [None, [], [""], [None, "Elm", "", "Elm", " "]])
-    return draw.choice(NUMBERS), draw.choice([*PLAYERS[:5], "", None]), draw.choice(COUNTRIES), members
+    placement, player = draw.choice(NUMBERS), draw.choice([*PLAYERS[:5], "", None])
+    return placement, player, draw.choice(COUNTRIES), members
 
 
 def _scraped_standings(draw):
@@ -122,7 +125,8 @@ def _scraped_standings(draw):
     for event_id in [20, *range(28, 52)]:
         pool = [_standing(draw) for _ in range(9)]
         pool.append((*pool[0][:2], "Elsewhere", pool[0][3]))
-        for minutes in draw.sample(range(0, 1500, 30), 12 if event_id == 20 else draw.randint(1, 3)):
+        n_readings = 12 if event_id == 20 else draw.randint(1, 3)
+        for minutes in draw.sample(range(0, 1500, 30), n_readings):
             moment = at(minutes + draw.choice([0, 0, 1e-6 / 60]))
             page = draw.sample(pool, draw.randint(1, len(pool)))
             rows += [(event_id, moment, row_no, *row) for row_no, row in enumerate(page)]
@@ -151,7 +155,8 @@ def standings_row(placement, player, country, members):
 
 
 def site_page(rows, ruleset=None):
-    box = "" if ruleset is None else f'<p class="x infobox-text"><a>{escape(ruleset)}</a><a>Map</a></p>'
+    links = "" if ruleset is None else f"<a>{escape(ruleset)}</a><a>Map</a>"
+    box = links and f'<p class="x infobox-text">{links}</p>'
     decoys = '<!-- <i class="table"> --><table class="data-table"><tbody><tr><td>Day 1</table>'
     return f'<body>{box}{decoys}<table class="wide table"><tbody>{"".join(rows)}</tbody></table>'
 
@@ -175,7 +180,8 @@ def _damaged(draw, html):
 
 def _site_pages(draw):
     def listing(event_id):
-        href = draw.choice([f"/{event_id}"] * 8 + [f"x/00{event_id}", f"/{event_id}/", "/" + "9" * 19])
+        odd_links = [f"x/00{event_id}", f"/{event_id}/", "/" + "9" * 19]
+        href = draw.choice([f"/{event_id}"] * 8 + odd_links)
         title, size = draw.choice(TITLES) or "", draw.choice(NUMBERS[:14])
         return index_row(href, title, size, draw.choice(COUNTRIES))
 
@@ -190,7 +196,9 @@ def _site_pages(draw):
     addresses = [f"{EVENTS}{event_id}/" for event_id in [0, *range(4, 36)]]
     addresses += [f"{EVENTS}07/", f"{EVENTS}7", f"{EVENTS}7/\n", f"{EVENTS}7/teams/", EVENTS, ""]
     for url in addresses:
-        copies = [site_page([standing() for _ in range(6)], draw.choice(RULESETS)) for _ in range(2)]
+        copies = [
+            site_page([standing() for _ in range(6)], draw.choice(RULESETS)) for _ in range(2)
+        ]
         fetches += [(url, draw.choice(copies)) for _ in range(draw.randint(1, 4))]
     fetches = [(url, _damaged(draw, html)) for url, html in fetches] + [(f"{EVENTS}3/", None)]
     fetches.append((f"{EVENTS}?page=all", site_page([index_row("/2"), index_row("/3")])))
@@ -211,7 +219,9 @@ def _catalog_pages():
         ["#????", picture, "Unknown", "None"],
         ["#152", picture, "Cedar", "Grass"],
     )
-    nested = catalog_table(["#494", picture, "Elm", "Ghost"], ["#906", picture, "Iron Fern\n", "Steel"])
+    nested = catalog_table(
+        ["#494", picture, "Elm", "Ghost"], ["#906", picture, "Iron Fern\n", "Steel"]
+    )
     second = (
         f"<table><tr><td>{nested}</td></tr></table>"
         + catalog_table(["#1", picture, "Later Aster", "Fire"], ["#1200", picture, "Elm", "Ice"])

@@ -51,7 +51,8 @@ class Source:
             if name in rows_by_table or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
                 schema = pa.schema({c: ARROW_TYPES[kind] for c, kind in table.columns.items()})
-                rows = [dict(zip(schema.names, r, strict=True)) for r in rows_by_table.get(name, [])]
+                values = rows_by_table.get(name, [])
+                rows = [dict(zip(schema.names, row, strict=True)) for row in values]
                 number = len(list(folder.iterdir()))
                 pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{number}.parquet")
                 # Streams take files in the order of their modification times.

@@ -14,7 +14,7 @@ def test_help_lists_every_job():
     assert all(name in build_parser().format_help() for name in JOBS)
 
 
-def test_folders_come_from_the_environment_and_scoring_from_a_file(spark, source, target, monkeypatch):
+def test_settings_come_from_the_environment_and_a_file(spark, source, target, monkeypatch):
     source.add(species=SPECIES, appearances=team(1, 1, "Ana", ["Aster"]))
     monkeypatch.setenv("TOPCUT_SOURCE", source.path)
     monkeypatch.setenv("TOPCUT_TARGET", target)
@@ -42,3 +42,23 @@ def test_a_job_that_stores_tables_needs_a_target(monkeypatch):
     monkeypatch.delenv("TOPCUT_TARGET", raising=False)
     with pytest.raises(SystemExit):
         main(["full_refresh", "--source", "anywhere"])
+
+
+def test_status_tells_current_from_superseded_folders(spark, target, capsys):
+    numbers = Table("numbers", {"id": "bigint"})
+    warehouse = Warehouse(spark, target)
+    old, pending, current = (warehouse.draft(numbers, spark.range(1)) for _ in range(3))
+    warehouse.publish(old)
+    warehouse.publish(current, unfinished=pending.paths)
+    assert main(["status", "--target", target]) == 0
+    status = json.loads(capsys.readouterr().out)
+    assert status["tables"] == {"numbers": current.paths}
+    assert status["superseded"] == [f"{target}/{old.paths[0]}"]
+
+
+def test_input_with_the_wrong_columns_is_refused(spark, source, target, capsys):
+    other_table = (source.folder / "species.parquet" / "0.parquet").read_bytes()
+    (source.folder / "appearances.parquet" / "0.parquet").write_bytes(other_table)
+    assert main(["greatness_ranking", "--source", source.path, "--target", target]) == 1
+    assert "lacks the columns event_id" in capsys.readouterr().err
+    assert not Warehouse(spark, target).holds(RANKING)

@@ -76,7 +76,8 @@ def test_both_ways_to_find_winners_agree_where_they_meet(spread_out, awkward):
 def test_nearest_winner_of_teams_with_dozens_of_members(spark, source):
     names = [f"m{n}" for n in range(70)]
     sizes = {1: 70, 2: 40, 3: 13, 4: 7, 5: 6}
-    source.add(appearances=[r for n, size in sizes.items() for r in team(n, 1, "Ana", names[:size])])
+    for event_id, size in sizes.items():
+        source.add(appearances=team(event_id, 1, "Ana", names[:size]))
     assert_every_team_gets_its_best_winner(approx_nearest_winner(spark, source.path), source)
 
 

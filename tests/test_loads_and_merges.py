@@ -33,7 +33,8 @@ def quarantined(spark, target, table):
 
 
 def test_rejected_tournaments_are_quarantined_or_fail_a_strict_load(spark, source, target):
-    source.add(ruleset_eras=RULESET_ERAS, scraped_tournaments=[reading(1, 0), reading(2, 0, ruleset="")])
+    official, unofficial = reading(1, 0), reading(2, 0, ruleset="")
+    source.add(ruleset_eras=RULESET_ERAS, scraped_tournaments=[official, unofficial])
     assert loads.load_tournaments(spark, source.path, target, strict=True).count() == 1
 
     source.add(scraped_tournaments=[reading(1, 5, ruleset="new rules")])
@@ -45,7 +46,11 @@ def test_rejected_tournaments_are_quarantined_or_fail_a_strict_load(spark, sourc
     assert loads.load_tournaments(spark, source.path, target).count() == 0
     assert_same_rows(
         quarantined(spark, target, TOURNAMENT_REJECTS),
-        [(1, "unknown_ruleset", "new rules"), (3, "bad_num_players", "1,024"), (4, "missing_ruleset", None)],
+        [
+            (1, "unknown_ruleset", "new rules"),
+            (3, "bad_num_players", "1,024"),
+            (4, "missing_ruleset", None),
+        ],
     )
 
 
@@ -57,7 +62,7 @@ def test_the_topmost_repeat_counts_and_unusable_standings_are_quarantined(spark,
         ("3", None, "Peru", ["Elm"]),
         ("4", "Cy", "Peru", []),
     ]
-    source.add(scraped_standings=[(1, at(0), n, *row) for n, row in reversed(list(enumerate(page)))])
+    source.add(scraped_standings=[(1, at(0), n, *row) for n, row in enumerate(page)][::-1])
     assert_same_rows(
         loads.load_appearances(spark, source.path, target),
         [(1, 1, "Ana", None, "Elm"), (1, 1, "Ana", "Chile", "Fern")],
@@ -123,8 +128,11 @@ def test_a_strict_refresh_names_the_bad_page_and_leaves_the_old_tables(spark, so
     page = site_page([standings_row("1", "Ana", "Peru", ["Elm"])], "New Rules")
     source.add(
         ruleset_eras=RULESET_ERAS,
-        catalog_pages=[(1, "c", catalog_table(["#1", "<img src=x>", "Elm", "Ice"], ["Back to top"]))],
-        site_pages=[(1, EVENTS + "?", at(0), site_page([index_row("/7")])), (2, EVENTS + "7/", at(0), page)],
+        catalog_pages=[(1, "c", catalog_table(["#1", "<img src=x>", "Elm", "Ice"], ["Back"]))],
+        site_pages=[
+            (1, EVENTS + "?", at(0), site_page([index_row("/7")])),
+            (2, EVENTS + "7/", at(0), page),
+        ],
     )
     ranking = rows_of(refresh.full_refresh(spark, source.path, target, strict=True))
     assert [row.species_name for row in ranking] == ["Elm"]
@@ -149,7 +157,8 @@ def stopped(spark, source, target):
         scraped_standings=[(1, at(0), 0, "1", "Ana", "Peru", ["Aster"])],
     )
     warehouse = Warehouse(spark, target)
-    warehouse.replace(tables.TOURNAMENTS, spark.createDataFrame([tournament(9)], tables.TOURNAMENTS.ddl))
+    earlier_run = spark.createDataFrame([tournament(9)], tables.TOURNAMENTS.ddl)
+    warehouse.replace(tables.TOURNAMENTS, earlier_run)
     assert next(refresh.reload_steps(warehouse, source.path)) == "tournaments"
     return source
 
@@ -159,16 +168,19 @@ def test_a_stopped_reload_is_visible_as_such_and_goes_on_from_there(spark, stopp
     assert refresh.unfinished_refresh(reopened)
     assert_same_rows(reopened.read(tables.TOURNAMENTS), [tournament(9)])
 
-    assert list(refresh.reload_steps(reopened, stopped.path)) == ["appearances", "species", "ranking"]
+    remaining_steps = list(refresh.reload_steps(reopened, stopped.path))
+    assert remaining_steps == ["appearances", "species", "ranking"]
     finished = Warehouse(spark, target)
     assert not refresh.unfinished_refresh(finished)
     assert_same_rows(finished.read(tables.TOURNAMENTS), stopped.stated("load_tournaments"))
-    assert_same_rows(refresh.resume_refresh(spark, stopped.path, target), finished.read(tables.RANKING))
+    rerun = refresh.resume_refresh(spark, stopped.path, target)
+    assert_same_rows(rerun, finished.read(tables.RANKING))
 
 
 def test_a_stopped_reload_starts_afresh_if_the_input_changed(spark, stopped, target):
     stopped.add(scraped_tournaments=[reading(1, 5, "World Finals")])
-    assert_same_rows(refresh.resume_refresh(spark, stopped.path, target), stopped.stated("resume_refresh"))
+    ranking = refresh.resume_refresh(spark, stopped.path, target)
+    assert_same_rows(ranking, stopped.stated("resume_refresh"))
 
 
 def test_a_failed_key_check_stops_a_reload_before_any_table_changes(spark, stopped, target):
@@ -193,7 +205,7 @@ def test_the_export_has_one_folder_per_era_and_a_rerun_replaces_it(spark, source
 def test_loose_files_are_imported_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "crawl ü"
     (folder / "pages").mkdir(parents=True)
-    contents = {1: "﻿<p>é😀\r\n\n</p>\n", 2: "", 9: "never listed"}
+    contents = {1: "\ufeff<p>é😀\r\n\n</p>\n", 2: "", 9: "never listed"}
     for page_id, html in contents.items():
         (folder / "pages" / f"{page_id}.html").write_bytes(html.encode())
     (folder / "fetches").write_text(

@@ -18,7 +18,8 @@ from topcut.sources.warehouse import Warehouse
 
 def split_at_2024(rows):
     dated = [row for row in rows if row.played_on]
-    return [[row for row in dated if (row.played_on.year >= 2024) == late] for late in (False, True)]
+    past = [row for row in dated if row.played_on.year < 2024]
+    return past, [row for row in dated if row.played_on.year >= 2024]
 
 
 def test_top_cut_forecast_beats_the_size_of_the_field(spark, sample):
@@ -36,7 +37,10 @@ def test_top_cut_forecast_beats_the_size_of_the_field(spark, sample):
 
 def test_top_cut_forecast_ignores_the_placements_that_it_predicts(spark, awkward, source):
     recent = {entry.event_id for entry in split_at_2024(awkward.stated("teams"))[1]}
-    upside_down = [(r[0], ~r[1], *r[2:]) if r[0] in recent else r for r in awkward.rows("appearances")]
+    upside_down = [
+        (event_id, ~placement if event_id in recent else placement, *rest)
+        for event_id, placement, *rest in awkward.rows("appearances")
+    ]
     source.add(tournaments=awkward.rows("tournaments"), appearances=upside_down)
     found = rows_of(top_cut_forecast(spark, awkward.path).drop("made_top8"))
     assert found and all(0.01 <= row.probability <= 0.99 for row in found)
@@ -66,7 +70,8 @@ def test_attendance_forecast_beats_the_typical_size(spark, sample):
 def test_attendance_is_predicted_for_odd_rows_and_from_a_single_one(spark, awkward, source):
     found = rows_of(attendance_forecast(spark, awkward.path))
     assert found and all(0 < row.predicted_players < math.inf for row in found)
-    source.add(tournaments=[tournament(1, size=20), tournament(2, None, date="9999-01-01", size=None)])
+    far_off = tournament(2, None, date="9999-01-01", size=None)
+    source.add(tournaments=[tournament(1, size=20), far_off])
     assert_same_rows(attendance_forecast(spark, source.path), [(2, None, 20.0)])
 
 
@@ -83,7 +88,7 @@ def test_a_tournaments_own_era_does_not_help_to_predict_it(spark, source):
     source.add(appearances=[r for n, names in members.items() for r in team(n, 1, "Ana", names)])
     assert_same_rows(infer_missing_era(spark, source.path), [(n, None, None) for n in members])
     source.add(tournaments=[tournament(n, era=era) for n, era in eras.items()])
-    predicted = {r.event_id: r.predicted_era for r in rows_of(infer_missing_era(spark, source.path))}
+    predicted = dict(rows_of(infer_missing_era(spark, source.path).drop("known_era")))
     assert predicted.pop(7) in ("old", "new", "one-off")
     assert predicted == {1: "old", 2: "old", 3: "new", 4: "new", 5: "new", 6: "old"}
 
@@ -116,7 +121,7 @@ def test_archetypes_of_tiny_and_oddly_named_eras(spark, awkward):
 
 
 def completion_hits(spark, source: Source):
-    """Hits of the model and of plain popularity, after checking that all suggestions are allowed."""
+    """Hits of the model and of plain popularity, after checking that suggestions are allowed."""
     past, recent = split_at_2024(source.stated("teams"))
     usage = Counter(name for entry in past for name in entry.members)
     popular = sorted(usage, key=lambda name: (-usage[name], name))
@@ -138,9 +143,11 @@ def test_team_completion_of_odd_teams(spread_out, awkward):
 
 
 def test_a_suggestion_does_not_depend_on_the_hidden_member(spark, source):
-    past = [r for n, names in enumerate(["ABC", "ABC", "AD", "DE", "DE"]) for r in team(1, n, "", names)]
+    lineups = ["ABC", "ABC", "AD", "DE", "DE"]
+    past = [r for n, names in enumerate(lineups) for r in team(1, n, "", names)]
     recent = [r for n, hidden in enumerate("CDEZ") for r in team(2, n, "", ["A", "B", hidden])]
-    source.add(tournaments=[tournament(1), tournament(2, date="2024-01-01")], appearances=past + recent)
+    events = [tournament(1), tournament(2, date="2024-01-01")]
+    source.add(tournaments=events, appearances=past + recent)
     found = rows_of(team_completion(spark, source.path))
     assert {row.suggested_name for row in found if row.hidden_name in "CDEZ"} == {"C"}
 
@@ -177,7 +184,8 @@ def test_substitutes_keep_the_same_company_but_never_meet(spark, source, target)
     best = {row.raw_name: row.substitute for row in found if row.substitute_rank == 1}
     assert best == {"X": "Y", "Y": "X", "V": "W", "W": "V", "T": "U", "U": "T"}
     vectors = dict(rows_of(Warehouse(spark, target).read(FORM_VECTORS)))
-    assert np.allclose(vectors["X"], vectors["Y"]) and abs(np.dot(vectors["X"], vectors["V"])) < 1e-6
+    assert np.allclose(vectors["X"], vectors["Y"])
+    assert abs(np.dot(vectors["X"], vectors["V"])) < 1e-6
 
 
 def test_substitutes_are_listed_in_order_of_similarity(spark, sample):

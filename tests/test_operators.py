@@ -25,7 +25,8 @@ def column(spark, name, values):
 
 def test_affix_matches_are_exactly_those_of_the_definition(spark):
     texts, names = strings("ab ", 6), strings("ab ", 3)
-    matches = affix_matches(column(spark, "text", texts), "text", column(spark, "name", names), "name")
+    rows, known = column(spark, "text", texts), column(spark, "name", names)
+    matches = affix_matches(rows, "text", known, "name")
     assert_same_rows(
         matches.select("text", "name"),
         [
@@ -44,7 +45,8 @@ def test_near_matches_miss_no_pair_within_the_distance(spark):
 
 
 def test_sliced_windows_carry_a_hot_group_across_slices(spread_out):
-    rows = [(key, n, n % 5) for key, size in [(None, 40), ("hot", 100), ("z", 1)] for n in range(size)]
+    sizes = {None: 40, "hot": 100, "z": 1}
+    rows = [(key, n, n % 5) for key, size in sizes.items() for n in range(size)]
     sliced = in_slices(spread_out.createDataFrame(rows, "key string, n int, v int"), "key", "n")
     assert sliced.where("key = 'hot'").select("_slice").distinct().count() > 3
     result = with_previous(with_sum_before(sliced, ["key"], F.col("v"), "before"), ["key"], "n")
@@ -75,7 +77,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*zip(chain, chain[1:]), *((star[0], n) for n in star), (-1, -2), (-2, -1)]
     found = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
     components = grouped(found, lambda row: row.component).values()
-    assert sorted(sorted(row.node for row in rows) for rows in components) == [*map(list, (pair, chain, star))]
+    members = sorted(sorted(row.node for row in rows) for rows in components)
+    assert members == [list(pair), list(chain), list(star)]
 
 
 def test_page_rank_solves_the_walk_even_on_a_bipartite_graph(spark):
@@ -83,18 +86,20 @@ def test_page_rank_solves_the_walk_even_on_a_bipartite_graph(spark):
     weights = np.zeros((8, 8))
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
-    walk = np.array([0.85 * row / row.sum() + 0.15 / 8 if row.any() else [1 / 8] * 8 for row in weights])
+    walk = [0.85 * row / row.sum() + 0.15 / 8 if row.any() else [1 / 8] * 8 for row in weights]
     shares = np.linalg.matrix_power(walk, 1000)[0]
-    result = page_rank(spark.range(8).toDF("node"), spark.createDataFrame(edges, ["a", "b", "weight"]))
+    nodes = spark.range(8).toDF("node")
+    result = page_rank(nodes, spark.createDataFrame(edges, ["a", "b", "weight"]))
     expected = [(n, np.count_nonzero(weights[n]), float(shares[n])) for n in range(8)]
     assert_same_rows(result, expected, tolerance=1e-8)
 
 
 def test_frequent_sets_do_not_expand_a_huge_basket(spark):
     draw = random.Random(1)
-    baskets = [draw.sample(range(60), 4) for _ in range(400)] + [[0, 1, 2, 3]] * 2
-    counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(sorted(b), size))
+    baskets = [sorted(draw.sample(range(60), 4)) for _ in range(400)] + [[0, 1, 2, 3]] * 2
+    counts = Counter(items for b in baskets for n in (2, 3, 4) for items in combinations(b, n))
     rows = [(n, item) for n, basket in enumerate([*baskets, range(200)]) for item in basket]
-    sizes = frequent_sets(spark.createDataFrame(rows, ["basket", "item"]), [], ["basket"], "item", F.lit(3))
+    table = spark.createDataFrame(rows, ["basket", "item"])
+    sizes = frequent_sets(table, [], ["basket"], "item", F.lit(3))
     found = [row for sets in sizes for row in rows_of(sets)]
     assert_same_rows(found, [(list(items), n + 1) for items, n in counts.items() if n + 1 >= 3])

@@ -3,14 +3,14 @@
 import pytest
 
 from tests import brute_force
-from tests.awkward_data import EVENTS
+from tests.awkward_data import EVENTS, catalog_table
 from tests.brute_force import Site, event_of, tree
 from tests.support import assert_same_rows, grouped, rows_of
 from topcut.ingest import extraction, pages
 from topcut.ingest.catalog import CATALOG_FINDINGS
 from topcut.plans.loads import ingest_catalog
 from topcut.plans.refresh import full_refresh, ingest_pages
-from topcut.quality.crawl import crawl_gaps, page_rejects
+from topcut.quality.crawl import catalog_losses, crawl_gaps, page_rejects
 from topcut.sources.warehouse import Warehouse
 from topcut.tables import APPEARANCES, SPECIES, TOURNAMENTS
 
@@ -117,10 +117,18 @@ def test_catalog_is_stored_in_order_and_reports_what_it_skipped(spark, awkward,
     }
 
 
+def test_species_behind_a_bad_row_are_reported_unless_given_elsewhere(spark, awkward, source):
+    source.add(catalog_pages=awkward.rows("catalog_pages"))
+    assert_same_rows(catalog_losses(spark, source.path), [(152, "Cedar", 1, 1, 5, 4)])
+    source.add(catalog_pages=[(9, "d", catalog_table(["#152", "<img src=x>", "Cedar", "Grass"]))])
+    assert_same_rows(catalog_losses(spark, source.path), [])
+
+
 def test_ingest_keeps_results_whose_tournament_was_dropped(spread_out, awkward, source):
     scraped = brute_force.as_scraped(awkward, source)
     details = {row[0]: row[1:] for row in scraped.stated("load_tournaments")}
-    expected = [(*row, *details.get(row[0], [None] * 6)) for row in scraped.stated("load_appearances")]
+    appearances = scraped.stated("load_appearances")
+    expected = [(*row, *details.get(row.event_id, [None] * 6)) for row in appearances]
     assert {row[-1] is None for row in expected} == {True, False}
     assert_same_rows(ingest_pages(spread_out, awkward.path), expected)
 

@@ -7,7 +7,7 @@ from topcut import plain_sql
 from topcut.plans.registry import JOBS
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if plain_sql.has_statement(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if plain_sql.exists(name)])
 def test_job_agrees_with_its_statement(spread_out, awkward, name):
     actual = JOBS[name](spread_out, awkward.path).toArrow()
     expected = awkward.sql(plain_sql.statement(name))

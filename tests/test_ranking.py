@@ -7,10 +7,11 @@ import pytest
 from tests.awkward_data import RULESET_ERAS
 from tests.support import assert_same_rows, at, reading, team, tournament
 from topcut.functions.scoring import WIN_COLUMNS, Scoring
+from topcut.quality.impact import ranking_after_repairs
 from topcut.ranking.greatness import greatness_ranking, rank_species, ranking_documented_rules
 from topcut.ranking.incremental import incremental_ranking
 from topcut.sources.inputs import read_tables
-from topcut.tables import APPEARANCES, RANKING, SPECIES, TOURNAMENTS
+from topcut.tables import RANKING, RANKING_INPUTS
 
 NAMES = {1: "Aster", 151: "Birch", 152: "Cedar", 386: "Dahlia", 494: "Elm", 905: "Fern"}
 NAMES |= {906: "Iron Fern", 1000: "Gorse"}
@@ -95,7 +96,7 @@ def test_ranking_of_the_sample_agrees_with_plain_sql(spark, sample):
 
 
 def test_ranking_scans_three_columns_of_the_top_eight_once(spark, example, capsys):
-    rank_species(*read_tables(spark, example.path, TOURNAMENTS, APPEARANCES, SPECIES)).explain("formatted")
+    rank_species(*read_tables(spark, example.path, *RANKING_INPUTS)).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ReadSchema: struct<event_id:bigint,placement:int,raw_name:string>") == 1
     assert "LessThanOrEqual(placement,8)" in plan
@@ -115,3 +116,16 @@ def test_updates_take_back_eras_and_species_and_can_be_repeated(spark, example,
     second = incremental_ranking(spark, example.path, target)
     assert scores(second)["Aster"] == 68.2
     assert_same_rows(second, example.stated("incremental_ranking"))
+
+
+def test_repairs_drop_copies_mend_typos_and_fill_in_eras(spark, example):
+    copy_of_special_event = team(50, 1, "Ana", ["Fern"])
+    example.add(appearances=copy_of_special_event + team(6, 2, "Cy", ["gorze"]))
+    changes = {
+        row.species_name: (row.old_metric and float(row.old_metric), float(row.new_metric))
+        for row in ranking_after_repairs(spark, example.path).collect()
+    }
+    assert changes["Aster"] == (91.2, 91.2)
+    assert changes["Fern"] == (23.1, 15.4)
+    assert changes["Gorse"] == (None, 4.4)
+    assert changes["Elm"] == (7.0, 7.7)

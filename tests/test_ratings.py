@@ -27,7 +27,8 @@ def test_strength(spark, awkward):
 
 
 def test_fields_too_large_to_list_give_the_same_strengths(spread_out, awkward):
-    finishes = best_finishes(read_table(spread_out, awkward.path, APPEARANCES).where(made_top_cut()))
+    appearances = read_table(spread_out, awkward.path, APPEARANCES)
+    finishes = best_finishes(appearances.where(made_top_cut()))
     fitted = fit_strengths(finishes, iterations=3, max_listed=3)
     assert_same_rows(fitted, strengths_game_by_game(awkward, 3), tolerance=1e-12)
 
@@ -38,7 +39,8 @@ def test_yearly_rating(spark, awkward):
     for year, teams in sorted(grouped(dated, lambda team: team.played_on.year).items()):
         surprises = {}
         for field in grouped(teams, lambda team: team.event_id).values():
-            results = {t.player_name: t.placement for t in sorted(field, key=lambda t: -t.placement)}
+            best_last = sorted(field, key=lambda team: -team.placement)
+            results = {team.player_name: team.placement for team in best_last}
             for player, own in results.items():
                 if others := [other for other in results if other != player]:
                     actual = fmean((results[o] > own) + (results[o] == own) / 2 for o in others)

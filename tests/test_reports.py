@@ -38,7 +38,7 @@ def test_unmatched_names_get_the_nearest_species(spread_out, awkward):
 
 
 def test_copies_are_found_exactly_even_if_every_checksum_collides(spark, awkward):
-    copies = find_copies(read_table(spark, awkward.path, APPEARANCES), F.lit(0))
+    copies = find_copies(read_table(spark, awkward.path, APPEARANCES), lambda *columns: F.lit(0))
     assert_same_rows(copies, awkward.stated("duplicate_tournaments"))
 
 
@@ -78,19 +78,25 @@ def test_an_enormous_tie_does_not_pair_up_all_its_players(spark, source):
 
 def test_identities_span_tags_and_moves_but_not_namesakes(spark, source):
     careers = {
-        "respelled": [("Zoë Li", "Peru", 10), ("ZOË  LI", None, 11), ("Zoë Li [A | B]", "Chile", 12)],
+        "respelled": [
+            ("Zoë Li", "Peru", 10),
+            ("ZOE\N{COMBINING DIAERESIS}  LI", None, 11),
+            ("Zoë Li [A | B]", "Chile", 12),
+        ],
         "moved": [("Bo", "Peru" if year < 14 else "Chile", year) for year in range(10, 18)],
-        "namesake at home": [("Cy", "Peru", year) for year in range(10, 16)] + [("Cy", "Togo", 13)],
+        "namesake at home": [("Cy", "Peru", year) for year in range(10, 16)] + [("Cy", "Togo", 16)],
         "namesake abroad": [("Cy", "Chile", year) for year in range(11, 15)],
         "first generation": [("Di", "Peru", year) for year in range(10, 14)],
         "second generation": [("Di", "Chile", year) for year in range(22, 25)],
+        "local": [("Ed", "Peru", 10), ("Ed", "Peru", 11), ("ed", "Peru", 11)],
+        "visitor in the same field": [("Ed", "Chile", 11)],
         "only a tag": [("[A]", "", 10)],
         "another tag": [("[B]", None, 99)],
     }
     entries = [(who, *entry) for who, career in careers.items() for entry in career]
     source.add(
         tournaments=[tournament(year, date=f"01 Mar {year}") for year in range(10, 25)],
-        appearances=[(year, n, name, land, "Elm") for n, (_, name, land, year) in enumerate(entries)],
+        appearances=[(year, n, name, c, "Elm") for n, (_, name, c, year) in enumerate(entries)],
     )
     found = rows_of(resolve_player_identities(spark, source.path))
     pairs = {(entries[row.placement][0], row.player_id) for row in found}

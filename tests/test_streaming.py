@@ -23,7 +23,7 @@ ARRIVING = {
 
 @pytest.fixture
 def run_with_stops(spark, awkward, source, target, monkeypatch):
-    """Deliver tables in three parts, stopping once just before a publication and once just after."""
+    """Deliver tables in three parts, stopping once just before a publication and once after."""
     source.add(**{name: awkward.rows(name) for name in ("tournaments", "species", "ruleset_eras")})
     publish = Warehouse.publish
 

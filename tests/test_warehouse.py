@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same_rows
 from topcut.operators.keys import KeyViolation
 from topcut.sources import scratch
+from topcut.sources.inputs import read_table
 from topcut.sources.warehouse import Warehouse
 from topcut.tables import Table
 
@@ -82,3 +83,8 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch.shared_folder(session) == "hdfs:///shared"
+
+
+def test_one_jobs_target_is_the_next_ones_source(spark, target):
+    Warehouse(spark, target).replace(NUMBERS, numbers(spark, [1]))
+    assert_same_rows(read_table(spark, target, NUMBERS), [(1, "old")])

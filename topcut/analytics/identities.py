@@ -10,11 +10,14 @@ from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 
+# A name under one country: the smallest unit that is given to a player.
+PROFILE = ("identity_name", "country")
+
 # Club and sponsor tags, in square, round or curly brackets.
 TAG = r"\[[^\[\]]*\]|\([^()]*\)|\{[^{}]*\}"
 
 # A country is a home of a name, rather than a slip, from this many of its tournaments and this
-# share of them. The share also means that a name has at most twenty homes.
+# share of them.
 HOME_MIN_EVENTS = 3
 HOME_MIN_SHARE = 0.05
 
@@ -24,7 +27,7 @@ MOVE_BREAK_DAYS = 5 * 365
 
 
 def player_spellings(spark: SparkSession, source: str) -> DataFrame:
-    """Map names that differ only in case, white space or Unicode form to their commonest spelling."""
+    """Map names that differ only in case, white space or Unicode form to the commonest of them."""
     spellings = materialize(
         teams(read_table(spark, source, APPEARANCES))
         .groupBy("player_name")
@@ -43,29 +46,34 @@ def player_spellings(spark: SparkSession, source: str) -> DataFrame:
 def resolve_player_identities(spark: SparkSession, source: str) -> DataFrame:
     """Give every team the id of its real player, across tags, respellings and changes of country.
 
-    Names are the same if they agree once normalised and stripped of tags. All teams of a name are
-    one player's unless the name has a second home country whose career cannot be a move from or to
-    the main one: it ran alongside it, or lies many years apart. Such a home is a namesake's.
-    Teams with no country, or one that is a mere slip, go to the main player.
+    Names are the same if they agree once normalised and stripped of tags. A name's teams belong to
+    one player from its commonest country, except for countries that must be a namesake's: one that
+    took another place in the same tournament, or has a career of its own that cannot be a move.
 
     Returns one row per team with `player_id`, the plain `identity_name` and `home_country`. The id
     is a digest of those two, so reruns give the same ids.
     """
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
-    names = appearances.select("player_name").distinct()
-    names = names.withColumn("identity_name", normal_name(F.col("player_name")))
-    names = materialize(names.withColumn("identity_name", _without_tags(F.col("identity_name"))))
+    names = materialize(
+        appearances.select("player_name")
+        .distinct()
+        .withColumn("identity_name", _without_tags(normal_name(F.col("player_name"))))
+    )
     entries = materialize(
         appearances.groupBy(*TEAM_KEY)
         .agg(F.min(non_blank(F.col("player_country"))).alias("country"))
         .join(names, "player_name")
     )
-    homes = _homes(entries.join(dated_events(tournaments), "event_id", "left"))
-    is_namesake = F.array_contains("namesake_homes", F.col("country"))
+    careers = materialize(_careers(entries.join(dated_events(tournaments), "event_id", "left")))
+    country, main_home = F.col("country"), F.col("main_home")
+    main_homes = careers.where(country == main_home).select("identity_name", main_home)
+    entries = entries.join(main_homes, "identity_name", "left")
+
+    namesakes = _met_main_player(entries).union(_cannot_be_a_move(careers)).distinct()
     digest = F.md5(F.to_json(F.array("identity_name", "home_country")))
     return (
-        join_back(entries, homes, "identity_name", "left")
-        .withColumn("home_country", F.when(is_namesake, F.col("country")).otherwise(F.col("main_home")))
+        join_back(entries, namesakes.withColumn("own_home", country), PROFILE, "left")
+        .withColumn("home_country", F.coalesce("own_home", main_home))
         .select(*TEAM_KEY, digest.alias("player_id"), "identity_name", "home_country")
     )
 
@@ -75,27 +83,36 @@ def _without_tags(name: Column) -> Column:
     return F.coalesce(non_blank(single_spaced(F.regexp_replace(name, TAG, " "))), name)
 
 
-def _homes(entries: DataFrame) -> DataFrame:
-    """Per name: its commonest country as `main_home`, and the list of `namesake_homes`."""
-    careers = (
+def _careers(entries: DataFrame) -> DataFrame:
+    """Per name and country: its tournaments and dates, next to those of the name's `main` one."""
+    one_name = Window.partitionBy("identity_name")
+    commonest = F.min(F.struct(-F.col("n_events"), "country", "first", "last"))
+    return (
         entries.where(F.col("country").isNotNull())
-        .groupBy("identity_name", "country")
+        .groupBy(*PROFILE)
         .agg(
             F.count_distinct("event_id").alias("n_events"),
             F.min("played_on").alias("first"),
             F.max("played_on").alias("last"),
         )
+        .withColumn("share", F.col("n_events") / F.sum("n_events").over(one_name))
+        .withColumn("main", commonest.over(one_name))
+        .withColumn("main_home", F.col("main.country"))
     )
-    one_name = Window.partitionBy("identity_name")
-    n_events = F.col("n_events")
-    main = F.min(F.struct(-n_events, "country", "first", "last")).over(one_name)
-    is_home = (n_events >= HOME_MIN_EVENTS) & (n_events >= HOME_MIN_SHARE * F.col("n_all"))
-    overlap = F.datediff(F.least("last", "main.last"), F.greatest("first", "main.first"))
-    within_main = (F.col("first") >= F.col("main.first")) & (F.col("last") <= F.col("main.last"))
-    both_dated = F.col("first").isNotNull() & F.col("main.first").isNotNull()
-    is_no_move = both_dated & (within_main | ~overlap.between(-MOVE_BREAK_DAYS, MOVE_OVERLAP_DAYS))
-    return (
-        careers.withColumns({"main": main, "n_all": F.sum(n_events).over(one_name)})
-        .groupBy("identity_name", F.col("main.country").alias("main_home"))
-        .agg(F.collect_list(F.when(is_home & is_no_move, F.col("country"))).alias("namesake_homes"))
-    )
+
+
+def _met_main_player(entries: DataFrame) -> DataFrame:
+    """Profiles that took another place in a tournament which the name's main player entered."""
+    meeting = ["identity_name", "event_id"]
+    is_main = F.col("country") == F.col("main_home")
+    main_places = entries.where(is_main).groupBy(meeting).agg(F.min("placement").alias("taken"))
+    met = join_back(entries.where(~is_main), main_places, meeting)
+    return met.where(F.col("placement") != F.col("taken")).select(*PROFILE)
+
+
+def _cannot_be_a_move(careers: DataFrame) -> DataFrame:
+    """Profiles with a real career that ran alongside the main one, or lies many years from it."""
+    is_real = (F.col("n_events") >= HOME_MIN_EVENTS) & (F.col("share") >= HOME_MIN_SHARE)
+    breaks = F.datediff("first", "main.last"), F.datediff("main.first", "last")
+    is_move = F.greatest(*breaks).between(-MOVE_OVERLAP_DAYS, MOVE_BREAK_DAYS)
+    return careers.where(is_real & ~is_move).select(*PROFILE)

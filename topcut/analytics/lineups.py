@@ -14,7 +14,8 @@ from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 def popular_lineups(spark: SparkSession, source: str) -> DataFrame:
     """Find whole lineups that several players used, with their record and who played them first."""
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
-    outing = F.when(F.col("played_on").isNotNull(), F.struct("played_on", "placement", "player_name"))
+    day = F.col("played_on")
+    outing = F.when(day.isNotNull(), F.struct(day, "placement", "player_name"))
     return (
         lineups(appearances)
         .join(dated_events(tournaments), "event_id", "left")

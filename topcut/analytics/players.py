@@ -82,7 +82,8 @@ def player_rivalries(spark: SparkSession, source: str) -> DataFrame:
     is therefore left out when pairs are formed, and looked up afterwards for the pairs found. One
     enormous tie thus forms no pairs at all, and the result is still exact.
     """
-    finishes = materialize(best_finishes(read_table(spark, source, APPEARANCES).where(made_top_cut())))
+    top_cut = read_table(spark, source, APPEARANCES).where(made_top_cut())
+    finishes = materialize(best_finishes(top_cut))
     sized = join_back(finishes, finishes.groupBy("event_id").count(), "event_id")
     sized = sized.withColumn("cut", F.struct("count", "event_id"))
     largest = sized.groupBy("player_name").agg(F.max("cut").alias("largest"))

@@ -11,7 +11,14 @@ from topcut.functions.scoring import made_top_cut
 from topcut.operators.graph import page_rank
 from topcut.operators.itemsets import frequent_sets
 from topcut.operators.joins import tiled_join
-from topcut.results import events_with_era, lineups, member_pairs, teammate_links, teams
+from topcut.results import (
+    events_with_era,
+    field_sizes,
+    lineups,
+    member_pairs,
+    teammate_links,
+    teams,
+)
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -55,8 +62,9 @@ def frequent_cores(spark: SparkSession, source: str) -> DataFrame:
     """Mine the combinations of any size held by at least five and 1% of an era's teams."""
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
     eras = events_with_era(tournaments)
-    teams_by_era = teams(appearances).join(eras, "event_id").groupBy("era").count().collect()
-    era_teams = F.coalesce(*(F.when(F.col("era") == era, n) for era, n in teams_by_era), F.lit(1))
+    teams_by_era = field_sizes(appearances).join(eras, "event_id").groupBy("era").sum("n_field")
+    totals = [F.when(F.col("era") == era, n_teams) for era, n_teams in teams_by_era.collect()]
+    era_teams = F.coalesce(*totals, F.lit(1))
     needed = F.greatest(F.ceil(era_teams / CORE_RARITY), F.lit(MIN_TEAMS))
     sizes = frequent_sets(appearances.join(eras, "event_id"), ["era"], TEAM_KEY, "raw_name", needed)
     return reduce(DataFrame.unionByName, sizes).select(
@@ -124,7 +132,8 @@ def finals_matchups(spark: SparkSession, source: str) -> DataFrame:
     return (
         tiled_join(members(1, "winner"), members(2, "loser"), "event_id")
         .where(F.col("winner") != F.col("loser"))
-        .withColumns({"name_a": F.least("winner", "loser"), "name_b": F.greatest("winner", "loser")})
+        .withColumn("name_a", F.least("winner", "loser"))
+        .withColumn("name_b", F.greatest("winner", "loser"))
         .join(together, ["event_id", "name_a", "name_b"], "left")
         .withColumn("n_finals", alone("winner") * alone("loser"))
         .where(F.col("n_finals") > 0)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from topcut.functions.scoring import made_top_cut
 from topcut.operators.joins import join_back
-from topcut.results import dated_events, events_with_era, species_matches, teams
+from topcut.results import dated_events, events_with_era, field_sizes, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
-from topcut.tables import APPEARANCES, SPECIES, TEAM_KEY, TOURNAMENTS
+from topcut.tables import APPEARANCES, RANKING_INPUTS, TEAM_KEY, TOURNAMENTS
 
 TRAILING_MONTHS = 12
 
@@ -19,7 +19,7 @@ def usage_by_era(spark: SparkSession, source: str) -> DataFrame:
     A team holds a species if any member matches it. `cut_rate` is the share of those teams that
     reach the top eight, and `cut_lift` compares that with all teams of the era.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     names = appearances.select("raw_name").distinct()
     matches = materialize(species_matches(names, species).select("raw_name", "species_id"))
     # Every team also counts under a null species, which gives the era's totals in the same pass.
@@ -66,10 +66,10 @@ def monthly_usage_trend(spark: SparkSession, source: str) -> DataFrame:
     )
     n_teams, age = F.col("n_teams"), F.col("age")
     all_teams = (
-        teams(appearances)
+        field_sizes(appearances)
         .join(months, "event_id")
         .groupBy("month_no")
-        .agg(F.count("*").alias("n_teams"))
+        .agg(F.sum("n_field").alias("n_teams"))
         .withColumn("age", F.explode(F.lit(list(range(TRAILING_MONTHS)))))
         .groupBy((F.col("month_no") + age).alias("month_no"))
         .agg(

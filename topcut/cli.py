@@ -8,23 +8,27 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topcut.functions.scoring import Scoring
 from topcut.ingest.rejects import RejectedInput
 from topcut.operators.keys import KeyViolation
 from topcut.plans.registry import JOBS
 from topcut.session import build_session
+from topcut.sources.inputs import MissingColumns
 from topcut.sources.warehouse import Warehouse
 from topcut.streaming.runner import Pace
 from topcut.tables import Table
 
+# A result with one of these columns is printed from the top.
+RANK_COLUMNS = ("sort_position", "score_rank", "new_rank", "default_rank")
+
 
 def scoring_file(path: str) -> Scoring:
     """Scoring settings from a JSON file with any of `weights`, `points` and `swap_win_labels`."""
     try:
         return Scoring(**json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, TypeError, ValueError) as problem:
+    except (AttributeError, OSError, TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
@@ -45,48 +49,71 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
+    status = commands.add_parser("status", help=inspect.getdoc(print_status))
+    _add_folder(status, "target", "folder of the stored tables")
     return parser
 
 
+def _add_folder(
+    command: argparse.ArgumentParser, name: str, what: str, needed: bool = True
+) -> None:
+    variable = f"TOPCUT_{name.upper()}"
+    preset = os.environ.get(variable)
+    text = f"{what} (or {variable})"
+    command.add_argument(f"--{name}", default=preset, required=needed and not preset, help=text)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
-    source, target = os.environ.get("TOPCUT_SOURCE"), os.environ.get("TOPCUT_TARGET")
-    command.add_argument(
-        "--source", default=source, required=not source, help="input folder (or TOPCUT_SOURCE)"
-    )
-    command.add_argument(
-        "--target",
-        default=target,
-        required=not target and "target" in parameters,
-        help="folder of the stored tables (or TOPCUT_TARGET)",
-    )
+    _add_folder(command, "source", "folder of the input")
+    _add_folder(command, "target", "folder of the stored tables", needed="target" in parameters)
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     for name, settings in JOB_OPTIONS.items():
         if name in parameters:
-            command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, default=argparse.SUPPRESS, **settings)
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, metavar="N", help="limit on a batch")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def print_status(warehouse: Warehouse) -> None:
+    """Print where each stored table lies, unfinished work, and the folders that may be expired."""
+    status = {
+        "release": warehouse.release,
+        "tables": warehouse.paths,
+        "notes": warehouse.notes,
+        "superseded": warehouse.superseded_folders(),
+    }
+    print(json.dumps(status, indent=2))
+
+
+def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job. A report, which stores nothing itself, is saved under its name in the target."""
-    options = build_parser().parse_args(arguments)
     job = JOBS[options.job]
     parameters = inspect.signature(job).parameters
     settings = {name: value for name, value in vars(options).items() if name in parameters}
     if "pace" in parameters:
         settings["pace"] = Pace(options.files_per_batch, options.every)
+    result = job(spark, **settings)
+    if options.target and "target" not in parameters:
+        report = Table(options.job, dict(result.dtypes))
+        result = Warehouse(spark, options.target).replace(report, result)
+    if options.show:
+        ranks = [name for name in RANK_COLUMNS if name in result.columns]
+        (result.orderBy(ranks) if ranks else result).show(options.show)
+
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out a command line and return its exit code."""
+    options = build_parser().parse_args(arguments)
     spark = build_session(f"topcut {options.job}")
     try:
-        result = job(spark, **settings)
-    except (RejectedInput, KeyViolation) as problem:
+        if options.job == "status":
+            print_status(Warehouse(spark, options.target))
+        else:
+            run_job(spark, options)
+    except (KeyViolation, MissingColumns, RejectedInput) as problem:
         print(f"{options.job} stopped: {problem}", file=sys.stderr)
         return 1
-    if options.target and "target" not in parameters:
-        report = Table(options.job, dict(result.dtypes))
-        result = Warehouse(spark, options.target).replace(report, result)
-    if options.show:
-        result.show(options.show)
     return 0

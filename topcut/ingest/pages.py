@@ -1,6 +1,6 @@
 """Choosing which fetched pages to read, and general-purpose views of their markup."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,32 +85,44 @@ def html_table_cells(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def html_element_text(spark: SparkSession, source: str) -> DataFrame:
-    """Pull the text of the title, first advert, first navigation link and body of any web page.
+def element_texts(pages: DataFrame, **paths: Sequence[str]) -> DataFrame:
+    """Per page, one column for each path of tags and classes, with the text found at its end.
 
     A column is null where the element is missing, and '' where it holds no text.
     """
 
     def texts(page: Page) -> Iterator[tuple]:
-        nav_link = page.first("a", page.first("nav"))
-        elements = page.first("title"), page.first_of_class("ad"), nav_link, page.first("body")
-        yield tuple(page.text(element) for element in elements)
+        yield tuple(page.text(page.follow(path)) for path in paths.values())
 
-    columns = "title_text string, ad_text string, nav_link_text string, body_text string"
-    return read_markup(_markup_by_id(read_table(spark, source, WEB_PAGES)), texts, columns)
+    return read_markup(_markup_by_id(pages), texts, ", ".join(f"{name} string" for name in paths))
 
 
-def html_link_lists(spark: SparkSession, source: str) -> DataFrame:
-    """List the target of every link of any web page, in document order and as written."""
+def attribute_lists(pages: DataFrame, tag: str, attribute: str) -> DataFrame:
+    """Per page, the attribute's `values` on all elements of the tag, null where one lacks it."""
 
-    def links(page: Page) -> Iterator[tuple]:
-        yield ([page.attribute(link, "href") for link in page.all("a")],)
+    def values(page: Page) -> Iterator[tuple]:
+        yield ([page.attribute(element, attribute) for element in page.all(tag)],)
 
-    pages = _markup_by_id(read_table(spark, source, WEB_PAGES))
+    return read_markup(_markup_by_id(pages), values, "values array<string>")
+
+
+def html_element_text(spark: SparkSession, source: str) -> DataFrame:
+    """Pull the text of the title, first advert, first navigation link and body of any web page."""
+    return element_texts(
+        read_table(spark, source, WEB_PAGES),
+        title_text=["title"],
+        ad_text=[".ad"],
+        nav_link_text=["nav", "a"],
+        body_text=["body"],
+    )
+
+
+def html_link_lists(spark: SparkSession, source: str) -> DataFrame:
+    """List the target of every link of any web page, in document order and as written."""
     return (
-        read_markup(pages, links, "hrefs array<string>")
-        .withColumn("first_href", F.get("hrefs", 0))
-        .select("page_id", F.posexplode("hrefs").alias("link_no", "href"), "first_href")
+        attribute_lists(read_table(spark, source, WEB_PAGES), "a", "href")
+        .withColumn("first_href", F.get("values", 0))
+        .select("page_id", F.posexplode("values").alias("link_no", "href"), "first_href")
     )
 
 

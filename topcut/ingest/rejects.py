@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topcut.operators.keys import EXAMPLES_SHOWN
 from topcut.tables import Table
 
 # `subject` is what was set aside, `offender` the address, label or value to blame, and `record`
@@ -24,6 +23,8 @@ PAGE_REJECTS = REJECTS.variant("rejected_pages")
 TOURNAMENT_REJECTS = REJECTS.variant("rejected_tournaments")
 STANDINGS_REJECTS = REJECTS.variant("rejected_standings")
 
+EXAMPLES_SHOWN = 5
+
 
 class RejectedInput(ValueError):
     """A strict load met input that it would otherwise have quarantined."""

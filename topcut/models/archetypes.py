@@ -28,7 +28,9 @@ def team_archetypes(spark: SparkSession, source: str, seed: int = 0) -> DataFram
 
     def cluster(era_key: int) -> DataFrame:
         of_era = teams.where(F.col("era_key") == era_key)
-        encoder = CountVectorizer(inputCol="members", outputCol="features", vocabSize=CENTRE_DIMENSIONS)
+        encoder = CountVectorizer(
+            inputCol="members", outputCol="features", vocabSize=CENTRE_DIMENSIONS
+        )
         vectors = encoder.fit(of_era).transform(of_era)
         model = KMeans(k=ARCHETYPES, seed=seed, tol=0.01, predictionCol="archetype").fit(vectors)
         return model.transform(vectors).drop("features")

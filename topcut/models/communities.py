@@ -61,7 +61,8 @@ def _adopt(
     degrees = entries.groupBy(node).agg(F.count("*").alias("n_links"))
     gain = F.col("n_inside") - size_penalty * F.col("n_links") * F.col("volume")
     # Ties go by a hash, so that they do not all fall to the oldest tournament.
-    choice = F.max_by(F.struct("community_id", "n_inside"), F.struct(gain, F.xxhash64("community_id")))
+    appeal = F.struct(gain, F.xxhash64("community_id"))
+    choice = F.max_by(F.struct("community_id", "n_inside"), appeal)
     return materialize(
         join_back(votes, degrees, node)
         .groupBy(node, "n_links")

@@ -53,7 +53,8 @@ def team_completion(spark: SparkSession, source: str, from_year: int = FORECAST_
 def _with_cues(teams: DataFrame) -> DataFrame:
     """One row per member as `trigger.cue`, and one with a null cue that every team triggers."""
     cues = F.array_append("members", F.lit(None).cast("string"))
-    return teams.withColumn("cue", F.explode(cues)).withColumn("trigger", F.struct("cue")).drop("cue")
+    cued = teams.withColumn("cue", F.explode(cues))
+    return cued.withColumn("trigger", F.struct("cue")).drop("cue")
 
 
 def _best_rules(teams: DataFrame, per_cue: int) -> DataFrame:

@@ -19,14 +19,19 @@ def infer_missing_era(spark: SparkSession, source: str) -> DataFrame:
     simply subtracted before it is judged: each one is predicted by a model that never saw its era,
     and agreement with `known_era` is an honest measure of accuracy.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return predict_eras(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def predict_eras(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """Each tournament with results, with its `known_era` and the `predicted_era`."""
     n, known_era, era = F.col("n"), F.col("known_era"), F.col("era")
     usage = materialize(
         appearances.groupBy("event_id", "raw_name")
         .agg(F.count("*").alias("n"))
         .join(tournaments.select("event_id", era.alias("known_era")), "event_id", "left")
     )
-    by_era = F.map_from_entries(F.collect_list(F.when(known_era.isNotNull(), F.struct(known_era, n))))
+    era_count = F.when(known_era.isNotNull(), F.struct(known_era, n))
+    by_era = F.map_from_entries(F.collect_list(era_count))
     names = materialize(
         usage.groupBy("raw_name", known_era)
         .agg(F.sum(n).alias("n"))

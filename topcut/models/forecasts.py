@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.scoring import TOP_CUT, made_top_cut
-from topcut.operators.joins import join_back
-from topcut.results import dated_events, teams
+from topcut.results import dated_events, field_sizes
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -35,9 +34,9 @@ def top_cut_forecast(spark: SparkSession, source: str, from_year: int = FORECAST
     team sees only those before `from_year`.
     """
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
-    fields = teams(appearances).groupBy("event_id").agg(F.count("*").alias("n_field"))
     season = F.least(F.year("played_on"), F.lit(from_year)).alias("season")
-    events = materialize(dated_events(tournaments).select("event_id", season).join(fields, "event_id"))
+    seasons = dated_events(tournaments).select("event_id", season)
+    events = materialize(seasons.join(field_sizes(appearances), "event_id"))
 
     members = appearances.join(events, "event_id")
     member_records = materialize(_earlier_record(members, "raw_name", MEMBER_PRIOR_TEAMS))
@@ -72,7 +71,8 @@ def _earlier_record(entries: DataFrame, key: str, prior_teams: int) -> DataFrame
 
 def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
     """The fitted model as an expression; the field's plain odds if there is nothing to learn."""
-    training = materialize(training.select(*features, F.col("made_top8").cast("double").alias("label")))
+    label = F.col("made_top8").cast("double").alias("label")
+    training = materialize(training.select(*features, label))
     if training.select("label").distinct().count() < 2:
         return F.col("field_odds")
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
@@ -81,7 +81,9 @@ def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
     return sum(terms, F.lit(model.intercept))
 
 
-def attendance_forecast(spark: SparkSession, source: str, from_year: int = FORECAST_FROM) -> DataFrame:
+def attendance_forecast(
+    spark: SparkSession, source: str, from_year: int = FORECAST_FROM
+) -> DataFrame:
     """Predict the entrants of each tournament of 2024 or later from its name, country and date.
 
     A ridge regression explains the logarithm of the count by the tier, the words of the name, the
@@ -111,7 +113,8 @@ def attendance_forecast(spark: SparkSession, source: str, from_year: int = FOREC
         upcoming = model.transform(upcoming)
     else:
         upcoming = upcoming.withColumn("prediction", F.lit(None).cast("double"))
-    return upcoming.select("event_id", "num_players", F.exp("prediction").alias("predicted_players"))
+    players = F.exp("prediction").alias("predicted_players")
+    return upcoming.select("event_id", "num_players", players)
 
 
 def _within(value: Column, low: float, high: float) -> Column:

@@ -34,8 +34,7 @@ def nearest_winners(teams: DataFrame, max_listed: int = MAX_LISTED_SIZE) -> Data
     """
     teams = materialize(teams.withColumn("team_id", F.monotonically_increasing_id()))
     winners = teams.where(F.col("placement") == 1)
-    askers = teams.groupBy("members").agg(F.min("team_id").alias("lineup_id"))
-    askers = materialize(askers)
+    askers = materialize(teams.groupBy("members").agg(F.min("team_id").alias("lineup_id")))
 
     is_listed = F.size("members") <= max_listed
     found = _by_shared_subset(askers.where(is_listed), winners.where(is_listed), max_listed)
@@ -45,18 +44,19 @@ def nearest_winners(teams: DataFrame, max_listed: int = MAX_LISTED_SIZE) -> Data
         F.collect_set(F.struct("similarity", "event_id", "player_name")).alias("options")
     )
 
-    elsewhere = F.filter("options", lambda option: option["event_id"] != F.col("event_id"))
-    chosen = ["winner_event_id", "winner_player"]
-    winning_lineups = winners.select("event_id", "player_name", "members").toDF(*chosen, "winning")
-    # Subsets were matched by hash, so the similarity is taken again from the names themselves.
-    similarity = _jaccard("members", "winning")
-    confirmed = F.col("winning").isNotNull() & (similarity >= MIN_SIMILARITY)
+    best = F.array_max(F.filter("options", lambda option: option["event_id"] != F.col("event_id")))
+    winner = ["winner_event_id", "winner_player"]
+    winning_lineups = winners.select("event_id", "player_name", "members").toDF(*winner, "winning")
+    match = F.when(F.col("similarity") >= MIN_SIMILARITY, F.struct(*winner, "similarity"))
     return (
         join_back(teams, askers.join(options, "lineup_id"), "members", "left")
-        .select(*TEAM_KEY, "members", F.array_max(elsewhere).alias("best"))
-        .withColumns(dict(zip(chosen, (F.col("best.event_id"), F.col("best.player_name")))))
-        .join(winning_lineups, chosen, "left")
-        .withColumn("match", F.when(confirmed, F.struct(*chosen, similarity.alias("similarity"))))
+        .withColumn("best", best)
+        .select(*TEAM_KEY, "members", "best.event_id", "best.player_name")
+        .toDF(*TEAM_KEY, "members", *winner)
+        .join(winning_lineups, winner, "left")
+        # Subsets were matched by hash, so the similarity is taken again from the names themselves.
+        .withColumn("similarity", _jaccard("members", "winning"))
+        .select(*TEAM_KEY, match.alias("match"))
         .select(*TEAM_KEY, "match.*")
     )
 
@@ -68,15 +68,12 @@ def _by_shared_subset(askers: DataFrame, winners: DataFrame, max_size: int) -> D
     subset, the smallest is the most similar to anyone else who holds it. Keeping just those per
     subset makes the join nearly one-to-one however popular a subset is, and misses no best match.
     """
-    holders = _subsets(winners, max_size).select(
-        "subset", "event_id", "player_name", F.size("members").alias("winner_size")
-    )
-    shared = F.col("subset_size")
+    shared, size, winner_size = F.col("subset_size"), F.col("size"), F.col("cost")
+    holders = materialize(_best_two(_subsets(winners, max_size), "subset", size))
     return (
         _subsets(askers, max_size)
-        .select("lineup_id", "subset", shared, F.size("members").alias("size"))
-        .join(materialize(_best_two(holders, "subset", F.col("winner_size"))), "subset")
-        .withColumn("similarity", shared / (F.col("size") + F.col("cost") - shared))
+        .join(holders, "subset")
+        .withColumn("similarity", shared / (size + winner_size - shared))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .select("lineup_id", "event_id", "player_name", "similarity")
     )
@@ -84,16 +81,17 @@ def _by_shared_subset(askers: DataFrame, winners: DataFrame, max_size: int) -> D
 
 def _subsets(rows: DataFrame, max_size: int) -> DataFrame:
     """One row per subset that holds at least half of `members`, as a hash and a size."""
-    n_masks = F.pow(2, F.size("members")).cast("int") - 1
+    n_masks = F.pow(2, "size").cast("int") - 1
     terms = (
         F.when(F.bit_get("mask", F.lit(slot)) == 1, F.get("hashes", slot)).otherwise(0)
         for slot in range(max_size)
     )
     return (
         rows.withColumn("hashes", F.transform("members", lambda name: F.xxhash64(name)))
+        .withColumn("size", F.size("members"))
         .withColumn("mask", F.explode(F.sequence(F.lit(1), n_masks)))
         .withColumn("subset_size", F.bit_count("mask"))
-        .where(F.col("subset_size") >= MIN_SIMILARITY * F.size("members"))
+        .where(F.col("subset_size") >= MIN_SIMILARITY * F.col("size"))
         .withColumn("subset", reduce(lambda left, right: left.bitwiseXOR(right), terms))
     )
 

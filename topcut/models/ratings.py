@@ -144,7 +144,7 @@ def player_yearly_rating(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_wins(finishes: DataFrame) -> DataFrame:
-    """Finishes that had opponents, with `n_field` and `wins`: those outplaced, ties counting half."""
+    """Finishes with opponents, with `n_field` and `wins`: those outplaced, ties counting half."""
     finishes = materialize(finishes)
     places = places_in_field(finishes).where(F.col("n_field") > 1)
     wins = F.col("n_field") - F.col("n_ahead") - (F.col("n_level") + 1) / 2

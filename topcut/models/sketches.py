@@ -22,7 +22,9 @@ QUANTILE_ACCURACY = 500
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def approx_distinct_players(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_distinct_players(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Estimate how many different players used each form, per era and overall.
 
     One HyperLogLog sketch per form and era is stored. The overall figures are unions of those, so

@@ -14,7 +14,9 @@ from topcut.sources.scratch import materialize
 from topcut.sources.warehouse import Warehouse
 from topcut.tables import APPEARANCES, Table
 
-FORM_VECTORS = Table("form_vectors", {"raw_name": "string", "vector": "array<double>"}, ("raw_name",))
+FORM_VECTORS = Table(
+    "form_vectors", {"raw_name": "string", "vector": "array<double>"}, key=("raw_name",)
+)
 
 # A staple is a form played enough to be worth recommending: it has at least one in this many of
 # all teammate links. There can be no more staples than that, at any amount of data.

@@ -18,7 +18,7 @@ from topcut.ranking.greatness import count_scoring_results, score_names
 from topcut.results import classify, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
-from topcut.tables import APPEARANCES, SPECIES, TOURNAMENTS
+from topcut.tables import RANKING_INPUTS
 
 REPLICATES = 400
 
@@ -32,9 +32,10 @@ def ranking_uncertainty(
     species, while longevity bonuses stay as in the full ranking. `low_score` and `high_score`
     enclose the middle 95% of the replicates.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     names = score_names(count_scoring_results(tournaments, appearances), scoring)
-    bonuses = materialize(species_matches(names, species).select("raw_name", "species_id", "longevity"))
+    matches = species_matches(names, species)
+    bonuses = materialize(matches.select("raw_name", "species_id", "longevity"))
     # A tournament has at most one row per catalog species when it is sent to its task.
     contributions = (
         classify(appearances.where(made_top_cut()), tournaments)
@@ -52,7 +53,8 @@ def ranking_uncertainty(
             times = np.stack([multipliers(int(event), seed) for event in events])
             tenths = batch.tenths.to_numpy()
             for species_id, rows in batch.groupby("species_id").indices.items():
-                totals[species_id] = totals.get(species_id, 0) + tenths[rows] @ times[event_of_row[rows]]
+                scores = tenths[rows] @ times[event_of_row[rows]]
+                totals[species_id] = totals.get(species_id, 0) + scores
         if totals:
             yield pd.DataFrame({"species_id": list(totals), "tenths": list(totals.values())})
 

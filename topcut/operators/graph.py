@@ -80,7 +80,8 @@ def page_rank(
         return F.sum(left * right / F.col("degree"))
 
     for _ in range(MAX_WALK_ITERATIONS):
-        outflow = state.select(F.col("node").alias("a"), (direction / F.col("degree")).alias("flow"))
+        flow = (direction / F.col("degree")).alias("flow")
+        outflow = state.select(F.col("node").alias("a"), flow)
         inflow = (
             edges.join(outflow, "a")
             .groupBy(F.col("b").alias("node"))

@@ -22,7 +22,9 @@ def join_back(
     return rows.join(per_key.hint("rebalance"), key if isinstance(key, str) else list(key), how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """A many-to-many equi-join, for results that are by definition about pairs.
 
     The output of such a join can dwarf its input, which Spark's own skew handling does not see.

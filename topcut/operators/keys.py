@@ -1,13 +1,17 @@
 """Primary keys: choosing one row per key, and finding rows that break one."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXAMPLES_SHOWN = 5
+from topcut.operators.joins import join_back
+
+_BAD_KEY = "repeated or null primary key: "
 
 
 class KeyViolation(ValueError):
@@ -38,8 +42,7 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], pick: Column) -> DataFram
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key value that holds a null or occurs more than once, with `reason` and `n_rows`."""
-    holds_null = reduce(or_, (F.col(name).isNull() for name in key))
-    reason = F.when(holds_null, "null_key").when(F.col("n_rows") > 1, "duplicate")
+    reason = F.when(_holds_null(key), "null_key").when(F.col("n_rows") > 1, "duplicate")
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("n_rows"))
@@ -48,8 +51,43 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise `KeyViolation`, with a few examples, unless `key` is a primary key of the rows."""
-    if key and (examples := key_violations(rows, key).take(EXAMPLES_SHOWN)):
-        shown = "; ".join(str(example.asDict()) for example in examples)
-        raise KeyViolation(f"primary key of {table_name} is broken: {shown}")
+def with_key_check(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails on a repeated or null key.
+
+    Rows that are already in key order are checked in passing, without a shuffle of their own.
+    Compute them inside `reporting_key_violations`.
+    """
+    if not key:
+        return rows
+    is_sound = (F.col("_n_rows") == 1) & ~_holds_null(key)
+    culprit = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+    return (
+        rows.withColumn("_n_rows", F.count("*").over(Window.partitionBy(*key)))
+        .where(F.assert_true(is_sound, F.concat(F.lit(_BAD_KEY), culprit)).isNull())
+        .drop("_n_rows")
+    )
+
+
+@contextmanager
+def reporting_key_violations(table_name: str) -> Iterator[None]:
+    """Turn the task failure that `with_key_check` causes into a `KeyViolation`."""
+    try:
+        yield
+    except Exception as failure:
+        if found := re.search(_BAD_KEY + "{.*}", str(failure)):
+            raise KeyViolation(f"{table_name} would get a {found[0]}") from failure
+        raise
+
+
+def shared_keys(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of stored rows that also occur among the new ones.
+
+    The stored rows are first narrowed by the key's leading column, so that a small delivery does
+    not send a large table through a shuffle.
+    """
+    at_risk = join_back(stored.select(*key), new.select(key[0]).distinct(), key[0], "left_semi")
+    return at_risk.join(new, list(key), "left_semi") if key[1:] else at_risk
+
+
+def _holds_null(key: Sequence[str]) -> Column:
+    return reduce(or_, (F.col(name).isNull() for name in key))

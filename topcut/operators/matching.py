@@ -19,7 +19,7 @@ def with_affixes(rows: DataFrame, text: str, known: DataFrame, name: str) -> Dat
         ),
     )
     return (
-        rows.withColumn("_reach", F.least(_word_count(F.col(text)) - 1, F.ifnull(most_words, F.lit(0))))
+        rows.withColumn("_reach", F.least(_word_count(F.col(text)) - 1, F.zeroifnull(most_words)))
         .withColumn(name, F.explode_outer(F.array_distinct(runs)))
         .drop("_reach")
     )

@@ -3,12 +3,12 @@
 A plain window sends each group through one task. Here the rows are first sorted into range
 slices, which cut through large groups, and windows run within a slice. What a group carries from
 slice to slice is worked out apart. Only one group can lie across each cut, so the carry has at
-most two rows per slice however large the data is, and is safe to broadcast.
+most one row per slice however large the data is, and is safe to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topcut.sources.scratch import materialize
@@ -16,6 +16,8 @@ from topcut.sources.scratch import materialize
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
 _GROUP = "_group"
+_CARRY = "_carry"
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -30,37 +32,17 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def with_previous(sliced: DataFrame, group: Sequence[str], *columns: str) -> DataFrame:
     """Add the struct `previous`: these columns of the group's preceding row, null for its first."""
-    rows = _grouped(sliced, group)
     values = F.struct(*columns)
-    carry = (
-        rows.groupBy(_SLICE, _GROUP)
-        .agg(F.max_by(values, _SEQUENCE).alias("_last"))
-        .select(_SLICE, _GROUP, F.lag("_last").over(_across_slices()).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    return (
-        rows.join(F.broadcast(carry), [_SLICE, _GROUP], "left")
-        .withColumn("previous", F.coalesce(F.lag(values).over(_within_slice()), "_carried"))
-        .drop(_GROUP, "_carried")
-    )
+    rows = _with_carry(sliced, group, F.max_by(values, _SEQUENCE), F.last)
+    previous = F.coalesce(F.lag(values).over(_within_slice()), _CARRY)
+    return rows.withColumn("previous", previous).drop(_GROUP, _CARRY)
 
 
 def with_sum_before(sliced: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add `name`: the sum of a whole number, never null, over the group's preceding rows."""
-    rows = _grouped(sliced, group)
-    earlier = (Window.unboundedPreceding, -1)
-    carry = (
-        rows.groupBy(_SLICE, _GROUP)
-        .agg(F.sum(value).alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(_across_slices().rowsBetween(*earlier)))
-        .where(F.col("_carried").isNotNull())
-    )
-    in_slice = F.sum(value).over(_within_slice().rowsBetween(*earlier))
-    return (
-        rows.join(F.broadcast(carry), [_SLICE, _GROUP], "left")
-        .withColumn(name, F.coalesce(in_slice, F.lit(0)) + F.coalesce("_carried", F.lit(0)))
-        .drop(_GROUP, "_carried")
-    )
+    rows = _with_carry(sliced, group, F.sum(value), F.sum)
+    in_slice = F.sum(value).over(_within_slice().rowsBetween(*_EARLIER_ROWS))
+    return rows.withColumn(name, F.zeroifnull(in_slice) + F.zeroifnull(_CARRY)).drop(_GROUP, _CARRY)
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -81,14 +63,24 @@ def with_rank(rows: DataFrame, score: str, identity: str, within: Sequence[str]
     return counted.select(*rows.columns, rank.alias("score_rank"))
 
 
-def _grouped(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pack the grouping columns into one struct, in which nulls compare as equal."""
-    return sliced.withColumn(_GROUP, F.struct(*group) if group else F.lit(True))
+def _with_carry(
+    sliced: DataFrame, group: Sequence[str], summary: Column, combine: Callable[[str], Column]
+) -> DataFrame:
+    """Add the group's `summary` in all earlier slices, combined; null where there are none."""
+    # Inside a struct, nulls compare as equal.
+    rows = sliced.withColumn(_GROUP, F.struct(*group) if group else F.lit(True))
+    if len(sliced.inputFiles()) == 1:
+        # Spark found the rows few enough for a single slice.
+        return rows.withColumn(_CARRY, F.lit(None))
+    earlier_slices = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(*_EARLIER_ROWS)
+    carry = (
+        rows.groupBy(_SLICE, _GROUP)
+        .agg(summary.alias(_CARRY))
+        .withColumn(_CARRY, combine(_CARRY).over(earlier_slices))
+        .where(F.col(_CARRY).isNotNull())
+    )
+    return rows.join(F.broadcast(carry), [_SLICE, _GROUP], "left")
 
 
-def _within_slice():
+def _within_slice() -> WindowSpec:
     return Window.partitionBy(_SLICE, _GROUP).orderBy(_SEQUENCE)
-
-
-def _across_slices():
-    return Window.partitionBy(_GROUP).orderBy(_SLICE)

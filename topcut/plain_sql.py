@@ -14,7 +14,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _USES = re.compile(r"-- uses: (.*)")
 
 
-def has_statement(name: str) -> bool:
+def exists(name: str) -> bool:
     return name in _FILES
 
 

@@ -4,6 +4,8 @@ A target that does not hold the table yet starts from a copy of the source's. Ea
 repeated with the same input without changing the table again.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from topcut.ingest.catalog import CATALOG_FINDINGS, extract_catalog
 from topcut.ingest.changes import Change, results_change, tournament_change
 from topcut.ingest.cleaning import clean_appearances, latest_standings
 from topcut.ingest.rejects import STANDINGS_REJECTS, TOURNAMENT_REJECTS
-from topcut.operators.joins import join_back
+from topcut.operators.keys import shared_keys
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
@@ -68,27 +70,23 @@ def append_appearances(spark: SparkSession, source: str, target: str | None = No
     """
     warehouse = Warehouse(spark, target)
     before = _stored(warehouse, source, APPEARANCES)
-    scraped = read_table(spark, source, SCRAPED_STANDINGS)
-    offered, rejects = clean_appearances(latest_standings(scraped))
-    # Narrowing to the scraped tournaments first keeps the rest of history out of the key join.
-    at_risk = join_back(before, scraped.select("event_id").distinct(), "event_id", "left_semi")
-    stored_keys = at_risk.select(*APPEARANCES.key, F.lit("n_skipped").alias("counter"))
-    judged = materialize(
-        offered.join(stored_keys, list(APPEARANCES.key), "left").fillna({"counter": "n_added"})
-    )
+    scraped = clean_appearances(latest_standings(read_table(spark, source, SCRAPED_STANDINGS)))
+    offered = materialize(scraped.rows)
+    skipped = materialize(shared_keys(before, offered, APPEARANCES.key))
+    added = offered.join(skipped, skipped.columns, "left_anti")
     drafts = [
-        lambda: warehouse.draft_append(APPEARANCES, judged.where(F.col("counter") == "n_added")),
-        lambda: warehouse.draft(STANDINGS_REJECTS, rejects),
+        lambda: warehouse.draft_append(APPEARANCES, added),
+        lambda: warehouse.draft(STANDINGS_REJECTS, scraped.rejects),
     ]
     warehouse.publish(*concurrently(spark, drafts))
 
-    counters = ("n_before", "n_added", "n_skipped", "n_after")
+    after = warehouse.read(APPEARANCES)
+    counted = {"n_before": before, "n_added": added, "n_skipped": skipped, "n_after": after}
+    tagged = [rows.select("event_id", F.lit(name).alias("tag")) for name, rows in counted.items()]
     return (
-        judged.select("event_id", "counter")
-        .union(before.select("event_id", F.lit("n_before")))
-        .union(warehouse.read(APPEARANCES).select("event_id", F.lit("n_after")))
+        reduce(DataFrame.unionByName, tagged)
         .groupBy("event_id")
-        .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
+        .agg(*(F.count_if(F.col("tag") == name).alias(name) for name in counted))
     )
 
 

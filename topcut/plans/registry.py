@@ -19,7 +19,7 @@ from topcut.models import (
     uncertainty,
 )
 from topcut.plans import loads, merges, publishing, refresh
-from topcut.quality import constraints, crawl, teams, tournaments
+from topcut.quality import constraints, crawl, impact, teams, tournaments
 from topcut.ranking import greatness, incremental, leaderboards, names, variants
 from topcut.streaming import fetches, live_ranking, readings
 
@@ -65,10 +65,13 @@ _JOBS = (
     constraints.check_domains,
     crawl.crawl_gaps,
     crawl.page_rejects,
+    crawl.catalog_losses,
     tournaments.reconcile_tournaments,
     tournaments.duplicate_tournaments,
     teams.unmatched_name_suggestions,
     teams.team_audit,
+    impact.points_audit,
+    impact.ranking_after_repairs,
     calendar.tournament_calendar,
     usage.usage_by_era,
     usage.monthly_usage_trend,

@@ -32,7 +32,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     checks = {
         "tournaments": (details, ["event_id"]),
         "appearances": (entries.where(~F.col("member_name").eqNullSafe("")), entry_key),
-        "species_names": (species.withColumnRenamed("species_name", "member_name"), ["member_name"]),
+        "species_names": (species.select("species_name").toDF("member_name"), ["member_name"]),
     }
     reports = [
         key_violations(rows, key).withColumn("check_name", F.lit(name))
@@ -47,8 +47,9 @@ def check_domains(spark: SparkSession, source: str) -> DataFrame:
 
     Nulls are never reported, and a blank ruleset is allowed.
     """
-    details, standings, eras, tournaments, appearances = read_tables(
-        spark, source, SCRAPED_TOURNAMENTS, SCRAPED_STANDINGS, RULESET_ERAS, TOURNAMENTS, APPEARANCES
+    details, standings = read_tables(spark, source, SCRAPED_TOURNAMENTS, SCRAPED_STANDINGS)
+    eras, tournaments, appearances = read_tables(
+        spark, source, RULESET_ERAS, TOURNAMENTS, APPEARANCES
     )
     labelled = details.where(F.col("ruleset") != "")
     offenders = [

@@ -1,13 +1,15 @@
 """Checking the crawl: pages that are missing, and pages whose layout cannot be read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.urls import EVENTS_URL, event_url
+from topcut.ingest.catalog import PAGE_ORDER, catalog_rows
 from topcut.ingest.extraction import parse_site_pages
 from topcut.ingest.pages import current_pages, with_page_kind
+from topcut.operators.keys import first_per_key
 from topcut.sources.inputs import read_table
-from topcut.tables import SITE_PAGES
+from topcut.tables import CATALOG_PAGES, SITE_PAGES
 
 
 def page_rejects(spark: SparkSession, source: str, events_url: str = EVENTS_URL) -> DataFrame:
@@ -24,6 +26,21 @@ def page_rejects(spark: SparkSession, source: str, events_url: str = EVENTS_URL)
     )
 
 
+def catalog_losses(spark: SparkSession, source: str) -> DataFrame:
+    """List the readable species that the catalog load skips because a bad row precedes them.
+
+    Each is shown at its first place, with the `first_bad_row` that needs repair. A species that
+    some other table does give is not lost and not listed.
+    """
+    entries = catalog_rows(read_table(spark, source, CATALOG_PAGES)).where(~F.col("is_bad"))
+    is_skipped = F.ifnull(F.col("row_no") > F.col("first_bad_row"), F.lit(False))
+    return (
+        first_per_key(entries, ["species_id"], is_skipped, *PAGE_ORDER)
+        .where(is_skipped)
+        .select("species_id", "species_name", *PAGE_ORDER, "first_bad_row")
+    )
+
+
 def crawl_gaps(spark: SparkSession, source: str, events_url: str = EVENTS_URL) -> DataFrame:
     """List the tournaments that must be fetched again, or were fetched but are not in the index.
 
@@ -42,7 +59,7 @@ def crawl_gaps(spark: SparkSession, source: str, events_url: str = EVENTS_URL) -
         "event_id", F.when(F.col("html").isNotNull(), "page").alias("sign"), "fetched_at"
     )
 
-    def lacks(sign: str):
+    def lacks(sign: str) -> Column:
         return F.count_if(F.col("sign") == sign) == 0
 
     problem = (

@@ -11,7 +11,7 @@ from topcut.ranking.names import match_names
 from topcut.results import TEAM_SIZE, resolved_names
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
-from topcut.tables import APPEARANCES, SPECIES, TEAM_KEY, TOURNAMENTS
+from topcut.tables import APPEARANCES, RANKING_INPUTS, SPECIES, TEAM_KEY
 
 MAX_TYPOS = 2
 
@@ -21,24 +21,30 @@ def unmatched_name_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
     Nearness is the edit distance between lower-cased names, up to two; ties go to the lowest id.
     """
-    appearances, species = read_tables(spark, source, APPEARANCES, SPECIES)
+    return suggest_species(*read_tables(spark, source, APPEARANCES, SPECIES))
+
+
+def suggest_species(appearances: DataFrame, species: DataFrame) -> DataFrame:
+    """Each raw name that matches no species, with its counts and its nearest species, if any."""
     names = appearances.groupBy("raw_name").agg(
         F.count("*").alias("n_appearances"), F.count_if(made_top_cut()).alias("n_scoring")
     )
-    lost = materialize(match_names(names, species).where(F.col("n_matches") == 0).select(names.columns))
+    unmatched = match_names(names, species).where(F.col("n_matches") == 0)
+    unmatched = materialize(unmatched.select(names.columns))
     near = near_matches(
-        lost.select("raw_name"),
+        unmatched.select("raw_name"),
         F.lower("raw_name"),
         species.select("species_id", "species_name"),
         F.lower("species_name"),
         MAX_TYPOS,
     )
-    return lost.join(first_per_key(near, ["raw_name"], "distance", "species_id"), "raw_name", "left")
+    nearest = first_per_key(near, ["raw_name"], "distance", "species_id")
+    return unmatched.join(nearest, "raw_name", "left")
 
 
 def team_audit(spark: SparkSession, source: str) -> DataFrame:
     """Flag teams of the wrong size, or with unknown, repeated or not yet introduced species."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     newest_gen = id_from_text(F.col("era"), r"\Agen_(\d)\z").alias("newest_gen")
     known = F.col("species_ids")
     too_new = F.filter(known, lambda species_id: generation_of(species_id) > F.col("newest_gen"))
@@ -52,6 +58,7 @@ def team_audit(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(*TEAM_KEY)
         .agg(F.count("*").alias("n_members"), F.collect_list("species_id").alias("species_ids"))
         .join(tournaments.select("event_id", newest_gen), "event_id", "left")
-        .select(*TEAM_KEY, "n_members", *(n.cast("bigint").alias(name) for name, n in faults.items()))
+        .withColumns({name: count.cast("bigint") for name, count in faults.items()})
+        .select(*TEAM_KEY, "n_members", *faults)
         .where((F.col("n_members") != TEAM_SIZE) | (F.greatest(*faults) > 0))
     )

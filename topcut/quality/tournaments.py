@@ -1,5 +1,7 @@
 """Checking stored tournaments against their results, and against each other."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +54,21 @@ def reconcile_tournaments(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_tournaments(spark: SparkSession, source: str) -> DataFrame:
     """Find tournaments whose results are stored under several ids and so count more than once."""
-    return find_copies(read_table(spark, source, APPEARANCES), F.xxhash64(*RESULT))
+    return find_copies(read_table(spark, source, APPEARANCES))
 
 
-def find_copies(appearances: DataFrame, row_hash: Column) -> DataFrame:
+def find_copies(appearances: DataFrame, row_hash: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """Each tournament that has a copy, with the lowest id that has the same results.
 
     An order-independent checksum of `row_hash` narrows the search. Each suspect is then compared
     row by row with the lowest id of its checksum, never with all the others. Those that differ
-    after all go round again among themselves, so the answer does not rest on the hash.
+    after all are compared among themselves in turn, so the answer does not rest on the hash.
     """
     checksum = ["n_appearances", "checksum"]
+    hashes = F.bit_xor(row_hash(*RESULT))
     unsettled = materialize(
         appearances.groupBy("event_id").agg(
-            F.count("*").alias("n_appearances"), F.bit_xor(row_hash).alias("checksum")
+            F.count("*").alias("n_appearances"), hashes.alias("checksum")
         )
     )
     settled = None

@@ -25,7 +25,7 @@ from topcut.operators.ordering import with_position
 from topcut.results import classify, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.warehouse import Warehouse
-from topcut.tables import APPEARANCES, RANKING, SPECIES, TOURNAMENTS
+from topcut.tables import RANKING, RANKING_INPUTS, SPECIES
 
 # All that the scoring needs to know about an appearance.
 RESULT_CLASS = ("raw_name", "era", "tier", "placement_type")
@@ -92,7 +92,7 @@ def greatness_ranking(
     spark: SparkSession, source: str, target: str | None = None, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """Rank all species by tier, placement and longevity, and replace the ranking table."""
-    ranking = rank_species(*read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES), scoring)
+    ranking = rank_species(*read_tables(spark, source, *RANKING_INPUTS), scoring)
     return Warehouse(spark, target).replace(RANKING, ranking).orderBy(RANKING.sort_order)
 
 
@@ -103,13 +103,15 @@ def ranking_documented_rules(
 
     The written rules weigh the tiers 5, 4, 3, 2, 1 and show each title under its own tier.
     """
-    ranking = rank_species(*read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES), scoring)
+    ranking = rank_species(*read_tables(spark, source, *RANKING_INPUTS), scoring)
     return with_position(ranking, *RANKING.sort_order)
 
 
-def species_titles(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+def species_titles(
+    spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Count each species' places on winning teams by tier, numbered by world titles."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     winners = appearances.where(F.col("placement") == 1)
     titles = rank_species(tournaments, winners, species, scoring).select(
         "species_id", "species_name", *WIN_COLUMNS

@@ -5,6 +5,8 @@ subtracts what the changed tournaments gave before and adds what they give now,
 species can also disappear.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from topcut.sources.warehouse import Draft, Warehouse
 from topcut.tables import (
     APPEARANCES,
     RANKING,
+    RANKING_INPUTS,
     RULESET_ERAS,
     SCRAPED_STANDINGS,
     SCRAPED_TOURNAMENTS,
@@ -52,7 +55,9 @@ def revise_counts(
     old_details = join_back(tournaments, changed, "event_id", "left_semi")
     old_results = join_back(appearances, changed, "event_id", "left_semi")
     taken_back = count_scoring_results(old_details, old_results).withColumn("n", -F.col("n"))
-    added = count_scoring_results(new_details.apply_to(old_details), new_results.apply_to(old_results))
+    added = count_scoring_results(
+        new_details.apply_to(old_details), new_results.apply_to(old_results)
+    )
     return add_counts(counts, taken_back, added)
 
 
@@ -92,14 +97,20 @@ def incremental_ranking(
     return warehouse.read(RANKING)
 
 
-def ranking_changes(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
-    """Preview which species rise, fall, enter or leave the ranking if the scraped rows are taken."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
-    old_counts = materialize(count_scoring_results(tournaments, appearances))
-    new_counts = revise_counts(old_counts, tournaments, appearances, *_scraped_changes(spark, source))
+def ranking_changes(
+    spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """Preview which species rise, fall, enter or leave the ranking if scraped rows are accepted."""
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    old = materialize(count_scoring_results(tournaments, appearances))
+    new = revise_counts(old, tournaments, appearances, *_scraped_changes(spark, source))
+    return compare_rankings(*(rank_from_counts(counts, species, scoring) for counts in (old, new)))
+
+
+def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each species of either ranking, with both scores and ranks and its `movement`."""
 
-    def ranks(counts: DataFrame, side: str) -> DataFrame:
-        ranking = rank_from_counts(counts, species, scoring)
+    def ranks(ranking: DataFrame, side: str) -> DataFrame:
         return with_rank(ranking, "greatness_metric", "species_id").select(
             "species_id",
             "species_name",
@@ -107,7 +118,8 @@ def ranking_changes(spark: SparkSession, source: str, scoring: Scoring = STANDAR
             F.col("score_rank").alias(f"{side}_rank"),
         )
 
-    old, new = concurrently(spark, [lambda: ranks(old_counts, "old"), lambda: ranks(new_counts, "new")])
+    sides = [partial(ranks, old, "old"), partial(ranks, new, "new")]
+    old, new = concurrently(old.sparkSession, sides)
     old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
     movement = (
         F.when(old_rank.isNull(), "entered")

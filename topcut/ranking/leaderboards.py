@@ -16,7 +16,7 @@ from topcut.operators.ordering import with_rank
 from topcut.ranking.greatness import count_scoring_results
 from topcut.results import classify, species_matches, teams
 from topcut.sources.inputs import read_tables
-from topcut.tables import APPEARANCES, SPECIES, TEAM_KEY, TOURNAMENTS
+from topcut.tables import APPEARANCES, RANKING_INPUTS, TEAM_KEY, TOURNAMENTS
 
 LEADERBOARD_RANKS = 10
 
@@ -25,7 +25,7 @@ def era_leaderboards(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """List the ten best species of every era and tier; ties can make it more than ten."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     counts = count_scoring_results(tournaments, appearances).where(F.col("era").isNotNull())
     n = F.col("n")
     board = Window.partitionBy("era", "tier").orderBy(F.desc("total_points"))
@@ -53,8 +53,10 @@ def type_gen_era_cube(
     cube would count two-typed species twice in the totals over types, so each credit gets one row
     per type plus one for "any type", and only the other two dimensions are cubed.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
-    types = F.array_distinct(F.array(F.coalesce("type_1", "type_2"), F.coalesce("type_2", "type_1")))
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    # A missing type repeats the other one, so that only a species with neither has a null type.
+    first, second = F.coalesce("type_1", "type_2"), F.coalesce("type_2", "type_1")
+    types = F.array_distinct(F.array(first, second))
     any_then_each = F.concat(F.array(F.lit(None).cast("string")), types)
     credits = (
         species_matches(count_scoring_results(tournaments, appearances), species)
@@ -83,7 +85,9 @@ def type_gen_era_cube(
     )
 
 
-def player_ranking(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+def player_ranking(
+    spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Rank all players with the species' scoring; each top-eight team earns once."""
     tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
     longevity = F.count_distinct("era")

@@ -20,7 +20,7 @@ from topcut.ranking.greatness import count_results, count_scoring_results, score
 from topcut.results import classify, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
-from topcut.tables import APPEARANCES, SPECIES, TOURNAMENTS
+from topcut.tables import APPEARANCES, RANKING_INPUTS, SPECIES, TOURNAMENTS
 
 
 def match_names(names: DataFrame, species: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def affix_join(spark: SparkSession, source: str) -> DataFrame:
 
 def name_scores(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
     """Score every form and spelling on its own, next to any catalog entry of exactly that name."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     scores = score_names(count_scoring_results(tournaments, appearances), scoring)
     return scores.join(species, F.col("raw_name") == F.col("species_name"), "left").select(
         "raw_name",
@@ -90,9 +90,11 @@ def appearance_counts_sorted(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def score_breakdown(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+def score_breakdown(
+    spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Explain each species' score by its forms and the tournament that gave each form most."""
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     best_first = F.struct(-F.col("earned"), "event_id", "earned")
     names = (
         classify(appearances.where(made_top_cut()), tournaments)

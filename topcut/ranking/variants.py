@@ -18,7 +18,7 @@ from topcut.ranking.greatness import count_scoring_results
 from topcut.results import classify, dated_events, resolved_names, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
-from topcut.tables import APPEARANCES, SPECIES, TEAM_KEY, TOURNAMENTS
+from topcut.tables import RANKING_INPUTS, TEAM_KEY
 
 DISPUTED_TIERS = TIERS[:4]
 HIGHEST_WEIGHT = 5
@@ -31,7 +31,7 @@ def ranking_merged_forms(
 
     Each name counts for one species only, and a team credits each of its species once.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     top_cut = appearances.where(made_top_cut())
     forms = materialize(resolved_names(top_cut, species))
     credits = top_cut.join(forms, "raw_name").select(*TEAM_KEY, "species_id").distinct()
@@ -59,7 +59,7 @@ def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     A score is linear in the weights, so the results are reduced once to a subtotal per species
     and tier, and the 70 weightings cost no further pass over them.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     parts = [*DISPUTED_TIERS, "undisputed"]
     part = F.when(F.col("tier").isin(*DISPUTED_TIERS), F.col("tier")).otherwise("undisputed")
     points = F.col("n") * STANDARD_SCORING.placement_points()
@@ -75,7 +75,8 @@ def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in parts))
     )
 
-    weightings = list(combinations_with_replacement(range(HIGHEST_WEIGHT, 0, -1), len(DISPUTED_TIERS)))
+    falling = range(HIGHEST_WEIGHT, 0, -1)
+    weightings = list(combinations_with_replacement(falling, len(DISPUTED_TIERS)))
     standard = weightings.index(tuple(STANDARD_SCORING.weights.get(t, 1) for t in DISPUTED_TIERS))
     weighted = (F.col("weights")[i] * F.col(tier) for i, tier in enumerate(DISPUTED_TIERS))
     scores = subtotals.select(
@@ -95,13 +96,15 @@ def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def ranking_history(spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+def ranking_history(
+    spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Rebuild the all-time ranking as it stood at the end of every year with a tournament.
 
     Results are summed per name and year once, and the years are then accumulated. The windows
     below hold one row per year and era, whatever the number of results.
     """
-    tournaments, appearances, species = read_tables(spark, source, TOURNAMENTS, APPEARANCES, SPECIES)
+    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     year = F.year("played_on").alias("year")
     name_so_far = Window.partitionBy("raw_name").orderBy("year")
     eras_so_far = F.array_distinct(F.flatten(F.collect_list("eras").over(name_so_far)))

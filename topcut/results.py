@@ -56,6 +56,11 @@ def teams(appearances: DataFrame) -> DataFrame:
     return appearances.select(*TEAM_KEY).distinct()
 
 
+def field_sizes(appearances: DataFrame) -> DataFrame:
+    """One row per tournament with results, with its number of teams as `n_field`."""
+    return teams(appearances).groupBy("event_id").agg(F.count("*").alias("n_field"))
+
+
 def lineups(appearances: DataFrame) -> DataFrame:
     """One row per team, with its raw names in code-point order as `members`."""
     members = F.sort_array(F.collect_list("raw_name"))

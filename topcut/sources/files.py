@@ -21,6 +21,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._hadoop.Path(self._path, name))
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop.Path(self._path, name))
         try:

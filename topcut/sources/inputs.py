@@ -1,4 +1,8 @@
-"""Input tables. A source folder holds each as `NAME.parquet`, one file or a folder of files."""
+"""Input tables.
+
+A source folder holds each as `NAME.parquet`, one file or a folder of files. For batch jobs it can
+also be the target of an earlier job, whose published tables are then read.
+"""
 
 import hashlib
 
@@ -6,18 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.session import apply_job_defaults
+from topcut.sources.warehouse import Warehouse
 from topcut.tables import Table
 
 
+class MissingColumns(ValueError):
+    """An input table lacks columns of its declared schema."""
+
+
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """One input table, read with its declared schema."""
-    apply_job_defaults(spark)
-    return spark.read.schema(table.ddl).parquet(f"{source}/{table.name}.parquet")
+    return read_tables(spark, source, table)[0]
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
-    """Several input tables, in the order asked for."""
-    return [read_table(spark, source, table) for table in tables]
+    """Several input tables, in the order asked for. Published ones come from the same release."""
+    apply_job_defaults(spark)
+    published = Warehouse(spark, source)
+    return [
+        published.read(table) if published.holds(table) else _read_parquet(spark, source, table)
+        for table in tables
+    ]
+
+
+def _read_parquet(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """Spark reads a declared column that the files lack as null, which would pass unnoticed."""
+    path = f"{source}/{table.name}.parquet"
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := table.columns.keys() - present:
+        raise MissingColumns(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def stream_table(

@@ -1,6 +1,6 @@
-"""Write, check, publish: replacing Parquet tables without ever showing half a result.
+"""Replacing and changing Parquet tables without ever showing half a result.
 
-Rows are written to a new folder, `TARGET/TABLE/VERSION`, and checked there. A small numbered file
+Rows are checked and written to a new folder, `TARGET/TABLE/VERSION`. A small numbered file
 in `TARGET/_releases` then names the paths that make up every table. Readers follow the highest
 number, so several tables change at once, and a job that fails or stops changes nothing. Nothing
 under the target is ever overwritten or deleted.
@@ -17,8 +17,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import join_back
-from topcut.operators.keys import require_key
+from topcut.operators.keys import (
+    KeyViolation,
+    reporting_key_violations,
+    shared_keys,
+    with_key_check,
+)
 from topcut.session import concurrently
 from topcut.sources.files import Folder
 from topcut.sources.scratch import scratch_folder
@@ -45,18 +49,18 @@ class Warehouse:
         self.target = (target or scratch_folder(spark)).rstrip("/")
         self._releases = Folder(spark, f"{self.target}/_releases")
         self.release = self._latest_release()
-        self._paths: dict[str, list[str]] = {}
+        self.paths: dict[str, list[str]] = {}
         self.notes: dict[str, Any] = {}
         if self.release:
             content = json.loads(self._releases.read_text(_file_name(self.release)))
-            self._paths, self.notes = content["tables"], content["notes"]
+            self.paths, self.notes = content["tables"], content["notes"]
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._paths
+        return table.name in self.paths
 
     def read(self, table: Table) -> DataFrame:
         """The published rows of a table; none if it was never published."""
-        return self.read_draft(Draft(table, self._paths.get(table.name, [])))
+        return self.read_draft(Draft(table, self.paths.get(table.name, [])))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a table will hold once this draft is published."""
@@ -66,10 +70,16 @@ class Warehouse:
         return self.spark.read.schema(draft.table.ddl).parquet(*paths)
 
     def draft(self, table: Table, rows: DataFrame) -> Draft:
-        """A draft that holds exactly these rows. Raises if they break the primary key."""
-        draft = self._write(table, rows)
-        require_key(self.read_draft(draft), table.key, table.name)
-        return draft
+        """A draft that holds exactly these rows. Raises `KeyViolation` if they break the key."""
+        rows = table.conform(rows)
+        if not table.order:
+            rows = with_key_check(rows, table.key)
+        elif table.order == table.key:
+            rows = with_key_check(rows.orderBy(table.sort_order), table.key)
+        else:
+            rows = with_key_check(rows, table.key).orderBy(table.sort_order)
+        with reporting_key_violations(table.name):
+            return Draft(table, [self._write(table, rows)])
 
     def draft_all(self, contents: Mapping[Table, DataFrame]) -> list[Draft]:
         """Drafts of several tables, written side by side."""
@@ -77,52 +87,69 @@ class Warehouse:
 
     def draft_append(self, table: Table, rows: DataFrame) -> Draft:
         """A draft of the stored rows, whose files stay as they are, plus these rows."""
-        added = self._write(table, rows)
-        draft = Draft(table, self._paths.get(table.name, []) + added.paths)
-        if table.key:
-            # Only stored rows that share the key's first column with a new row can clash.
-            touched = self.read_draft(added).select(table.key[0]).distinct()
-            at_risk = join_back(self.read_draft(draft), touched, table.key[0], "left_semi")
-            require_key(at_risk, table.key, table.name)
-        return draft
+        return self._together(self.paths.get(table.name, []), self.draft(table, rows))
 
     def draft_merge(self, table: Table, rows: DataFrame, replaced: DataFrame) -> Draft:
         """A draft in which `rows` take the place of all stored rows that match `replaced`.
 
-        `replaced` holds values of some key columns, among them those of every new row. Only files
-        with a matching row are rewritten; tables are stored in key order to keep those few.
+        Only files with a matching row are rewritten. Tables are stored in key order to keep those
+        few.
         """
-        if not self.holds(table):
-            return self.draft(table, rows)
-        stored = self.read(table)
-        in_file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
-        matches = stored.select(in_file, *replaced.columns).join(replaced, replaced.columns, "semi")
-        touched = {row.file for row in matches.select("file").distinct().collect()}
-        untouched = {"/".join(path.split("/")[-3:]) for path in stored.inputFiles()} - touched
-        kept = self.read_draft(Draft(table, sorted(touched))).join(replaced, replaced.columns, "anti")
-        rewritten = self.draft(table, kept.unionByName(table.conform(rows)))
-        return Draft(table, sorted(untouched) + rewritten.paths)
+        steps = [partial(self._paths_without, table, replaced), partial(self.draft, table, rows)]
+        return self._together(*concurrently(self.spark, steps))
 
     def publish(self, *drafts: Draft, **notes: Any) -> None:
         """Make the drafts visible in one step, with notes on how far the writing job has come."""
-        paths = self._paths | {draft.table.name: draft.paths for draft in drafts}
+        paths = self.paths | {draft.table.name: draft.paths for draft in drafts}
         notes = self.notes | notes
         content = json.dumps({"tables": paths, "notes": notes}, indent=1)
         self._releases.add_text(_file_name(self.release + 1), content)
-        self.release, self._paths, self.notes = self.release + 1, paths, notes
+        self.release, self.paths, self.notes = self.release + 1, paths, notes
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as read back."""
         self.publish(self.draft(table, rows))
         return self.read(table)
 
-    def _write(self, table: Table, rows: DataFrame) -> Draft:
+    def superseded_folders(self) -> list[str]:
+        """The folders of published tables that the latest release no longer refers to."""
+        mentioned = json.dumps([self.paths, self.notes])
+        return [
+            f"{self.target}/{table}/{version}"
+            for table in self.paths
+            for version in Folder(self.spark, f"{self.target}/{table}").names()
+            if f"{table}/{version}" not in mentioned
+        ]
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows = table.conform(rows)
-        if table.order:
-            rows = rows.orderBy(table.sort_order)
         rows.write.parquet(f"{self.target}/{path}", partitionBy=list(table.folders) or None)
-        return Draft(table, [path])
+        return path
+
+    def _paths_without(self, table: Table, replaced: DataFrame) -> list[str]:
+        if not self.holds(table):
+            return []
+        stored, on = self.read(table), replaced.columns
+        # A file's path under the target has three parts: table, version and file name.
+        path = F.substring_index("_metadata.file_path", "/", -3)
+        located = stored.select(*on, path.alias("file"))
+        files = located.join(replaced, on, "left_semi").select("file").distinct()
+        touched = sorted(row.file for row in files.collect())
+        all_files = {"/".join(file.split("/")[-3:]) for file in stored.inputFiles()}
+        paths = sorted(all_files.difference(touched))
+        if touched:
+            kept = self.read_draft(Draft(table, touched)).join(replaced, on, "left_anti")
+            paths.append(self._write(table, table.conform(kept)))
+        return paths
+
+    def _together(self, stored_paths: list[str], added: Draft) -> Draft:
+        """Both parts have passed the key check, so the whole does unless they share a key."""
+        table = added.table
+        if table.key and stored_paths:
+            stored = self.read_draft(Draft(table, stored_paths))
+            if clash := shared_keys(stored, self.read_draft(added), table.key).first():
+                raise KeyViolation(f"{table.name} already holds the primary key {clash.asDict()}")
+        return Draft(table, stored_paths + added.paths)
 
     def _latest_release(self) -> int:
         """Releases are numbered without gaps, so the last is found without listing them all."""

@@ -31,7 +31,8 @@ APPLIED_PAGES = Table(
 )
 
 FETCH_LOG = Table(
-    "fetch_log", {"url": "string", "fetched_at": "timestamp", "page_id": "bigint", "digest": "binary"}
+    "fetch_log",
+    {"url": "string", "fetched_at": "timestamp", "page_id": "bigint", "digest": "binary"},
 )
 PAGE_STATUS = Table(
     "page_status",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.text import named_members
-from topcut.ingest.cleaning import clean_tournaments, latest_details, team_members
+from topcut.ingest.cleaning import clean_tournaments, latest_details, usable_teams
 from topcut.ingest.rejects import REJECTS
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table, stream_table
@@ -33,7 +33,9 @@ STANDINGS_ROW = ["event_id", "scraped_at", "row_no"]
 LIVE_TOURNAMENTS = TOURNAMENTS.variant("live_tournaments", scraped_at="timestamp")
 LIVE_TOURNAMENT_REJECTS = replace(REJECTS, name="live_rejected_tournaments", order=("event_id",))
 
-NEW_APPEARANCES = Table("new_appearances", {name: APPEARANCES.columns[name] for name in APPEARANCES.key})
+NEW_APPEARANCES = Table(
+    "new_appearances", {name: APPEARANCES.columns[name] for name in APPEARANCES.key}
+)
 
 SEEN_DETAILS = Table(
     "seen_details",
@@ -95,8 +97,9 @@ def stream_new_appearances(
     def drafts_for(appearances: DataFrame) -> list[Draft]:
         return [warehouse.draft_append(NEW_APPEARANCES, appearances)]
 
-    members = team_members(stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)).rows
-    first_sightings = members.select(*NEW_APPEARANCES.columns).dropDuplicates()
+    teams = usable_teams(stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)).rows
+    members = teams.withColumn("raw_name", F.explode("members"))
+    first_sightings = NEW_APPEARANCES.conform(members).dropDuplicates()
     keep_current("new_appearances", first_sightings, warehouse, drafts_for, pace)
     return warehouse.read(NEW_APPEARANCES)
 

@@ -117,6 +117,8 @@ SPECIES = Table(
     order=("species_id",),
 )
 
+RANKING_INPUTS = (TOURNAMENTS, APPEARANCES, SPECIES)
+
 RANKING = Table(
     "ranking",
     {
