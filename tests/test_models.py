@@ -120,6 +120,14 @@ def test_archetypes_of_tiny_and_oddly_named_eras(spark, awkward):
     assert archetypes_by_era(spark, awkward)
 
 
+def test_archetypes_of_eras_with_fewer_lineups_than_archetypes(spark, source):
+    lineups = ["ABC", "ABC", "ABD", "BCD"]
+    few = [row for n, names in enumerate(lineups) for row in team(1, n, "", names)]
+    events = [tournament(1, era="few"), tournament(2, era="one")]
+    source.add(tournaments=events, appearances=few + team(2, 1, "", "A"))
+    assert sorted(map(len, archetypes_by_era(spark, source))) == [1, 3]
+
+
 def completion_hits(spark, source: Source):
     """Hits of the model and of plain popularity, after checking that suggestions are allowed."""
     past, recent = split_at_2024(source.stated("teams"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, grouped, rows_of
 from topcut.operators.graph import connected_components, page_rank
 from topcut.operators.itemsets import frequent_sets
-from topcut.operators.joins import tiled_join
+from topcut.operators.joins import rows_with_keys, tiled_join
 from topcut.operators.matching import affix_matches, near_matches
 from topcut.operators.ordering import in_slices, with_previous, with_rank, with_sum_before
+from topcut.sources.scratch import materialize
 
 
 def strings(alphabet, longest):
@@ -72,6 +73,13 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_a_hot_key(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_looking_up_a_few_keys_narrows_the_scan(spark, capsys):
+    found = rows_with_keys(materialize(spark.range(100)), spark.range(40, 50, 3))
+    assert_same_rows(found, [(40,), (43,), (46,), (49,)])
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star, pair = range(300), range(1000, 1100), range(-2, 0)
     edges = [*zip(chain, chain[1:]), *((star[0], n) for n in star), (-1, -2), (-2, -1)]

@@ -16,7 +16,11 @@ def tournament_calendar(spark: SparkSession, source: str) -> DataFrame:
 
     Tournaments whose date cannot be read are kept, under a null year.
     """
-    tournaments = read_table(spark, source, TOURNAMENTS)
+    return summarise_calendar(read_table(spark, source, TOURNAMENTS))
+
+
+def summarise_calendar(tournaments: DataFrame) -> DataFrame:
+    """One row per year and tier. Total and median are null where no player count is known."""
     events = event_details(tournaments, "played_on", "tier", "event_country", "num_players")
     events = events.withColumn("cell", F.struct(F.year("played_on").alias("event_year"), "tier"))
     return (

@@ -28,8 +28,13 @@ MOVE_BREAK_DAYS = 5 * 365
 
 def player_spellings(spark: SparkSession, source: str) -> DataFrame:
     """Map names that differ only in case, white space or Unicode form to the commonest of them."""
+    return unify_spellings(read_table(spark, source, APPEARANCES))
+
+
+def unify_spellings(appearances: DataFrame) -> DataFrame:
+    """One row per player name, with its `normal_name` and the `preferred_name` of that."""
     spellings = materialize(
-        teams(read_table(spark, source, APPEARANCES))
+        teams(appearances)
         .groupBy("player_name")
         .agg(F.count("*").alias("n_teams"))
         .withColumn("normal_name", normal_name(F.col("player_name")))
@@ -53,7 +58,11 @@ def resolve_player_identities(spark: SparkSession, source: str) -> DataFrame:
     Returns one row per team with `player_id`, the plain `identity_name` and `home_country`. The id
     is a digest of those two, so reruns give the same ids.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return identify_players(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def identify_players(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per team, with the player that it is given to."""
     names = materialize(
         appearances.select("player_name")
         .distinct()

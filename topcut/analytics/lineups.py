@@ -13,7 +13,11 @@ from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 
 def popular_lineups(spark: SparkSession, source: str) -> DataFrame:
     """Find whole lineups that several players used, with their record and who played them first."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return find_shared_lineups(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def find_shared_lineups(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per such lineup. Its debut is null if none of its tournaments has a date."""
     day = F.col("played_on")
     outing = F.when(day.isNotNull(), F.struct(day, "placement", "player_name"))
     return (
@@ -41,13 +45,17 @@ def popular_lineups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lineup_families(spark: SparkSession, source: str) -> DataFrame:
-    """Group each era's six-member teams into families linked by swapping one member at a time.
+    """Group each era's six-member teams into families linked by swapping one member at a time."""
+    return group_into_families(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def group_into_families(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per six-member team of a known era, with its family's first team and size.
 
     Equal lineups are one node. Lineups that share five members are each tied to one of their
     number rather than to all the others, which connects the same families with at most six edges
     per lineup. A family is named after its first team.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
     full_teams = materialize(
         lineups(appearances)
         .where(F.size("members") == TEAM_SIZE)

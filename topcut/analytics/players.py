@@ -19,7 +19,11 @@ def player_careers(spark: SparkSession, source: str) -> DataFrame:
 
     A player has one entry per dated tournament, with the best placement and all members there.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return summarise_careers(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def summarise_careers(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per player. The longest gap and `mean_kept` are null for a single entry."""
     entries = (
         appearances.groupBy("player_name", "event_id")
         .agg(F.min("placement").alias("placement"), F.collect_set("raw_name").alias("members"))
@@ -56,7 +60,13 @@ def player_rolling_points(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """Show each player's form: points and teams over the trailing 365 days, on each day played."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return roll_points(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), scoring)
+
+
+def roll_points(
+    tournaments: DataFrame, appearances: DataFrame, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """One row per player and day with a team. Each team earns once, whatever its size."""
     # A player has one row per calendar day here, however many tournaments were entered.
     by_day = Window.partitionBy("player_name").orderBy(F.unix_date("played_on"))
     trailing = by_day.rangeBetween(1 - FORM_DAYS, 0)
@@ -76,14 +86,18 @@ def player_rolling_points(
 
 
 def player_rivalries(spark: SparkSession, source: str) -> DataFrame:
-    """Give the head-to-head record of players who met in at least two top eights.
+    """Give the head-to-head record of players who met in at least two top eights."""
+    return find_rivalries(read_table(spark, source, APPEARANCES))
+
+
+def find_rivalries(appearances: DataFrame) -> DataFrame:
+    """One row per pair of rivals. A player's best placement in a tournament is what counts.
 
     Rivals share a tournament besides the largest of either of them. Each player's largest top cut
     is therefore left out when pairs are formed, and looked up afterwards for the pairs found. One
     enormous tie thus forms no pairs at all, and the result is still exact.
     """
-    top_cut = read_table(spark, source, APPEARANCES).where(made_top_cut())
-    finishes = materialize(best_finishes(top_cut))
+    finishes = materialize(best_finishes(appearances.where(made_top_cut())))
     sized = join_back(finishes, finishes.groupBy("event_id").count(), "event_id")
     sized = sized.withColumn("cut", F.struct("count", "event_id"))
     largest = sized.groupBy("player_name").agg(F.max("cut").alias("largest"))
@@ -116,7 +130,11 @@ def player_rivalries(spark: SparkSession, source: str) -> DataFrame:
 
 def player_retention(spark: SparkSession, source: str) -> DataFrame:
     """Show how many of each year's new players are active in each later year."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return measure_retention(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def measure_retention(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per cohort, which is its players' first year, and number of `years_later`."""
     # Everyone is active in their first year, so a cohort's largest count is its size.
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_year"))
     return (

@@ -35,7 +35,11 @@ def teammate_pairs(spark: SparkSession, source: str) -> DataFrame:
     `lift` is 1 for members chosen independently. Names too rare to be in a reported pair are
     removed before any pair is formed.
     """
-    appearances = read_table(spark, source, APPEARANCES)
+    return associate_members(read_table(spark, source, APPEARANCES))
+
+
+def associate_members(appearances: DataFrame) -> DataFrame:
+    """One row per pair of raw names on at least `MIN_TEAMS` teams, in code-point order."""
     common = materialize(appearances.groupBy("raw_name").count().where(F.col("count") >= MIN_TEAMS))
     n_teams = F.col("n_teams")
     all_teams = teams(appearances).select(F.count("*")).scalar()
@@ -60,7 +64,11 @@ def teammate_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 def frequent_cores(spark: SparkSession, source: str) -> DataFrame:
     """Mine the combinations of any size held by at least five and 1% of an era's teams."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return mine_cores(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def mine_cores(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per era and `core`, its names joined by "|". Parts of a core are listed too."""
     eras = events_with_era(tournaments)
     teams_by_era = field_sizes(appearances).join(eras, "event_id").groupBy("era").sum("n_field")
     totals = [F.when(F.col("era") == era, n_teams) for era, n_teams in teams_by_era.collect()]
@@ -77,12 +85,16 @@ def frequent_cores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_heavy_trios(spark: SparkSession, source: str) -> DataFrame:
-    """Find the three-member combinations held by at least one in 500 of all teams.
+    """Find the three-member combinations held by at least one in 500 of all teams."""
+    return mine_heavy_trios(read_table(spark, source, APPEARANCES))
+
+
+def mine_heavy_trios(appearances: DataFrame) -> DataFrame:
+    """One row per heavy trio, with its names in code-point order and its number of teams.
 
     Only trios that extend an equally common pair are counted. That leaves so few counters that no
     sketch is needed, and the counts are exact.
     """
-    appearances = read_table(spark, source, APPEARANCES)
     needed = math.ceil(teams(appearances).count() / HEAVY_TRIO_RARITY)
     *_, largest = islice(frequent_sets(appearances, [], TEAM_KEY, "raw_name", F.lit(needed)), 2)
     names = (F.get("items", slot).alias(f"name_{letter}") for slot, letter in enumerate("abc"))
@@ -91,7 +103,11 @@ def approx_heavy_trios(spark: SparkSession, source: str) -> DataFrame:
 
 def teammate_centrality(spark: SparkSession, source: str) -> DataFrame:
     """Find the members that hold many different teams together, by PageRank among teammates."""
-    appearances = read_table(spark, source, APPEARANCES)
+    return measure_centrality(read_table(spark, source, APPEARANCES))
+
+
+def measure_centrality(appearances: DataFrame) -> DataFrame:
+    """One row per raw name, linked by the teams that it shares. The centralities add up to 1."""
     names = appearances.select(F.col("raw_name").alias("node")).distinct()
     return page_rank(names, teammate_links(appearances).toDF("a", "b", "weight")).select(
         F.col("node").alias("raw_name"),
@@ -101,14 +117,19 @@ def teammate_centrality(spark: SparkSession, source: str) -> DataFrame:
 
 
 def finals_matchups(spark: SparkSession, source: str) -> DataFrame:
-    """Count which members beat which in finals; members on both sides of a final are set aside.
+    """Count which members beat which in finals; members on both sides of a final are set aside."""
+    return count_matchups(read_table(spark, source, APPEARANCES))
+
+
+def count_matchups(appearances: DataFrame) -> DataFrame:
+    """One row per pair of raw names that faced each other, with the wins of each.
 
     Shared places make a final of every winning team against every second-placed one. Those are
     counted rather than listed: X beats Y as often as there are winners with X but not Y, times
     runners-up with Y but not X.
     """
     placement = F.col("placement")
-    finalists = materialize(read_table(spark, source, APPEARANCES).where(placement.isin(1, 2)))
+    finalists = materialize(appearances.where(placement.isin(1, 2)))
 
     def members(place: int, side: str) -> DataFrame:
         counted = finalists.where(placement == place).groupBy("event_id", "raw_name").count()

@@ -19,7 +19,11 @@ def usage_by_era(spark: SparkSession, source: str) -> DataFrame:
     A team holds a species if any member matches it. `cut_rate` is the share of those teams that
     reach the top eight, and `cut_lift` compares that with all teams of the era.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return measure_usage(*read_tables(spark, source, *RANKING_INPUTS))
+
+
+def measure_usage(tournaments: DataFrame, appearances: DataFrame, species: DataFrame) -> DataFrame:
+    """One row per known era and species played in it, at any placement."""
     names = appearances.select("raw_name").distinct()
     matches = materialize(species_matches(names, species).select("raw_name", "species_id"))
     # Every team also counts under a null species, which gives the era's totals in the same pass.
@@ -58,7 +62,11 @@ def monthly_usage_trend(spark: SparkSession, source: str) -> DataFrame:
     Months in which a form was not played count as zero in both comparisons, though they get no
     row. `previous_share` is null if the month before had no teams at all.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return measure_monthly_usage(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def measure_monthly_usage(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per raw name and month in which a team of a dated tournament held it."""
     months = dated_events(tournaments).select(
         "event_id",
         F.trunc("played_on", "month").alias("month_start"),

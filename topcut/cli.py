@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -107,6 +108,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out a command line and return its exit code."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("topcut").setLevel(logging.INFO)
     spark = build_session(f"topcut {options.job}")
     try:
         if options.job == "status":

@@ -13,6 +13,13 @@ TIERS = ("world", "international", "national", "regional", "special", "other")
 # Placement classes from best to worst.
 PLACEMENT_TYPES = ("winner", "runner-up", "top8", "other")
 
+# The standard weights of tiers, where the rest weigh 1, and points of placement classes.
+TIER_WEIGHTS = {"world": 5, "international": 3, "national": 2}
+PLACEMENT_POINTS = {"winner": 7, "runner-up": 4, "top8": 1}
+
+# The weights that the written rules give, which the published ranking has never used.
+DOCUMENTED_TIER_WEIGHTS = {"world": 5, "international": 4, "national": 3, "regional": 2}
+
 # The worst placement that still earns points.
 TOP_CUT = 8
 
@@ -38,12 +45,8 @@ class Scoring:
     titles under `times_won_national` and the reverse; `swap_win_labels=False` puts that right.
     """
 
-    weights: Mapping[str, int] = field(
-        default_factory=lambda: {"world": 5, "international": 3, "national": 2}
-    )
-    points: Mapping[str, int] = field(
-        default_factory=lambda: {"winner": 7, "runner-up": 4, "top8": 1}
-    )
+    weights: Mapping[str, int] = field(default_factory=TIER_WEIGHTS.copy)
+    points: Mapping[str, int] = field(default_factory=PLACEMENT_POINTS.copy)
     swap_win_labels: bool = True
 
     def __post_init__(self) -> None:
@@ -77,10 +80,7 @@ class Scoring:
 
 
 STANDARD_SCORING = Scoring()
-
-DOCUMENTED_SCORING = Scoring(
-    weights={"world": 5, "international": 4, "national": 3, "regional": 2}, swap_win_labels=False
-)
+DOCUMENTED_SCORING = Scoring(weights=DOCUMENTED_TIER_WEIGHTS, swap_win_labels=False)
 
 
 def _look_up(label: Column, values: Mapping[str, int], default: int) -> Column:

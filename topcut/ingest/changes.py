@@ -32,7 +32,7 @@ def tournament_change(scraped_tournaments: DataFrame, ruleset_eras: DataFrame) -
     details = materialize(latest_details(scraped_tournaments))
     rows, rejects = clean_tournaments(details, ruleset_eras)
     events = rows.select("event_id").union(details.where(is_unofficial()).select("event_id"))
-    return Change(events, rows, rejects)
+    return Change(materialize(events), rows, rejects)
 
 
 def results_change(scraped_standings: DataFrame) -> Change:

@@ -29,8 +29,13 @@ def tournament_versions(spark: SparkSession, source: str, target: str | None = N
     Readings are ordered by when they were made, not by arrival, and compared uncleaned. A return
     to earlier values is a new version.
     """
-    readings = read_table(spark, source, SCRAPED_TOURNAMENTS).distinct()
-    readings = in_slices(readings, "event_id", "scraped_at")
+    versions = versions_of(read_table(spark, source, SCRAPED_TOURNAMENTS))
+    return Warehouse(spark, target).replace(TOURNAMENT_VERSIONS, versions)
+
+
+def versions_of(scraped_tournaments: DataFrame) -> DataFrame:
+    """One row per run of equal readings. `valid_to` is null for the version that still holds."""
+    readings = in_slices(scraped_tournaments.distinct(), "event_id", "scraped_at")
     readings = with_previous(readings, ["event_id"], *TOURNAMENT_DETAILS)
     opens = ~F.col("previous").eqNullSafe(F.struct(*TOURNAMENT_DETAILS))
     readings = with_sum_before(readings, ["event_id"], opens.cast("int"), "n_earlier")
@@ -49,9 +54,8 @@ def tournament_versions(spark: SparkSession, source: str, target: str | None = N
             F.max(F.when(~is_own, at)).alias("valid_to"),
             F.count_if(is_own).alias("n_readings"),
         )
-        .select("*", "version.*")
     )
-    return Warehouse(spark, target).replace(TOURNAMENT_VERSIONS, versions)
+    return TOURNAMENT_VERSIONS.conform(versions.select("*", "version.*"))
 
 
 def standings_corrections(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +64,11 @@ def standings_corrections(spark: SparkSession, source: str) -> DataFrame:
     Rows are compared as unparsed text. Their order, their repeats and the order within a team do
     not matter.
     """
-    standings = read_table(spark, source, SCRAPED_STANDINGS)
+    return compare_readings(read_table(spark, source, SCRAPED_STANDINGS))
+
+
+def compare_readings(standings: DataFrame) -> DataFrame:
+    """One row per standings row found in only one of two successive readings, with both times."""
     reading = ["event_id", "scraped_at"]
     readings = in_slices(standings.select(reading).distinct(), *reading)
     # A reading takes part in up to two comparisons: as the earlier side (0) and the later (1).

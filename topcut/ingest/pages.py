@@ -33,10 +33,14 @@ def current_pages(site_pages: DataFrame, *kinds: str, events_url: str = EVENTS_U
 
 def page_scan(spark: SparkSession, source: str, events_url: str = EVENTS_URL) -> DataFrame:
     """Describe the current copy of every fetched address: its kind, size and number of fetches."""
+    return describe_addresses(read_table(spark, source, SITE_PAGES), events_url)
+
+
+def describe_addresses(site_pages: DataFrame, events_url: str = EVENTS_URL) -> DataFrame:
+    """One row per address that was fetched successfully. `n_fetches` includes failed fetches."""
     copy = F.struct(*FETCH_ORDER, F.length("html").cast("bigint").alias("n_chars"))
     addresses = (
-        read_table(spark, source, SITE_PAGES)
-        .select("url", F.when(F.col("html").isNotNull(), copy).alias("copy"))
+        site_pages.select("url", F.when(F.col("html").isNotNull(), copy).alias("copy"))
         .groupBy("url")
         .agg(F.max("copy").alias("copy"), F.count("*").alias("n_fetches"))
         .where(F.col("copy").isNotNull())

@@ -22,8 +22,13 @@ CENTRE_DIMENSIONS = 2048
 
 def team_archetypes(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Cluster each era's teams into up to eight archetypes, by k-means on the members they hold."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return cluster_teams(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), seed)
+
+
+def cluster_teams(tournaments: DataFrame, appearances: DataFrame, seed: int = 0) -> DataFrame:
+    """One row per team of a known era. Equal lineups of one era get the same `archetype`."""
     teams = lineups(appearances).join(events_with_era(tournaments), "event_id")
+    # Each era gets a folder, named by a hash because not every label makes a folder name.
     teams = materialize(teams.withColumn("era_key", F.xxhash64("era")), folders_by="era_key")
 
     def cluster(era_key: int) -> DataFrame:
@@ -32,10 +37,11 @@ def team_archetypes(spark: SparkSession, source: str, seed: int = 0) -> DataFram
             inputCol="members", outputCol="features", vocabSize=CENTRE_DIMENSIONS
         )
         vectors = encoder.fit(of_era).transform(of_era)
-        model = KMeans(k=ARCHETYPES, seed=seed, tol=0.01, predictionCol="archetype").fit(vectors)
-        return model.transform(vectors).drop("features")
+        # The block solver fails on an era with fewer distinct lineups than archetypes.
+        means = KMeans(k=ARCHETYPES, seed=seed, tol=0.01, solver="row", predictionCol="archetype")
+        return means.fit(vectors).transform(vectors).drop("features")
 
     era_keys = teams.select("era_key").distinct().collect()
-    clustered = concurrently(spark, [partial(cluster, key) for (key,) in era_keys])
+    clustered = concurrently(teams.sparkSession, [partial(cluster, key) for (key,) in era_keys])
     no_teams = teams.limit(0).withColumn("archetype", F.lit(0))
     return reduce(DataFrame.unionByName, clustered, no_teams).select(*TEAM_KEY, "era", "archetype")

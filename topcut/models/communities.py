@@ -25,7 +25,11 @@ def player_communities(spark: SparkSession, source: str) -> DataFrame:
     Returns one row per player: `community_id`, which is the id of the tournament that the scene
     grew from, `community_size`, `n_events`, and `home_share`, the share of those in the scene.
     """
-    appearances = read_table(spark, source, APPEARANCES)
+    return find_communities(read_table(spark, source, APPEARANCES))
+
+
+def find_communities(appearances: DataFrame) -> DataFrame:
+    """One row per player name, with its scene."""
     entries = materialize(appearances.select("event_id", "player_name").distinct())
     n_entries = entries.count()
     events = entries.groupBy("event_id").agg(F.count("*").alias("n_links"))

@@ -23,7 +23,13 @@ def team_completion(spark: SparkSession, source: str, from_year: int = FORECAST_
     Earlier teams give rules such as "teams with X also hold Y". The suggestion is the Y of the most
     reliable rule that the visible members trigger, or the most popular name if there is none.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return complete_teams(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), from_year)
+
+
+def complete_teams(
+    tournaments: DataFrame, appearances: DataFrame, from_year: int = FORECAST_FROM
+) -> DataFrame:
+    """One row per member of each recent team of two or more, with the name suggested for it."""
     teams = materialize(lineups(appearances).join(dated_events(tournaments), "event_id"))
     is_past = F.year("played_on") < from_year
     recent = teams.where(~is_past & (F.size("members") > 1))

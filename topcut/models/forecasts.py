@@ -33,7 +33,13 @@ def top_cut_forecast(spark: SparkSession, source: str, from_year: int = FORECAST
     records. A training team sees only the records of years before its own, just as a predicted
     team sees only those before `from_year`.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return forecast_top_cuts(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), from_year)
+
+
+def forecast_top_cuts(
+    tournaments: DataFrame, appearances: DataFrame, from_year: int = FORECAST_FROM
+) -> DataFrame:
+    """One row per team dated `from_year` or later, with its `probability` and the outcome."""
     season = F.least(F.year("played_on"), F.lit(from_year)).alias("season")
     seasons = dated_events(tournaments).select("event_id", season)
     events = materialize(seasons.join(field_sizes(appearances), "event_id"))
@@ -89,12 +95,17 @@ def attendance_forecast(
     A ridge regression explains the logarithm of the count by the tier, the words of the name, the
     host and a trend over the years. Terms never seen in training add nothing.
     """
+    return forecast_attendance(read_table(spark, source, TOURNAMENTS), from_year)
+
+
+def forecast_attendance(tournaments: DataFrame, from_year: int = FORECAST_FROM) -> DataFrame:
+    """One row per tournament dated `from_year` or later; no prediction if there is no past."""
     columns = ("tier", "event_name", "event_country", "num_players")
     words = F.regexp_extract_all(F.lower(F.ifnull("event_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
     labels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in ("tier", "event_country")))
     # The trend is held flat far from the split, so a mistyped year cannot run away with it.
     decades = _within((F.year("played_on") - from_year) / 10, -3.0, 1.0)
-    events = dated_events(read_table(spark, source, TOURNAMENTS), *columns).withColumns(
+    events = dated_events(tournaments, *columns).withColumns(
         {"terms": F.concat(labels, words), "decades": decades}
     )
     is_past = F.year("played_on") < from_year

@@ -108,7 +108,11 @@ def player_yearly_rating(spark: SparkSession, source: str) -> DataFrame:
     more for up to ten tournaments. Years depend on each other and run in turn; each reads only
     its own results.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return rate_by_year(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def rate_by_year(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per player and year played, with the rating after that year's update."""
     years = dated_events(tournaments).select("event_id", F.year("played_on").alias("rating_year"))
     n_others = F.col("n_field") - 1
     entries = materialize(
@@ -123,7 +127,7 @@ def player_yearly_rating(spark: SparkSession, source: str) -> DataFrame:
     gain = F.avg("surprise") * GAIN_PER_EVENT * F.least(n_events, F.lit(MAX_EVENTS_PER_YEAR))
 
     columns = "player_name string, rating_year int, n_events bigint, rating double"
-    year_ends = [spark.createDataFrame([], columns).limit(0)]
+    year_ends = [appearances.sparkSession.createDataFrame([], columns).limit(0)]
     for (year,) in sorted(years.select("rating_year").distinct().collect()):
         ratings = year_ends[-1].select("player_name", rating)
         seats = (

@@ -30,18 +30,25 @@ def approx_distinct_players(
     One HyperLogLog sketch per form and era is stored. The overall figures are unions of those, so
     they need no second pass over the results.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    sketches = sketch_players(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+    return estimate_players(Warehouse(spark, target).replace(PLAYER_SKETCHES, sketches))
+
+
+def sketch_players(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per raw name and era, with its exact number of rows and a sketch of its players."""
     # Hashing first makes an empty name count; the sketch itself would skip it.
     players = F.hll_sketch_agg(F.xxhash64("player_name"), SKETCH_BITS)
-    sketches = (
+    return (
         appearances.join(tournaments.select("event_id", "era"), "event_id", "left")
         .groupBy("raw_name", "era")
         .agg(F.count("*").alias("n_appearances"), players.alias("players"))
     )
+
+
+def estimate_players(sketches: DataFrame) -> DataFrame:
+    """Estimates of scope "era" and "all". The sketches may come from several deliveries."""
     return (
-        Warehouse(spark, target)
-        .replace(PLAYER_SKETCHES, sketches)
-        .groupingSets([["raw_name", "era"], ["raw_name"]], "raw_name", "era")
+        sketches.groupingSets([["raw_name", "era"], ["raw_name"]], "raw_name", "era")
         .agg(
             F.when(F.grouping("era") == 1, "all").otherwise("era").alias("scope"),
             F.sum("n_appearances").alias("n_appearances"),
@@ -56,7 +63,11 @@ def approx_finish_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
     A finish is the share of its tournament's teams that placed better, so 0 is best.
     """
-    appearances = read_table(spark, source, APPEARANCES)
+    return estimate_finish_quantiles(read_table(spark, source, APPEARANCES))
+
+
+def estimate_finish_quantiles(appearances: DataFrame) -> DataFrame:
+    """One row per raw name, with the `QUANTILES`, each of them one of the name's finishes."""
     finishes = places_in_field(teams(appearances)).select(
         "event_id", "placement", (F.col("n_ahead") / F.col("n_field")).alias("finish")
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.graph import both_ways
@@ -37,9 +37,22 @@ def member_substitutes(spark: SparkSession, source: str, target: str | None = No
     main directions. A substitute is a staple with a similar vector which is not itself one of the
     form's preferred teammates: it keeps the same company, but in place of the form.
     """
-    links = teammate_links(read_table(spark, source, APPEARANCES)).toDF("a", "b", "weight")
+    forms = materialize(embed_forms(read_table(spark, source, APPEARANCES)))
+    Warehouse(spark, target).replace(FORM_VECTORS, forms)
+    return (
+        forms.select("raw_name", F.posexplode(F.arrays_zip("substitute", "similarity")))
+        .select("raw_name", (F.col("pos") + 1).alias("substitute_rank"), "col.*")
+        .where(F.col("similarity") > 0)
+    )
+
+
+def embed_forms(appearances: DataFrame) -> DataFrame:
+    """Each form with a teammate: its `vector`, and its best substitutes with their similarity."""
+    spark = appearances.sparkSession
+    links = teammate_links(appearances).toDF("a", "b", "weight")
     profiles = materialize(_profiles(both_ways(materialize(links))))
 
+    # The model holds at most STAPLE_RARITY rows, so it is safe to fit here and to broadcast.
     staples = profiles.where("is_staple").toArrow().to_pandas().sort_values("raw_name")
     names = pd.Index(staples.raw_name)
     staple_profiles = _dense(staples, names)
@@ -61,13 +74,7 @@ def member_substitutes(spark: SparkSession, source: str, target: str | None = No
             )
 
     columns = f"{FORM_VECTORS.ddl}, substitute array<string>, similarity array<double>"
-    embedded = materialize(profiles.mapInPandas(embed_and_compare, columns))
-    Warehouse(spark, target).replace(FORM_VECTORS, embedded)
-    return (
-        embedded.select("raw_name", F.posexplode(F.arrays_zip("substitute", "similarity")))
-        .select("raw_name", (F.col("pos") + 1).alias("substitute_rank"), "col.*")
-        .where(F.col("similarity") > 0)
-    )
+    return profiles.mapInPandas(embed_and_compare, columns)
 
 
 def _profiles(links: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def _profiles(links: DataFrame) -> DataFrame:
     forms = materialize(links.groupBy("a").agg(F.sum("weight").alias("n_links")))
     (all_links,) = forms.select(F.zeroifnull(F.sum("n_links"))).first()
 
-    def is_staple(n_links: str):
+    def is_staple(n_links: str) -> Column:
         return F.col(n_links) >= all_links / STAPLE_RARITY
 
     expected = F.col("n_a") / max(all_links, 1) * F.col("n_b")

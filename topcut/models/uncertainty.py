@@ -32,7 +32,17 @@ def ranking_uncertainty(
     species, while longevity bonuses stay as in the full ranking. `low_score` and `high_score`
     enclose the middle 95% of the replicates.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return bootstrap_scores(*read_tables(spark, source, *RANKING_INPUTS), scoring, seed)
+
+
+def bootstrap_scores(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+    seed: int = 0,
+) -> DataFrame:
+    """One row per ranked species, with its exact score and the spread of its replicates."""
     names = score_names(count_scoring_results(tournaments, appearances), scoring)
     matches = species_matches(names, species)
     bonuses = materialize(matches.select("raw_name", "species_id", "longevity"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topcut.session import shuffle_partitions
+from topcut.sources.scratch import materialize
 
 TILE_ROWS = 512
 
@@ -22,6 +23,19 @@ def join_back(
     return rows.join(per_key.hint("rebalance"), key if isinstance(key, str) else list(key), how)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large, sorted table that match one of a few `keys`, on all columns of those.
+
+    The keys are stored first, so that Spark knows their size before it would shuffle the table.
+    The range of their leading column reaches the scan, which skips what lies outside it.
+    """
+    keys = materialize(keys.distinct())
+    leading = keys.columns[0]
+    # By way of Arrow, timestamps keep their zone.
+    lowest, highest = (end[0].as_py() for end in keys.agg(F.min(leading), F.max(leading)).toArrow())
+    return rows.where(F.col(leading).between(lowest, highest)).join(keys, keys.columns, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

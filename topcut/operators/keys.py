@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import join_back
+from topcut.operators.joins import rows_with_keys
 
 _BAD_KEY = "repeated or null primary key: "
 
@@ -85,7 +85,7 @@ def shared_keys(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     The stored rows are first narrowed by the key's leading column, so that a small delivery does
     not send a large table through a shuffle.
     """
-    at_risk = join_back(stored.select(*key), new.select(key[0]).distinct(), key[0], "left_semi")
+    at_risk = rows_with_keys(stored.select(*key), new.select(key[0]))
     return at_risk.join(new, list(key), "left_semi") if key[1:] else at_risk
 
 

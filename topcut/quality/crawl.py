@@ -47,7 +47,11 @@ def crawl_gaps(spark: SparkSession, source: str, events_url: str = EVENTS_URL) -
     The `problem` is the first that holds of "unlisted", "never_fetched", "fetch_failed" and
     "no_standings".
     """
-    site_pages = read_table(spark, source, SITE_PAGES)
+    return find_crawl_gaps(read_table(spark, source, SITE_PAGES), events_url)
+
+
+def find_crawl_gaps(site_pages: DataFrame, events_url: str = EVENTS_URL) -> DataFrame:
+    """One row per tournament with a problem: its address, and how often and when it was fetched."""
     parsed = parse_site_pages(current_pages(site_pages, "index", "event", events_url=events_url))
     from_content = parsed.select(
         F.coalesce("listing.event_id", "event_id").alias("event_id"),

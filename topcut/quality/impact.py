@@ -26,7 +26,16 @@ def points_audit(
     Names that match no species lose their points, and names that match several are credited more
     than once: `credited` is `earned` less `lost` plus `repeated`. Longevity bonuses are left out.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return audit_points(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def audit_points(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per era and tier; both are null for results without a tournament."""
     counts = materialize(count_scoring_results(tournaments, appearances))
     matches = species_matches(counts.select("raw_name").distinct(), species)
     n_matches = F.zeroifnull("count")
@@ -54,13 +63,22 @@ def ranking_after_repairs(
     Copied tournaments count once, misspelled names count as the species suggested for them, and
     tournaments without an era get the one inferred from their teams. Nothing is stored.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return compare_with_repaired(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def compare_with_repaired(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """The ranking of the tables as they are ("old") next to that of the repaired ones ("new")."""
     findings = [
         partial(find_copies, appearances),
         partial(suggest_species, appearances, species),
         partial(predict_eras, tournaments, appearances),
     ]
-    copies, suggestions, eras = concurrently(spark, findings)
+    copies, suggestions, eras = concurrently(appearances.sparkSession, findings)
 
     surplus = copies.where(F.col("event_id") != F.col("kept_event_id")).select("event_id")
     originals = appearances.join(materialize(surplus), "event_id", "left_anti")

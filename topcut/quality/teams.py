@@ -44,7 +44,11 @@ def suggest_species(appearances: DataFrame, species: DataFrame) -> DataFrame:
 
 def team_audit(spark: SparkSession, source: str) -> DataFrame:
     """Flag teams of the wrong size, or with unknown, repeated or not yet introduced species."""
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return audit_teams(*read_tables(spark, source, *RANKING_INPUTS))
+
+
+def audit_teams(tournaments: DataFrame, appearances: DataFrame, species: DataFrame) -> DataFrame:
+    """One row per faulty team, with its size and the number of members at fault in each way."""
     newest_gen = id_from_text(F.col("era"), r"\Agen_(\d)\z").alias("newest_gen")
     known = F.col("species_ids")
     too_new = F.filter(known, lambda species_id: generation_of(species_id) > F.col("newest_gen"))

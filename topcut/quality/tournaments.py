@@ -21,7 +21,11 @@ def reconcile_tournaments(spark: SparkSession, source: str) -> DataFrame:
     The two flags are null unless both the tournament and its results exist and the tournament
     states the value in question.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return reconcile(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def reconcile(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per id in either table, whose `status` is "linked", "orphan" or "no_results"."""
     won = F.col("placement") == 1
     results = (
         teams(appearances)

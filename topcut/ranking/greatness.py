@@ -2,8 +2,8 @@
 
 Every top-eight appearance earns its tier's weight times its placement's points. A raw name's
 score is its earnings plus 10% for each era in which it earned them, and a species' score is the
-sum over the raw names that match it. The appearances are scanned once and shrink to counts per
-name before the first shuffle; names are matched to the catalog only after that.
+sum over the raw names that match it. The top-eight rows are scanned once and shrink to counts as
+soon as they have met their tournament; names are matched to the catalog only after that.
 """
 
 from functools import reduce

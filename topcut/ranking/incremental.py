@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions.scoring import STANDARD_SCORING, Scoring, made_top_cut
 from topcut.ingest.changes import Change, results_change, tournament_change
-from topcut.operators.joins import join_back
+from topcut.operators.joins import rows_with_keys
 from topcut.operators.ordering import with_rank
 from topcut.ranking.greatness import (
     RESULT_CLASS,
@@ -51,9 +51,9 @@ def revise_counts(
     new_results: Change,
 ) -> DataFrame:
     """The scoring counts after both changes, given the counts and tables from before them."""
-    changed = new_details.replaced.union(new_results.replaced).distinct()
-    old_details = join_back(tournaments, changed, "event_id", "left_semi")
-    old_results = join_back(appearances, changed, "event_id", "left_semi")
+    changed = new_details.replaced.union(new_results.replaced)
+    old_details = rows_with_keys(tournaments, changed)
+    old_results = rows_with_keys(appearances, changed)
     taken_back = count_scoring_results(old_details, old_results).withColumn("n", -F.col("n"))
     added = count_scoring_results(
         new_details.apply_to(old_details), new_results.apply_to(old_results)

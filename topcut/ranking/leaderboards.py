@@ -25,7 +25,16 @@ def era_leaderboards(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """List the ten best species of every era and tier; ties can make it more than ten."""
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return lead_by_era_and_tier(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def lead_by_era_and_tier(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per era, tier and leading species, with its points before any longevity bonus."""
     counts = count_scoring_results(tournaments, appearances).where(F.col("era").isNotNull())
     n = F.col("n")
     board = Window.partitionBy("era", "tier").orderBy(F.desc("total_points"))
@@ -53,7 +62,16 @@ def type_gen_era_cube(
     cube would count two-typed species twice in the totals over types, so each credit gets one row
     per type plus one for "any type", and only the other two dimensions are cubed.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return cube_points(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def cube_points(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per cell. A credit is a top-eight appearance with one species that it matches."""
     # A missing type repeats the other one, so that only a species with neither has a null type.
     first, second = F.coalesce("type_1", "type_2"), F.coalesce("type_2", "type_1")
     types = F.array_distinct(F.array(first, second))
@@ -89,7 +107,13 @@ def player_ranking(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """Rank all players with the species' scoring; each top-eight team earns once."""
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return rank_players(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), scoring)
+
+
+def rank_players(
+    tournaments: DataFrame, appearances: DataFrame, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """One row per player name with a top-eight team. Equal scores share a rank."""
     longevity = F.count_distinct("era")
     tenths = bonus_tenths(F.sum(scoring.earnings()), longevity)
     players = (
@@ -112,7 +136,13 @@ def country_medal_table(
 
     A team whose rows name several countries counts for the first of them in code-point order.
     """
-    tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+    return rank_countries(*read_tables(spark, source, TOURNAMENTS, APPEARANCES), scoring)
+
+
+def rank_countries(
+    tournaments: DataFrame, appearances: DataFrame, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """One row per country, ranked by points. Teams without a country are left out."""
     national_teams = (
         appearances.where(non_blank(F.col("player_country")).isNotNull())
         .groupBy(*TEAM_KEY)

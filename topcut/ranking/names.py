@@ -76,7 +76,12 @@ def appearance_counts_sorted(spark: SparkSession, source: str) -> DataFrame:
     Tiers and classes sort by their declared rank and nulls come last. `longevity` is null for a
     name that never reached the top eight.
     """
-    counts = count_results(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+    return number_result_classes(*read_tables(spark, source, TOURNAMENTS, APPEARANCES))
+
+
+def number_result_classes(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
+    """One row per result class, with its count `n`, `longevity` and `sort_position`."""
+    counts = count_results(tournaments, appearances)
     scores = F.col("placement_type") != "other"
     # A name has at most one row per era, tier and class here, however often it was played.
     one_name = Window.partitionBy("raw_name")
@@ -94,7 +99,16 @@ def score_breakdown(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """Explain each species' score by its forms and the tournament that gave each form most."""
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return break_down_scores(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def break_down_scores(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per species and scoring form. `is_shared` marks forms that match another species."""
     best_first = F.struct(-F.col("earned"), "event_id", "earned")
     names = (
         classify(appearances.where(made_top_cut()), tournaments)

@@ -31,7 +31,16 @@ def ranking_merged_forms(
 
     Each name counts for one species only, and a team credits each of its species once.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return rank_merged_forms(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def rank_merged_forms(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per credited species, with its numbers of teams and forms, score and rank."""
     top_cut = appearances.where(made_top_cut())
     forms = materialize(resolved_names(top_cut, species))
     credits = top_cut.join(forms, "raw_name").select(*TEAM_KEY, "species_id").distinct()
@@ -59,7 +68,13 @@ def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     A score is linear in the weights, so the results are reduced once to a subtotal per species
     and tier, and the 70 weightings cost no further pass over them.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
+    return rank_under_all_weightings(*read_tables(spark, source, *RANKING_INPUTS))
+
+
+def rank_under_all_weightings(
+    tournaments: DataFrame, appearances: DataFrame, species: DataFrame
+) -> DataFrame:
+    """One row per ranked species, with its standard, best, worst and mean rank."""
     parts = [*DISPUTED_TIERS, "undisputed"]
     part = F.when(F.col("tier").isin(*DISPUTED_TIERS), F.col("tier")).otherwise("undisputed")
     points = F.col("n") * STANDARD_SCORING.placement_points()
@@ -99,12 +114,21 @@ def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
 def ranking_history(
     spark: SparkSession, source: str, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
-    """Rebuild the all-time ranking as it stood at the end of every year with a tournament.
+    """Rebuild the all-time ranking as it stood at the end of every year with a tournament."""
+    return rank_at_year_ends(*read_tables(spark, source, *RANKING_INPUTS), scoring)
+
+
+def rank_at_year_ends(
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    species: DataFrame,
+    scoring: Scoring = STANDARD_SCORING,
+) -> DataFrame:
+    """One row per `as_of_year` and species that had scored in a dated tournament by then.
 
     Results are summed per name and year once, and the years are then accumulated. The windows
     below hold one row per year and era, whatever the number of results.
     """
-    tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     year = F.year("played_on").alias("year")
     name_so_far = Window.partitionBy("raw_name").orderBy("year")
     eras_so_far = F.array_distinct(F.flatten(F.collect_list("eras").over(name_so_far)))

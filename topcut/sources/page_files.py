@@ -5,6 +5,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions.text import id_from_text
 from topcut.sources.files import Folder
 
 PAGES_FOLDER = "pages"
@@ -29,13 +30,13 @@ def read_crawl_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.options(mode="FAILFAST", **FETCH_LIST_FORMAT)
         .csv(f"{folder}/{FETCH_LIST}", FETCH_LIST_SCHEMA)
         .fillna({"url": ""})
-        .withColumn("file_name", F.format_string("%d.html", "page_id"))
     )
+    page_id = id_from_text(F.col("_metadata.file_name"), r"\A(-?\d+)\.html\z")
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.html")
         .load(f"{folder}/{PAGES_FOLDER}")
-        .select("_metadata.file_name", F.col("content").cast("string").alias("html"))
+        .select(page_id.alias("page_id"), F.col("content").cast("string").alias("html"))
     )
     pages_uri = Folder(spark, f"{folder}/{PAGES_FOLDER}").uri.replace("s3a://", "s3://", 1)
 
@@ -47,7 +48,7 @@ def read_crawl_folder(spark: SparkSession, folder: str) -> DataFrame:
         return file_names.isin(wanted[[file.is_file for file in found]])
 
     # Spark's file scans skip empty files, so tasks look up the fetches that got no content.
-    is_empty_file = exists(F.when(F.col("html").isNull(), F.col("file_name")))
-    return fetches.join(files, "file_name", "left").select(
+    is_empty_file = exists(F.when(F.col("html").isNull(), F.format_string("%d.html", "page_id")))
+    return fetches.join(files, "page_id", "left").select(
         "page_id", "url", "fetched_at", F.coalesce("html", F.when(is_empty_file, "")).alias("html")
     )

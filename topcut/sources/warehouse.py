@@ -1,12 +1,13 @@
 """Replacing and changing Parquet tables without ever showing half a result.
 
-Rows are checked and written to a new folder, `TARGET/TABLE/VERSION`. A small numbered file
-in `TARGET/_releases` then names the paths that make up every table. Readers follow the highest
-number, so several tables change at once, and a job that fails or stops changes nothing. Nothing
-under the target is ever overwritten or deleted.
+Rows are checked and written to a new folder, `TARGET/TABLE/VERSION`. A small numbered file in
+`TARGET/_releases` then names the paths that make up every table. Readers follow the highest number,
+so several tables change at once, and a job that fails or stops changes nothing. Nothing under the
+target is ever overwritten or deleted.
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.operators.joins import rows_with_keys
 from topcut.operators.keys import (
     KeyViolation,
     reporting_key_violations,
@@ -28,6 +30,8 @@ from topcut.sources.files import Folder
 from topcut.sources.scratch import scratch_folder
 from topcut.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -105,6 +109,8 @@ class Warehouse:
         content = json.dumps({"tables": paths, "notes": notes}, indent=1)
         self._releases.add_text(_file_name(self.release + 1), content)
         self.release, self.paths, self.notes = self.release + 1, paths, notes
+        names = [draft.table.name for draft in drafts]
+        log.info("release %d of %s changes %s", self.release, self.target, names)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as read back."""
@@ -124,6 +130,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.target}/{path}", partitionBy=list(table.folders) or None)
+        log.info("wrote %s/%s", self.target, path)
         return path
 
     def _paths_without(self, table: Table, replaced: DataFrame) -> list[str]:
@@ -133,7 +140,7 @@ class Warehouse:
         # A file's path under the target has three parts: table, version and file name.
         path = F.substring_index("_metadata.file_path", "/", -3)
         located = stored.select(*on, path.alias("file"))
-        files = located.join(replaced, on, "left_semi").select("file").distinct()
+        files = rows_with_keys(located, replaced).select("file").distinct()
         touched = sorted(row.file for row in files.collect())
         all_files = {"/".join(file.split("/")[-3:]) for file in stored.inputFiles()}
         paths = sorted(all_files.difference(touched))
@@ -143,7 +150,7 @@ class Warehouse:
         return paths
 
     def _together(self, stored_paths: list[str], added: Draft) -> Draft:
-        """Both parts have passed the key check, so the whole does unless they share a key."""
+        """Check the key after a change. Each part has passed alone, so only a clash is left."""
         table = added.table
         if table.key and stored_paths:
             stored = self.read_draft(Draft(table, stored_paths))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from topcut.functions.text import named_members
 from topcut.ingest.cleaning import clean_tournaments, latest_details, usable_teams
 from topcut.ingest.rejects import REJECTS
+from topcut.operators.joins import rows_with_keys
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table, stream_table
 from topcut.sources.scratch import materialize
@@ -120,6 +121,7 @@ def stream_standings_join(
         new_details = SEEN_DETAILS.conform(arrived.where(is_details))
         details = warehouse.draft_append(SEEN_DETAILS, new_details)
         stored = warehouse.read(DETAILED_STANDINGS).select(standing)
+        stored = rows_with_keys(stored, new_details.select("event_id"))
         outdated = materialize(_join_details(stored, new_details, "left_semi").distinct())
         rows = arrived.where(~is_details).select(standing).unionByName(outdated)
         joined = _join_details(rows, warehouse.read_draft(details), "left")
