@@ -1,5 +1,7 @@
 """Streams end in the same tables as batch jobs, however rows arrive and wherever they stop."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +10,8 @@ from tests.brute_force import Site
 from tests.support import Source, assert_same_rows, at
 from topcut.plans.registry import JOBS
 from topcut.sources.warehouse import Warehouse
-from topcut.streaming.fetches import LIVE_PAGE_REJECTS, stream_page_ingest
+from topcut.streaming.page_changes import stream_page_changes
+from topcut.streaming.page_ingest import LIVE_PAGE_REJECTS, stream_page_ingest
 from topcut.streaming.runner import Pace
 
 ARRIVING = {
@@ -70,3 +73,23 @@ def test_a_late_page_does_not_undo_a_newer_one_without_results(spark, source, ta
     warehouse = Warehouse(spark, target)
     assert warehouse.release == 4
     assert_same_rows(warehouse.read(LIVE_PAGE_REJECTS).select("reason"), [("no_table",)])
+
+
+def test_page_changes_join_up_with_history_that_a_batch_does_not_revisit(spark, source):
+    """Each address has one of all sequences of five fetches. The third and fourth arrive late."""
+    histories = list(product(["a", "b", None], repeat=5))
+    for moments in ([0, 1], [4], [2], [3]):
+        source.add(
+            site_pages=[
+                (10 * n + moment, f"url {n}", at(moment), pages[moment])
+                for n, pages in enumerate(histories)
+                for moment in moments
+            ]
+        )
+    result = stream_page_changes(spark, source.path, pace=Pace(files_per_batch=1))
+    assert_same_rows(result, source.stated("stream_page_changes"))
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "site_pages.parquet").mkdir()
+    assert stream_page_changes(spark, str(tmp_path)).collect() == []

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topcut.session import shuffle_partitions
@@ -29,11 +29,18 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are stored first, so that Spark knows their size before it would shuffle the table.
     The range of their leading column reaches the scan, which skips what lies outside it.
     """
+    if rows.isEmpty():
+        return rows
     keys = materialize(keys.distinct())
-    leading = keys.columns[0]
+    in_range = F.col(keys.columns[0]).between(*value_range(keys, keys.columns[0]))
+    return rows.where(in_range).join(keys, keys.columns, "left_semi")
+
+
+def value_range(rows: DataFrame, column: str) -> list[Column]:
+    """A column's least and greatest value as constants, which a Parquet scan can skip rows by."""
     # By way of Arrow, timestamps keep their zone.
-    lowest, highest = (end[0].as_py() for end in keys.agg(F.min(leading), F.max(leading)).toArrow())
-    return rows.where(F.col(leading).between(lowest, highest)).join(keys, keys.columns, "left_semi")
+    ends = rows.agg(F.min(column), F.max(column)).toArrow()
+    return [F.lit(end[0].as_py()).cast(rows.schema[column].dataType) for end in ends]
 
 
 def tiled_join(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.joins import rows_with_keys
+from topcut.sources.scratch import materialize
 
 _BAD_KEY = "repeated or null primary key: "
 
@@ -89,5 +90,12 @@ def shared_keys(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return at_risk.join(new, list(key), "left_semi") if key[1:] else at_risk
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the stored ones."""
+    if stored.isEmpty():
+        return rows
+    return rows.join(materialize(shared_keys(stored, rows, key)), list(key), "left_anti")
+
+
 def _holds_null(key: Sequence[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in key))

@@ -21,7 +21,7 @@ from topcut.models import (
 from topcut.plans import loads, merges, publishing, refresh
 from topcut.quality import constraints, crawl, impact, teams, tournaments
 from topcut.ranking import greatness, incremental, leaderboards, names, variants
-from topcut.streaming import fetches, live_ranking, readings
+from topcut.streaming import live_ranking, page_changes, page_ingest, readings
 
 _JOBS = (
     refresh.full_refresh,
@@ -101,8 +101,8 @@ _JOBS = (
     archetypes.team_archetypes,
     completion.team_completion,
     substitutes.member_substitutes,
-    fetches.stream_page_ingest,
-    fetches.stream_page_changes,
+    page_ingest.stream_page_ingest,
+    page_changes.stream_page_changes,
     live_ranking.stream_ranking,
     readings.stream_upsert_tournaments,
     readings.stream_new_appearances,

@@ -9,12 +9,11 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No row is ever too late for the streaming jobs, so their state must not live on the heap.
+    # Streaming state holds a row per tournament and never expires, so keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 NEW_SESSION_DEFAULTS = {

@@ -6,6 +6,7 @@ also be the target of an earlier job, whose published tables are then read.
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from topcut.session import apply_job_defaults
 from topcut.sources.warehouse import Warehouse
 from topcut.tables import Table
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class MissingColumns(ValueError):
     """An input table lacks columns of its declared schema."""
@@ -34,11 +37,8 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
 
 
 def _read_parquet(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """Spark reads a declared column that the files lack as null, which would pass unnoticed."""
     path = f"{source}/{table.name}.parquet"
-    present = {name.lower() for name in spark.read.parquet(path).columns}
-    if missing := table.columns.keys() - present:
-        raise MissingColumns(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    _require_columns(spark, path, table)
     return spark.read.schema(table.ddl).parquet(path)
 
 
@@ -47,6 +47,7 @@ def stream_table(
 ) -> DataFrame:
     """One input table as a stream of its files, read with its declared schema."""
     apply_job_defaults(spark)
+    _require_columns(spark, f"{source}/{table.name}.parquet", table)
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -54,6 +55,18 @@ def stream_table(
     return reader.parquet(f"{source}/{{{table.name}.parquet}}")
 
 
+def _require_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Spark reads a declared column that the files lack as null, which would pass unnoticed."""
+    try:
+        present = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as problem:
+        if problem.getCondition() == _NO_FILES_YET:
+            return
+        raise
+    if missing := table.columns.keys() - present:
+        raise MissingColumns(f"{path} lacks the columns {', '.join(sorted(missing))}")
+
+
 def input_fingerprint(spark: SparkSession, source: str, *tables: Table) -> str:
     """A digest that changes when a file of these tables is added, removed or rewritten."""
     stamp = F.xxhash64(

@@ -102,6 +102,11 @@ class Warehouse:
         steps = [partial(self._paths_without, table, replaced), partial(self.draft, table, rows)]
         return self._together(*concurrently(self.spark, steps))
 
+    def draft_merges(self, changes: Mapping[Table, DataFrame], replaced: DataFrame) -> list[Draft]:
+        """Merges into several tables that replace the same keys, written side by side."""
+        merges = [partial(self.draft_merge, *change, replaced) for change in changes.items()]
+        return concurrently(self.spark, merges)
+
     def publish(self, *drafts: Draft, **notes: Any) -> None:
         """Make the drafts visible in one step, with notes on how far the writing job has come."""
         paths = self.paths | {draft.table.name: draft.paths for draft in drafts}

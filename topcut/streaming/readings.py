@@ -1,10 +1,13 @@
 """Following scraped details and standings as they arrive.
 
 Rows can be repeated or late by any amount and must still count, so none of these streams has a
-watermark. Their state is keyed finely enough to spread evenly and is kept in RocksDB.
+watermark. Repeats are found by looking a batch's distinct keys up in a stored table, of which only
+the batch's range is read. Spark's streaming deduplication would instead keep every key in state
+for ever, and send all copies of a row to one task.
 """
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from topcut.functions.text import named_members
 from topcut.ingest.cleaning import clean_tournaments, latest_details, usable_teams
 from topcut.ingest.rejects import REJECTS
-from topcut.operators.joins import rows_with_keys
+from topcut.operators.joins import rows_with_keys, value_range
+from topcut.operators.keys import unseen
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table, stream_table
 from topcut.sources.scratch import materialize
@@ -28,19 +32,25 @@ from topcut.tables import (
     Table,
 )
 
-# Standings rows that agree in these columns are copies of each other.
-STANDINGS_ROW = ["event_id", "scraped_at", "row_no"]
-
 LIVE_TOURNAMENTS = TOURNAMENTS.variant("live_tournaments", scraped_at="timestamp")
 LIVE_TOURNAMENT_REJECTS = replace(REJECTS, name="live_rejected_tournaments", order=("event_id",))
 
-NEW_APPEARANCES = Table(
-    "new_appearances", {name: APPEARANCES.columns[name] for name in APPEARANCES.key}
+NEW_APPEARANCES = replace(
+    APPEARANCES,
+    name="new_appearances",
+    columns={name: APPEARANCES.columns[name] for name in APPEARANCES.key},
 )
 
+# Rows that agree in these columns are copies of each other. Time comes first, because a batch
+# spans little of it.
+STANDINGS_ROW = ("scraped_at", "event_id", "row_no")
+DETAILS_ROW = ("details_at", "event_id")
+
 SEEN_DETAILS = Table(
     "seen_details",
     {"event_id": "bigint", "details_at": "timestamp", "title": "string", "ruleset": "string"},
+    key=DETAILS_ROW,
+    order=DETAILS_ROW,
 )
 DETAILED_STANDINGS = Table(
     "detailed_standings",
@@ -54,17 +64,24 @@ DETAILED_STANDINGS = Table(
         "title": "string",
         "ruleset": "string",
     },
-    order=tuple(STANDINGS_ROW),
+    order=STANDINGS_ROW,
 )
-DETAILS_VALID_MICROS = 3_600_000_000
+DETAILS_VALID_FOR = timedelta(hours=1)
 
-USAGE_WINDOW, USAGE_SLIDE, USAGE_RANKS = "24 hours", "6 hours", 20
+COUNTED_STANDINGS = Table(
+    "counted_standings",
+    {name: SCRAPED_STANDINGS.columns[name] for name in STANDINGS_ROW},
+    order=STANDINGS_ROW,
+)
 WINDOW_USAGE = Table(
     "window_usage",
     {"window_start": "timestamp", "raw_name": "string", "n_teams": "bigint"},
     key=("window_start", "raw_name"),
     order=("window_start", "raw_name"),
 )
+USAGE_WINDOW = "24 hours"
+USAGE_SLIDE = "6 hours"
+USAGE_RANKS = 20
 
 
 def stream_upsert_tournaments(
@@ -79,13 +96,12 @@ def stream_upsert_tournaments(
     ruleset_eras = read_table(spark, source, RULESET_ERAS)
 
     def drafts_for(details: DataFrame) -> list[Draft]:
-        tables = (LIVE_TOURNAMENTS, LIVE_TOURNAMENT_REJECTS)
-        changes = zip(tables, clean_tournaments(details, ruleset_eras))
-        events = details.select("event_id")
-        return concurrently(spark, [partial(warehouse.draft_merge, *c, events) for c in changes])
+        rows, rejects = clean_tournaments(details, ruleset_eras)
+        changes = {LIVE_TOURNAMENTS: rows, LIVE_TOURNAMENT_REJECTS: rejects}
+        return warehouse.draft_merges(changes, details.select("event_id"))
 
     newest = latest_details(stream_table(spark, source, SCRAPED_TOURNAMENTS, pace.files_per_batch))
-    keep_current("upsert_tournaments", newest, warehouse, drafts_for, pace, "update")
+    keep_current("upsert_tournaments", newest, warehouse, drafts_for, pace, output_mode="update")
     return warehouse.read(LIVE_TOURNAMENTS)
 
 
@@ -96,12 +112,12 @@ def stream_new_appearances(
     warehouse = Warehouse(spark, target)
 
     def drafts_for(appearances: DataFrame) -> list[Draft]:
-        return [warehouse.draft_append(NEW_APPEARANCES, appearances)]
+        new = unseen(appearances, warehouse.read(NEW_APPEARANCES), NEW_APPEARANCES.key)
+        return [warehouse.draft_append(NEW_APPEARANCES, new)]
 
     teams = usable_teams(stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)).rows
-    members = teams.withColumn("raw_name", F.explode("members"))
-    first_sightings = NEW_APPEARANCES.conform(members).dropDuplicates()
-    keep_current("new_appearances", first_sightings, warehouse, drafts_for, pace)
+    members = NEW_APPEARANCES.conform(teams.withColumn("raw_name", F.explode("members")))
+    keep_current("new_appearances", members, warehouse, drafts_for, pace, condense=_without_copies)
     return warehouse.read(NEW_APPEARANCES)
 
 
@@ -118,41 +134,48 @@ def stream_standings_join(
 
     def drafts_for(arrived: DataFrame) -> list[Draft]:
         is_details = F.col("details_at").isNotNull()
-        new_details = SEEN_DETAILS.conform(arrived.where(is_details))
-        details = warehouse.draft_append(SEEN_DETAILS, new_details)
         stored = warehouse.read(DETAILED_STANDINGS).select(standing)
-        stored = rows_with_keys(stored, new_details.select("event_id"))
-        outdated = materialize(_join_details(stored, new_details, "left_semi").distinct())
-        rows = arrived.where(~is_details).select(standing).unionByName(outdated)
-        joined = _join_details(rows, warehouse.read_draft(details), "left")
-        replaced = outdated.select(STANDINGS_ROW)
-        return [details, warehouse.draft_merge(DETAILED_STANDINGS, joined, replaced)]
-
-    standings, details = (
-        stream_table(spark, source, table, pace.files_per_batch)
-        for table in (SCRAPED_STANDINGS, SCRAPED_TOURNAMENTS)
-    )
+        new_rows = unseen(arrived.where(~is_details).select(standing), stored, STANDINGS_ROW)
+        offered = SEEN_DETAILS.conform(arrived.where(is_details))
+        new_details = materialize(unseen(offered, warehouse.read(SEEN_DETAILS), DETAILS_ROW))
+        all_details = warehouse.draft_append(SEEN_DETAILS, new_details)
+
+        earliest, latest = value_range(new_details, "details_at")
+        in_reach = stored.where(F.col("scraped_at").between(earliest, latest + DETAILS_VALID_FOR))
+        outdated = materialize(_join_details(in_reach, new_details, "left_semi").distinct())
+
+        rows = new_rows.unionByName(outdated)
+        earliest, latest = value_range(rows, "scraped_at")
+        could_match = F.col("details_at").between(earliest - DETAILS_VALID_FOR, latest)
+        joined = _join_details(rows, warehouse.read_draft(all_details).where(could_match), "left")
+        replaced = outdated.select(*STANDINGS_ROW)
+        return [all_details, warehouse.draft_merge(DETAILED_STANDINGS, joined, replaced)]
+
+    standings = stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)
+    details = stream_table(spark, source, SCRAPED_TOURNAMENTS, pace.files_per_batch)
     details = SEEN_DETAILS.conform(details.withColumnRenamed("scraped_at", "details_at"))
     both = standings.select(standing).unionByName(details, allowMissingColumns=True)
-    first_sightings = both.dropDuplicates([*STANDINGS_ROW, "details_at"])
-    keep_current("standings_join", first_sightings, warehouse, drafts_for, pace)
+    keep_current("standings_join", both, warehouse, drafts_for, pace, condense=_without_copies)
     return warehouse.read(DETAILED_STANDINGS)
 
 
 def _join_details(standings: DataFrame, details: DataFrame, how: str) -> DataFrame:
-    """Join by tournament and time. Details are offered to the two clock hours that they can reach,
-    so the readings of a much-scraped tournament do not all meet each other."""
+    """Join by tournament and time.
+
+    Details are offered to the two clock hours that they can reach, so the readings of a
+    much-scraped tournament do not all meet each other.
+    """
 
     def hour_of(moment: str) -> Column:
-        return F.floor(F.unix_micros(moment) / DETAILS_VALID_MICROS)
+        return F.floor(F.unix_seconds(moment) / DETAILS_VALID_FOR.total_seconds())
 
     reach = F.explode(F.array(hour_of("details_at"), hour_of("details_at") + 1))
     offers = details.withColumn("hour", reach).withColumnRenamed("event_id", "details_of")
-    age = F.unix_micros("scraped_at") - F.unix_micros("details_at")
+    read_at = F.col("details_at")
     matches = [
         F.col("event_id") == F.col("details_of"),
         hour_of("scraped_at") == F.col("hour"),
-        age.between(0, DETAILS_VALID_MICROS),
+        F.col("scraped_at").between(read_at, read_at + DETAILS_VALID_FOR),
     ]
     return standings.join(offers, matches, how).drop("details_of", "hour")
 
@@ -166,22 +189,41 @@ def stream_usage_windows(
     """
     warehouse = Warehouse(spark, target)
 
-    def drafts_for(counts: DataFrame) -> list[Draft]:
-        return [warehouse.draft_merge(WINDOW_USAGE, counts, counts.select(*WINDOW_USAGE.key))]
-
-    counts = (
-        stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)
-        .select(*STANDINGS_ROW, named_members(F.col("team")).alias("members"))
-        .dropDuplicates(STANDINGS_ROW)
-        .withColumn("raw_name", F.explode("members"))
-        .groupBy(F.window("scraped_at", USAGE_WINDOW, USAGE_SLIDE), "raw_name")
-        .agg(F.count("*").alias("n_teams"))
-        .select(F.col("window.start").alias("window_start"), "raw_name", "n_teams")
-    )
-    keep_current("usage_windows", counts, warehouse, drafts_for, pace, "update")
+    def drafts_for(arrived: DataFrame) -> list[Draft]:
+        new_rows = unseen(arrived, warehouse.read(COUNTED_STANDINGS), STANDINGS_ROW)
+        gains = materialize(_count_by_window(new_rows))
+        windows = gains.select("window_start").distinct()
+        counts = (
+            rows_with_keys(warehouse.read(WINDOW_USAGE), windows)
+            .unionByName(gains)
+            .groupBy(*WINDOW_USAGE.key)
+            .agg(F.sum("n_teams").alias("n_teams"))
+        )
+        drafts = [
+            partial(warehouse.draft_append, COUNTED_STANDINGS, new_rows),
+            partial(warehouse.draft_merge, WINDOW_USAGE, counts, windows),
+        ]
+        return concurrently(spark, drafts)
+
+    standings = stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)
+    teams = standings.select(*STANDINGS_ROW, named_members(F.col("team")).alias("members"))
+    keep_current("usage_windows", teams, warehouse, drafts_for, pace, condense=_without_copies)
     most_played = Window.partitionBy("window_start").orderBy(F.desc("n_teams"), "raw_name")
     return (
         warehouse.read(WINDOW_USAGE)
         .withColumn("usage_rank", F.row_number().over(most_played))
         .where(F.col("usage_rank") <= USAGE_RANKS)
     )
+
+
+def _count_by_window(teams: DataFrame) -> DataFrame:
+    window = F.window("scraped_at", USAGE_WINDOW, USAGE_SLIDE)
+    return (
+        teams.withColumn("raw_name", F.explode("members"))
+        .groupBy(window["start"].alias("window_start"), "raw_name")
+        .agg(F.count("*").alias("n_teams"))
+    )
+
+
+def _without_copies(batch: DataFrame) -> DataFrame:
+    return batch.distinct()
