@@ -150,6 +150,14 @@ def test_team_completion_of_odd_teams(spread_out, awkward):
     completion_hits(spread_out, awkward)
 
 
+def test_suggestions_for_the_same_visible_members_agree(spark, awkward):
+    lineups = {t[:3]: frozenset(t.members) for t in awkward.stated("teams")}
+    found = rows_of(team_completion(spark, awkward.path))
+    by_visible = grouped(found, lambda row: lineups[row[:3]] - {row.hidden_name}).values()
+    assert any(len({row.hidden_name for row in rows}) > 1 for rows in by_visible)
+    assert all(len({row.suggested_name for row in rows}) == 1 for rows in by_visible)
+
+
 def test_a_suggestion_does_not_depend_on_the_hidden_member(spark, source):
     lineups = ["ABC", "ABC", "AD", "DE", "DE"]
     past = [r for n, names in enumerate(lineups) for r in team(1, n, "", names)]

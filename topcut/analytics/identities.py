@@ -13,7 +13,7 @@ from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 # A name under one country: the smallest unit that is given to a player.
 PROFILE = ("identity_name", "country")
 
-# Club and sponsor tags, in square, round or curly brackets.
+# Club and sponsor tags, in brackets, parentheses or braces.
 TAG = r"\[[^\[\]]*\]|\([^()]*\)|\{[^{}]*\}"
 
 # A country is a home of a name, rather than a slip, from this many of its tournaments and this

@@ -7,18 +7,10 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.functions.scoring import made_top_cut
 from topcut.operators.graph import page_rank
 from topcut.operators.itemsets import frequent_sets
-from topcut.operators.joins import tiled_join
-from topcut.results import (
-    events_with_era,
-    field_sizes,
-    lineups,
-    member_pairs,
-    teammate_links,
-    teams,
-)
+from topcut.operators.joins import join_back, tiled_join
+from topcut.results import events_with_era, field_sizes, teammate_counts, teammate_links, teams
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -44,9 +36,7 @@ def associate_members(appearances: DataFrame) -> DataFrame:
     n_teams = F.col("n_teams")
     all_teams = teams(appearances).select(F.count("*")).scalar()
     return (
-        member_pairs(lineups(appearances.join(common, "raw_name", "left_semi")))
-        .groupBy("name_a", "name_b")
-        .agg(F.count("*").alias("n_teams"), F.count_if(made_top_cut()).alias("n_top8"))
+        teammate_counts(appearances.join(common, "raw_name", "left_semi"))
         .where(n_teams >= MIN_TEAMS)
         .join(common.toDF("name_a", "n_a"), "name_a")
         .join(common.toDF("name_b", "n_b"), "name_b")
@@ -109,7 +99,7 @@ def teammate_centrality(spark: SparkSession, source: str) -> DataFrame:
 def measure_centrality(appearances: DataFrame) -> DataFrame:
     """One row per raw name, linked by the teams that it shares. The centralities add up to 1."""
     names = appearances.select(F.col("raw_name").alias("node")).distinct()
-    return page_rank(names, teammate_links(appearances).toDF("a", "b", "weight")).select(
+    return page_rank(names, teammate_links(appearances)).select(
         F.col("node").alias("raw_name"),
         F.col("share").alias("centrality"),
         F.col("n_neighbours").alias("n_partners"),
@@ -131,12 +121,21 @@ def count_matchups(appearances: DataFrame) -> DataFrame:
     placement = F.col("placement")
     finalists = materialize(appearances.where(placement.isin(1, 2)))
 
+    def in_order(*names: str) -> list[Column]:
+        return [F.least(*names).alias("name_a"), F.greatest(*names).alias("name_b")]
+
     def members(place: int, side: str) -> DataFrame:
         counted = finalists.where(placement == place).groupBy("event_id", "raw_name").count()
         return counted.toDF("event_id", side, f"n_{side}")
 
+    # Two teammates can face each other only if one of them is also on the other side.
+    mirrored = finalists.select("event_id", "raw_name", (3 - placement).alias("placement"))
+    on_both_sides = join_back(finalists, mirrored.distinct(), mirrored.columns, "left_semi")
     together = (
-        member_pairs(lineups(finalists))
+        on_both_sides.select(*TEAM_KEY, F.col("raw_name").alias("shared"))
+        .join(finalists, list(TEAM_KEY))
+        .select(*TEAM_KEY, *in_order("shared", "raw_name"))
+        .distinct()
         .groupBy("event_id", "name_a", "name_b")
         .agg(
             F.count_if(placement == 1).alias("both_winner"),
@@ -153,8 +152,7 @@ def count_matchups(appearances: DataFrame) -> DataFrame:
     return (
         tiled_join(members(1, "winner"), members(2, "loser"), "event_id")
         .where(F.col("winner") != F.col("loser"))
-        .withColumn("name_a", F.least("winner", "loser"))
-        .withColumn("name_b", F.greatest("winner", "loser"))
+        .select("*", *in_order("winner", "loser"))
         .join(together, ["event_id", "name_a", "name_b"], "left")
         .withColumn("n_finals", alone("winner") * alone("loser"))
         .where(F.col("n_finals") > 0)

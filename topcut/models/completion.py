@@ -38,22 +38,32 @@ def complete_teams(
     (largest_team,) = recent.select(F.max(F.size("members"))).first()
     rules = _best_rules(teams.where(is_past), per_cue=largest_team or 1)
 
-    hidden = F.col("hidden_name")
-    allowed = F.filter(
-        "rules",
-        lambda rule: (
-            ~rule["cue"].eqNullSafe(hidden)
-            & ((rule["name"] == hidden) | ~F.array_contains("members", rule["name"]))
-        ),
-    )
-    return (
+    # Of a cue's rules, the best that names an outsider matters, and those ahead of it. These name
+    # members of the team, and each applies only while that member is the hidden one.
+    first_outsider = F.get(F.array_except("rules.name", "members"), 0)
+    n_ahead = F.coalesce(F.array_position("rules.name", first_outsider) - 1, F.array_size("rules"))
+    offers = (
         _with_cues(recent)
         .join(materialize(rules), "trigger", "left")
-        .groupBy(*TEAM_KEY, "members")
-        .agg(F.flatten(F.collect_list("rules")).alias("rules"))
-        .withColumn("hidden_name", F.explode("members"))
-        .select(*TEAM_KEY, hidden, F.array_min(allowed)["name"].alias("suggested_name"))
+        .withColumn("rules", F.slice("rules", 1, F.size("members")))
+        .withColumn("n_ahead", n_ahead.cast("int"))
+    )
+    # Hiding a member silences one cue, so the two best outsiders of a team are enough.
+    outsiders = F.sort_array(F.collect_list(F.get("rules", "n_ahead")))
+    from_outside = (
+        offers.groupBy(*TEAM_KEY)
+        .agg(F.slice(outsiders, 1, 2).alias("two"), F.collect_list("trigger.cue").alias("members"))
+        .select(*TEAM_KEY, "two", F.explode("members").alias("hidden_name"))
+    )
+    from_inside = (
+        offers.select(*TEAM_KEY, F.explode(F.slice("rules", 1, "n_ahead")).alias("rule"))
+        .groupBy(*TEAM_KEY, F.col("rule.name").alias("hidden_name"))
+        .agg(F.min("rule").alias("insider"))
     )
+    audible = F.filter("two", lambda rule: ~rule["cue"].eqNullSafe(F.col("hidden_name")))
+    suggestion = F.least(F.get(audible, 0), "insider")["name"].alias("suggested_name")
+    task = [*TEAM_KEY, "hidden_name"]
+    return from_outside.join(from_inside, task, "left").select(*task, suggestion)
 
 
 def _with_cues(teams: DataFrame) -> DataFrame:

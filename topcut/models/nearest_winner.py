@@ -105,20 +105,28 @@ def _by_rare_member(askers: DataFrame, winners: DataFrame, max_listed: int) -> D
     askers, winners = askers.where(in_reach), winners.where(in_reach)
     usage = askers.select(F.explode("members").alias("name")).groupBy("name").count()
 
-    def rarer_half(rows: DataFrame, identity: str) -> DataFrame:
+    def rarer_half(rows: DataFrame, identity: str, size: str) -> DataFrame:
+        names = rows.select(identity, F.size("members").alias(size), F.explode("members"))
         rarity = F.row_number().over(Window.partitionBy(identity).orderBy("count", "name"))
         return materialize(
-            join_back(rows.withColumn("name", F.explode("members")), usage, "name")
+            join_back(names.toDF(identity, size, "name"), usage, "name")
             .withColumn("rarity", rarity)
-            .where(F.col("rarity") <= (1 - MIN_SIMILARITY) * F.size("members") + 1)
-            .select(*rows.columns, "name")
+            .where(F.col("rarity") <= (1 - MIN_SIMILARITY) * F.col(size) + 1)
+            .select(identity, size, "name")
         )
 
-    asking = rarer_half(askers, "lineup_id")
-    winning = rarer_half(winners, "team_id").withColumnRenamed("members", "winning")
-    large_asker, large_winner = F.size("members") > max_listed, F.size("winning") > max_listed
-    pairs = tiled_join(asking.where(large_asker), winning, "name").unionByName(
-        tiled_join(asking.where(~large_asker), winning.where(large_winner), "name")
+    asking = rarer_half(askers, "lineup_id", "size")
+    winning = rarer_half(winners, "team_id", "winner_size")
+    sizes = F.col("size"), F.col("winner_size")
+    large_asker, large_winner = (size > max_listed for size in sizes)
+    pairs = (
+        tiled_join(asking.where(large_asker), winning, "name")
+        .unionByName(tiled_join(asking.where(~large_asker), winning.where(large_winner), "name"))
+        .where(F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes))
+        .select("lineup_id", "team_id")
+        .distinct()
+        .join(askers, "lineup_id")
+        .join(winners.withColumnRenamed("members", "winning"), "team_id")
     )
     similarity = _jaccard("members", "winning")
     best = _best_two(pairs.where(similarity >= MIN_SIMILARITY), "lineup_id", -similarity)

@@ -49,8 +49,8 @@ def member_substitutes(spark: SparkSession, source: str, target: str | None = No
 def embed_forms(appearances: DataFrame) -> DataFrame:
     """Each form with a teammate: its `vector`, and its best substitutes with their similarity."""
     spark = appearances.sparkSession
-    links = teammate_links(appearances).toDF("a", "b", "weight")
-    profiles = materialize(_profiles(both_ways(materialize(links))))
+    links = materialize(teammate_links(appearances))
+    profiles = materialize(_profiles(both_ways(links)))
 
     # The model holds at most STAPLE_RARITY rows, so it is safe to fit here and to broadcast.
     staples = profiles.where("is_staple").toArrow().to_pandas().sort_values("raw_name")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import date_from_text
-from topcut.functions.scoring import placement_type_of, tier_of
+from topcut.functions.scoring import made_top_cut, placement_type_of, tier_of
 from topcut.operators.joins import join_back
 from topcut.operators.keys import first_per_key
 from topcut.operators.matching import affix_matches
@@ -19,6 +19,8 @@ from topcut.tables import TEAM_KEY
 # The number of members that the game's rules give a team.
 TEAM_SIZE = 6
 
+MEMBERS_PER_BAND = 64
+
 
 def event_details(tournaments: DataFrame, *columns: str) -> DataFrame:
     """`event_id` and the chosen columns, which may include the derived `tier` and `played_on`."""
@@ -67,19 +69,28 @@ def lineups(appearances: DataFrame) -> DataFrame:
     return appearances.groupBy(*TEAM_KEY).agg(members.alias("members"))
 
 
-def member_pairs(rows: DataFrame) -> DataFrame:
-    """Replace a team's `members` by each pair of them, `name_a` before `name_b`."""
-    others = [name for name in rows.columns if name != "members"]
-    later = F.slice("members", F.col("slot") + 2, F.size("members"))
-    return rows.select("*", F.posexplode("members").alias("slot", "name_a")).select(
-        *others, "name_a", F.explode(later).alias("name_b")
+def teammate_counts(appearances: DataFrame) -> DataFrame:
+    """Each pair of raw names that share a team, in order, with its `n_teams` and `n_top8`.
+
+    Equal lineups are paired up only once, and an oversized team is shared out in bands.
+    """
+    size = F.size("members")
+    return (
+        lineups(appearances)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), size, F.lit(MEMBERS_PER_BAND))))
+        .groupBy(F.slice("members", "band", size).alias("members"))
+        .agg(F.count("*").alias("n_teams"), F.count_if(made_top_cut()).alias("n_top8"))
+        .select("*", F.posexplode(F.slice("members", 1, MEMBERS_PER_BAND)).alias("slot", "name_a"))
+        .withColumn("name_b", F.explode(F.slice("members", F.col("slot") + 2, size)))
+        .groupBy("name_a", "name_b")
+        .agg(F.sum("n_teams").alias("n_teams"), F.sum("n_top8").alias("n_top8"))
     )
 
 
 def teammate_links(appearances: DataFrame) -> DataFrame:
-    """Each pair of raw names that share a team, once, with the number of such teams as `weight`."""
-    pairs = member_pairs(lineups(appearances))
-    return pairs.groupBy("name_a", "name_b").agg(F.count("*").alias("weight"))
+    """The teammate network: edges from `a` to `b` whose `weight` is the teams that they share."""
+    pairs = teammate_counts(appearances).select("name_a", "name_b", "n_teams")
+    return pairs.toDF("a", "b", "weight")
 
 
 def best_finishes(appearances: DataFrame) -> DataFrame:
