@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from topcut.sources.scratch import materialize
 from topcut.tables import Table
@@ -39,7 +40,9 @@ PIECE_SIZE = 1 << 20
 type Kernel = Callable[[pa.Array], pa.Array]
 
 
-def piecewise_udf(make_kernel: Callable[[], Kernel], result_type: str) -> Callable[..., Column]:
+def piecewise_udf(
+    make_kernel: Callable[[], Kernel], result_type: DataType | str
+) -> Callable[..., Column]:
     """An Arrow function of one text or list column, whose kernel is set up once per task.
 
     Spark sizes its batches by rows. The kernel gets them in pieces of about `PIECE_SIZE`, so its

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from topcut.llm.byte_bpe import ID_BYTES, ByteBpe, decode_documents, encode_documents
 from topcut.llm.chat import rotate_perspectives
-from topcut.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS
+from topcut.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from topcut.llm.decontamination import flag_contamination
 from topcut.llm.embedding_dedup import link_embeddings
 from topcut.llm.jaccard import JaccardJoin, link_documents
+from topcut.llm.learning import is_held_out
+from topcut.llm.licenses import fit_licenses, scan_licenses
+from topcut.llm.quality import KEEP_FROM, fit_quality, score_quality
 from topcut.llm.sharding import assign_shards
 from topcut.llm.token_counts import TokenCounter, count_tokens
+from topcut.llm.toxicity import REJECT_FROM, fit_toxicity, score_toxicity
 from topcut.llm.vocabulary import tokenizer_file
 from topcut.sources.inputs import read_table, read_tables
 
@@ -48,6 +52,15 @@ def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return link_embeddings(read_table(spark, source, EMBEDDINGS))
 
 
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """List every document's licence notices, and the families that their templates confirm."""
+    confirmed = F.filter("notices", lambda notice: notice.confirmed)
+    families = F.sort_array(F.array_distinct(confirmed["family"]))
+    return scan_licenses(read_table(spark, source, DOCUMENTS), fit_licenses()).select(
+        "doc_id", (F.size(families) > 0).alias("has_license"), families.alias("families"), "notices"
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -83,5 +96,22 @@ def jaccard_components(spark: SparkSession, source: str) -> DataFrame:
     return link_documents(read_table(spark, source, DOCUMENTS), CLOSE_COPIES)
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's quality with a discriminant learned from the labelled ones."""
+    documents, labels = read_tables(spark, source, DOCUMENTS, LABELS)
+    return _predictions(score_quality(documents, fit_quality(documents, labels)), KEEP_FROM)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's toxicity with dictionaries learned from the labelled ones."""
+    documents, labels = read_tables(spark, source, DOCUMENTS, LABELS)
+    return _predictions(score_toxicity(documents, fit_toxicity(documents, labels)), REJECT_FROM)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _n_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("bigint")
