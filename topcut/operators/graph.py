@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topcut.sources.scratch import materialize
+from topcut.sources.scratch import LoopState, materialize
 
 MAX_WALK_ITERATIONS = 200
 
@@ -21,12 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz et al., "In-database connected component analysis", 2020). The graph shrinks by a
     constant factor each time, so even a long chain needs only logarithmically many passes.
     """
-    merges = []
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    merges, remaining = [], LoopState()
+    edges = remaining.store(edges.where(F.col("a") != F.col("b")))
     while not merges or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = materialize(
+        edges = remaining.store(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
@@ -69,7 +69,8 @@ def page_rank(
     degrees = edges.groupBy(F.col("a").alias("node")).agg(
         F.sum("weight").alias("degree"), F.count("*").alias("n_neighbours")
     )
-    state = materialize(
+    versions = LoopState()
+    state = versions.store(
         nodes.join(degrees, "node", "left")
         .fillna({"degree": 1, "n_neighbours": 0})
         .withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(1.0)})
@@ -87,7 +88,7 @@ def page_rank(
             .groupBy(F.col("b").alias("node"))
             .agg(F.sum(F.col("flow") * F.col("weight")).alias("inflow"))
         )
-        state = materialize(
+        state = versions.store(
             state.join(inflow, "node", "left")
             .withColumn("image", direction - damping * F.zeroifnull("inflow"))
             .drop("inflow")

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topcut.sources.scratch import materialize
+from topcut.sources.scratch import LoopState, materialize
 
 
 def frequent_sets(
@@ -41,6 +41,7 @@ def frequent_sets(
         )
 
     growing = extended(baskets.withColumn("items", F.slice("rest", 1, 0)))
+    levels = LoopState()
     while True:
         candidates = extended(growing)
         counted = candidates.groupBy(*group, "items").agg(F.sum("copies").alias("n_baskets"))
@@ -48,4 +49,5 @@ def frequent_sets(
         yield frequent
         if frequent.isEmpty():
             return
-        growing = candidates.join(frequent, [*group, "items"], "left_semi")
+        extensible = candidates.where(F.size("rest") > 0)
+        growing = levels.store(extensible.join(frequent, [*group, "items"], "left_semi"))

@@ -31,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 class _OwnFolder:
     """A new, randomly named folder in the shared one: the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession):
-        self.name = f"{shared_folder(spark)}/topcut-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self.name = f"{parent or shared_folder(spark)}/topcut-{uuid4().hex}"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.name)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._fs.mkdirs(self._path)
@@ -51,9 +51,13 @@ def _session_root(spark: SparkSession) -> str:
     return folder.name
 
 
+def _current_root(spark: SparkSession) -> str:
+    return _short_lived_root.get() or _session_root(spark)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there ends with the application."""
-    return f"{_short_lived_root.get() or _session_root(spark)}/{uuid4().hex}"
+    return f"{_current_root(spark)}/{uuid4().hex}"
 
 
 @contextmanager
@@ -78,6 +82,27 @@ def materialize(
     the session in which to go on, if not that of the rows.
     """
     spark = reader or rows.sparkSession
-    folder = scratch_folder(spark)
+    return _stored(rows, scratch_folder(spark), spark, folders_by)
+
+
+class LoopState:
+    """The changing table of a loop. Storing its next version frees the one before."""
+
+    def __init__(self):
+        self._latest: _OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The rows may read the previous version; nothing may do so later."""
+        spark = rows.sparkSession
+        previous, self._latest = self._latest, _OwnFolder(spark, _current_root(spark))
+        stored = _stored(rows, f"{self._latest.name}/rows", spark)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _stored(
+    rows: DataFrame, folder: str, reader: SparkSession, folders_by: str | None = None
+) -> DataFrame:
     rows.write.parquet(folder, partitionBy=folders_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
