@@ -2,14 +2,23 @@
 
 import math
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 
-from tests.support import Source, assert_same_rows, grouped, rows_of, team, tournament
+from tests.support import (
+    Source,
+    assert_same_rows,
+    grouped,
+    rows_of,
+    session_settings,
+    team,
+    tournament,
+)
 from topcut.models.archetypes import team_archetypes
 from topcut.models.communities import player_communities
-from topcut.models.completion import team_completion
+from topcut.models.completion import rules_wanted, team_completion
 from topcut.models.eras import infer_missing_era
 from topcut.models.forecasts import attendance_forecast, top_cut_forecast
 from topcut.models.substitutes import FORM_VECTORS, member_substitutes
@@ -75,6 +84,17 @@ def test_attendance_is_predicted_for_odd_rows_and_from_a_single_one(spark, awkwa
     assert_same_rows(attendance_forecast(spark, source.path), [(2, None, 20.0)])
 
 
+def test_attendance_learns_a_rare_country_among_many_commoner_words(spark, source):
+    words = ["".join(letters) for letters in product("bcdfghjklmpqs", repeat=3)][:2000]
+    past = [tournament(n, " ".join(words[n % 100 :: 100]), size=20) for n in range(2000)]
+    rare = [(-n, "01 Mar 20", "Nauru", past[n][3], 400, None, None) for n in range(1, 16)]
+    hosts = {-20: "Nauru", -21: "Peru"}
+    upcoming = [(n, "2024-03-01", host, past[50][3], None, None, None) for n, host in hosts.items()]
+    source.add(tournaments=past + rare + upcoming)
+    predicted = dict(rows_of(attendance_forecast(spark, source.path).drop("num_players")))
+    assert predicted[-20] > 250 and predicted[-20] > 3 * predicted[-21]
+
+
 def test_eras_are_recovered_for_held_out_tournaments(spark, sample):
     found = rows_of(infer_missing_era(spark, sample.path))
     assert_same_rows([r[:2] for r in found], {(t.event_id, t.era) for t in sample.stated("teams")})
@@ -128,6 +148,14 @@ def test_archetypes_of_eras_with_fewer_lineups_than_archetypes(spark, source):
     assert sorted(map(len, archetypes_by_era(spark, source))) == [1, 3]
 
 
+def test_archetypes_tell_teams_apart_by_names_beyond_the_commonest_thousands(spark, source):
+    common = [f"common {n}" for n in range(2100)]
+    lineups = [common + [f"rare {kind} {n}" for n in range(20)] for kind in (0, 0, 1, 1, 2, 2)]
+    rows = [row for n, names in enumerate(lineups) for row in team(1, n, "", names)]
+    source.add(tournaments=[tournament(1)], appearances=rows)
+    assert list(map(len, archetypes_by_era(spark, source))) == [3]
+
+
 def completion_hits(spark, source: Source):
     """Hits of the model and of plain popularity, after checking that suggestions are allowed."""
     past, recent = split_at_2024(source.stated("teams"))
@@ -150,6 +178,25 @@ def test_team_completion_of_odd_teams(spread_out, awkward):
     completion_hits(spread_out, awkward)
 
 
+def test_suggestions_do_not_depend_on_the_partitioning(spread_out, awkward):
+    def suggestions(partitions):
+        with session_settings(spread_out, {"spark.sql.shuffle.partitions": partitions}):
+            return rows_of(team_completion(spread_out, awkward.path))
+
+    assert_same_rows(suggestions("1"), suggestions("64"))
+
+
+def test_a_huge_team_does_not_lengthen_the_rules_of_the_others(spark):
+    sizes = {"huge": 2000, "usual": 6}
+    members = spark.createDataFrame(
+        [(1, 1, player, size, n, f"m{n}") for player, size in sizes.items() for n in range(size)],
+        "event_id long, placement int, player_name string, size int, slot int, name string",
+    )
+    wanted = rules_wanted(members).selectExpr("player_name", "spark_partition_id() AS task")
+    assert dict(rows_of(wanted.groupBy("player_name").count())) == {"huge": 4_002_000, "usual": 42}
+    assert max(n for _, n in rows_of(wanted.groupBy("task").count())) < 1_000_000
+
+
 def test_suggestions_for_the_same_visible_members_agree(spark, awkward):
     lineups = {t[:3]: frozenset(t.members) for t in awkward.stated("teams")}
     found = rows_of(team_completion(spark, awkward.path))
@@ -192,6 +239,33 @@ def test_scenes_in_the_sample_are_far_from_chance(spark, sample):
     assert fmean(map(same_scene, fields)) > 3 * same_scene(teams)
 
 
+def test_scenes_have_settled(spark, sample):
+    entries = {(entry.event_id, entry.player_name) for entry in sample.stated("teams")}
+    scene = {r.player_name: r.community_id for r in rows_of(player_communities(spark, sample.path))}
+    ids = spark.createDataFrame([(n,) for n in set(scene.values())], "id long")
+    lot = dict(rows_of(ids.selectExpr("id", "xxhash64(id)")))
+
+    def best_scenes(links, scene_of):
+        volume = Counter(scene_of[neighbour] for _, neighbour in links)
+
+        def best(own):
+            inside = Counter(scene_of[neighbour] for _, neighbour in own)
+            gain = {s: n * len(links) - len(own) * volume[s] for s, n in inside.items()}
+            return max(gain, key=lambda s: (gain[s], lot[s]))
+
+        return {node: best(own) for node, own in grouped(links, lambda link: link[0]).items()}
+
+    assert best_scenes([entry[::-1] for entry in entries], best_scenes(entries, scene)) == scene
+
+
+def test_substitutes_are_found_for_1100_equally_rare_roles(spark, source):
+    lineups = [[f"A{n}", f"B{n}", f"{filler}{n}"] for n in range(1100) for filler in "XY"] * 3
+    source.add(appearances=[r for n, names in enumerate(lineups) for r in team(1, n, "", names)])
+    found = rows_of(member_substitutes(spark, source.path))
+    best = {row.raw_name: row.substitute for row in found if row.substitute_rank == 1}
+    assert best == {f"{a}{n}": f"{b}{n}" for n in range(1100) for a, b in ("XY", "YX")}
+
+
 def test_substitutes_keep_the_same_company_but_never_meet(spark, source, target):
     roles = {"AB": "XY", "CD": "VW", "EF": "TU"}
     lineups = [core + filler for core, fillers in roles.items() for filler in fillers] * 10 + ["Z"]

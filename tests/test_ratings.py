@@ -26,10 +26,16 @@ def test_strength(spark, awkward):
     assert_same_rows(player_strength(spark, awkward.path), strengths_game_by_game(awkward, 20))
 
 
-def test_fields_too_large_to_list_give_the_same_strengths(spread_out, awkward):
+def test_strength_in_a_field_of_several_bands(spark, source):
+    crowd = [(1, 1 + n * n % 8, f"p{n}", None, "Elm") for n in range(300)]
+    source.add(appearances=crowd + [(2 + n % 9, n % 5, f"p{n}", None, "Elm") for n in range(60)])
+    assert_same_rows(player_strength(spark, source.path), strengths_game_by_game(source, 20), 1e-12)
+
+
+def test_the_size_of_the_bands_does_not_change_the_strengths(spread_out, awkward):
     appearances = read_table(spread_out, awkward.path, APPEARANCES)
     finishes = best_finishes(appearances.where(made_top_cut()))
-    fitted = fit_strengths(finishes, iterations=3, max_listed=3)
+    fitted = fit_strengths(finishes, iterations=3, band_size=3)
     assert_same_rows(fitted, strengths_game_by_game(awkward, 3), tolerance=1e-12)
 
 

@@ -7,10 +7,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topcut.functions.scoring import made_top_cut
 from topcut.operators.graph import page_rank
 from topcut.operators.itemsets import frequent_sets
 from topcut.operators.joins import join_back, tiled_join
-from topcut.results import events_with_era, field_sizes, teammate_counts, teammate_links, teams
+from topcut.results import events_with_era, field_sizes, member_pairs, teammate_links, teams
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -34,9 +35,16 @@ def associate_members(appearances: DataFrame) -> DataFrame:
     """One row per pair of raw names on at least `MIN_TEAMS` teams, in code-point order."""
     common = materialize(appearances.groupBy("raw_name").count().where(F.col("count") >= MIN_TEAMS))
     n_teams = F.col("n_teams")
-    all_teams = teams(appearances).select(F.count("*")).scalar()
+    common_members = F.collect_list(F.when(F.col("count").isNotNull(), F.col("raw_name")))
+    lineups = materialize(
+        appearances.join(common, "raw_name", "left")
+        .groupBy(*TEAM_KEY)
+        .agg(F.sort_array(common_members).alias("members"))
+        .select("members", F.lit(1).alias("n_teams"), made_top_cut().cast("int").alias("n_top8"))
+    )
+    all_teams = lineups.select(F.count("*")).scalar()
     return (
-        teammate_counts(appearances.join(common, "raw_name", "left_semi"))
+        member_pairs(lineups, "n_teams", "n_top8")
         .where(n_teams >= MIN_TEAMS)
         .join(common.toDF("name_a", "n_a"), "name_a")
         .join(common.toDF("name_b", "n_b"), "name_b")

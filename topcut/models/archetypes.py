@@ -3,7 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +15,8 @@ from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 
 ARCHETYPES = 8
 
-# Cluster centres are dense, so they span an era's commonest names. Rarer names lie almost equally
-# far from every centre; their teams are clustered by the remaining members.
-CENTRE_DIMENSIONS = 2048
+# Every name is hashed to one of these, so centres keep their size however many names there are.
+HASHED_DIMENSIONS = 1 << 15
 
 
 def team_archetypes(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
@@ -32,11 +31,10 @@ def cluster_teams(tournaments: DataFrame, appearances: DataFrame, seed: int = 0)
     teams = materialize(teams.withColumn("era_key", F.xxhash64("era")), folders_by="era_key")
 
     def cluster(era_key: int) -> DataFrame:
-        of_era = teams.where(F.col("era_key") == era_key)
-        encoder = CountVectorizer(
-            inputCol="members", outputCol="features", vocabSize=CENTRE_DIMENSIONS
+        encoder = HashingTF(
+            inputCol="members", outputCol="features", numFeatures=HASHED_DIMENSIONS, binary=True
         )
-        vectors = encoder.fit(of_era).transform(of_era)
+        vectors = encoder.transform(teams.where(F.col("era_key") == era_key))
         # The block solver fails on an era with fewer distinct lineups than archetypes.
         means = KMeans(k=ARCHETYPES, seed=seed, tol=0.01, solver="row", predictionCol="archetype")
         return means.fit(vectors).transform(vectors).drop("features")

@@ -1,17 +1,18 @@
 """Local scenes: groups of players who keep entering the same tournaments."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.joins import join_back
 from topcut.sources.inputs import read_table
-from topcut.sources.scratch import materialize
+from topcut.sources.scratch import LoopState, materialize
 from topcut.tables import APPEARANCES
 
-# Plain majority votes grow scenes quickly but would end in one giant scene. The later passes count
-# only the links beyond what a scene's size explains, and each of them raises the modularity.
+# Plain majority votes give the scenes a quick start but would end in one giant scene. All later
+# passes count only the links beyond what a scene's size explains.
 GROWING_PASSES = 2
-REFINING_PASSES = 4
 
 
 def player_communities(spark: SparkSession, source: str) -> DataFrame:
@@ -19,8 +20,8 @@ def player_communities(spark: SparkSession, source: str) -> DataFrame:
 
     Every tournament starts as a scene of its own. Players then join the scene that most of their
     tournaments are in, and tournaments that of most of their players, in turns (Barber,
-    "Modularity and community detection in bipartite networks", 2007). The work follows the
-    entries, so no tournament's players are ever paired up.
+    "Modularity and community detection in bipartite networks", 2007). That goes on until no
+    player moves. The work follows the entries, so no tournament's players are ever paired up.
 
     Returns one row per player: `community_id`, which is the id of the tournament that the scene
     grew from, `community_size`, `n_events`, and `home_share`, the share of those in the scene.
@@ -35,11 +36,22 @@ def find_communities(appearances: DataFrame) -> DataFrame:
     events = entries.groupBy("event_id").agg(F.count("*").alias("n_links"))
     events = materialize(events.withColumn("community_id", F.col("event_id")))
 
-    players = _adopt(entries, "player_name", events, "event_id", size_penalty=0.0)
-    for done in range(1, GROWING_PASSES + REFINING_PASSES):
-        size_penalty = 0.0 if done < GROWING_PASSES else 1 / max(n_entries, 1)
-        events = _adopt(entries, "event_id", players, "player_name", size_penalty)
-        players = _adopt(entries, "player_name", events, "event_id", size_penalty)
+    event_state, player_states = LoopState(), cycle([LoopState(), LoopState()])
+
+    def next_pass(players: DataFrame, n_entries: int | None) -> DataFrame:
+        moved = event_state.store(_adopt(entries, "event_id", players, "player_name", n_entries))
+        return next(player_states).store(
+            _adopt(entries, "player_name", moved, "event_id", n_entries)
+        )
+
+    players = next(player_states).store(_adopt(entries, "player_name", events, "event_id", None))
+    for _ in range(1, GROWING_PASSES):
+        players = next_pass(players, None)
+    # Every move raises the modularity, or keeps it and wins a fixed tie-break, so this ends.
+    settled = False
+    while not settled:
+        before, players = players, next_pass(players, n_entries)
+        settled = players.join(before, ["player_name", "community_id"], "left_anti").isEmpty()
 
     sizes = players.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return join_back(players, sizes, "community_id").select(
@@ -52,9 +64,12 @@ def find_communities(appearances: DataFrame) -> DataFrame:
 
 
 def _adopt(
-    entries: DataFrame, node: str, neighbours: DataFrame, neighbour: str, size_penalty: float
+    entries: DataFrame, node: str, neighbours: DataFrame, neighbour: str, n_entries: int | None
 ) -> DataFrame:
-    """Give each node the community to which it has most links, less those expected by chance."""
+    """Give each node the community to which it has most links.
+
+    Given `n_entries`, the links expected by chance are taken off, in exact whole numbers.
+    """
     volumes = neighbours.groupBy("community_id").agg(F.sum("n_links").alias("volume"))
     offers = join_back(neighbours.select(neighbour, "community_id"), volumes, "community_id")
     votes = (
@@ -63,11 +78,13 @@ def _adopt(
         .agg(F.count("*").alias("n_inside"))
     )
     degrees = entries.groupBy(node).agg(F.count("*").alias("n_links"))
-    gain = F.col("n_inside") - size_penalty * F.col("n_links") * F.col("volume")
+    gain = F.col("n_inside").cast("decimal(18,0)")
+    if n_entries:
+        gain = gain * n_entries - F.col("n_links").cast("decimal(18,0)") * F.col("volume")
     # Ties go by a hash, so that they do not all fall to the oldest tournament.
     appeal = F.struct(gain, F.xxhash64("community_id"))
     choice = F.max_by(F.struct("community_id", "n_inside"), appeal)
-    return materialize(
+    return (
         join_back(votes, degrees, node)
         .groupBy(node, "n_links")
         .agg(choice.alias("choice"))

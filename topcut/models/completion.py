@@ -1,11 +1,13 @@
 """Recommending the member that best completes a team."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.models.forecasts import FORECAST_FROM
-from topcut.operators.joins import join_back
-from topcut.results import dated_events, lineups
+from topcut.operators.graph import both_ways
+from topcut.operators.ordering import in_slices, with_sum_before
+from topcut.results import dated_events, lineups, member_pairs
+from topcut.session import shuffle_partitions
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -13,6 +15,9 @@ from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
 # Fashions change: a team counts half as much for each year by which it precedes the newest.
 HALF_LIFE_DAYS = 365
 
+# What the newest team weighs. Weights are whole numbers, so no order of adding can break a tie.
+FULL_WEIGHT = 1 << 20
+
 # A rule starts as if this many teams had contradicted it, so that one team proves little.
 PRIOR_TEAMS = 5
 
@@ -32,65 +37,75 @@ def complete_teams(
     """One row per member of each recent team of two or more, with the name suggested for it."""
     teams = materialize(lineups(appearances).join(dated_events(tournaments), "event_id"))
     is_past = F.year("played_on") < from_year
-    recent = teams.where(~is_past & (F.size("members") > 1))
-    # The visible members rule out fewer suggestions than a team has members, so a cue's further
-    # rules can never be needed.
-    (largest_team,) = recent.select(F.max(F.size("members"))).first()
-    rules = _best_rules(teams.where(is_past), per_cue=largest_team or 1)
-
-    # Of a cue's rules, the best that names an outsider matters, and those ahead of it. These name
-    # members of the team, and each applies only while that member is the hidden one.
-    first_outsider = F.get(F.array_except("rules.name", "members"), 0)
-    n_ahead = F.coalesce(F.array_position("rules.name", first_outsider) - 1, F.array_size("rules"))
-    offers = (
-        _with_cues(recent)
-        .join(materialize(rules), "trigger", "left")
-        .withColumn("rules", F.slice("rules", 1, F.size("members")))
-        .withColumn("n_ahead", n_ahead.cast("int"))
+    members = teams.where(~is_past & (F.size("members") > 1)).select(
+        *TEAM_KEY, F.size("members").alias("size"), F.posexplode("members").alias("slot", "name")
     )
-    # Hiding a member silences one cue, so the two best outsiders of a team are enough.
-    outsiders = F.sort_array(F.collect_list(F.get("rules", "n_ahead")))
-    from_outside = (
-        offers.groupBy(*TEAM_KEY)
-        .agg(F.slice(outsiders, 1, 2).alias("two"), F.collect_list("trigger.cue").alias("members"))
-        .select(*TEAM_KEY, "two", F.explode("members").alias("hidden_name"))
+    offers = materialize(
+        rules_wanted(members)
+        .join(_ranked_rules(teams.where(is_past)), ["trigger", "place"])
+        .join(members, [*TEAM_KEY, "name"], "left")
+        # A rule that names a member applies only while that one is hidden. Of those that name
+        # outsiders, each cue's best matters.
+        .groupBy(
+            *TEAM_KEY,
+            F.when(F.col("slot").isNotNull(), F.col("name")).alias("hidden_name"),
+            F.when(F.col("slot").isNull(), F.col("trigger")).alias("trigger"),
+        )
+        .agg(F.min(F.struct("precedence", "name", "trigger.cue")).alias("rule"))
     )
-    from_inside = (
-        offers.select(*TEAM_KEY, F.explode(F.slice("rules", 1, "n_ahead")).alias("rule"))
-        .groupBy(*TEAM_KEY, F.col("rule.name").alias("hidden_name"))
-        .agg(F.min("rule").alias("insider"))
+    # Hiding a member silences one cue, so the two best outsiders of a team are enough.
+    outsiders = (
+        offers.where(F.col("hidden_name").isNull())
+        .groupBy(*TEAM_KEY)
+        .agg(F.slice(F.sort_array(F.collect_list("rule")), 1, 2).alias("two"))
     )
     audible = F.filter("two", lambda rule: ~rule["cue"].eqNullSafe(F.col("hidden_name")))
-    suggestion = F.least(F.get(audible, 0), "insider")["name"].alias("suggested_name")
+    suggestion = F.least(F.get(audible, 0), "rule")["name"].alias("suggested_name")
     task = [*TEAM_KEY, "hidden_name"]
-    return from_outside.join(from_inside, task, "left").select(*task, suggestion)
+    return (
+        members.withColumnRenamed("name", "hidden_name")
+        .join(outsiders, list(TEAM_KEY), "left")
+        .join(offers, task, "left")
+        .select(*task, suggestion)
+    )
+
 
+def rules_wanted(members: DataFrame) -> DataFrame:
+    """The `trigger` and `place` of every rule that each team may need.
 
-def _with_cues(teams: DataFrame) -> DataFrame:
-    """One row per member as `trigger.cue`, and one with a null cue that every team triggers."""
-    cues = F.array_append("members", F.lit(None).cast("string"))
-    cued = teams.withColumn("cue", F.explode(cues))
-    return cued.withColumn("trigger", F.struct("cue")).drop("cue")
+    Each member is a cue, and every team also has the null cue, whose rules are the popular names.
+    The visible members rule out fewer names than the team has, so it needs no further places.
+    """
+    cues = F.when(F.col("slot") == 0, F.array("name", F.lit(None))).otherwise(F.array("name"))
+    return (
+        members.select(*TEAM_KEY, "size", F.explode(cues).alias("cue"))
+        .repartition(shuffle_partitions(members.sparkSession), *TEAM_KEY, "cue")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        .select(*TEAM_KEY, F.struct("cue").alias("trigger"), "place")
+    )
 
 
-def _best_rules(teams: DataFrame, per_cue: int) -> DataFrame:
-    """Per trigger, its most reliable `rules`, as structs that sort from best to worst."""
+def _ranked_rules(teams: DataFrame) -> DataFrame:
+    """Every rule from a `trigger` to a `name`, with its `place` among those of its trigger.
+
+    `precedence` sorts all rules from best to worst.
+    """
     age = F.datediff(teams.select(F.max("played_on")).scalar(), "played_on")
-    cued = _with_cues(teams.select("members", F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight")))
-    triggered = cued.groupBy("trigger").agg(F.sum("weight").alias("triggered"))
-    confirmed = (
-        cued.withColumn("name", F.explode("members"))
-        .where(~F.col("name").eqNullSafe(F.col("trigger.cue")))
-        .groupBy("trigger", "name")
-        .agg(F.sum("weight").alias("confirmed"))
+    weight = F.ceil(FULL_WEIGHT * F.pow(0.5, age / HALF_LIFE_DAYS))
+    weighted = teams.select("members", weight.alias("weight"))
+    usage = materialize(
+        weighted.select(F.explode("members").alias("name"), "weight")
+        .groupBy("name")
+        .agg(F.sum("weight").alias("used"))
     )
-    by_doubt = Window.partitionBy("trigger").orderBy("doubt", "name")
-    rule = F.struct(F.isnull("trigger.cue").alias("is_last_resort"), "doubt", "name", "trigger.cue")
-    return (
-        join_back(confirmed, triggered, "trigger")
-        .withColumn("doubt", 1 - F.col("confirmed") / (F.col("triggered") + PRIOR_TEAMS))
-        .withColumn("place", F.row_number().over(by_doubt))
-        .where(F.col("place") <= per_cue)
-        .groupBy("trigger")
-        .agg(F.collect_list(rule).alias("rules"))
+    by_member = (
+        both_ways(member_pairs(weighted, "weight").toDF("a", "b", "weight"))
+        .toDF("cue", "name", "weight")
+        .join(usage.toDF("cue", "used"), "cue")
+        .select("cue", "name", -F.col("weight") / (F.col("used") + PRIOR_TEAMS * FULL_WEIGHT))
     )
+    last_resorts = usage.select(F.lit(None).cast("string"), "name", 1 / F.col("used"))
+    rules = by_member.union(last_resorts).toDF("cue", "name", "precedence")
+    ordered = in_slices(rules, "cue", "precedence", "name")
+    ranked = with_sum_before(ordered, ["cue"], F.lit(1), "place")
+    return ranked.select(F.struct("cue").alias("trigger"), "place", "name", "precedence")

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ PROBABILITY_RANGE = (0.01, 0.99)
 PLAYER_PRIOR_TEAMS = 3
 MEMBER_PRIOR_TEAMS = 100
 
-MAX_ATTENDANCE_TERMS = 1024
+# Every word of a tournament's name is hashed to one of these.
+WORD_DIMENSIONS = 1 << 15
 ATTENDANCE_PRIOR_EVENTS = 3
 
 
@@ -93,7 +94,7 @@ def attendance_forecast(
     """Predict the entrants of each tournament of 2024 or later from its name, country and date.
 
     A ridge regression explains the logarithm of the count by the tier, the words of the name, the
-    host and a trend over the years. Terms never seen in training add nothing.
+    host and a trend over the years. Each tier and host has a term of its own, however rare.
     """
     return forecast_attendance(read_table(spark, source, TOURNAMENTS), from_year)
 
@@ -106,19 +107,25 @@ def forecast_attendance(tournaments: DataFrame, from_year: int = FORECAST_FROM)
     # The trend is held flat far from the split, so a mistyped year cannot run away with it.
     decades = _within((F.year("played_on") - from_year) / 10, -3.0, 1.0)
     events = dated_events(tournaments, *columns).withColumns(
-        {"terms": F.concat(labels, words), "decades": decades}
+        {"labels": labels, "words": words, "decades": decades}
     )
     is_past = F.year("played_on") < from_year
     training = events.where(is_past & (F.col("num_players") > 0))
     upcoming = events.where(~is_past)
 
-    if n_training := training.count():
+    training = training.withColumn("label", F.log("num_players"))
+    n_training, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+    if n_training:
+        # Spark divides the penalty by the spread of the labels.
+        penalty = ATTENDANCE_PRIOR_EVENTS * spread / n_training
+        n_labels = training.select(F.explode("labels")).distinct().count()
         stages = [
-            CountVectorizer(
-                inputCol="terms", outputCol="present", vocabSize=MAX_ATTENDANCE_TERMS, binary=True
+            CountVectorizer(inputCol="labels", outputCol="labelled", vocabSize=n_labels),
+            HashingTF(
+                inputCol="words", outputCol="worded", numFeatures=WORD_DIMENSIONS, binary=True
             ),
-            VectorAssembler(inputCols=["present", "decades"], outputCol="features"),
-            LinearRegression(regParam=ATTENDANCE_PRIOR_EVENTS / n_training, standardization=False),
+            VectorAssembler(inputCols=["labelled", "worded", "decades"], outputCol="features"),
+            LinearRegression(regParam=penalty, standardization=False),
         ]
         model = Pipeline(stages=stages).fit(training.withColumn("label", F.log("num_players")))
         upcoming = model.transform(upcoming)

@@ -1,23 +1,21 @@
 """Player ratings that take the strength of the opposition into account."""
 
-import math
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.functions.scoring import made_top_cut
 from topcut.operators.joins import join_back
 from topcut.results import best_finishes, dated_events, places_in_field
 from topcut.sources.inputs import read_table, read_tables
-from topcut.sources.scratch import materialize
+from topcut.sources.scratch import LoopState, materialize
 from topcut.tables import APPEARANCES, TOURNAMENTS
 
 STRENGTH_ITERATIONS = 20
 
-# The largest top cut whose players are gathered into one list.
-MAX_LISTED_FIELD = 256
+# A field is cut into bands of about this many players. No list holds more than two bands.
+PLAYERS_PER_BAND = 256
 
 START_RATING = 1500.0
 RATING_SCALE = 400
@@ -37,69 +35,47 @@ def player_strength(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fit_strengths(
-    finishes: DataFrame, iterations: int = STRENGTH_ITERATIONS, max_listed: int = MAX_LISTED_FIELD
+    finishes: DataFrame, iterations: int = STRENGTH_ITERATIONS, band_size: int = PLAYERS_PER_BAND
 ) -> DataFrame:
-    """Bradley-Terry strengths from one finish per player and tournament, without listing games."""
+    """Bradley-Terry strengths from one finish per player and tournament, without listing games.
+
+    Every field is summed exactly, one pair of its bands at a time. Most have just one band.
+    """
     seats = materialize(_with_wins(finishes).select("event_id", "player_name", "n_field", "wins"))
-    record = ["player_name", "n_games", "wins"]
-    players = materialize(
+    n_bands = F.ceil(F.col("n_field") / band_size)
+    meetings = seats.select(
+        "event_id",
+        "player_name",
+        F.pmod(F.xxhash64("player_name"), n_bands).alias("band"),
+        F.explode(F.sequence(F.lit(0), n_bands - 1)).alias("against"),
+    )
+    record, versions = ["player_name", "n_games", "wins"], LoopState()
+    players = versions.store(
         seats.groupBy("player_name")
         .agg(F.sum(F.col("n_field") - 1).alias("n_games"), F.sum("wins").alias("wins"))
         .withColumn("strength", F.lit(1.0))
     )
-    is_crowded = F.col("n_field") > max_listed
-    any_crowded = not seats.where(is_crowded).isEmpty()
     strength = F.col("strength")
-    # A seat's exposure includes a game against oneself, which is taken out again.
-    exposure = F.sum(F.col("exposure") - 1 / (2 * strength))
-    updated = (F.col("wins") + 1) / (2 / (strength + 1) + exposure)
+
+    def with_game(total: Column, other: Column) -> Column:
+        plays = (other.band == F.col("against")) & (other.player_name != F.col("player_name"))
+        return total + F.when(plays, 1 / (strength + other.strength)).otherwise(0.0)
+
+    updated = (F.col("wins") + 1) / (2 / (strength + 1) + F.sum("exposure"))
     for _ in range(iterations):
-        rated = seats.drop("wins").join(players, "player_name")
-        exposures = _listed_exposure(rated.where(~is_crowded), players.columns)
-        if any_crowded:
-            exposures = exposures.union(_crowded_exposure(rated.where(is_crowded), players))
-        players = materialize(
-            exposures.groupBy(*record, "strength")
+        players = versions.store(
+            meetings.join(players, "player_name")
+            .groupBy("event_id", F.least("band", "against"), F.greatest("band", "against"))
+            .agg(F.collect_list(F.struct(*players.columns, "band", "against")).alias("tile"))
+            .select("tile", F.inline("tile"))
+            .select(*players.columns, F.aggregate("tile", F.lit(0.0), with_game).alias("exposure"))
+            .groupBy(*players.columns)
             .agg(updated.alias("updated"))
             .select(*record, F.col("updated").alias("strength"))
         )
     return players
 
 
-def _listed_exposure(seats: DataFrame, player_columns: list[str]) -> DataFrame:
-    """Per seat, the sum of 1 / (own + other strength) over a field small enough to list."""
-    exposure = F.aggregate(
-        "field.strength", F.lit(0.0), lambda total, other: total + 1 / (F.col("strength") + other)
-    )
-    return (
-        seats.groupBy("event_id")
-        .agg(F.collect_list(F.struct(*player_columns)).alias("field"))
-        .select("field", F.inline("field"))
-        .select(*player_columns, exposure.alias("exposure"))
-    )
-
-
-def _crowded_exposure(seats: DataFrame, players: DataFrame) -> DataFrame:
-    """The same sum for a field of any size, in work that is linear in that size.
-
-    1 / (x + y) is the integral of exp(-tx) exp(-ty) over all t > 0, which parts the own strength
-    from the others': a field is summed once per value of t instead of once per player. With t
-    spaced as below, the trapezoid rule is accurate to about 1e-13.
-    """
-    weakest, strongest = players.agg(F.min("strength"), F.max("strength")).first()
-    spacing = 0.3
-    grid = np.exp(np.arange(math.log(1e-14 / strongest), math.log(20 / weakest), spacing))
-    terms = seats.withColumn("t", F.explode(F.lit(grid)))
-    decay = F.exp(-F.col("t") * F.col("strength"))
-    fields = terms.groupBy("event_id", "t").agg(F.sum(decay).alias("field_decay"))
-    return (
-        join_back(terms, fields, ["event_id", "t"])
-        .groupBy("event_id", *players.columns)
-        .agg(F.sum(spacing * F.col("t") * decay * F.col("field_decay")).alias("exposure"))
-        .drop("event_id")
-    )
-
-
 def player_yearly_rating(spark: SparkSession, source: str) -> DataFrame:
     """Follow each player's Elo-style rating year by year, judging every finish against its field.
 

@@ -1,14 +1,13 @@
 """Vectors for forms, learned from their teammates, and the forms that can stand in for each."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.graph import both_ways
+from topcut.operators.joins import tiled_join
+from topcut.operators.spectral import dot, spectral_embedding
 from topcut.results import teammate_links
+from topcut.session import concurrently
 from topcut.sources.inputs import read_table
 from topcut.sources.scratch import materialize
 from topcut.sources.warehouse import Warehouse
@@ -18,93 +17,85 @@ FORM_VECTORS = Table(
     "form_vectors", {"raw_name": "string", "vector": "array<double>"}, key=("raw_name",)
 )
 
-# A staple is a form played enough to be worth recommending: it has at least one in this many of
-# all teammate links. There can be no more staples than that, at any amount of data.
-STAPLE_RARITY = 2000
-
 DIMENSIONS = 48
 SUBSTITUTES_LISTED = 5
 
 # Links added to both the seen and the expected count, so that one meeting is no strong affinity.
 PRIOR_LINKS = 2
 
+# How often every form is put into a bucket of forms with like teammates.
+BUCKETINGS = 32
+
 
 def member_substitutes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn a vector for each form from its teammates, and list the five that fill the same role.
 
-    A form's profile says how much more often than by chance it is played with each staple
-    (positive pointwise mutual information). Its stored vector is that profile along the staples'
-    main directions. A substitute is a staple with a similar vector which is not itself one of the
-    form's preferred teammates: it keeps the same company, but in place of the form.
+    A form's profile says how much more often than by chance it is played with each other form
+    (positive pointwise mutual information). Its stored vector is that profile along the main
+    directions of all profiles. A substitute is any form with a similar vector which is not itself
+    one of the form's preferred teammates: it keeps the same company, but in place of the form.
     """
-    forms = materialize(embed_forms(read_table(spark, source, APPEARANCES)))
-    Warehouse(spark, target).replace(FORM_VECTORS, forms)
+    profiles = teammate_profiles(read_table(spark, source, APPEARANCES))
+
+    def stored_vectors() -> DataFrame:
+        vectors = spectral_embedding(profiles, DIMENSIONS).toDF(*FORM_VECTORS.columns)
+        return Warehouse(spark, target).replace(FORM_VECTORS, vectors)
+
+    vectors, candidates = concurrently(spark, [stored_vectors, lambda: _candidates(profiles)])
+    similar = (
+        candidates.join(vectors.toDF("a", "of_a"), "a")
+        .join(vectors.toDF("b", "of_b"), "b")
+        .select("a", "b", F.round(dot("of_a", "of_b", DIMENSIONS), 9).alias("similarity"))
+    )
+    best_first = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
     return (
-        forms.select("raw_name", F.posexplode(F.arrays_zip("substitute", "similarity")))
-        .select("raw_name", (F.col("pos") + 1).alias("substitute_rank"), "col.*")
-        .where(F.col("similarity") > 0)
+        both_ways(similar)
+        .select("a", F.row_number().over(best_first).alias("place"), "b", "similarity")
+        .where((F.col("place") <= SUBSTITUTES_LISTED) & (F.col("similarity") > 0))
+        .toDF("raw_name", "substitute_rank", "substitute", "similarity")
     )
 
 
-def embed_forms(appearances: DataFrame) -> DataFrame:
-    """Each form with a teammate: its `vector`, and its best substitutes with their similarity."""
-    spark = appearances.sparkSession
-    links = materialize(teammate_links(appearances))
-    profiles = materialize(_profiles(both_ways(links)))
-
-    # The model holds at most STAPLE_RARITY rows, so it is safe to fit here and to broadcast.
-    staples = profiles.where("is_staple").toArrow().to_pandas().sort_values("raw_name")
-    names = pd.Index(staples.raw_name)
-    staple_profiles = _dense(staples, names)
-    directions = np.linalg.svd(staple_profiles, hermitian=True)[2][:DIMENSIONS].T
-    model = spark.sparkContext.broadcast((names, directions, _unit(staple_profiles @ directions)))
-
-    def embed_and_compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, directions, staple_vectors = model.value
-        for forms in batches:
-            profile = _dense(forms, names)
-            vectors = _unit(profile @ directions)
-            is_itself = names.get_indexer(forms.raw_name)[:, None] == np.arange(len(names))
-            similarity = np.where(is_itself | (profile > 0), 0, vectors @ staple_vectors.T).round(9)
-            best = np.argsort(-similarity, axis=1, kind="stable")[:, :SUBSTITUTES_LISTED]
-            yield forms[["raw_name"]].assign(
-                vector=list(vectors),
-                substitute=list(names.to_numpy()[best]),
-                similarity=list(np.take_along_axis(similarity, best, axis=1)),
-            )
-
-    columns = f"{FORM_VECTORS.ddl}, substitute array<string>, similarity array<double>"
-    return profiles.mapInPandas(embed_and_compare, columns)
-
-
-def _profiles(links: DataFrame) -> DataFrame:
-    """Each form that has a teammate, with the staples it prefers and its affinity to each."""
+def teammate_profiles(appearances: DataFrame) -> DataFrame:
+    """Every form `a` with every form `b` that it prefers, and their affinity as `weight`."""
+    links = both_ways(materialize(teammate_links(appearances)))
     forms = materialize(links.groupBy("a").agg(F.sum("weight").alias("n_links")))
-    (all_links,) = forms.select(F.zeroifnull(F.sum("n_links"))).first()
-
-    def is_staple(n_links: str) -> Column:
-        return F.col(n_links) >= all_links / STAPLE_RARITY
-
-    expected = F.col("n_a") / max(all_links, 1) * F.col("n_b")
+    expected = F.col("n_a") / forms.select(F.sum("n_links")).scalar() * F.col("n_b")
     affinity = F.log((F.col("weight") + PRIOR_LINKS) / (expected + PRIOR_LINKS))
-    liked = F.when(is_staple("n_b") & (affinity > 0), F.struct("b", affinity.alias("affinity")))
-    return (
-        links.join(forms.toDF("b", "n_b"), "b")
-        .join(forms.toDF("a", "n_a"), "a")
-        .groupBy(F.col("a").alias("raw_name"), is_staple("n_a").alias("is_staple"))
-        .agg(F.collect_list(liked).alias("liked"))
-        .select("raw_name", "is_staple", F.col("liked.b").alias("teammates"), "liked.affinity")
+    return materialize(
+        links.join(forms.toDF("a", "n_a"), "a")
+        .join(forms.toDF("b", "n_b"), "b")
+        .select("a", "b", affinity.alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
-def _dense(profiles: pd.DataFrame, staples: pd.Index) -> np.ndarray:
-    column_of = {name: column for column, name in enumerate(staples)}
-    matrix = np.zeros((len(profiles), len(staples)))
-    for row, teammates, affinity in zip(matrix, profiles.teammates, profiles.affinity):
-        row[[column_of[name] for name in teammates]] = affinity
-    return matrix
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The pairs of forms that share a bucket and do not prefer each other, each pair once.
 
+    A bucket is named by two of a form's teammates, drawn by weighted minhash. The more two
+    profiles agree, the likelier they draw the same ones; equal profiles always do.
+    """
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-9)
+    def drawn(draw: int) -> Column:
+        lot = F.pmod(F.xxhash64("bucketing", F.lit(draw), "teammate"), 1 << 50) + 0.5
+        return F.min_by("teammate", -F.log(lot / (1 << 50)) / F.col("pull"))
+
+    buckets = materialize(
+        profiles.select(
+            "a",
+            F.xxhash64("b").alias("teammate"),
+            F.pow("weight", 2).alias("pull"),
+            F.explode(F.sequence(F.lit(1), F.lit(BUCKETINGS))).alias("bucketing"),
+        )
+        .groupBy("a", "bucketing")
+        .agg(F.xxhash64("bucketing", drawn(0), drawn(1)).alias("bucket"))
+        .drop("bucketing")
+    )
+    return materialize(
+        tiled_join(buckets, buckets.withColumnRenamed("a", "b"), "bucket")
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b")
+        .distinct()
+        .join(profiles, ["a", "b"], "left_anti")
+    )

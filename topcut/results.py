@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topcut.functions.dates import date_from_text
-from topcut.functions.scoring import made_top_cut, placement_type_of, tier_of
+from topcut.functions.scoring import placement_type_of, tier_of
 from topcut.operators.joins import join_back
 from topcut.operators.keys import first_per_key
 from topcut.operators.matching import affix_matches
@@ -69,27 +69,27 @@ def lineups(appearances: DataFrame) -> DataFrame:
     return appearances.groupBy(*TEAM_KEY).agg(members.alias("members"))
 
 
-def teammate_counts(appearances: DataFrame) -> DataFrame:
-    """Each pair of raw names that share a team, in order, with its `n_teams` and `n_top8`.
+def member_pairs(lineups: DataFrame, *amounts: str) -> DataFrame:
+    """Each pair `name_a`, `name_b` of sorted `members`, with the `amounts` of its lineups summed.
 
     Equal lineups are paired up only once, and an oversized team is shared out in bands.
     """
-    size = F.size("members")
+    size, sums = F.size("members"), [F.sum(name).alias(name) for name in amounts]
     return (
-        lineups(appearances)
+        lineups.where(size > 1)
         .withColumn("band", F.explode(F.sequence(F.lit(1), size, F.lit(MEMBERS_PER_BAND))))
         .groupBy(F.slice("members", "band", size).alias("members"))
-        .agg(F.count("*").alias("n_teams"), F.count_if(made_top_cut()).alias("n_top8"))
+        .agg(*sums)
         .select("*", F.posexplode(F.slice("members", 1, MEMBERS_PER_BAND)).alias("slot", "name_a"))
         .withColumn("name_b", F.explode(F.slice("members", F.col("slot") + 2, size)))
         .groupBy("name_a", "name_b")
-        .agg(F.sum("n_teams").alias("n_teams"), F.sum("n_top8").alias("n_top8"))
+        .agg(*sums)
     )
 
 
 def teammate_links(appearances: DataFrame) -> DataFrame:
     """The teammate network: edges from `a` to `b` whose `weight` is the teams that they share."""
-    pairs = teammate_counts(appearances).select("name_a", "name_b", "n_teams")
+    pairs = member_pairs(lineups(appearances).withColumn("weight", F.lit(1)), "weight")
     return pairs.toDF("a", "b", "weight")
 
 
