@@ -129,3 +129,12 @@ def test_repairs_drop_copies_mend_typos_and_fill_in_eras(spark, example):
     assert changes["Fern"] == (23.1, 15.4)
     assert changes["Gorse"] == (None, 4.4)
     assert changes["Elm"] == (7.0, 7.7)
+
+
+def test_of_copied_tournaments_the_best_known_one_counts(spark, source):
+    source.add(
+        species=[(1, "Elm", None, None, None)],
+        tournaments=[tournament(20, era=None), tournament(50, "World Championships")],
+        appearances=[row for event_id in (5, 20, 50) for row in team(event_id, 1, "Ana", ["Elm"])],
+    )
+    assert ranking_after_repairs(spark, source.path).first().new_metric == Decimal("38.50")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions.scoring import STANDARD_SCORING, Scoring
 from topcut.models.eras import predict_eras
+from topcut.operators.keys import first_per_key
 from topcut.quality.teams import suggest_species
 from topcut.quality.tournaments import find_copies
 from topcut.ranking.greatness import count_scoring_results, rank_from_counts, rank_species
@@ -80,7 +81,7 @@ def compare_with_repaired(
     ]
     copies, suggestions, eras = concurrently(appearances.sparkSession, findings)
 
-    surplus = copies.where(F.col("event_id") != F.col("kept_event_id")).select("event_id")
+    surplus = _surplus_copies(copies, tournaments)
     originals = appearances.join(materialize(surplus), "event_id", "left_anti")
     completed = eras.join(tournaments, "event_id", "left")
     completed = materialize(completed.withColumn("era", F.coalesce("era", "predicted_era")))
@@ -91,3 +92,12 @@ def compare_with_repaired(
     )
     as_stored = rank_species(tournaments, appearances, species, scoring)
     return compare_rankings(as_stored, rank_from_counts(respelled, species, scoring))
+
+
+def _surplus_copies(copies: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """All copies but the best known: one with a tournament row, then an era, then the lowest id."""
+    details = tournaments.select("event_id", "era", F.lit(True).alias("is_stored"))
+    copies = materialize(copies.join(details, "event_id", "left"))
+    preference = (F.isnull("is_stored"), F.isnull("era"), "event_id")
+    kept = first_per_key(copies, ["kept_event_id"], *preference)
+    return copies.join(kept, "event_id", "left_anti").select("event_id")
