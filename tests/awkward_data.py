@@ -210,6 +210,19 @@ def catalog_table(*rows):
     return "<table><tr><th>No.</th></tr>" + "".join(table_row(*row) for row in rows) + "</table>"
 
 
+def one_crawled_win() -> dict[str, list[tuple]]:
+    """The pages of a single tournament, won with Elm, and what it takes to load them."""
+    page = site_page([standings_row("1", "Ana", "Peru", ["Elm"])], "New Rules")
+    return {
+        "ruleset_eras": RULESET_ERAS,
+        "catalog_pages": [(1, "c", catalog_table(["#1", "<img src=x>", "Elm", "Ice"]))],
+        "site_pages": [
+            (1, EVENTS + "?", at(0), site_page([index_row("/7")])),
+            (2, EVENTS + "7/", at(0), page),
+        ],
+    }
+
+
 def _catalog_pages():
     picture = '<a><img alt="" src="1.png"></a>'
     first = catalog_table(["A to Z"]) + catalog_table(

@@ -14,7 +14,7 @@ from tests.awkward_data import (
     site_page,
     standings_row,
 )
-from tests.support import assert_same_rows, at, reading, rows_of, team, tournament
+from tests.support import Source, assert_same_rows, at, reading, rows_of, team, tournament
 from topcut import tables
 from topcut.ingest.rejects import (
     PAGE_REJECTS,
@@ -202,6 +202,19 @@ def test_the_export_has_one_folder_per_era_and_a_rerun_replaces_it(spark, source
     assert folders == {"gen_8", "gen_9", "no_era"}
 
 
+def test_the_export_is_plain_parquet_at_one_path_and_follows_the_data(spark, tmp_path, target):
+    for eras in (["gen_8", "gen_9"], ["gen_9"]):
+        source = Source(tmp_path / str(len(eras))).add(
+            tournaments=[tournament(n, era=era) for n, era in enumerate(eras)],
+            appearances=[row for n in range(len(eras)) for row in team(n, 1, "Ana", ["Elm"])],
+        )
+        export_scored_appearances(spark, source.path, target)
+    export = spark.read.parquet(f"{target}/scored_appearances")
+    assert_same_rows(export.select("event_id", "era_folder"), [(0, "gen_9")])
+    (earlier,) = Warehouse(spark, target).superseded_folders()
+    assert spark.read.parquet(earlier).count() == 2
+
+
 def test_loose_files_are_imported_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "crawl ü"
     (folder / "pages").mkdir(parents=True)

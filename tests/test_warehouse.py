@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,9 @@ from topcut.sources.inputs import read_table
 from topcut.sources.warehouse import Warehouse
 from topcut.tables import Table
 
-NUMBERS = Table("numbers", {"id": "bigint", "word": "string"}, key=("id",), order=("id",))
+NUMBERS = Table(
+    "numbers", {"id": "bigint", "word": "string"}, key=("id",), order=("id",), bucket="id DIV 10"
+)
 
 
 def numbers(spark, ids, word="old"):
@@ -51,6 +54,16 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spread_out, tmp_path):
     assert len(before) == 8 and len(before - set(merged.inputFiles())) == 1
 
 
+def test_a_table_stored_without_buckets_gets_them_in_its_first_merge(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.replace(replace(NUMBERS, bucket=None), numbers(spark, [1, 20]))
+    new = numbers(spark, [1], "new")
+    warehouse.publish(warehouse.draft_merge(NUMBERS, new, new.select("id")))
+    assert_same_rows(warehouse.read(NUMBERS), [(1, "new"), (20, "old")])
+    assert_same_rows(warehouse.read(NUMBERS, near=new), [(1, "new")])
+    assert warehouse.replaced_in(NUMBERS) == 1
+
+
 def test_the_slower_of_two_writers_fails(spark, target):
     faster, slower = Warehouse(spark, target), Warehouse(spark, target)
     faster.publish(by="faster")
@@ -65,10 +78,19 @@ def test_the_latest_of_many_releases_is_found(spark, target):
         assert Warehouse(spark, target).notes == {"number": number}
 
 
-def test_short_lived_scratch_frees_only_what_was_made_inside_it(spark):
-    def exists(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
 
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    versions = scratch.LoopState()
+    first = versions.store(spark.range(2))
+    second = versions.store(first.selectExpr("id + 1 AS id"))
+    assert_same_rows(second, [(1,), (2,)])
+    assert not exists(first)
+
+
+def test_short_lived_scratch_frees_only_what_was_made_inside_it(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.short_lived_scratch(spark):
         inside = scratch.materialize(spark.range(3))

@@ -72,7 +72,8 @@ def append_appearances(spark: SparkSession, source: str, target: str | None = No
     before = _stored(warehouse, source, APPEARANCES)
     scraped = clean_appearances(latest_standings(read_table(spark, source, SCRAPED_STANDINGS)))
     offered = materialize(scraped.rows)
-    skipped = materialize(shared_keys(before, offered, APPEARANCES.key))
+    nearby = warehouse.read(APPEARANCES, near=offered)
+    skipped = materialize(shared_keys(nearby, offered, APPEARANCES.key))
     added = offered.join(skipped, skipped.columns, "left_anti")
     drafts = [
         lambda: warehouse.draft_append(APPEARANCES, added),

@@ -8,7 +8,7 @@ soon as they have met their tournament; names are matched to the catalog only af
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.scoring import (
@@ -21,7 +21,6 @@ from topcut.functions.scoring import (
     made_top_cut,
     score_from_tenths,
 )
-from topcut.operators.ordering import with_position
 from topcut.results import classify, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.warehouse import Warehouse
@@ -88,6 +87,17 @@ def rank_species(
     return rank_from_counts(count_scoring_results(tournaments, appearances), species, scoring)
 
 
+def with_species_rank(rows: DataFrame, score: str, *within: str) -> DataFrame:
+    """Add `score_rank` to groups of one row per species. The catalog bounds the window."""
+    best_first = Window.partitionBy(*within).orderBy(F.desc(score))
+    return rows.withColumn("score_rank", F.rank().over(best_first).cast("bigint"))
+
+
+def _with_species_position(rows: DataFrame, *order: Column | str) -> DataFrame:
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.withColumn("sort_position", position.cast("bigint"))
+
+
 def greatness_ranking(
     spark: SparkSession, source: str, target: str | None = None, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
@@ -104,7 +114,7 @@ def ranking_documented_rules(
     The written rules weigh the tiers 5, 4, 3, 2, 1 and show each title under its own tier.
     """
     ranking = rank_species(*read_tables(spark, source, *RANKING_INPUTS), scoring)
-    return with_position(ranking, *RANKING.sort_order)
+    return _with_species_position(ranking, *RANKING.sort_order)
 
 
 def species_titles(
@@ -116,4 +126,4 @@ def species_titles(
     titles = rank_species(tournaments, winners, species, scoring).select(
         "species_id", "species_name", *WIN_COLUMNS
     )
-    return with_position(titles, F.desc("times_won_world"), "species_id")
+    return _with_species_position(titles, F.desc("times_won_world"), "species_id")

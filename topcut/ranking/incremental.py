@@ -5,27 +5,30 @@ subtracts what the changed tournaments gave before and adds what they give now,
 species can also disappear.
 """
 
-from functools import partial
+from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.functions.scoring import STANDARD_SCORING, Scoring, made_top_cut
+from topcut.functions.scoring import STANDARD_SCORING, Scoring, made_top_cut, placement_type_of
 from topcut.ingest.changes import Change, results_change, tournament_change
-from topcut.operators.joins import rows_with_keys
-from topcut.operators.ordering import with_rank
+from topcut.ingest.rejects import STANDINGS_REJECTS, TOURNAMENT_REJECTS
 from topcut.ranking.greatness import (
     RESULT_CLASS,
     add_counts,
     count_scoring_results,
     rank_from_counts,
+    with_species_rank,
 )
+from topcut.results import event_details
 from topcut.session import concurrently
-from topcut.sources.inputs import read_table, read_tables
+from topcut.sources.inputs import input_edition, read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.sources.warehouse import Draft, Warehouse
 from topcut.tables import (
     APPEARANCES,
+    EVENT_BUCKET,
     RANKING,
     RANKING_INPUTS,
     RULESET_ERAS,
@@ -36,29 +39,47 @@ from topcut.tables import (
     Table,
 )
 
-# The counts, and the rows that went into them. Keeping these apart from the main tables means
-# that an update takes back exactly what was added, whatever other jobs did in between.
+# The counts, and what each tournament put into them. Keeping this apart from the main tables means
+# that an update takes back exactly what was added, whatever other jobs merged in between.
 SCORING_COUNTS = Table("scoring_counts", dict.fromkeys(RESULT_CLASS, "string") | {"n": "bigint"})
-COUNTED_TOURNAMENTS = TOURNAMENTS.variant("counted_tournaments")
-COUNTED_APPEARANCES = APPEARANCES.variant("counted_appearances")
+EVENT_CLASSES = Table(
+    "event_classes", {"event_id": "bigint", "era": "string", "tier": "string"}, bucket=EVENT_BUCKET
+)
+EVENT_COUNTS = Table(
+    "event_counts",
+    {"event_id": "bigint", "raw_name": "string", "placement_type": "string", "n": "bigint"},
+    bucket=EVENT_BUCKET,
+)
+
+
+def classify_events(tournaments: DataFrame) -> DataFrame:
+    """All that the scoring needs to know about each tournament."""
+    return event_details(tournaments, "era", "tier")
+
+
+def count_by_event(appearances: DataFrame) -> DataFrame:
+    """The number `n` of top-eight appearances per tournament, raw name and placement class."""
+    placement_type = placement_type_of(F.col("placement")).alias("placement_type")
+    groups = appearances.where(made_top_cut()).groupBy("event_id", "raw_name", placement_type)
+    return groups.agg(F.count("*").alias("n"))
 
 
 def revise_counts(
     counts: DataFrame,
-    tournaments: DataFrame,
-    appearances: DataFrame,
-    new_details: Change,
-    new_results: Change,
+    event_classes: DataFrame,
+    event_counts: DataFrame,
+    new_classes: Change,
+    new_counts: Change,
 ) -> DataFrame:
-    """The scoring counts after both changes, given the counts and tables from before them."""
-    changed = new_details.replaced.union(new_results.replaced)
-    old_details = rows_with_keys(tournaments, changed)
-    old_results = rows_with_keys(appearances, changed)
-    taken_back = count_scoring_results(old_details, old_results).withColumn("n", -F.col("n"))
-    added = count_scoring_results(
-        new_details.apply_to(old_details), new_results.apply_to(old_results)
+    """The scoring counts after both changes, given what the changed tournaments gave before."""
+    changed = new_classes.replaced.union(new_counts.replaced)
+    old_classes = event_classes.join(changed, "event_id", "left_semi")
+    old_counts = event_counts.join(changed, "event_id", "left_semi")
+    taken_back = old_counts.join(old_classes, "event_id", "left").withColumn("n", -F.col("n"))
+    added = new_counts.apply_to(old_counts).join(
+        new_classes.apply_to(old_classes), "event_id", "left"
     )
-    return add_counts(counts, taken_back, added)
+    return add_counts(counts, taken_back.drop("event_id"), added.drop("event_id"))
 
 
 def incremental_ranking(
@@ -66,34 +87,48 @@ def incremental_ranking(
 ) -> DataFrame:
     """Bring the stored ranking up to date from newly scraped and corrected tournaments.
 
-    A new target is first given the ranking of the source's stored tables. Applying the same
-    scraped rows again changes nothing.
+    The target is first given the ranking of the source's stored tables if it is new, or if those
+    have been replaced since. An update reads and rewrites only the buckets of the tournaments that
+    changed, and quarantines what it cannot use. Applying the same rows again changes nothing.
     """
     warehouse = Warehouse(spark, target)
     species = read_table(spark, source, SPECIES)
 
-    def publish_with_ranking(counts: Draft, *counted: Draft) -> None:
-        ranking = rank_from_counts(warehouse.read_draft(counts), species, scoring)
-        warehouse.publish(counts, *counted, warehouse.draft(RANKING, ranking))
-
-    if not warehouse.holds(SCORING_COUNTS):
-        tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
-        history = {
-            SCORING_COUNTS: count_scoring_results(tournaments, appearances),
-            COUNTED_TOURNAMENTS: tournaments,
-            COUNTED_APPEARANCES: appearances.where(made_top_cut()),
-        }
-        publish_with_ranking(*warehouse.draft_all(history))
-
-    details, results = _scraped_changes(spark, source)
-    stored = map(warehouse.read, (SCORING_COUNTS, COUNTED_TOURNAMENTS, COUNTED_APPEARANCES))
-    counts = revise_counts(*stored, details, results)
-    updates = [
-        lambda: warehouse.draft(SCORING_COUNTS, counts),
-        lambda: warehouse.draft_merge(COUNTED_TOURNAMENTS, details.rows, details.replaced),
-        lambda: warehouse.draft_merge(COUNTED_APPEARANCES, results.rows, results.replaced),
-    ]
-    publish_with_ranking(*concurrently(spark, updates))
+    def with_ranking(counts: DataFrame) -> list[Draft]:
+        stored = warehouse.draft(SCORING_COUNTS, counts)
+        ranking = rank_from_counts(warehouse.read_draft(stored), species, scoring)
+        return [stored, warehouse.draft(RANKING, ranking)]
+
+    def publish(*steps: Callable[[], list[Draft]], **notes: str) -> None:
+        warehouse.publish(*chain(*concurrently(spark, steps)), **notes)
+
+    def start_from_stored_tables() -> None:
+        edition = input_edition(spark, source, TOURNAMENTS, APPEARANCES)
+        if warehouse.notes.get("counted_from") != edition:
+            tournaments, appearances = read_tables(spark, source, TOURNAMENTS, APPEARANCES)
+            publish(
+                lambda: with_ranking(count_scoring_results(tournaments, appearances)),
+                lambda: [warehouse.draft(EVENT_CLASSES, classify_events(tournaments))],
+                lambda: [warehouse.draft(EVENT_COUNTS, count_by_event(appearances))],
+                counted_from=edition,
+            )
+
+    _, (classes, counts) = concurrently(
+        spark, [start_from_stored_tables, lambda: _scraped_changes(spark, source)]
+    )
+
+    def revised() -> DataFrame:
+        changed = classes.replaced.union(counts.replaced)
+        before = (warehouse.read(table, near=changed) for table in (EVENT_CLASSES, EVENT_COUNTS))
+        return revise_counts(warehouse.read(SCORING_COUNTS), *before, classes, counts)
+
+    rejects = {TOURNAMENT_REJECTS: classes.rejects, STANDINGS_REJECTS: counts.rejects}
+    publish(
+        lambda: with_ranking(revised()),
+        lambda: [warehouse.draft_merge(EVENT_CLASSES, classes.rows, classes.replaced)],
+        lambda: [warehouse.draft_merge(EVENT_COUNTS, counts.rows, counts.replaced)],
+        lambda: warehouse.draft_all(rejects),
+    )
     return warehouse.read(RANKING)
 
 
@@ -103,7 +138,8 @@ def ranking_changes(
     """Preview which species rise, fall, enter or leave the ranking if scraped rows are accepted."""
     tournaments, appearances, species = read_tables(spark, source, *RANKING_INPUTS)
     old = materialize(count_scoring_results(tournaments, appearances))
-    new = revise_counts(old, tournaments, appearances, *_scraped_changes(spark, source))
+    by_event = classify_events(tournaments), count_by_event(appearances)
+    new = revise_counts(old, *by_event, *_scraped_changes(spark, source))
     return compare_rankings(*(rank_from_counts(counts, species, scoring) for counts in (old, new)))
 
 
@@ -111,15 +147,14 @@ def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each species of either ranking, with both scores and ranks and its `movement`."""
 
     def ranks(ranking: DataFrame, side: str) -> DataFrame:
-        return with_rank(ranking, "greatness_metric", "species_id").select(
+        return with_species_rank(ranking, "greatness_metric").select(
             "species_id",
             "species_name",
             F.col("greatness_metric").alias(f"{side}_metric"),
             F.col("score_rank").alias(f"{side}_rank"),
         )
 
-    sides = [partial(ranks, old, "old"), partial(ranks, new, "new")]
-    old, new = concurrently(old.sparkSession, sides)
+    old, new = ranks(old, "old"), ranks(new, "new")
     old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
     movement = (
         F.when(old_rank.isNull(), "entered")
@@ -142,13 +177,17 @@ def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _scraped_changes(spark: SparkSession, source: str) -> list[Change]:
-    """The changes to tournaments and to top-eight results that the scraped tables hold."""
+    """The changes to the tournaments' classes and counts that the scraped tables hold."""
     details, eras, standings = read_tables(
         spark, source, SCRAPED_TOURNAMENTS, RULESET_ERAS, SCRAPED_STANDINGS
     )
 
-    def top_cut_change() -> Change:
+    def of_classes() -> Change:
+        change = tournament_change(details, eras)
+        return change._replace(rows=classify_events(change.rows))
+
+    def of_counts() -> Change:
         change = results_change(standings)
-        return change._replace(rows=materialize(change.rows.where(made_top_cut())))
+        return change._replace(rows=materialize(count_by_event(change.rows)))
 
-    return concurrently(spark, [lambda: tournament_change(details, eras), top_cut_change])
+    return concurrently(spark, [of_classes, of_counts])

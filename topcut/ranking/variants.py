@@ -13,8 +13,7 @@ from topcut.functions.scoring import (
     made_top_cut,
     score_from_tenths,
 )
-from topcut.operators.ordering import with_rank
-from topcut.ranking.greatness import count_scoring_results
+from topcut.ranking.greatness import count_scoring_results, with_species_rank
 from topcut.results import classify, dated_events, resolved_names, species_matches
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
@@ -58,7 +57,7 @@ def rank_merged_forms(
         .withColumn("greatness_metric", score_from_tenths(F.col("tenths")))
         .select("species_id", "species_name", "n_teams", "n_forms", "longevity", "greatness_metric")
     )
-    return with_rank(totals, "greatness_metric", "species_id")
+    return with_species_rank(totals, "greatness_metric")
 
 
 def weight_sensitivity(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +98,7 @@ def rank_under_all_weightings(
     ).select("species_id", "weighting", sum(weighted, F.col("undisputed")).alias("tenths"))
     rank = F.col("score_rank")
     return (
-        with_rank(scores, "tenths", "species_id", within=["weighting"])
+        with_species_rank(scores, "tenths", "weighting")
         .groupBy("species_id")
         .agg(
             F.max(F.when(F.col("weighting") == standard, rank)).alias("default_rank"),
@@ -161,4 +160,4 @@ def rank_at_year_ends(
         .where((as_of >= F.col("year")) & F.ifnull(as_of < F.col("next_year"), F.lit(True)))
         .select("as_of_year", "species_id", "greatness_metric", "longevity")
     )
-    return with_rank(standings, "greatness_metric", "species_id", within=["as_of_year"])
+    return with_species_rank(standings, "greatness_metric", "as_of_year")

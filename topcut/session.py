@@ -1,7 +1,8 @@
 """Spark session settings, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,11 +10,6 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state holds a row per tournament and never expires, so keep it off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 NEW_SESSION_DEFAULTS = {
@@ -35,6 +31,19 @@ def apply_job_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has not chosen, for this block only."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and partition counts are left to the launcher."""
     chosen = NEW_SESSION_DEFAULTS | dict(settings or {})
@@ -48,8 +57,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

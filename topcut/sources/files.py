@@ -1,10 +1,21 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def new_version_name() -> str:
+    """An unused folder name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+
+
+def is_version_name(name: str) -> bool:
+    return bool(re.fullmatch(r"\d{8}T\d{6}-[0-9a-f]{12}", name))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Meant for bookkeeping, never for table rows."""
 
@@ -22,8 +33,17 @@ class Folder:
         return self._fs.exists(self._hadoop.Path(self._path, name))
 
     def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        if not self._fs.exists(self._path):
+            return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something in this folder another, unused place in it."""
+        old, new = (self._hadoop.Path(self._path, child) for child in (name, new_name))
+        if self._fs.exists(new) or not self._fs.rename(old, new):
+            raise OSError(f"could not move {old.toString()} to {new.toString()}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop.Path(self._path, name))
         try:

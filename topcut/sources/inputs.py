@@ -4,7 +4,7 @@ A source folder holds each as `NAME.parquet`, one file or a folder of files. For
 also be the target of an earlier job, whose published tables are then read.
 """
 
-import hashlib
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +72,13 @@ def input_fingerprint(spark: SparkSession, source: str, *tables: Table) -> str:
     stamp = F.xxhash64(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
     )
-    digest = hashlib.sha256()
-    for rows in read_tables(spark, source, *tables):
-        files = rows.select(stamp.alias("stamp")).distinct()
-        digest.update(repr(files.agg(F.bit_xor("stamp")).first()[0]).encode())
-    return digest.hexdigest()
+    stamps = [rows.select(stamp.alias("stamp")) for rows in read_tables(spark, source, *tables)]
+    return str(reduce(DataFrame.union, stamps).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
+def input_edition(spark: SparkSession, source: str, *tables: Table) -> str:
+    """A label that changes when one of these tables is replaced, but not by a merge into it."""
+    published = Warehouse(spark, source)
+    loose = [table for table in tables if not published.holds(table)]
+    releases = [published.replaced_in(table) for table in tables]
+    return f"{published.target} {releases} {loose and input_fingerprint(spark, source, *loose)}"

@@ -1,24 +1,21 @@
 """Replacing and changing Parquet tables without ever showing half a result.
 
 Rows are checked and written to a new folder, `TARGET/TABLE/VERSION`. A small numbered file in
-`TARGET/_releases` then names the paths that make up every table. Readers follow the highest number,
-so several tables change at once, and a job that fails or stops changes nothing. Nothing under the
-target is ever overwritten or deleted.
+`TARGET/_releases` then names the folders that make up every table. Readers follow the highest
+number, so several tables change at once, and a job that fails or stops changes nothing. Nothing
+under the target is ever overwritten or deleted.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import rows_with_keys
 from topcut.operators.keys import (
     KeyViolation,
     reporting_key_violations,
@@ -26,12 +23,14 @@ from topcut.operators.keys import (
     with_key_check,
 )
 from topcut.session import concurrently
-from topcut.sources.files import Folder
+from topcut.sources.files import Folder, is_version_name, new_version_name
 from topcut.sources.scratch import scratch_folder
 from topcut.tables import Table
 
 log = logging.getLogger(__name__)
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -39,6 +38,7 @@ class Draft:
 
     table: Table
     paths: list[str]
+    replaces_all: bool = True
 
 
 class Warehouse:
@@ -62,28 +62,34 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         return table.name in self.paths
 
-    def read(self, table: Table) -> DataFrame:
-        """The published rows of a table; none if it was never published."""
-        return self.read_draft(Draft(table, self.paths.get(table.name, [])))
+    def replaced_in(self, table: Table) -> int | None:
+        """The release that last replaced the table whole. Merges and appends do not count."""
+        return self.notes.get("replaced_in", {}).get(table.name)
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The published rows of a table, if any; given `near`, only the buckets of those rows."""
+        paths = self.paths.get(table.name, [])
+        return self.read_draft(Draft(table, paths if near is None else _near(table, paths, near)))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a table will hold once this draft is published."""
         if not draft.paths:
             return self.spark.createDataFrame([], draft.table.ddl).limit(0)
         paths = [f"{self.target}/{path}" for path in draft.paths]
-        return self.spark.read.schema(draft.table.ddl).parquet(*paths)
+        return self.spark.read.schema(draft.table.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """A draft that holds exactly these rows. Raises `KeyViolation` if they break the key."""
         rows = table.conform(rows)
         if not table.order:
             rows = with_key_check(rows, table.key)
+            rows = _by_bucket(table, rows) if table.bucket else rows
         elif table.order == table.key:
             rows = with_key_check(rows.orderBy(table.sort_order), table.key)
         else:
             rows = with_key_check(rows, table.key).orderBy(table.sort_order)
         with reporting_key_violations(table.name):
-            return Draft(table, [self._write(table, rows)])
+            return Draft(table, self._write(table, rows))
 
     def draft_all(self, contents: Mapping[Table, DataFrame]) -> list[Draft]:
         """Drafts of several tables, written side by side."""
@@ -96,8 +102,7 @@ class Warehouse:
     def draft_merge(self, table: Table, rows: DataFrame, replaced: DataFrame) -> Draft:
         """A draft in which `rows` take the place of all stored rows that match `replaced`.
 
-        Only files with a matching row are rewritten. Tables are stored in key order to keep those
-        few.
+        Only the buckets of `replaced` are read and rewritten; a table without buckets is one.
         """
         steps = [partial(self._paths_without, table, replaced), partial(self.draft, table, rows)]
         return self._together(*concurrently(self.spark, steps))
@@ -109,13 +114,11 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, **notes: Any) -> None:
         """Make the drafts visible in one step, with notes on how far the writing job has come."""
-        paths = self.paths | {draft.table.name: draft.paths for draft in drafts}
-        notes = self.notes | notes
-        content = json.dumps({"tables": paths, "notes": notes}, indent=1)
-        self._releases.add_text(_file_name(self.release + 1), content)
-        self.release, self.paths, self.notes = self.release + 1, paths, notes
-        names = [draft.table.name for draft in drafts]
-        log.info("release %d of %s changes %s", self.release, self.target, names)
+        self._release(self.paths, drafts, self.notes | notes)
+
+    def start_over(self, *drafts: Draft) -> None:
+        """Publish these drafts and nothing else: no earlier table or note is carried on."""
+        self._release({}, drafts, {"started_over_in": self.release + 1})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as read back."""
@@ -123,45 +126,51 @@ class Warehouse:
         return self.read(table)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of published tables that the latest release no longer refers to."""
+        """The versions of tables that the latest release no longer refers to."""
         mentioned = json.dumps([self.paths, self.notes])
         return [
             f"{self.target}/{table}/{version}"
-            for table in self.paths
+            for table in Folder(self.spark, self.target).names()
             for version in Folder(self.spark, f"{self.target}/{table}").names()
-            if f"{table}/{version}" not in mentioned
+            if is_version_name(version) and f"{table}/{version}" not in mentioned
         ]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.target}/{path}", partitionBy=list(table.folders) or None)
-        log.info("wrote %s/%s", self.target, path)
-        return path
+    def _release(self, kept: dict[str, list[str]], drafts: Sequence[Draft], notes: dict) -> None:
+        number, changed = self.release + 1, {draft.table.name: draft.paths for draft in drafts}
+        if replaced := {draft.table.name: number for draft in drafts if draft.replaces_all}:
+            notes["replaced_in"] = notes.get("replaced_in", {}) | replaced
+        content = json.dumps({"tables": kept | changed, "notes": notes}, indent=1)
+        self._releases.add_text(_file_name(number), content)
+        self.release, self.paths, self.notes = number, kept | changed, notes
+        log.info("release %d of %s changes %s", number, self.target, list(changed))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        version = f"{table.name}/{new_version_name()}"
+        folder = f"{self.target}/{version}"
+        log.info("writing %s", folder)
+        if not table.bucket:
+            rows.write.parquet(folder)
+            return [version]
+        rows = rows.withColumn(BUCKET, _bucket(table))
+        rows = rows.sortWithinPartitions(BUCKET, *table.sort_order)
+        rows.write.parquet(folder, partitionBy=BUCKET)
+        return [f"{version}/{name}" for name in Folder(self.spark, folder).names() if "=" in name]
 
     def _paths_without(self, table: Table, replaced: DataFrame) -> list[str]:
-        if not self.holds(table):
-            return []
-        stored, on = self.read(table), replaced.columns
-        # A file's path under the target has three parts: table, version and file name.
-        path = F.substring_index("_metadata.file_path", "/", -3)
-        located = stored.select(*on, path.alias("file"))
-        files = rows_with_keys(located, replaced).select("file").distinct()
-        touched = sorted(row.file for row in files.collect())
-        all_files = {"/".join(file.split("/")[-3:]) for file in stored.inputFiles()}
-        paths = sorted(all_files.difference(touched))
-        if touched:
-            kept = self.read_draft(Draft(table, touched)).join(replaced, on, "left_anti")
-            paths.append(self._write(table, table.conform(kept)))
-        return paths
+        paths = self.paths.get(table.name, [])
+        if not (touched := _near(table, paths, replaced)):
+            return paths
+        kept = self.read_draft(Draft(table, touched)).join(replaced, replaced.columns, "left_anti")
+        return sorted(set(paths).difference(touched)) + self._write(table, table.conform(kept))
 
     def _together(self, stored_paths: list[str], added: Draft) -> Draft:
         """Check the key after a change. Each part has passed alone, so only a clash is left."""
         table = added.table
-        if table.key and stored_paths:
-            stored = self.read_draft(Draft(table, stored_paths))
+        if table.key and (at_risk := _in_buckets(stored_paths, map(_bucket_of, added.paths))):
+            stored = self.read_draft(Draft(table, at_risk))
             if clash := shared_keys(stored, self.read_draft(added), table.key).first():
                 raise KeyViolation(f"{table.name} already holds the primary key {clash.asDict()}")
-        return Draft(table, stored_paths + added.paths)
+        return Draft(table, stored_paths + added.paths, replaces_all=False)
 
     def _latest_release(self) -> int:
         """Releases are numbered without gaps, so the last is found without listing them all."""
@@ -174,5 +183,30 @@ class Warehouse:
         return latest
 
 
+def _bucket(table: Table) -> Column:
+    return F.coalesce(F.expr(table.bucket), F.lit(-1))
+
+
+def _by_bucket(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each bucket's rows, lest every task write to every folder. Spark splits hot ones."""
+    return rows.withColumn(BUCKET, _bucket(table)).hint("rebalance", BUCKET)
+
+
+def _bucket_of(path: str) -> str:
+    return path.partition("=")[2]
+
+
+def _in_buckets(paths: list[str], buckets: Iterable[str]) -> list[str]:
+    """The folders of these buckets, and those of no bucket, which may hold any row."""
+    wanted = {"", *buckets}
+    return [path for path in paths if _bucket_of(path) in wanted]
+
+
+def _near(table: Table, paths: list[str], rows: DataFrame) -> list[str]:
+    if not (table.bucket and paths):
+        return paths
+    return _in_buckets(paths, (str(n) for (n,) in rows.select(_bucket(table)).distinct().collect()))
+
+
 def _file_name(release: int) -> str:
     return f"{release:010d}.json"

@@ -14,7 +14,7 @@ from topcut.sources.inputs import stream_table
 from topcut.sources.scratch import materialize
 from topcut.sources.warehouse import Draft, Warehouse
 from topcut.streaming.runner import CATCH_UP, Pace, keep_current
-from topcut.tables import SITE_PAGES, Table
+from topcut.tables import SITE_PAGES, Table, day_bucket
 
 # Every successful fetch, with the digest of its page and of the address's page before it.
 PAGE_HISTORY = Table(
@@ -27,6 +27,7 @@ PAGE_HISTORY = Table(
         "previous_digest": "binary",
     },
     order=FETCH_ORDER,
+    bucket=day_bucket("fetched_at"),
 )
 
 STATUS = {
@@ -42,6 +43,8 @@ PAGE_STATUS = Table(
     STATUS | {"last_fetch": "struct<fetched_at:timestamp,page_id:bigint>", "last_digest": "binary"},
     key=("url",),
     order=("url",),
+    # Addresses that differ only in their last characters, like neighbouring ids, stay together.
+    bucket="pmod(xxhash64(left(url, length(url) - 4)), 256)",
 )
 
 
@@ -58,7 +61,7 @@ def stream_page_changes(
 
     def drafts_for(fetches: DataFrame) -> list[Draft]:
         urls = materialize(fetches.select("url").distinct())
-        status = rows_with_keys(warehouse.read(PAGE_STATUS), urls)
+        status = rows_with_keys(warehouse.read(PAGE_STATUS, near=urls), urls)
         earliest, _ = value_range(fetches, "fetched_at")
         recent = warehouse.read(PAGE_HISTORY).where(F.col("fetched_at") >= earliest)
         reopened = recent.join(urls, "url", "left_semi")

@@ -10,15 +10,14 @@ from topcut.ingest import extraction
 from topcut.ingest.cleaning import clean_appearances
 from topcut.ingest.pages import FETCH_ORDER, current_pages
 from topcut.ingest.rejects import REJECTS
-from topcut.operators.joins import rows_with_keys
 from topcut.sources.inputs import stream_table
 from topcut.sources.scratch import materialize
 from topcut.sources.warehouse import Draft, Warehouse
 from topcut.streaming.runner import CATCH_UP, Pace, keep_current
-from topcut.tables import APPEARANCES, SITE_PAGES, Table
+from topcut.tables import APPEARANCES, EVENT_BUCKET, SITE_PAGES, Table
 
 LIVE_APPEARANCES = APPEARANCES.variant("live_appearances", page_id="bigint")
-LIVE_PAGE_REJECTS = replace(REJECTS, name="live_rejected_pages", order=("event_id",))
+LIVE_PAGE_REJECTS = replace(REJECTS, name="live_rejected_pages", bucket=EVENT_BUCKET)
 
 # Which page each tournament's results come from, remembered also if that page gave none.
 APPLIED_PAGES = Table(
@@ -26,6 +25,7 @@ APPLIED_PAGES = Table(
     {"event_id": "bigint", "fetched_at": "timestamp", "page_id": "bigint"},
     key=("event_id",),
     order=("event_id",),
+    bucket=EVENT_BUCKET,
 )
 
 
@@ -49,7 +49,7 @@ def stream_page_ingest(
     def drafts_for(parsed: DataFrame) -> list[Draft]:
         fetch = F.struct(*FETCH_ORDER)
         arrived = parsed.where(F.col("row_no") == extraction.WHOLE_PAGE)
-        applied = rows_with_keys(warehouse.read(APPLIED_PAGES), arrived.select("event_id"))
+        applied = warehouse.read(APPLIED_PAGES, near=arrived)
         newer = materialize(
             arrived.join(applied.select("event_id", fetch.alias("applied")), "event_id", "left")
             .where(F.col("applied").isNull() | (fetch > F.col("applied")))

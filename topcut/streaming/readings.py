@@ -2,10 +2,11 @@
 
 Rows can be repeated or late by any amount and must still count, so none of these streams has a
 watermark. Repeats are found by looking a batch's distinct keys up in a stored table, of which only
-the batch's range is read. Spark's streaming deduplication would instead keep every key in state
+the batch's buckets are read. Spark's streaming deduplication would instead keep every key in state
 for ever, and send all copies of a row to one task.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -25,15 +26,18 @@ from topcut.sources.warehouse import Draft, Warehouse
 from topcut.streaming.runner import CATCH_UP, Pace, keep_current
 from topcut.tables import (
     APPEARANCES,
+    EVENT_BUCKET,
     RULESET_ERAS,
     SCRAPED_STANDINGS,
     SCRAPED_TOURNAMENTS,
     TOURNAMENTS,
     Table,
+    day_bucket,
 )
 
 LIVE_TOURNAMENTS = TOURNAMENTS.variant("live_tournaments", scraped_at="timestamp")
-LIVE_TOURNAMENT_REJECTS = replace(REJECTS, name="live_rejected_tournaments", order=("event_id",))
+LIVE_TOURNAMENT_REJECTS = replace(REJECTS, name="live_rejected_tournaments", bucket=EVENT_BUCKET)
+LIVE_STANDINGS_REJECTS = LIVE_TOURNAMENT_REJECTS.variant("live_rejected_standings")
 
 NEW_APPEARANCES = replace(
     APPEARANCES,
@@ -51,6 +55,7 @@ SEEN_DETAILS = Table(
     {"event_id": "bigint", "details_at": "timestamp", "title": "string", "ruleset": "string"},
     key=DETAILS_ROW,
     order=DETAILS_ROW,
+    bucket=day_bucket("details_at"),
 )
 DETAILED_STANDINGS = Table(
     "detailed_standings",
@@ -65,6 +70,7 @@ DETAILED_STANDINGS = Table(
         "ruleset": "string",
     },
     order=STANDINGS_ROW,
+    bucket=day_bucket("scraped_at"),
 )
 DETAILS_VALID_FOR = timedelta(hours=1)
 
@@ -72,12 +78,14 @@ COUNTED_STANDINGS = Table(
     "counted_standings",
     {name: SCRAPED_STANDINGS.columns[name] for name in STANDINGS_ROW},
     order=STANDINGS_ROW,
+    bucket=day_bucket("scraped_at"),
 )
 WINDOW_USAGE = Table(
     "window_usage",
     {"window_start": "timestamp", "raw_name": "string", "n_teams": "bigint"},
     key=("window_start", "raw_name"),
     order=("window_start", "raw_name"),
+    bucket=day_bucket("window_start"),
 )
 USAGE_WINDOW = "24 hours"
 USAGE_SLIDE = "6 hours"
@@ -108,16 +116,27 @@ def stream_upsert_tournaments(
 def stream_new_appearances(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each result exactly once, however often and however late it is scraped again."""
+    """Append each result exactly once, however often and however late it is scraped again.
+
+    Rows that cannot be used are quarantined, also once each.
+    """
     warehouse = Warehouse(spark, target)
 
-    def drafts_for(appearances: DataFrame) -> list[Draft]:
-        new = unseen(appearances, warehouse.read(NEW_APPEARANCES), NEW_APPEARANCES.key)
-        return [warehouse.draft_append(NEW_APPEARANCES, new)]
+    def with_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Draft:
+        rows = materialize(table.conform(rows).distinct())
+        return warehouse.draft_append(table, unseen(rows, warehouse.read(table, near=rows), key))
+
+    def drafts_for(standings: DataFrame) -> list[Draft]:
+        teams, rejects = usable_teams(standings)
+        members = teams.withColumn("raw_name", F.explode("members"))
+        appends = [
+            partial(with_unseen, NEW_APPEARANCES, members, NEW_APPEARANCES.key),
+            partial(with_unseen, LIVE_STANDINGS_REJECTS, rejects, ("event_id", "record")),
+        ]
+        return concurrently(spark, appends)
 
-    teams = usable_teams(stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)).rows
-    members = NEW_APPEARANCES.conform(teams.withColumn("raw_name", F.explode("members")))
-    keep_current("new_appearances", members, warehouse, drafts_for, pace, condense=_without_copies)
+    arriving = stream_table(spark, source, SCRAPED_STANDINGS, pace.files_per_batch)
+    keep_current("new_appearances", arriving, warehouse, drafts_for, pace)
     return warehouse.read(NEW_APPEARANCES)
 
 
@@ -137,7 +156,8 @@ def stream_standings_join(
         stored = warehouse.read(DETAILED_STANDINGS).select(standing)
         new_rows = unseen(arrived.where(~is_details).select(standing), stored, STANDINGS_ROW)
         offered = SEEN_DETAILS.conform(arrived.where(is_details))
-        new_details = materialize(unseen(offered, warehouse.read(SEEN_DETAILS), DETAILS_ROW))
+        seen = warehouse.read(SEEN_DETAILS, near=offered)
+        new_details = materialize(unseen(offered, seen, DETAILS_ROW))
         all_details = warehouse.draft_append(SEEN_DETAILS, new_details)
 
         earliest, latest = value_range(new_details, "details_at")
@@ -190,11 +210,11 @@ def stream_usage_windows(
     warehouse = Warehouse(spark, target)
 
     def drafts_for(arrived: DataFrame) -> list[Draft]:
-        new_rows = unseen(arrived, warehouse.read(COUNTED_STANDINGS), STANDINGS_ROW)
+        new_rows = unseen(arrived, warehouse.read(COUNTED_STANDINGS, near=arrived), STANDINGS_ROW)
         gains = materialize(_count_by_window(new_rows))
         windows = gains.select("window_start").distinct()
         counts = (
-            rows_with_keys(warehouse.read(WINDOW_USAGE), windows)
+            rows_with_keys(warehouse.read(WINDOW_USAGE, near=windows), windows)
             .unionByName(gains)
             .groupBy(*WINDOW_USAGE.key)
             .agg(F.sum("n_teams").alias("n_teams"))

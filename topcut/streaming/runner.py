@@ -5,9 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from topcut.session import temporary_defaults
 from topcut.sources.scratch import materialize, short_lived_scratch
 from topcut.sources.warehouse import Draft, Warehouse
 
+# Streaming state holds a row per tournament and never expires, so keep it off the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,6 +47,7 @@ def keep_current(
     The batch's number is published together with its drafts. If Spark delivers the batch again
     after a stop, it is recognised and not applied twice. Each batch is computed once, after
     `condense` if given, and handed over in the warehouse's session, where joins are adaptive.
+    A refresh discards the stream's tables, so after one the stream starts from its first file.
     """
     note = f"last_batch_of_{job}"
 
@@ -49,13 +59,16 @@ def keep_current(
                 warehouse.publish(*drafts_for(rows), **{note: batch_id})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.target}/_checkpoints/{job}")
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    started_over_in = warehouse.notes.get("started_over_in")
+    checkpoint = f"{job}-since-{started_over_in}" if started_over_in else job
+    with temporary_defaults(warehouse.spark, STATE_STORE):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.target}/_checkpoints/{checkpoint}")
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

@@ -11,14 +11,15 @@ class Table:
     """A table's name, columns and layout.
 
     `key` is the primary key, checked whenever the table is written. `order` is the order of its
-    rows on disk, with "-" before a descending column. `folders` are its partition columns.
+    rows on disk, with "-" before a descending column. `bucket` is an SQL expression of its leading
+    column that numbers the folder of each row, so that a change need only touch some folders.
     """
 
     name: str
     columns: dict[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    folders: tuple[str, ...] = ()
+    bucket: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -39,6 +40,17 @@ class Table:
 
 TEAM_KEY = ("event_id", "placement", "player_name")
 
+# Neighbours share a bucket, so new tournaments or days fall into few. The numbers wrap around,
+# which bounds how many buckets a table can have.
+MAX_BUCKETS = 1 << 16
+EVENT_BUCKET = f"pmod(event_id DIV 1024, {MAX_BUCKETS})"
+
+
+def day_bucket(moment: str) -> str:
+    """One bucket per day of a timestamp column."""
+    return f"pmod(unix_seconds({moment}) DIV 86400, {MAX_BUCKETS})"
+
+
 WEB_PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 
 CATALOG_PAGES = WEB_PAGES.variant("catalog_pages")
@@ -89,6 +101,7 @@ TOURNAMENTS = Table(
     },
     key=("event_id",),
     order=("event_id",),
+    bucket=EVENT_BUCKET,
 )
 
 APPEARANCES = Table(
@@ -102,6 +115,7 @@ APPEARANCES = Table(
     },
     key=(*TEAM_KEY, "raw_name"),
     order=(*TEAM_KEY, "raw_name"),
+    bucket=EVENT_BUCKET,
 )
 
 SPECIES = Table(
