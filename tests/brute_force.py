@@ -121,7 +121,7 @@ class Site:
 
 
 def event_of(url):
-    found = re.fullmatch(re.escape(EVENTS) + "(0|[1-9][0-9]{0,17})/", url)
+    found = re.fullmatch(re.escape(EVENTS) + "([1-9][0-9]{0,17})/", url)
     return found and int(found[1])
 
 

@@ -2,7 +2,7 @@ WITH fetches AS (
     SELECT
         *,
         count(*) OVER (PARTITION BY url) AS n_fetches,
-        regexp_extract(url, '^https://results\.example\.com/events/(0|[1-9]\d{0,17})/$', 1) AS id
+        regexp_extract(url, '^https://results\.example\.com/events/([1-9]\d{0,17})/$', 1) AS id
     FROM site_pages
 )
 SELECT
