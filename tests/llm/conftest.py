@@ -1,6 +1,10 @@
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 
 from topcut.llm.corpus import DOCUMENTS, LABELS
+from topcut.llm.queries import PIECE_MODEL, RANK_FILE
+from topcut.llm.vocabulary import SPLIT_PATTERN, read_ranks, tokenizer_file
 from topcut.sources.inputs import read_tables
 
 
@@ -8,3 +12,16 @@ from topcut.sources.inputs import read_tables
 def labelled(spark, sample):
     """Generated documents and labels, enough of them to measure held-out accuracy."""
     return read_tables(spark, str(sample.folder.with_name("sf0.1")), DOCUMENTS, LABELS)
+
+
+@pytest.fixture(scope="session")
+def true_ids():
+    ranks = read_ranks(tokenizer_file(RANK_FILE))
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: known.encode_ordinary(text or "")
+
+
+@pytest.fixture(scope="session")
+def true_count():
+    processor = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
+    return lambda text: len(processor.encode(text or ""))

@@ -22,7 +22,7 @@ def words(count: int, seed, vocabulary: int = 5000) -> list[str]:
 
 def documents_of(spark, rows) -> DataFrame:
     """Documents from (id, text) or (id, text, source), with extra columns of clashing names."""
-    full = [(id_, text, None, *(rest or ["web"]), text and len(text) or 0) for id_, text, *rest in rows]
+    full = [(id_, text, None, *(rest or ["web"]), len(text or "")) for id_, text, *rest in rows]
     return with_clashes(spark.createDataFrame(full, DOCUMENTS.ddl))
 
 

@@ -59,10 +59,8 @@ def test_overlaps_equal_brute_force_however_little_is_broadcast(spark, max_broad
     items = [(n, " ".join(words(size, n, 3))) for n, size in enumerate([0, 7, 8, 12, 13, 30, 50])]
     rows = []
     for doc_id in range(60):
-        parts = [
-            substituted(draw.choice(items)[1].split()[draw.randrange(2) :], draw.sample(range(50), 6))
-            for _ in range(2)
-        ]
+        quoted = [draw.choice(items)[1].split()[draw.randrange(2) :] for _ in range(2)]
+        parts = [substituted(passage, draw.sample(range(50), 6)) for passage in quoted]
         rows.append((doc_id, ", ".join(parts[0] + words(doc_id % 9, doc_id, 3) + parts[1]).upper()))
     overlaps = find_overlaps(
         documents_of(spark, rows), benchmark_of(spark, items), SeedFamily(), max_broadcast_seeds

@@ -27,9 +27,10 @@ def brute_force(rows, join):
         return a and len(a & b) >= Fraction(str(join.threshold)) * len(a | b)
 
     sets = [shingles(text) for _, text in rows]
+    links = brute_force_links(sets, are_linked)
     return [
         (row[0], len(members), least_id(rows, component), n_links)
-        for row, members, (n_links, component) in zip(rows, sets, brute_force_links(sets, are_linked))
+        for row, members, (n_links, component) in zip(rows, sets, links)
     ]
 
 
@@ -67,9 +68,10 @@ def test_links_equal_brute_force(spark, join):
 
 def test_odd_rows_and_a_tie_with_the_threshold(spread_out):
     long_text, twelve = " ".join(words(150_000, "long")), words(12, "tie")
-    texts = [None, None, "", " \t\r\n", " \t\r\n", "One", "one\x0b", "É", "é", "a\xa0b", "a b", "b a"]
-    texts += [long_text, f"{long_text} end", " ".join(twelve), " ".join(twelve[:11])]
-    rows = [*enumerate(texts), (None, "ONE"), (None, "nameless"), (5, "another"), *[(99, "x y")] * 2]
+    texts = [None, None, "", " \t\r\n", " \t\r\n", "One", "one\x0b", "É", "é", "a\xa0b"]
+    texts += ["a b", "b a", long_text, f"{long_text} end", " ".join(twelve), " ".join(twelve[:11])]
+    rows = [*enumerate(texts), (None, "ONE"), (None, "nameless"), (5, "another")]
+    rows += [(99, "x y")] * 2
     join = JaccardJoin(3, 0.9)
     expected = brute_force(rows, join)
     assert (15, 9, 14, 1) in expected

@@ -38,7 +38,8 @@ def test_many_tiny_sources_are_spread_out(spark):
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def places(documents, seed):
-        return set(rows_of(assign_shards(documents, 4, seed=seed).select("doc_id", "shard", "slot")))
+        sharded = assign_shards(documents, 4, seed=seed)
+        return set(rows_of(sharded.select("doc_id", "shard", "slot")))
 
     documents = documents_of(spark, ROWS)
     first = places(documents.coalesce(1), 1)

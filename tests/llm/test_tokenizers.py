@@ -2,10 +2,8 @@ import struct
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import documents_of, words
 from tests.support import assert_same_rows, rows_of
@@ -13,7 +11,7 @@ from topcut.llm import model_format, vocabulary
 from topcut.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from topcut.llm.queries import PIECE_MODEL, RANK_FILE
 from topcut.llm.token_counts import TokenCounter, count_tokens
-from topcut.llm.vocabulary import SPLIT_PATTERN, PreTokenTable, read_ranks, tokenizer_file
+from topcut.llm.vocabulary import PreTokenTable, tokenizer_file
 
 # Deliberately awkward texts, made up for the test.
 ODD_TEXTS = [
@@ -43,19 +41,6 @@ def counter():
     return TokenCounter.from_file(tokenizer_file(PIECE_MODEL))
 
 
-@pytest.fixture(scope="module")
-def true_ids():
-    ranks = read_ranks(tokenizer_file(RANK_FILE))
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
-
-
-@pytest.fixture(scope="module")
-def true_count():
-    processor = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
-    return lambda text: len(processor.encode(text or ""))
-
-
 def test_any_text_is_encoded_and_counted_as_the_libraries_do(codec, counter, true_ids, true_count):
     encode, decode, count = codec.encoder(), codec.decoder(), counter.counter()
 

@@ -110,4 +110,8 @@ LOOK_ALIKES = [
 ]
 
 # Sentences that name a licence without granting it.
-MENTIONS = ["Some people dislike the {}.", "What is the {}?", "A history of the {} and its authors."]
+MENTIONS = [
+    "Some people dislike the {}.",
+    "What is the {}?",
+    "A history of the {} and its authors.",
+]

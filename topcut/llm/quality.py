@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from topcut.llm.corpus import Kernel, piecewise_udf
 from topcut.llm.learning import CLASSES, log_softmax, training_sample
