@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import brute_force_links, documents_of, least_id, words
 from tests.support import assert_same_rows
+from topcut.llm import jaccard
 from topcut.llm.incidence import Block, overlap_counts
 from topcut.llm.jaccard import JaccardJoin, drop_near_copies, link_documents
 
@@ -66,6 +68,30 @@ def test_links_equal_brute_force(spark, join):
     assert_same_rows(link_documents(documents_of(spark, rows), join), brute_force(rows, join))
 
 
+def test_components_alone_equal_brute_force(spark):
+    rows = edited_families()
+    components = link_documents(documents_of(spark, rows), TINY_BLOCKS, count_links=False)
+    assert_same_rows(components, [row[:3] for row in brute_force(rows, TINY_BLOCKS)])
+
+
+def test_dropping_a_huge_group_of_near_copies_does_not_compare_all_its_pairs(spark, monkeypatch):
+    original, draw = words(300, "original"), random.Random(0)
+    gaps = [draw.sample(range(300), 2) for _ in range(3000)]
+    texts = [" ".join(word for at, word in enumerate(original) if at not in gap) for gap in gaps]
+    tiles, n_compared = jaccard._tiles, []
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        pairs = rows.groupBy("host", "chunk").agg(F.count_if("is_resident") * F.count("*"))
+        n_compared.extend(row[-1] for row in pairs.collect())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    kept = drop_near_copies(documents_of(spark, enumerate(texts)), JaccardJoin(tile_rows=16))
+    assert_same_rows(kept.select("doc_id"), [(0,)])
+    assert sum(n_compared) < 150 * len(texts)
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spread_out):
     long_text, twelve = " ".join(words(150_000, "long")), words(12, "tie")
     texts = [None, None, "", " \t\r\n", " \t\r\n", "One", "one\x0b", "É", "é", "a\xa0b"]

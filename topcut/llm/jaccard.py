@@ -11,6 +11,9 @@ Only the blocks of that product in which a pair can reach the threshold t are co
    of its prefix columns in a prefix, and a size between t * n and n / t.
 5. Each block is multiplied with itself and with its visitors, a bounded number at a time.
 
+Counting the links inside a group of near copies takes all of the group's blocks times each other.
+Where only components are wanted, the blocks inside a known component are left out instead.
+
 Shingles are compared by 64-bit hashes, and texts by 128-bit digests.
 """
 
@@ -29,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topcut.llm.corpus import offsets_of, utf8_of, with_identity
 from topcut.llm.incidence import Block, overlap_counts, shingle_set
-from topcut.llm.links import SUMMARY_SCHEMA, resolve_links, summarise_links
+from topcut.llm.links import SUMMARY_SCHEMA, components_of, resolve_links, summarise_links
 from topcut.operators.joins import join_back
 from topcut.session import shuffle_partitions
 from topcut.sources.scratch import materialize
@@ -77,11 +80,14 @@ class JaccardJoin:
         return part * threshold.denominator >= whole * threshold.numerator
 
 
-def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def link_documents(
+    documents: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = True
+) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     `component_id` is the smallest id that links lead to, its own included, and `n_links` counts
-    the other rows that it links to directly. A similarity equal to the threshold links.
+    the other rows that it links to directly. A similarity equal to the threshold links. Without
+    `count_links` that column is left out, and a huge group of near copies costs far less.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with too few words
     is one shingle. A null or blank text has none and links with nothing, not even its like.
@@ -100,18 +106,18 @@ def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
     n_blocks = max(ceil(n_bytes / join.row_block_bytes), shuffle_partitions(documents.sparkSession))
     texts = materialize(_pruned_rows(documents, n_blocks, join)).join(copies, "digest")
 
-    profiles = _profiles_in_blocks(texts, join)
-    summaries = (
-        _tiles(profiles, join)
-        .groupBy("host", "chunk")
-        .applyInArrow(lambda tile: _multiply(tile, join), SUMMARY_SCHEMA)
-    )
+    profiles = _profiles(texts, join)
+    blocks = _in_blocks(profiles, join)
+    if count_links or blocks.where("block.band != 0").isEmpty():
+        summaries = _products(blocks, _postings(blocks), _postings(blocks), join)
+    else:
+        summaries = _spanning_products(profiles, blocks, join)
     nodes = profiles.select("profile", "node", "n_rows", "first_id", "links_itself")
     outcomes = join_back(texts, resolve_links(nodes, summaries), "profile", "left")
 
     is_empty = F.zeroifnull("n_shingles") == 0
     n_alike = F.when(F.col("links_itself"), F.col("n_rows")).otherwise(F.col("n_copies"))
-    return join_back(members, outcomes, "digest", "left").select(
+    linked = join_back(members, outcomes, "digest", "left").select(
         "doc_id",
         F.zeroifnull("n_shingles").alias("n_shingles"),
         F.when(is_empty, F.col("doc_id"))
@@ -120,6 +126,7 @@ def link_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
         .alias("component_id"),
         F.when(is_empty, 0).otherwise(n_alike - 1 + F.zeroifnull("n_links")).alias("n_links"),
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -128,7 +135,8 @@ def drop_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     It is the one with the smallest id; null ids come last. Null and blank texts all stay.
     """
     rows = with_identity(documents)
-    linked = link_documents(rows.select(F.col("identity").alias("doc_id"), "row.text"), join)
+    texts = rows.select(F.col("identity").alias("doc_id"), "row.text")
+    linked = link_documents(texts, join, count_links=False)
     surplus = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return rows.join(materialize(surplus.toDF("identity")), "identity", "left_anti").select("row.*")
 
@@ -239,10 +247,10 @@ def _pruned_row(text: bytes, shingles: np.ndarray, levels: np.ndarray, threshold
     }
 
 
-def _profiles_in_blocks(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Step 3: a `node` for each distinct pruned row, with its `block` and its `load` on one."""
+def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Step 3: a `node` for each distinct pruned row, with the `load` that it puts on a block."""
     n_shared = F.floor(F.length("shared") / 8)
-    profiles = materialize(
+    return materialize(
         texts.where(F.col("profile").isNotNull())
         .groupBy("profile", "n_shingles", "shared", "prefix", "anchor")
         .agg(F.sum("n_copies").alias("n_rows"), F.min("first_copy").alias("first_id"))
@@ -250,22 +258,66 @@ def _profiles_in_blocks(texts: DataFrame, join: JaccardJoin) -> DataFrame:
         .withColumn("load", F.greatest(n_shared, F.lit(ceil(join.tile_cells / join.tile_rows))))
         .withColumn("links_itself", join.reaches(n_shared, 2 * F.col("n_shingles") - n_shared))
     )
+
+
+def _in_blocks(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add `block`: the rows of an anchor, cut into as many bands as their load requires."""
     anchors = profiles.groupBy("anchor").agg(F.sum("load").alias("anchor_load"))
-    band = F.pmod(F.xxhash64("profile"), F.ceil(F.col("anchor_load") / join.tile_cells))
+    band = -F.pmod(F.xxhash64("profile"), F.ceil(F.col("anchor_load") / join.tile_cells))
     # Blocks compare by their anchor's load first, so that few rows visit many and not the reverse.
+    # Band 0 is an anchor's greatest, which all of its other bands visit.
     block = F.struct("anchor_load", "anchor", band.alias("band"))
     return materialize(join_back(profiles, anchors, "anchor").withColumn("block", block))
 
 
-def _tiles(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
+def _postings(blocks: DataFrame) -> DataFrame:
+    return blocks.select("node", "block", "load", "n_shingles", F.explode("prefix").alias("column"))
+
+
+def _spanning_products(profiles: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    At first only one band of each anchor is visited, which already connects most of a large group.
+    Each large component then becomes an anchor, and everything but its inside is multiplied.
+    """
+    postings = _postings(blocks)
+    first = materialize(_products(blocks, postings, postings.where("block.band = 0"), join))
+    labelled = materialize(profiles.join(components_of(first), "node", "left"))
+    loads = labelled.groupBy("component").agg(F.sum("load").alias("total"))
+    large = loads.where(F.col("total") > join.tile_cells)
+    is_joined = F.col("total").isNotNull()
+    anchor = F.when(is_joined, F.xxhash64("component")).otherwise(F.col("anchor"))
+    blocks = _in_blocks(
+        join_back(labelled, large, "component", "left").withColumn("anchor", anchor), join
+    )
+
+    postings = _postings(blocks)
+    last = postings.groupBy("column").agg(F.max("block")["anchor"].alias("last_anchor"))
+    outward = join_back(_postings(blocks.where(is_joined)), last, "column").where(
+        F.col("block.anchor") != F.col("last_anchor")
+    )
+    visiting = _postings(blocks.where(~is_joined)).unionByName(outward.drop("last_anchor"))
+    return first.union(_products(blocks, visiting, postings, join))
+
+
+def _products(
+    blocks: DataFrame, visiting: DataFrame, hosting: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """The links inside each block, and those between rows whose given postings meet."""
+    tiles = _tiles(blocks, visiting, hosting, join).groupBy("host", "chunk")
+    return tiles.applyInArrow(lambda tile: _multiply(tile, join), SUMMARY_SCHEMA)
+
+
+def _tiles(
+    blocks: DataFrame, visiting: DataFrame, hosting: DataFrame, join: JaccardJoin
+) -> DataFrame:
     """Step 4: for each `host` block and `chunk` of its visitors, the rows of both."""
     size = F.col("n_shingles")
-    postings = profiles.select("node", "block", "load", size, F.explode("prefix").alias("column"))
-    hosts = postings.groupBy("column", F.col("block").alias("host")).agg(
+    hosts = hosting.groupBy("column", F.col("block").alias("host")).agg(
         F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
     visits = materialize(
-        postings.join(hosts, "column")
+        visiting.join(hosts, "column")
         .where(F.col("host") > F.col("block"))
         .where(join.reaches(size, F.col("smallest")) & join.reaches(F.col("largest"), size))
         .select("node", "load", "host")
@@ -275,12 +327,12 @@ def _tiles(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     visitors = join_back(visits, chunks, "host").select(
         "node", "host", F.pmod(F.xxhash64("node"), "n_chunks").alias("chunk")
     )
-    homes = profiles.select("node", F.col("block").alias("host"))
+    homes = blocks.select("node", F.col("block").alias("host"))
     residents = join_back(homes, chunks, "host", "left").select(
         "node", "host", F.explode(F.sequence(F.lit(0), F.coalesce("n_chunks", F.lit(1)) - 1))
     )
     is_resident = (F.col("host") == F.col("block")).alias("is_resident")
-    placed = visitors.union(residents).join(profiles, "node")
+    placed = visitors.union(residents).join(blocks, "node")
     return placed.select("host", "chunk", is_resident, "node", "n_rows", size, "shared")
 
 

@@ -39,10 +39,15 @@ def _leaders(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return leaders
 
 
+def components_of(summaries: DataFrame) -> DataFrame:
+    """The `component` of each `node` that has a link."""
+    return connected_components(summaries.select("node", "leader").toDF("a", "b"))
+
+
 def resolve_links(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `n_links` to the rows of other nodes, and `component_id`: the least `first_id` linked."""
     summaries = materialize(summaries)
-    components = connected_components(summaries.select("node", "leader").toDF("a", "b"))
+    components = components_of(summaries)
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = materialize(
         nodes.join(counts, "node", "left")
