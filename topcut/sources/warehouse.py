@@ -8,13 +8,12 @@ under the target is ever overwritten or deleted.
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from topcut.operators.keys import (
     KeyViolation,
@@ -23,14 +22,13 @@ from topcut.operators.keys import (
     with_key_check,
 )
 from topcut.session import concurrently
+from topcut.sources.buckets import BUCKET, bucket_of, paths_in, paths_near, with_bucket
 from topcut.sources.files import Folder, is_version_name, new_version_name
 from topcut.sources.scratch import scratch_folder
 from topcut.tables import Table
 
 log = logging.getLogger(__name__)
 
-BUCKET = "bucket"
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -69,7 +67,9 @@ class Warehouse:
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The published rows of a table, if any; given `near`, only the buckets of those rows."""
         paths = self.paths.get(table.name, [])
-        return self.read_draft(Draft(table, paths if near is None else _near(table, paths, near)))
+        if near is not None:
+            paths = paths_near(table, paths, near)
+        return self.read_draft(Draft(table, paths))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a table will hold once this draft is published."""
@@ -83,7 +83,8 @@ class Warehouse:
         rows = table.conform(rows)
         if not table.order:
             rows = with_key_check(rows, table.key)
-            rows = _by_bucket(table, rows) if table.bucket else rows
+            if table.bucket:
+                rows = with_bucket(table, rows).hint("rebalance", BUCKET)
         elif table.order == table.key:
             rows = with_key_check(rows.orderBy(table.sort_order), table.key)
         else:
@@ -151,14 +152,14 @@ class Warehouse:
         if not table.bucket:
             rows.write.parquet(folder)
             return [version]
-        rows = rows.withColumn(BUCKET, _bucket(table))
-        rows = rows.sortWithinPartitions(BUCKET, *table.sort_order)
+        rows = with_bucket(table, rows).sortWithinPartitions(BUCKET, *table.sort_order)
         rows.write.parquet(folder, partitionBy=BUCKET)
-        return [f"{version}/{name}" for name in Folder(self.spark, folder).names() if "=" in name]
+        names = Folder(self.spark, folder).names()
+        return [f"{version}/{name}" for name in names if bucket_of(name)]
 
     def _paths_without(self, table: Table, replaced: DataFrame) -> list[str]:
         paths = self.paths.get(table.name, [])
-        if not (touched := _near(table, paths, replaced)):
+        if not (touched := paths_near(table, paths, replaced)):
             return paths
         kept = self.read_draft(Draft(table, touched)).join(replaced, replaced.columns, "left_anti")
         return sorted(set(paths).difference(touched)) + self._write(table, table.conform(kept))
@@ -166,7 +167,7 @@ class Warehouse:
     def _together(self, stored_paths: list[str], added: Draft) -> Draft:
         """Check the key after a change. Each part has passed alone, so only a clash is left."""
         table = added.table
-        if table.key and (at_risk := _in_buckets(stored_paths, map(_bucket_of, added.paths))):
+        if table.key and (at_risk := paths_in(stored_paths, map(bucket_of, added.paths))):
             stored = self.read_draft(Draft(table, at_risk))
             if clash := shared_keys(stored, self.read_draft(added), table.key).first():
                 raise KeyViolation(f"{table.name} already holds the primary key {clash.asDict()}")
@@ -183,30 +184,5 @@ class Warehouse:
         return latest
 
 
-def _bucket(table: Table) -> Column:
-    return F.coalesce(F.expr(table.bucket), F.lit(-1))
-
-
-def _by_bucket(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each bucket's rows, lest every task write to every folder. Spark splits hot ones."""
-    return rows.withColumn(BUCKET, _bucket(table)).hint("rebalance", BUCKET)
-
-
-def _bucket_of(path: str) -> str:
-    return path.partition("=")[2]
-
-
-def _in_buckets(paths: list[str], buckets: Iterable[str]) -> list[str]:
-    """The folders of these buckets, and those of no bucket, which may hold any row."""
-    wanted = {"", *buckets}
-    return [path for path in paths if _bucket_of(path) in wanted]
-
-
-def _near(table: Table, paths: list[str], rows: DataFrame) -> list[str]:
-    if not (table.bucket and paths):
-        return paths
-    return _in_buckets(paths, (str(n) for (n,) in rows.select(_bucket(table)).distinct().collect()))
-
-
 def _file_name(release: int) -> str:
     return f"{release:010d}.json"
