@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents_of, words
 from tests.support import assert_same_rows, rows_of
 from topcut.llm import model_format, vocabulary
-from topcut.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from topcut.llm.byte_bpe import ByteBpe, decode_documents, encode_and_decode, encode_documents
 from topcut.llm.queries import PIECE_MODEL, RANK_FILE
 from topcut.llm.token_counts import TokenCounter, count_tokens
 from topcut.llm.vocabulary import PreTokenTable, tokenizer_file
@@ -61,12 +61,15 @@ def test_odd_rows_make_the_round_trip(spark, codec, true_ids, packed):
         return struct.pack(f"<{len(ids)}I", *ids) if packed else ids
 
     documents = documents_of(spark, ODD_ROWS).selectExpr("*", "1 AS token_ids")
-    result = decode_documents(encode_documents(documents, codec, packed), codec)
-    assert result.columns == [*documents.columns, "decoded"]
-    assert_same_rows(
-        result.select("doc_id", "token_ids", "decoded"),
-        [(n, stored(true_ids(text)), (text or "").encode()) for n, text in ODD_ROWS],
-    )
+    in_turn = decode_documents(encode_documents(documents, codec, packed), codec)
+    at_once = encode_and_decode(documents, codec, packed)
+    assert at_once._jdf.queryExecution().sparkPlan().toString().count("apply(") == 1
+    for result in (in_turn, at_once):
+        assert result.columns == [*documents.columns, "decoded"]
+        assert_same_rows(
+            result.select("doc_id", "token_ids", "decoded"),
+            [(n, stored(true_ids(text)), (text or "").encode()) for n, text in ODD_ROWS],
+        )
 
 
 def test_odd_rows_are_counted(spark, counter, true_count):

@@ -97,7 +97,7 @@ def encode_documents(documents: DataFrame, codec: ByteBpe, packed: bool = False)
     A null or empty text has no ids. There are no special tokens: their strings are ordinary text.
     Each row is encoded on its own, so null ids and repeated rows pass through.
     """
-    encode = piecewise_udf(lambda: codec.encoder(packed), "binary" if packed else "array<int>")
+    encode = piecewise_udf(lambda: codec.encoder(packed), _ids_type(packed))
     return documents.withColumn("token_ids", encode("text"))
 
 
@@ -109,6 +109,26 @@ def decode_documents(encoded: DataFrame, codec: ByteBpe) -> DataFrame:
     return encoded.withColumn("decoded", piecewise_udf(codec.decoder, "binary")("token_ids"))
 
 
+def encode_and_decode(documents: DataFrame, codec: ByteBpe, packed: bool = False) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker per task, not two."""
+
+    def make_kernel() -> Kernel:
+        encode, decode = codec.encoder(packed), codec.decoder()
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return round_trip
+
+    both = piecewise_udf(make_kernel, f"ids {_ids_type(packed)}, decoded binary")("text")
+    return documents.withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
 def _to_piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", BYTE_ALPHABET)[0]
 
