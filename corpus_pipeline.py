@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from topcut.llm.byte_bpe import ByteBpe, encode_and_decode
 from topcut.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from topcut.llm.decontamination import drop_contaminated
 from topcut.llm.jaccard import drop_near_copies
@@ -61,8 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withField("n_tokens", F.size("token_ids").cast("bigint"))
         .withField("round_trips", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
     )
-    decoded = decode_documents(encode_documents(rows, codec), codec)
-    return decoded.select(row.alias("row")).select("row.*")
+    return encode_and_decode(rows, codec).select(row.alias("row")).select("row.*")
 
 
 STAGES = [
