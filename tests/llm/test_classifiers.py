@@ -65,6 +65,17 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_counts(toxicity_model):
     ] == [False, True]
 
 
+def test_a_much_copied_toxic_text_does_not_make_its_other_words_toxic(spark):
+    # An insult made up for the test.
+    insults, harmless = ["nitwit"] * 3, [f"harmless{word}" for word in words(80, "copied")]
+    texts = [(words(80, n, 200) + insults * (n % 2), n % 2) for n in range(300)]
+    texts += [([*harmless, *insults, f"edit{n}"], 1) for n in range(300)]
+    documents = documents_of(spark, zip(TRAINING_IDS, (" ".join(text) for text, _ in texts)))
+    model = fit_toxicity(documents, labels_of(spark, zip(TRAINING_IDS, (m for _, m in texts))))
+    clean, rude = model.scorer()(pa.array(map(" ".join, [harmless, harmless + insults]))).tolist()
+    assert clean < 0.5 < rude
+
+
 def test_odd_rows_are_scored_and_filtered(spark, quality_model, toxicity_model):
     documents = documents_of(spark, ODD_ROWS).selectExpr("*", "'old' AS score")
     for score, drop, model, stays in [

@@ -6,14 +6,19 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topcut.llm.corpus import piecewise_udf, utf8_of
+from topcut.llm.incidence import shingle_set
 from topcut.sources.scratch import materialize
 
 CLASSES = (0, 1)
 HELD_OUT_EVERY = 5
 
+_SKETCH_BANDS = 4
+_SKETCH_WORDS = 5
 _MAX_STEPS = 300
 _REMEMBERED_STEPS = 10
 
@@ -57,6 +62,31 @@ def training_sample(
     return TrainingSample(rows.distinct(), tuple(sizes.get(value, 0) for value in CLASSES))
 
 
+def without_near_copies(rows: DataFrame) -> DataFrame:
+    """Thin the rows of a training sample, so that a much-edited text counts about once.
+
+    Of the rows of one label that agree in a band of their minhash sketch, only the first stays.
+    The bound on the sample also bounds the window and the broadcast.
+    """
+
+    def band_keys(text: bytes) -> list[bytes]:
+        shingles = shingle_set(text, _SKETCH_WORDS)
+        bands = (shingles[shingles % _SKETCH_BANDS == band] for band in range(_SKETCH_BANDS))
+        return [band[:2].tobytes() for band in bands if len(band)]
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array(map(band_keys, utf8_of(texts)), pa.list_(pa.binary()))
+
+    rows = materialize(rows.withColumn("lot", F.xxhash64("text")))
+    key = F.explode_outer(piecewise_udf(lambda: sketch, "array<binary>")("text"))
+    later = (
+        rows.select("label", "lot", key.alias("key"))
+        .withColumn("first", F.min("lot").over(Window.partitionBy("label", "key")))
+        .where(F.col("lot") > F.col("first"))
+    )
+    return rows.join(F.broadcast(materialize(later)), ["label", "lot"], "left_anti").drop("lot")
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))

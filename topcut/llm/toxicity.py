@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topcut.llm.corpus import Kernel, piecewise_udf
-from topcut.llm.learning import CLASSES, fit_logistic, log_softmax, training_sample
+from topcut.llm.learning import (
+    CLASSES,
+    fit_logistic,
+    log_softmax,
+    training_sample,
+    without_near_copies,
+)
 from topcut.llm.vocabulary import PreTokenTable
 from topcut.sources.scratch import materialize
 
@@ -106,6 +112,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of a bounded `training_sample`.
 
+    Near copies count once, or every word of one much-copied toxic text would seem toxic.
     For calibration, each text is measured with dictionaries that were trained without its fold.
     The texts stay on the cluster: only the chosen windows and a few numbers per text leave it.
     Unless both classes occur, every text gets the same score, a low one if no label is toxic.
@@ -115,7 +122,7 @@ def fit_toxicity(
         intercepts = np.log(np.add(sample.class_sizes, [0.1, 0.001]))
         return ToxicityModel(Dictionaries(b"", b""), 0, np.vstack([np.zeros((2, 2)), intercepts]))
 
-    rows = materialize(sample.rows)
+    rows = without_near_copies(sample.rows)
     windows, counts = _window_counts(rows)
     n_toxic = rows.where(F.col("label") == 1).count()
     n_sampled = np.minimum(sample.class_sizes, max_rows_per_class)
