@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topcut.sources.scratch import LoopState, materialize
 
 MAX_WALK_ITERATIONS = 200
+PASSES_IN_NODE_ORDER = 2
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges into whichever of itself and its neighbours hashes lowest
     (Bögeholz et al., "In-database connected component analysis", 2020). The graph shrinks by a
-    constant factor each time, so even a long chain needs only logarithmically many passes.
+    constant factor each time, so even a long chain needs only logarithmically many passes. The
+    first passes go by the nodes' own order, which folds a star around its least node at once.
     """
     merges, remaining = [], LoopState()
     edges = remaining.store(edges.where(F.col("a") != F.col("b")))
@@ -44,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < PASSES_IN_NODE_ORDER else F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     return (
