@@ -1,7 +1,7 @@
 """From links found tile by tile to link counts and components, without ever listing the pairs.
 
 A group of n near copies has about n * n / 2 links. A tile reports at most one row per node
-instead: how many rows the node is linked to there, and the leader of its component in that tile.
+instead: how many rows the node is linked to, and the least node of its component there.
 """
 
 import numpy as np
@@ -22,7 +22,9 @@ def summarise_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.T
     n_links = np.zeros(len(nodes), np.int64)
     np.add.at(n_links, left, weights[right])
     np.add.at(n_links, right, weights[left])
-    leaders = nodes[_leaders(len(nodes), left, right)]
+    order = np.argsort(nodes)
+    ranks = np.argsort(order)
+    leaders = nodes[order][_leaders(len(nodes), ranks[left], ranks[right])[ranks]]
     return pa.table({"node": nodes, "leader": leaders, "n_links": n_links}).filter(n_links > 0)
 
 
