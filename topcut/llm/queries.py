@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.llm.byte_bpe import ID_BYTES, ByteBpe, decode_documents, encode_documents
+from topcut.llm.byte_bpe import ID_BYTES, ByteBpe, encode_and_decode
 from topcut.llm.chat import rotate_perspectives
 from topcut.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from topcut.llm.decontamination import flag_contamination
@@ -66,8 +66,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     codec = ByteBpe.from_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    encoded = encode_documents(read_table(spark, source, DOCUMENTS), codec, packed=True)
-    return decode_documents(encoded, codec).select(
+    return encode_and_decode(read_table(spark, source, DOCUMENTS), codec, packed=True).select(
         "doc_id",
         F.floor(F.length("token_ids") / ID_BYTES).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
