@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and documents are large, and a batch of them is held outside the heap on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 NEW_SESSION_DEFAULTS = {
