@@ -35,7 +35,7 @@ CONVERSATIONS = Table(
 )
 
 # Bytes of text, or list elements, that Python works on at a time.
-PIECE_SIZE = 1 << 20
+PIECE_SIZE = 1 << 18
 
 type Kernel = Callable[[pa.Array], pa.Array]
 
@@ -45,8 +45,8 @@ def piecewise_udf(
 ) -> Callable[..., Column]:
     """An Arrow function of one text or list column, whose kernel is set up once per task.
 
-    Spark sizes its batches by rows. The kernel gets them in pieces of about `PIECE_SIZE`, so its
-    working memory depends on the longest single value and not on the batch.
+    The kernel gets Spark's batches in pieces of about `PIECE_SIZE`, so its working memory
+    depends on the longest single value and not on the batch.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -13,7 +13,7 @@ import tiktoken
 
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 200_000
 
 _LAST_BASIC = 0xFFFF
 _CLASS = re.compile(r"\\p\{\w+\}|\\s")
