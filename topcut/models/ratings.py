@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topcut.functions.scoring import made_top_cut
 from topcut.operators.joins import join_back
-from topcut.results import best_finishes, dated_events, places_in_field
+from topcut.results import best_finishes, dated_events, with_wins
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import LoopState, materialize
 from topcut.tables import APPEARANCES, TOURNAMENTS
@@ -41,7 +41,7 @@ def fit_strengths(
 
     Every field is summed exactly, one pair of its bands at a time. Most have just one band.
     """
-    seats = materialize(_with_wins(finishes).select("event_id", "player_name", "n_field", "wins"))
+    seats = materialize(with_wins(finishes).select("event_id", "player_name", "n_field", "wins"))
     n_bands = F.ceil(F.col("n_field") / band_size)
     meetings = seats.select(
         "event_id",
@@ -92,7 +92,7 @@ def rate_by_year(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
     years = dated_events(tournaments).select("event_id", F.year("played_on").alias("rating_year"))
     n_others = F.col("n_field") - 1
     entries = materialize(
-        _with_wins(best_finishes(appearances))
+        with_wins(best_finishes(appearances))
         .join(years, "event_id")
         .select("event_id", "player_name", "n_field", "wins", "rating_year"),
         folders_by="rating_year",
@@ -121,11 +121,3 @@ def rate_by_year(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
         )
         year_ends.append(materialize(year_end).withColumn("rating_year", F.lit(year)))
     return reduce(DataFrame.unionByName, year_ends).where(F.col("n_events") > 0)
-
-
-def _with_wins(finishes: DataFrame) -> DataFrame:
-    """Finishes with opponents, with `n_field` and `wins`: those outplaced, ties counting half."""
-    finishes = materialize(finishes)
-    places = places_in_field(finishes).where(F.col("n_field") > 1)
-    wins = F.col("n_field") - F.col("n_ahead") - (F.col("n_level") + 1) / 2
-    return finishes.join(places, ["event_id", "placement"]).withColumn("wins", wins)

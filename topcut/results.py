@@ -14,6 +14,7 @@ from topcut.operators.joins import join_back
 from topcut.operators.keys import first_per_key
 from topcut.operators.matching import affix_matches
 from topcut.operators.ordering import in_slices, with_sum_before
+from topcut.sources.scratch import materialize
 from topcut.tables import TEAM_KEY
 
 # The number of members that the game's rules give a team.
@@ -109,6 +110,14 @@ def places_in_field(entrants: DataFrame) -> DataFrame:
     )
 
 
+def with_wins(finishes: DataFrame) -> DataFrame:
+    """Finishes with opponents, with `n_field` and `wins`: those outplaced, ties counting half."""
+    finishes = materialize(finishes)
+    places = places_in_field(finishes).where(F.col("n_field") > 1)
+    wins = F.col("n_field") - F.col("n_ahead") - (F.col("n_level") + 1) / 2
+    return finishes.join(places, ["event_id", "placement"]).withColumn("wins", wins)
+
+
 def species_matches(names: DataFrame, species: DataFrame) -> DataFrame:
     """Join rows to every species whose name their `raw_name` equals, starts or ends with.
 
