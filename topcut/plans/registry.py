@@ -10,6 +10,7 @@ from topcut.models import (
     archetypes,
     communities,
     completion,
+    contributions,
     eras,
     forecasts,
     nearest_winner,
@@ -36,6 +37,7 @@ _JOBS = (
     merges.append_appearances,
     merges.merge_catalog,
     publishing.database_publish,
+    publishing.pages_to_database,
     publishing.export_scored_appearances,
     pages.page_scan,
     pages.html_table_cells,
@@ -101,6 +103,7 @@ _JOBS = (
     archetypes.team_archetypes,
     completion.team_completion,
     substitutes.member_substitutes,
+    contributions.member_impact,
     page_ingest.stream_page_ingest,
     page_changes.stream_page_changes,
     live_ranking.stream_ranking,
