@@ -6,13 +6,15 @@ that is below a calibrated threshold, and a document's score rises with the dens
 
 Nearly all of a toxic document is ordinary language. Dictionaries trained on whole documents come
 out alike, and a long window drowns the few bytes that an insult saves. So a window is one word,
-and the toxic dictionary is trained on just the windows that set toxic documents apart.
+and the toxic dictionary is trained on just the windows that set toxic documents apart. Where a
+language inflects its insults, each form is too rare to prove that, and counts by its stem.
 """
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,12 @@ FRAME_BYTES = 12
 DICTIONARY_WINDOWS = 3000
 DICTIONARY_BYTES = 1 << 17
 
-# A window sets toxic documents apart if it is in this many of them, in this share of them, and
-# if this share of all documents that hold it are toxic.
+# The stems of a window are its beginnings of these lengths, with a mark that no window can hold.
+STEM_LENGTHS = range(3, 7)
+STEM_MARK = "-"
+
+# A window or stem sets toxic documents apart if it is in this many of them, in this share of them,
+# and if this share of all documents that hold it are toxic.
 MIN_TOXIC_DOCUMENTS = 3
 MIN_TOXIC_SUPPORT = 0.003
 MIN_TOXIC_PURITY = 0.75
@@ -123,18 +129,23 @@ def fit_toxicity(
         return ToxicityModel(Dictionaries(b"", b""), 0, np.vstack([np.zeros((2, 2)), intercepts]))
 
     rows = without_near_copies(sample.rows)
-    windows, counts = _window_counts(rows)
+    terms, counts = _term_counts(rows)
+    is_window = np.array([not term.endswith(STEM_MARK) for term in terms], bool)
     n_toxic = rows.where(F.col("label") == 1).count()
     n_sampled = np.minimum(sample.class_sizes, max_rows_per_class)
     class_weights = np.divide(sample.class_sizes, n_sampled)
 
     def trained_on(folds: np.ndarray) -> Dictionaries:
         ordinary, toxic = counts[:, folds].sum(axis=1).T
-        purity = toxic / (toxic + ordinary * class_weights[0] / class_weights[1] + 1)
+        against = ordinary * class_weights[0] / class_weights[1]
         support = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SUPPORT * n_toxic * folds.mean())
-        is_toxic = (toxic >= support) & (purity >= MIN_TOXIC_PURITY)
+        sets_apart = (toxic >= support) & (toxic / (toxic + against + 1) >= MIN_TOXIC_PURITY)
+        proven = set(terms[sets_apart])
+        by_stem = np.array([not proven.isdisjoint(_stems([term])) for term in terms], bool)
+        is_toxic = sets_apart | by_stem & (toxic > against)
         return Dictionaries.train(
-            _commonest(windows, ordinary * ~is_toxic), _commonest(windows, toxic * is_toxic)
+            _commonest(terms, ordinary * (is_window & ~is_toxic)),
+            _commonest(terms, toxic * (is_window & is_toxic)),
         )
 
     without_fold = [trained_on(np.arange(FOLDS) != fold) for fold in range(FOLDS)]
@@ -164,6 +175,11 @@ def _windows(text: str) -> list[str]:
     return WINDOW.findall(text.lower())
 
 
+def _stems(windows: Iterable[str]) -> set[str]:
+    beginnings = {window[:length] for window in windows for length in STEM_LENGTHS}
+    return {beginning + STEM_MARK for beginning in beginnings}
+
+
 def _samples(windows: list[str]) -> list[bytes]:
     return [WINDOW_FORM.format(window).encode() for window in windows]
 
@@ -213,36 +229,45 @@ def _hit_densities(distances: np.ndarray, threshold: float) -> tuple[float, floa
     return (100 * in_section / section) ** 0.5, (100 * in_passage / PASSAGE_WINDOWS) ** 0.5
 
 
-def _window_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that could enter a dictionary, and the texts that hold each by fold and class."""
+def _term_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The windows and stems that bear on a dictionary, with their texts by fold and class."""
+
+    def distinct_terms(texts: pa.Array) -> pa.Array:
+        held = (set(_windows(text)) for text in texts.to_pylist())
+        return pa.array([[*windows, *_stems(windows)] for windows in held], pa.list_(pa.string()))
 
-    def distinct_windows(texts: pa.Array) -> pa.Array:
-        lists = [list(set(_windows(text))) for text in texts.to_pylist()]
-        return pa.array(lists, pa.list_(pa.string()))
+    def commonest(terms: DataFrame) -> DataFrame:
+        return terms.orderBy(F.desc("n_texts"), "term").limit(2 * DICTIONARY_WINDOWS)
 
     cell = F.crc32("text") % FOLDS * len(CLASSES) + F.col("label")
-    windows = piecewise_udf(lambda: distinct_windows, "array<string>")("text")
+    terms = piecewise_udf(lambda: distinct_terms, "array<string>")("text")
     counted = materialize(
         rows.select("label", cell.alias("cell"), "text")
-        .select("label", "cell", F.explode_outer(windows).alias("window"))
-        .where(F.col("window").isNotNull())
-        .groupBy("window")
+        .select("label", "cell", F.explode_outer(terms).alias("term"))
+        .where(F.col("term").isNotNull())
+        .groupBy("term")
         .agg(
             F.count("*").alias("n_texts"),
             (F.avg("label") >= MIN_TOXIC_PURITY).alias("mostly_toxic"),
             F.array(*(F.count_if(F.col("cell") == n) for n in range(FOLDS * len(CLASSES)))),
         )
-        .toDF("window", "n_texts", "mostly_toxic", "counts")
+        .toDF("term", "n_texts", "mostly_toxic", "counts")
     )
-    toxic, ordinary = (
-        counted.where(F.col("mostly_toxic") == kind)
-        .orderBy(F.desc("n_texts"), "window")
-        .limit(2 * DICTIONARY_WINDOWS)
-        for kind in (True, False)
+    is_stem, mostly_toxic = F.col("term").endswith(STEM_MARK), F.col("mostly_toxic")
+    ordinary, toxic = (counted.where(~is_stem & (mostly_toxic == kind)) for kind in (False, True))
+    is_attested = F.col("n_texts") >= MIN_TOXIC_DOCUMENTS
+    stems = commonest(counted.where(is_stem & mostly_toxic & is_attested))
+    own_stems = [F.concat(F.left("term", F.lit(n)), F.lit(STEM_MARK)) for n in STEM_LENGTHS]
+    inflected = (
+        toxic.withColumn("stem", F.explode(F.array(own_stems)))
+        .join(F.broadcast(stems.select(F.col("term").alias("stem"))), "stem", "left_semi")
+        .drop("stem")
+        .distinct()
     )
-    found = toxic.union(ordinary).toArrow().sort_by("window")
+    windows = map(commonest, (ordinary, toxic, inflected))
+    found = reduce(DataFrame.union, windows, stems).distinct().toArrow().sort_by("term")
     counts = np.reshape(found["counts"].to_pylist(), (-1, FOLDS, len(CLASSES)))
-    return found["window"].to_numpy(), counts
+    return found["term"].to_numpy(), counts
 
 
 def _commonest(windows: np.ndarray, counts: np.ndarray) -> list[str]:
