@@ -5,6 +5,7 @@ from math import inf, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topcut.session import shuffle_partitions
 from topcut.sources.scratch import LoopState, materialize
 
 TOLERANCE = 1e-7
@@ -38,7 +39,19 @@ def additive_effects(
         .withColumn("term_id", F.monotonically_increasing_id())
     )
     design = materialize(entries.join(terms, names).select("case_id", "term_id"))
+    # While Spark finds the terms few enough to broadcast, no step shuffles or sorts these again.
+    by_case = design.repartition(shuffle_partitions(entries.sparkSession), "case_id")
+    by_case = by_case.sortWithinPartitions("case_id").persist()
+    try:
+        effects = _solve(terms, by_case, penalty, tolerance, max_iterations)
+    finally:
+        by_case.unpersist()
+    return terms.join(effects, "term_id").drop("term_id")
 
+
+def _solve(
+    terms: DataFrame, design: DataFrame, penalty: float, tolerance: float, max_iterations: int
+) -> DataFrame:
     residual = F.col("residual")
     guess = residual / (F.col("n_cases") + penalty)
     state = terms.select(
@@ -54,7 +67,7 @@ def additive_effects(
         squares, energy, curvature = state.agg(*map(F.zeroifnull, map(F.sum, products))).first()
         # No eigenvalue of the equations is below the penalty, which bounds the error.
         if sqrt(squares) / penalty <= tolerance:
-            return terms.join(state.select("term_id", "effect"), "term_id").drop("term_id")
+            return state.select("term_id", "effect")
         carried, last_energy = energy / last_energy, energy
         step = energy / (curvature - carried * energy / step)
         direction = guess + carried * F.col("direction")
