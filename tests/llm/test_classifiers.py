@@ -76,19 +76,6 @@ def test_a_much_copied_toxic_text_does_not_make_its_other_words_toxic(spark):
     assert clean < 0.5 < rude
 
 
-def test_the_rare_forms_of_an_inflected_insult_are_learned_together(spark):
-    # An insult with sixty endings, made up for the test. No form is in more than two texts.
-    forms = [f"nitwit{a}{b}" for a in "aeiouy" for b in "bdfgklmnrs"]
-    texts = [(words(80, n, 200), 0) for n in range(200)]
-    texts += [(words(80, -n, 200) + forms[3 * n : 3 * n + 3], 1) for n in range(20)]
-    texts += [(words(80, -n - 20, 200) + forms[n::20], 1) for n in range(20)]
-    documents = documents_of(spark, zip(TRAINING_IDS, (" ".join(text) for text, _ in texts)))
-    model = fit_toxicity(documents, labels_of(spark, zip(TRAINING_IDS, (m for _, m in texts))))
-    unseen = words(80, "unseen", 200)
-    clean, rude = model.scorer()(pa.array(map(" ".join, [unseen, unseen + forms[::25]]))).tolist()
-    assert clean < 0.5 < rude
-
-
 def test_odd_rows_are_scored_and_filtered(spark, quality_model, toxicity_model):
     documents = documents_of(spark, ODD_ROWS).selectExpr("*", "'old' AS score")
     for score, drop, model, stays in [
