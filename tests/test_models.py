@@ -21,8 +21,11 @@ from topcut.models.communities import player_communities
 from topcut.models.completion import rules_wanted, team_completion
 from topcut.models.eras import infer_missing_era
 from topcut.models.forecasts import attendance_forecast, top_cut_forecast
-from topcut.models.substitutes import FORM_VECTORS, member_substitutes
+from topcut.models.substitutes import FORM_VECTORS, member_substitutes, teammate_profiles
+from topcut.operators.spectral import most_similar
+from topcut.sources.inputs import read_table
 from topcut.sources.warehouse import Warehouse
+from topcut.tables import APPEARANCES
 
 
 def split_at_2024(rows):
@@ -284,3 +287,32 @@ def test_substitutes_are_listed_in_order_of_similarity(spark, sample):
         assert [row.substitute_rank for row in rows] == list(range(1, len(rows) + 1))
         assert sorted(rows, key=lambda row: -row.similarity) == rows
         assert name not in [row.substitute for row in rows]
+
+
+def five_best_of_all(vectors, excluded):
+    names = sorted(vectors)
+    matrix = np.array([vectors[name] for name in names])
+    for a, products in zip(names, np.round(matrix @ matrix.T, 9).tolist()):
+        others = [(-p, b) for b, p in zip(names, products) if b != a and (a, b) not in excluded]
+        yield from ((a, n, b, -p) for n, (p, b) in enumerate(sorted(others)[:5], 1) if p < 0)
+
+
+def test_substitutes_are_the_best_of_all_forms(spark, sample, target):
+    found = member_substitutes(spark, sample.path, target)
+    vectors = dict(rows_of(Warehouse(spark, target).read(FORM_VECTORS)))
+    profiles = teammate_profiles(read_table(spark, sample.path, APPEARANCES))
+    preferred = {(row.a, row.b) for row in rows_of(profiles)}
+    assert_same_rows(found, list(five_best_of_all(vectors, preferred)))
+
+
+def test_the_most_similar_do_not_depend_on_the_tiles(spark):
+    draw = np.random.default_rng(0)
+    vectors = {f"{'aZé'[n % 3]}{n}": (draw.integers(-1, 2, 3) / 2).tolist() for n in range(24)}
+    excluded = {pair for pair in product([*vectors, "absent"], repeat=2) if draw.random() < 0.2}
+    members = [(name, vector, len(name)) for name, vector in vectors.items()]
+    rows = spark.createDataFrame(members, "a string, vector array<double>, group int")
+    pairs = spark.createDataFrame(list(excluded), "a string, b string")
+    apart = {(a, b) for a, b in product(vectors, repeat=2) if len(a) != len(b)}
+    expected = list(five_best_of_all(vectors, excluded | apart))
+    for band_rows in (1, 10, 100):
+        assert_same_rows(most_similar(rows, 5, pairs, band_rows), expected)

@@ -1,11 +1,10 @@
 """Vectors for forms, learned from their teammates, and the forms that can stand in for each."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topcut.operators.graph import both_ways
-from topcut.operators.joins import tiled_join
-from topcut.operators.spectral import dot, spectral_embedding
+from topcut.operators.graph import both_ways, connected_components
+from topcut.operators.spectral import most_similar, spectral_embedding
 from topcut.results import teammate_links
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table
@@ -23,9 +22,6 @@ SUBSTITUTES_LISTED = 5
 # Links added to both the seen and the expected count, so that one meeting is no strong affinity.
 PRIOR_LINKS = 2
 
-# How often every form is put into a bucket of forms with like teammates.
-BUCKETINGS = 32
-
 
 def member_substitutes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn a vector for each form from its teammates, and list the five that fill the same role.
@@ -34,26 +30,24 @@ def member_substitutes(spark: SparkSession, source: str, target: str | None = No
     (positive pointwise mutual information). Its stored vector is that profile along the main
     directions of all profiles. A substitute is any form with a similar vector which is not itself
     one of the form's preferred teammates: it keeps the same company, but in place of the form.
+
+    The five are exact, and ties go to the first name. Forms that no chain of preferred teammates
+    connects keep no common company: their vectors can agree only by chance, which does not count.
     """
     profiles = teammate_profiles(read_table(spark, source, APPEARANCES))
 
     def stored_vectors() -> DataFrame:
         vectors = spectral_embedding(profiles, DIMENSIONS).toDF(*FORM_VECTORS.columns)
-        return Warehouse(spark, target).replace(FORM_VECTORS, vectors)
+        return Warehouse(spark, target).replace(FORM_VECTORS, vectors).toDF("a", "vector")
 
-    vectors, candidates = concurrently(spark, [stored_vectors, lambda: _candidates(profiles)])
-    similar = (
-        candidates.join(vectors.toDF("a", "of_a"), "a")
-        .join(vectors.toDF("b", "of_b"), "b")
-        .select("a", "b", F.round(dot("of_a", "of_b", DIMENSIONS), 9).alias("similarity"))
-    )
-    best_first = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    return (
-        both_ways(similar)
-        .select("a", F.row_number().over(best_first).alias("place"), "b", "similarity")
-        .where((F.col("place") <= SUBSTITUTES_LISTED) & (F.col("similarity") > 0))
-        .toDF("raw_name", "substitute_rank", "substitute", "similarity")
-    )
+    def connected_forms() -> DataFrame:
+        return connected_components(profiles.select("a", "b")).select(
+            F.col("node").alias("a"), F.col("component").alias("group")
+        )
+
+    vectors, groups = concurrently(spark, [stored_vectors, connected_forms])
+    best = most_similar(materialize(vectors.join(groups, "a")), SUBSTITUTES_LISTED, profiles)
+    return best.toDF("raw_name", "substitute_rank", "substitute", "similarity")
 
 
 def teammate_profiles(appearances: DataFrame) -> DataFrame:
@@ -68,34 +62,3 @@ def teammate_profiles(appearances: DataFrame) -> DataFrame:
         .select("a", "b", affinity.alias("weight"))
         .where(F.col("weight") > 0)
     )
-
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs of forms that share a bucket and do not prefer each other, each pair once.
-
-    A bucket is named by two of a form's teammates, drawn by weighted minhash. The more two
-    profiles agree, the likelier they draw the same ones; equal profiles always do.
-    """
-
-    def drawn(draw: int) -> Column:
-        lot = F.pmod(F.xxhash64("bucketing", F.lit(draw), "teammate"), 1 << 50) + 0.5
-        return F.min_by("teammate", -F.log(lot / (1 << 50)) / F.col("pull"))
-
-    buckets = materialize(
-        profiles.select(
-            "a",
-            F.xxhash64("b").alias("teammate"),
-            F.pow("weight", 2).alias("pull"),
-            F.explode(F.sequence(F.lit(1), F.lit(BUCKETINGS))).alias("bucketing"),
-        )
-        .groupBy("a", "bucketing")
-        .agg(F.xxhash64("bucketing", drawn(0), drawn(1)).alias("bucket"))
-        .drop("bucketing")
-    )
-    return materialize(
-        tiled_join(buckets, buckets.withColumnRenamed("a", "b"), "bucket")
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-        .distinct()
-        .join(profiles, ["a", "b"], "left_anti")
-    )

@@ -1,17 +1,19 @@
 """Dense vectors for the rows of a sparse symmetric matrix, given as cells `a`, `b` and `weight`."""
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topcut.session import shuffle_partitions
 from topcut.sources.scratch import LoopState
 
 POWER_STEPS = 3
+BAND_ROWS = 2048
 
 
 def spectral_embedding(cells: DataFrame, dimensions: int) -> DataFrame:
@@ -48,9 +50,70 @@ def spectral_embedding(cells: DataFrame, dimensions: int) -> DataFrame:
     return multiplied(directions).withColumn("vector", coordinates("vector"))
 
 
-def dot(left: str, right: str, dimensions: int) -> Column:
-    """The scalar product of two array columns, spelled out so that Spark can compile it."""
-    return reduce(add, (F.get(left, at) * F.get(right, at) for at in range(dimensions)))
+def most_similar(
+    vectors: DataFrame, count: int, excluded: DataFrame, band_rows: int = BAND_ROWS
+) -> DataFrame:
+    """For each `a`, exactly the `count` others `b` whose `vector` has the greatest product with it.
+
+    Returns `a`, `place`, `b` and `similarity`: that product to nine digits, which must be positive.
+    Ties go to the least `b`. Rows of another `group` and the pairs of `excluded` are passed over.
+
+    The vectors are cut into bands of about `band_rows`. Every two bands are multiplied as one tile,
+    which gives only its best. The work is quadratic in the vectors, but no tile grows with them.
+    """
+    n_bands, tile = max(1, ceil(vectors.count() / band_rows)), ["band_a", "band_b"]
+
+    def band(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), n_bands).cast("int")
+
+    def side(own: str, other: str) -> DataFrame:
+        rows = vectors.withColumns({"side": F.lit(own), own: band("a")})
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+
+    def best_of_tile(members: pa.Table, barred: pa.Table) -> pa.Table:
+        left, right = (members.filter(pc.field("side") == name).sort_by("a") for name in tile)
+        rows, columns, similarity = _best_cells(left, right, barred, count)
+        names = {"a": left["a"].take(rows), "b": right["a"].take(columns)}
+        return pa.table(names | {"similarity": similarity})
+
+    members, barred = (
+        rows.repartition(shuffle_partitions(vectors.sparkSession), *tile).groupBy(*tile)
+        for rows in (
+            side("band_a", "band_b").unionByName(side("band_b", "band_a")),
+            excluded.select("a", "b", band("a").alias("band_a"), band("b").alias("band_b")),
+        )
+    )
+    best_first = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+    return (
+        members.cogroup(barred)
+        .applyInArrow(best_of_tile, "a string, b string, similarity double")
+        .select("a", F.row_number().over(best_first).alias("place"), "b", "similarity")
+        .where(F.col("place") <= count)
+    )
+
+
+def _best_cells(
+    left: pa.Table, right: pa.Table, barred: pa.Table, count: int
+) -> tuple[np.ndarray, ...]:
+    """The row, column and value of each row's greatest positive products; the first wins a tie."""
+    if not (len(left) and len(right)):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    dimensions = len(left["vector"][0])
+    of_a, of_b = (_as_matrix(side["vector"].combine_chunks(), dimensions) for side in (left, right))
+    products = np.round(of_a @ of_b.T, 9)
+    groups = [pc.index_in(side["group"], left["group"]).fill_null(-1) for side in (left, right)]
+    products[np.not_equal.outer(*(group.to_numpy() for group in groups))] = 0
+    for a, b in ((barred["a"], barred["b"]), (left["a"], left["a"])):
+        at = pa.table({"a": pc.index_in(a, left["a"]), "b": pc.index_in(b, right["a"])}).drop_null()
+        products[at["a"].to_numpy(), at["b"].to_numpy()] = 0
+
+    rows, found = np.arange(len(left)), []
+    for _ in range(count):
+        columns = products.argmax(axis=1)
+        best = products[rows, columns]
+        found.append((rows[best > 0], columns[best > 0], best[best > 0]))
+        products[rows, columns] = 0
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
