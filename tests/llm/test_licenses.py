@@ -1,12 +1,14 @@
 """The notices here are written for the tests and license nothing."""
 
+from itertools import permutations
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents_of, words
 from tests.support import rows_of
-from topcut.llm.licenses import fit_licenses, scan_licenses
+from topcut.llm.licenses import fit_licenses, scan_licenses, standard_templates
 
 # None of these is a template.
 UNSEEN_NOTICES = {
@@ -45,6 +47,42 @@ def test_unseen_wordings(model):
     assert not any(confirmed_families(model, UNSEEN_OTHERS))
 
 
+def test_every_family_of_a_paragraph_is_reported(model):
+    tags = (f"// SPDX-License-Identifier: {name}" for name in ("MPL-2.0", "GPL-3.0", "Apache-2.0"))
+    gnu = "the GNU General Public License or the GNU Lesser General Public License"
+    apache = "the Apache License, Version 2.0"
+    expected = {
+        f"All rights reserved. Licensed under {apache}.": "proprietary Apache",
+        f"Licensed under the MIT License or {apache}.": "MIT Apache",
+        f"Distributed under the terms of {gnu}.": "GPL LGPL",
+        "\n".join(tags): "MPL GPL Apache",
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0": "MIT Apache",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "MIT Apache",
+        "Released under the MIT License. We also wrote about the GNU GPL.": "MIT",
+    }
+    assert confirmed_families(model, list(expected)) == [set(f.split()) for f in expected.values()]
+
+
+def test_no_notice_hides_the_one_beside_it(model):
+    pairs = list(permutations(UNSEEN_NOTICES, 2))
+    texts = [a + (" " if a[-1] in ".!" else "\n") + b for a, b in pairs]
+    assert confirmed_families(model, texts) == [set(map(UNSEEN_NOTICES.get, p)) for p in pairs]
+
+
+def test_shared_wording_adds_no_related_family(model):
+    for family, texts in standard_templates().items():
+        assert confirmed_families(model, texts) == [{family}] * len(texts)
+
+
+def test_a_further_notice_spans_its_own_sentence(model):
+    sentences = {"proprietary": "All rights reserved.", "MIT": "Released under the MIT License."}
+    paragraph = " ".join(sentences.values())
+    text = f"É😀.\n  {paragraph} "
+    first, further = model.scan(pa.array(["Other.", text])).to_pylist()[1]
+    assert text[first["start"] : first["end"]] == paragraph
+    assert text[further["start"] : further["end"]] == sentences[further["family"]]
+
+
 def test_the_sample_agrees_with_a_search_for_its_notices(model, sample):
     phrases = {
         "MIT": "MIT License",

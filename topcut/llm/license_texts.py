@@ -51,10 +51,12 @@ CLAUSES = {
         "software and associated documentation files, to deal in the Software without restriction.",
         "The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
+        "SPDX-License-Identifier: MIT",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are "

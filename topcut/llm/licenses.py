@@ -2,7 +2,8 @@
 
 A logistic regression over the word unigrams and bigrams that a paragraph holds tells the licence
 families from each other and from the class "unknown", whose probability is calibrated on held-out
-examples. Each prediction is then compared with the templates of its family.
+examples. Each prediction is then compared with the templates of its family. A paragraph that holds
+a notice is read again by sentences and lines, for the other families that it may hold.
 
 A corpus has no licence labels, so the examples are the templates, varied by dropping, replacing and
 surrounding words. Look-alikes, mere mentions and scrambled templates are the unknown class.
@@ -13,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise, product, repeat
+from itertools import chain, groupby, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ CALIBRATION_SHARE = 0.3
 WORD = re.compile(r"[^\W_]+")
 # A line ends its paragraph if it ends a sentence or has no words, so wrapped notices stay whole.
 PARAGRAPH_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*\n))")
+# A stop before a digit, as in "v. 2.0", ends no sentence.
+SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s+[^\s\d])|\Z)", re.DOTALL)
+LINE = re.compile(r"\S.*")
 
 NOTICES = pa.list_(
     pa.struct(
@@ -47,8 +51,10 @@ NOTICES = pa.list_(
 )
 
 _OTHER_WORD = "_"
+_STRUCK_CHOICE = re.compile(rf"(?<!{_OTHER_WORD} )(?:{_OTHER_WORD} )+(?:(?:and|or) )+")
 
 type Words = list[str]
+type Template = dict[tuple[str, str], float]
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -98,7 +104,7 @@ class LicenseModel:
     classes: list[str]
     n_grams: NGrams
     weights: np.ndarray
-    templates: dict[str, list[dict[tuple[str, str], float]]]
+    templates: dict[str, list[Template]]
 
     def probabilities(self, paragraphs: Sequence[Words]) -> np.ndarray:
         """A row per paragraph, with the probability of each class."""
@@ -107,11 +113,7 @@ class LicenseModel:
     def template_match(self, family: str, words: Words) -> float:
         """The largest share of one of the family's templates that these words contain."""
         held = set(pairwise(words))
-        return max(
-            sum(weight for pair, weight in template.items() if pair in held)
-            / (sum(template.values()) or 1)
-            for template in self.templates[family]
-        )
+        return max(_share(template, held) for template in self.templates[family])
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The notices of each text."""
@@ -131,8 +133,57 @@ class LicenseModel:
             family, probability = self.classes[best[at]], float(probabilities[at].max())
             match = self.template_match(family, words[at])
             notices[row].append((family, start, end, probability, match, match >= CONFIRM_FROM))
+            reported = {family} if match >= CONFIRM_FROM else set()
+            notices[row].extend(self._other_notices(paragraphs[at].strip(), start, reported))
         return pa.array(notices, NOTICES)
 
+    def _other_notices(self, paragraph: str, offset: int, reported: set[str]) -> Iterator[tuple]:
+        """A notice for each further family, at the first sentence, or else line, to confirm it."""
+        passages, reported = {}, set(reported)
+        sentences = list(SENTENCE.finditer(paragraph))
+        for found in chain(sentences, *(LINE.finditer(paragraph, *s.span()) for s in sentences)):
+            passages.setdefault(found[0].rstrip(), offset + found.start())
+        for passage, start in passages.items():
+            for family, probability, match in self._confirmed(_words(passage)):
+                if family not in reported:
+                    reported.add(family)
+                    yield family, start, start + len(passage), probability, match, True
+
+    def _confirmed(self, words: Words) -> Iterator[tuple[str, float, float]]:
+        """Each family of a passage: the likeliest is struck out, and the rest classified again."""
+        rest = words
+        while (probabilities := self.probabilities([rest])[0]).argmax():
+            family, held = self.classes[probabilities.argmax()], set(pairwise(rest))
+            template = max(self.templates[family], key=lambda t: (_share(t, held), len(t)))
+            match, rarest = _share(template, held), max(template.values(), default=0)
+            # Related families share most of their wording, which alone confirms none of them.
+            if match >= CONFIRM_FROM and rarest in map(template.get, held):
+                yield family, float(probabilities.max()), match
+                # Without this family in its way, one that was not confirmed gets another try.
+                if (struck := self._struck_out(template, words)) != words:
+                    words = rest = struck
+                    continue
+            if (struck := self._struck_out(template, rest)) == rest:
+                return
+            rest = struck
+
+    def _struck_out(self, template: Template, words: Words) -> Words:
+        """The words without the runs that follow the template through its most telling pairs.
+
+        Wording that most families use stays, since one "licensed under" may grant several. A name
+        that follows after "and" or "or" moves up to it.
+        """
+        weights, rest = [template.get(pair, 0) for pair in pairwise(words)], list(words)
+        telling = max(weights, default=0)
+        for follows, pairs in groupby(range(len(weights)), lambda at: weights[at] > 0):
+            run = list(pairs)
+            if follows and any(weights[at] == telling for at in run):
+                rest[run[0] : run[-1] + 2] = [_OTHER_WORD] * (len(run) + 1)
+        for at, weight in enumerate(weights):
+            if 0 < weight < 2 / len(self.templates):
+                rest[at : at + 2] = words[at : at + 2]
+        return _STRUCK_CHOICE.sub("", " ".join(rest)).split()
+
 
 def fit_licenses(
     templates: Mapping[str, Sequence[str]] | None = None,
@@ -172,6 +223,9 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     `probability`, the `template_match` from 0 to 1, and whether that match `confirmed` it. Of
     equally likely classes the first wins, and unknown before all. A null or empty text has no
     notices. Rows are scanned on their own, without a shuffle, so null ids and repeats pass through.
+
+    After it comes a notice for every other family that a sentence or line of the paragraph holds
+    and a template confirms, with the `start` and `end` of that sentence or line.
     """
     scan = piecewise_udf(lambda: model.scan, from_arrow_type(NOTICES))
     return documents.withColumn("notices", scan("text"))
@@ -181,6 +235,11 @@ def _words(text: str) -> Words:
     return WORD.findall(text.lower().replace("licenc", "licens"))
 
 
+def _share(template: Template, held: set[tuple[str, str]]) -> float:
+    found = sum(weight for pair, weight in template.items() if pair in held)
+    return found / (sum(template.values()) or 1)
+
+
 def _logits(paragraphs: Sequence[Words], n_grams: NGrams, weights: np.ndarray) -> np.ndarray:
     rows, features = n_grams.cells(paragraphs)
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
