@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from tests.llm.support import assert_native, documents_of, with_clashes, words
@@ -13,6 +14,7 @@ from topcut.llm.decontamination import (
     find_overlaps,
     flag_contamination,
 )
+from topcut.llm.statements import BENCHMARK_CONTAMINATION
 
 PASSAGE = words(13, "passage")
 
@@ -33,9 +35,8 @@ def overlapping_words(text, item):
         start + offset
         for start in range(len(text) - width + 1)
         for item_start in range(len(item) - width + 1)
-        if width >= 8
-        and sum(map(str.__ne__, text[start : start + width], item[item_start:]))
-        <= (2 if width == 13 else 0)
+        if sum(map(str.__ne__, text[start : start + width], item[item_start:]))
+        <= (2 if width == 13 else 1 if width >= 8 else 0)
         for offset in range(width)
     }
 
@@ -53,6 +54,29 @@ def test_any_two_substitutions_are_found_and_three_are_not(spark):
     )
 
 
+def test_short_items_are_found_and_counted(spark, caplog):
+    # The items and their altered copies are made up for the test.
+    items = {size: [f"i{size}w{at}" for at in range(size)] for size in range(1, 14)}
+    texts, expected = [], []
+    for size, item in items.items():
+        for at in (at for count in range(3) for at in combinations(range(size), count)):
+            found = len(at) <= (2 if size == 13 else 1 if size >= 8 else 0)
+            for before, after in ((0, 0), (9, 0), (0, 9)):
+                expected.append((len(texts), found, int(found), size * found))
+                texts.append(" ".join(words(before, at) + substituted(item, at) + words(after, at)))
+    documents = documents_of(spark, enumerate(texts))
+    rows = [(size, " ".join(item)) for size, item in items.items()]
+    benchmark = benchmark_of(spark, [*rows, (20, None), (21, "?")])
+    flagged = flag_contamination(documents, benchmark)
+    assert_same_rows(flagged.select("doc_id", *flagged.columns[-3:]), expected)
+    assert "2 benchmark items have no words" in caplog.text
+    assert "7 benchmark items under 8 words" in caplog.text
+    with duckdb.connect() as connection:
+        connection.register("documents", documents.select("doc_id", "text").toArrow())
+        connection.register("benchmark", benchmark.select("item_id", "text").toArrow())
+        assert_same_rows(connection.sql(BENCHMARK_CONTAMINATION).fetchall(), expected)
+
+
 @pytest.mark.parametrize("max_broadcast_seeds", [100, 10_000])
 def test_overlaps_equal_brute_force_however_little_is_broadcast(spark, max_broadcast_seeds):
     draw = random.Random(1)

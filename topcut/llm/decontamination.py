@@ -7,6 +7,8 @@ such seed intact. Equal seeds are joined, and the words around each hit are then
 Words are runs of letters and digits in lower case; a Chinese or Japanese character is a word.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -17,12 +19,18 @@ from pyspark.sql import functions as F
 
 from topcut.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]+|[\u3040-\u9fff]"
 MAX_BROADCAST_SEEDS = 1 << 23
 
 _PADDING = ""
 
 
+def _ones(mask: str) -> list[int]:
+    return [at for at, bit in enumerate(mask) if bit == "1"]
+
+
 @dataclass(frozen=True)
 class SeedFamily:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
@@ -56,7 +64,17 @@ class SeedFamily:
 
     @property
     def hashed_positions(self) -> list[list[int]]:
-        return [[at for at, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+        return list(map(_ones, self.masks))
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks for an item of so many words. Below a window, they lie on its first words."""
+        if length >= self.window:
+            return self.masks
+        if length < self.span:
+            return ("1" * length,)
+        # Wherever one word is substituted, one of these has its gap there.
+        gaps = range(0, self.span, 2)
+        return tuple(("1" * at + "00").ljust(self.span, "1")[: self.span] for at in gaps)
 
 
 def find_overlaps(
@@ -69,14 +87,17 @@ def find_overlaps(
 
     Returns `doc_id`, `text_hash` (which tells apart texts under one id), `item_id`, `first_word`
     (from 0) and `n_words`; overlapping and adjacent windows are merged. An item shorter than the
-    window must occur whole and unchanged. One shorter than a mask cannot be told from chance and
-    matches nothing, like a null or empty text. Repeated rows on either side count once.
+    window must occur whole, with one substitution at most, and one shorter than a mask unchanged.
+    The latter can match by chance, and an item without words matches nothing; a warning gives the
+    number of each. Repeated rows on either side count once.
 
     Only seed hashes are broadcast, about `max_broadcast_seeds` at most. A larger benchmark takes
     one more pass over the documents for each further share. Only the hits are ever shuffled.
     """
-    item_seeds = materialize(_seeds(benchmark.select("item_id", "text"), family).drop("at"))
-    seeds = _seeds(documents.select(*_identity(), "text"), family).drop("length")
+    lengths = _item_lengths(benchmark, family) or [family.window]
+    masks = sorted({mask for length in lengths for mask in family.masks_for(length)})
+    item_seeds = materialize(_item_seeds(benchmark, family, lengths))
+    seeds = _seeds(documents.select(*_identity(), "text"), family, masks).drop("length")
     passes = max(1, ceil(item_seeds.count() / max_broadcast_seeds))
 
     def hits_of_share(share: int) -> DataFrame:
@@ -129,23 +150,54 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
+
+
+def _length_up_to(window: int) -> Column:
+    return F.least(F.zeroifnull(F.array_size(_words())), F.lit(window))
+
+
+def _item_lengths(benchmark: DataFrame, family: SeedFamily) -> list[int]:
+    """The numbers of words that items have, where a longer item counts as one window."""
+    counts = dict(benchmark.groupBy(_length_up_to(family.window)).count().collect())
+    if wordless := counts.pop(0, 0):
+        log.warning("%d benchmark items have no words and cannot be searched", wordless)
+    if short := sum(count for length, count in counts.items() if length < family.span):
+        log.warning("%d benchmark items under %d words may match by chance", short, family.span)
+    return sorted(counts)
+
+
+def _item_seeds(benchmark: DataFrame, family: SeedFamily, lengths: Sequence[int]) -> DataFrame:
+    """Every item's seeds, by the masks for its length."""
+
+    def seeds_by(masks: tuple[str, ...]) -> DataFrame:
+        served = [length for length in lengths if family.masks_for(length) == masks]
+        items = benchmark.select("item_id", "text").where(_length_up_to(family.window).isin(served))
+        return _seeds(items, family, masks)
+
+    seeds = reduce(DataFrame.union, map(seeds_by, dict.fromkeys(map(family.masks_for, lengths))))
+    return seeds.where((F.col("length") >= family.window) | (F.col("at") == 0)).drop("at")
+
+
+def _seeds(texts: DataFrame, family: SeedFamily, masks: Sequence[str]) -> DataFrame:
     """A row per mask and word position `at`: the `seed`, its `context` and the text's `length`."""
     keys = [name for name in texts.columns if name != "text"]
     margin, width = family.margin, family.span + 2 * family.margin
-    padding = F.array_repeat(F.lit(_PADDING), margin)
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
+    # A shorter mask can start nearer to the end of the text.
+    end_margin = margin + family.span - min(map(len, masks))
+    before, after = (F.array_repeat(F.lit(_PADDING), n) for n in (margin, end_margin))
     last = F.size("padded") - width
     hashes = [
-        F.xxhash64(F.lit(number), *(F.get("padded", F.col("at") + (margin + p)) for p in positions))
-        for number, positions in enumerate(family.hashed_positions)
+        F.xxhash64(F.lit(mask), *(F.get("padded", F.col("at") + (margin + p)) for p in _ones(mask)))
+        for mask in masks
     ]
     return (
-        texts.select(*keys, F.concat(padding, words, padding).alias("padded"))
+        texts.select(*keys, F.concat(before, _words(), after).alias("padded"))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumn("seed", F.explode(F.array(*hashes)))
         .withColumn("context", F.slice("padded", F.col("at") + 1, width))
-        .withColumn("length", F.size("padded") - 2 * margin)
+        .withColumn("length", F.size("padded") - (margin + end_margin))
         .drop("padded")
     )
 
@@ -159,8 +211,13 @@ def _verified_windows(hits: DataFrame, family: SeedFamily) -> DataFrame:
 
     def overlaps(offset: Column) -> Column:
         total = F.aggregate(F.slice("costs", offset + 1, "width"), F.lit(0), lambda a, b: a + b)
-        return total <= F.when(F.col("width") == family.window, family.substitutions).otherwise(0)
+        return total <= allowed
 
+    allowed = (
+        F.when(F.col("width") == family.window, family.substitutions)
+        .when(F.col("width") >= family.span, min(1, family.substitutions))
+        .otherwise(0)
+    )
     offsets = F.sequence(F.lit(0), F.size("costs") - F.col("width"))
     start = F.col("at") - family.margin + F.col("offset")
     return (

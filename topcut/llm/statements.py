@@ -13,16 +13,20 @@ WITH document_words AS (
 ), item_windows AS (
     SELECT item_id, words[start : start + 12] AS words, least(len(words), 13) AS width
     FROM (SELECT *, generate_subscripts(words, 1) AS start FROM item_words)
-    WHERE len(words) >= 8 AND start <= greatest(len(words) - 12, 1)
+    WHERE start <= greatest(len(words) - 12, 1)
 ), matches AS (
-    -- Two substitutions leave one of three runs of four words intact.
+    -- The substitutions leave one run of four words intact; a short item keeps its first word.
     SELECT DISTINCT text, item_id, start, width
-    FROM (SELECT *, unnest([words[1:4], words[5:8], words[9:12]]) AS run FROM document_windows) d
-    JOIN (SELECT *, unnest([words[1:4], words[5:8], words[9:12]]) AS run FROM item_windows) i
-        USING (run)
+    FROM (
+        SELECT *, unnest([words[1:1], words[1:4], words[5:8], words[9:12]]) AS run
+        FROM document_windows
+    ) d JOIN (
+        SELECT *, unnest(if(width < 8, [words[1:1]], [words[1:4], words[5:8], words[9:12]])) AS run
+        FROM item_windows
+    ) i USING (run)
     WHERE len(d.words) >= width
         AND len([n FOR n IN range(1, width + 1) IF d.words[n] <> i.words[n]])
-            <= if(width = 13, 2, 0)
+            <= CASE WHEN width = 13 THEN 2 WHEN width >= 8 THEN 1 ELSE 0 END
 ), covered AS (
     SELECT text, item_id, word - row_number() OVER (PARTITION BY text, item_id ORDER BY word) AS gap
     FROM (SELECT DISTINCT text, item_id, unnest(range(start, start + width)) AS word FROM matches)
