@@ -72,3 +72,23 @@ def test_a_huge_conversation_is_cut_into_parts_without_losing_a_turn(spread_out)
         assert [row.part for row in parts] == list(range(len(parts)))
         spoken = [text for _, _, name, text in rows if name == speaker]
         assert [text for part in parts for text in learned(part)] == spoken
+
+
+def test_every_part_has_the_opening_and_is_shown_to_every_participant(spread_out):
+    said = [("system", "Be kind."), ("system", "Be brief."), ("Ana", "Hi"), ("system", "Later.")]
+    said += [("Bo", f"line {n}") for n in range(20)]
+    rows = [(conv_id, turn, *spoken) for conv_id in (1, None) for turn, spoken in enumerate(said)]
+    rows += [(2, turn, *spoken) for turn, spoken in enumerate(said[2:])]
+    result = rotate_perspectives(turns_of(spread_out, rows), max_part_bytes=3000)
+    assert_native(result)
+    examples = sorted(rows_of(result), key=lambda row: row.part)
+    views = grouped(examples, lambda row: (row.conv_id, row.perspective))
+    assert set(views) == {(conv_id, name) for conv_id in (1, 2, None) for name in ("Ana", "Bo")}
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n"
+    for (conv_id, name), parts in views.items():
+        assert len(parts) > 2
+        assert {part.text.startswith(opening) for part in parts} == {conv_id != 2}
+        lines = "".join(part.text.removeprefix(opening) for part in parts).splitlines()
+        assert lines[1::2] == [f"{text}<|im_end|>" for _, text in said[2:]]
+        spoken = [text for speaker, text in said if speaker == name]
+        assert [text for part in parts for text in learned(part)] == spoken

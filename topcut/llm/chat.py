@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.ordering import in_slices, with_sum_before
@@ -45,7 +45,9 @@ def rotate_perspectives(
     texts with its end marker. All other characters are context.
 
     A conversation beyond `max_part_bytes` is cut between turns into parts of about that size,
-    numbered from 0. Each part is rendered for those who speak in it; no turn is cut or lost.
+    numbered from 0; no turn is cut or lost. The system turns that open the first part are repeated
+    as context at the head of each later one, on top of its size and counted in its `n_turns`.
+    Every part is rendered for every participant, with an empty mask where that one is silent.
 
     A null text is empty, a null or blank speaker is "unknown", and null is a `conv_id` like any
     other. Turns without a number come last, and ties are settled by a hash of speaker and text.
@@ -66,14 +68,18 @@ def rotate_perspectives(
             F.xxhash64("speaker", "text").alias("tie"),
         ),
     )
+    parts = _later_parts(turns, max_part_bytes)
     dialogues = (
-        turns.join(_later_parts(turns, max_part_bytes), ["conversation", "order"], "left")
+        turns.join(_with_openings(parts), ["conversation", "order"], "left")
         .groupBy("conversation", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("order", "speaker", "text"))).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    of_all_parts = parts.where(F.col("speaker") != SYSTEM).select("conversation", "speaker")
+    of_only_part = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    participants = F.when(F.col("speaker").isNull(), of_only_part).otherwise(F.array("speaker"))
     return (
-        dialogues.withColumn("perspective", F.explode_outer(participants))
+        dialogues.join(materialize(of_all_parts.distinct()), "conversation", "left")
+        .withColumn("perspective", F.explode_outer(participants))
         .withColumn("pieces", F.transform("turns", lambda turn: _rendered(turn, template)))
         .withColumn("loss_spans", _loss_spans(F.col("pieces")))
         .select(
@@ -98,7 +104,7 @@ def _later_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
     # A longer turn fills one part, which keeps the part numbers free of gaps.
     size = F.octet_length("text") + F.octet_length("speaker") + TURN_OVERHEAD_BYTES
     weight = F.least(size, F.lit(max_part_bytes))
-    weights = turns.select("conversation", "order", weight.alias("weight"))
+    weights = turns.select("conversation", "order", "speaker", weight.alias("weight"))
     totals = weights.groupBy("conversation").agg(F.sum("weight").alias("total"))
     oversized = materialize(totals.where(F.col("total") > max_part_bytes))
     their_turns = weights.join(oversized, "conversation", "left_semi").distinct()
@@ -106,7 +112,20 @@ def _later_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
         in_slices(their_turns, "conversation", "order"), ["conversation"], F.col("weight"), "before"
     )
     part = F.floor(F.col("before") / max_part_bytes).alias("part")
-    return materialize(summed.select("conversation", "order", part))
+    return materialize(summed.select("conversation", "order", "speaker", part))
+
+
+def _with_openings(parts: DataFrame) -> DataFrame:
+    """Each turn with every `part` that shows it: its own, or all for an opening system turn."""
+    so_far = Window.partitionBy("conversation").orderBy("order")
+    openings = (
+        parts.where(F.col("part") == 0)
+        .withColumn("opens", F.bool_and(F.col("speaker") == SYSTEM).over(so_far))
+        .where("opens")
+        .select("conversation", "order")
+    )
+    later = parts.where(F.col("part") > 0).select("conversation", "part").distinct()
+    return parts.drop("speaker").unionByName(materialize(later.join(openings, "conversation")))
 
 
 def _rendered(turn: Column, template: ChatTemplate) -> Column:
