@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.operators.regression import additive_effects
-from topcut.results import lineups, with_wins
+from topcut.results import form_numbers, lineups, with_numbered_forms, with_wins
 from topcut.sources.inputs import read_table
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES
@@ -30,18 +30,19 @@ def member_impact(spark: SparkSession, source: str) -> DataFrame:
 def adjusted_scores(appearances: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """One row per raw name on a team with opponents, however rare. Names compare exactly."""
     score = F.col("wins") / (F.col("n_field") - 1)
+    numbers = form_numbers(appearances)
     teams = materialize(
-        with_wins(lineups(appearances)).select(
+        with_wins(lineups(with_numbered_forms(appearances, numbers))).select(
             F.monotonically_increasing_id().alias("case_id"),
             (score - MIDDLE_OF_FIELD).alias("outcome"),
-            F.array_prepend(F.array_distinct("members"), F.col("player_name")).alias("names"),
+            "player_name",
+            F.array_distinct("members").alias("members"),
         )
     )
-    entries = teams.select("case_id", "outcome", F.posexplode("names").alias("slot", "name"))
-    entries = entries.withColumn("is_member", F.col("slot") > 0).drop("slot")
-    members = additive_effects(entries, penalty).where("is_member")
-    return members.select(
-        F.col("name").alias("raw_name"),
+    entries = teams.withColumn("number", F.explode("members")).drop("members")
+    effects = additive_effects(entries, penalty, group="player_name")
+    return effects.join(numbers, "number").select(
+        "raw_name",
         F.col("n_cases").alias("n_teams"),
         (MIDDLE_OF_FIELD + F.col("mean_outcome")).alias("mean_score"),
         (MIDDLE_OF_FIELD + F.col("effect")).alias("adjusted_score"),

@@ -9,6 +9,12 @@ from topcut.session import shuffle_partitions
 from topcut.sources.scratch import materialize
 
 TILE_ROWS = 512
+MAX_LOOKUP_ROWS = 2_000_000
+
+
+def lookup_table(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcasting unless it has too many of them."""
+    return F.broadcast(stored) if stored.count() <= MAX_LOOKUP_ROWS else stored
 
 
 def join_back(

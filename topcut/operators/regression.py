@@ -1,15 +1,24 @@
-"""Ridge regression on indicator terms, with the effects kept as a table of any size."""
+"""Ridge regression on indicator terms, over any number of cases."""
 
-from math import inf, sqrt
+from collections.abc import Callable
+from functools import partial
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from topcut.session import shuffle_partitions
-from topcut.sources.scratch import LoopState, materialize
+from topcut.operators.joins import lookup_table
+from topcut.operators.ordering import with_position
+from topcut.sources.scratch import materialize
 
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 1000
+BLOCK_ENTRIES = 250_000
 
 
 def additive_effects(
@@ -17,6 +26,8 @@ def additive_effects(
     penalty: float,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
+    group: str | None = None,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Explain each case's outcome as the sum of the effects of its terms.
 
@@ -26,71 +37,123 @@ def additive_effects(
     squared effects, and each is proven to lie within `tolerance` of its exact value; a fit that
     does not get there raises.
 
-    The normal equations are solved by conjugate gradients, scaled by their diagonal, in the form
-    of Chronopoulos and Gear, which takes one pass over the entries per step. Terms are never
-    paired, any term may be in most cases, and only three sums per step leave the cluster.
+    `group` names a further column, which puts each case into one group, or none if null. Every
+    group has an effect too, fitted and penalised like the others, but not returned.
+
+    The entries are shuffled once, into blocks of whole groups. Given the terms' effects, a block
+    knows those of its groups exactly, so conjugate gradients need only solve for the terms. Each
+    step broadcasts one number per term and adds up the blocks' answers. A group too large for a
+    block is spread over all of them and solved for like a term.
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only under a positive penalty")
-    names = [name for name in entries.columns if name not in ("case_id", "outcome")]
-    terms = materialize(
-        entries.groupBy(*names)
-        .agg(F.count("*").alias("n_cases"), F.avg("outcome").alias("mean_outcome"))
-        .withColumn("term_id", F.monotonically_increasing_id())
+    spark = entries.sparkSession
+    names = [name for name in entries.columns if name not in ("case_id", "outcome", group)]
+    terms = entries.groupBy(*names).agg(
+        F.count("*").alias("n_cases"), F.avg("outcome").alias("mean_outcome")
+    )
+    terms = with_position(materialize(terms), *names).withColumnRenamed("sort_position", "_term")
+    terms = materialize(terms.withColumn("_term", (F.col("_term") - 1).cast("int")))
+    sizes = terms.select("_term", "n_cases").toArrow().sort_by("_term")["n_cases"].to_numpy()
+    if not len(sizes):
+        return terms.drop("_term").withColumn("effect", F.lit(0.0))
+
+    entries = entries.withColumn("_group", F.col(group) if group else F.lit(None).cast("int"))
+    large = entries.dropna(subset="_group").groupBy("_group").count()
+    large = [name for name, _ in large.where(F.col("count") > block_entries).collect()]
+    is_spread = F.col("_group").isNull() | F.col("_group").isin(large)
+    lot = F.when(is_spread, F.xxhash64("case_id")).otherwise(F.xxhash64("_group"))
+    n_blocks = ceil(sizes.sum() / block_entries)
+    packed = materialize(
+        entries.join(lookup_table(terms.select(*names, "_term")), names)
+        .select(F.pmod(lot, n_blocks).alias("block"), "case_id", "outcome", "_group", "_term")
+        .repartition(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(
+            lambda rows: _packed(rows, large, len(sizes), penalty),
+            ", ".join(f"{name} binary" for name in _Block._fields),
+        )
     )
-    design = materialize(entries.join(terms, names).select("case_id", "term_id"))
-    # While Spark finds the terms few enough to broadcast, no step shuffles or sorts these again.
-    by_case = design.repartition(shuffle_partitions(entries.sparkSession), "case_id")
-    by_case = by_case.sortWithinPartitions("case_id").persist()
+    blocks = packed.coalesce(spark.sparkContext.defaultParallelism).rdd.map(_unpacked)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        effects = _solve(terms, by_case, penalty, tolerance, max_iterations)
+        effects = _solve(blocks, len(sizes) + len(large), penalty, tolerance, max_iterations)
     finally:
-        by_case.unpersist()
-    return terms.join(effects, "term_id").drop("term_id")
+        blocks.unpersist()
+    effects = pa.table({"_term": np.arange(len(effects), dtype=np.int32), "effect": effects})
+    return terms.join(spark.createDataFrame(effects), "_term").drop("_term")
 
 
-def _solve(
-    terms: DataFrame, design: DataFrame, penalty: float, tolerance: float, max_iterations: int
-) -> DataFrame:
-    residual = F.col("residual")
-    guess = residual / (F.col("n_cases") + penalty)
-    state = terms.select(
-        "term_id",
-        "n_cases",
-        (F.col("n_cases") * F.col("mean_outcome")).alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
+class _Block(NamedTuple):
+    """Each entry's case and term, each case's outcome and group, and each group's shrinkage."""
+
+    cases: np.ndarray
+    terms: np.ndarray
+    outcomes: np.ndarray
+    groups: np.ndarray
+    shrinkage: np.ndarray
+
+    def fitted(self, effects: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cases, effects[self.terms])
+
+    def by_term(self, values: np.ndarray, n_terms: int) -> np.ndarray:
+        """Sum up for each term what the groups' effects leave of these values of the cases."""
+        left = values - (np.bincount(self.groups, values) * self.shrinkage)[self.groups]
+        return np.bincount(self.terms, left[self.cases], n_terms)
+
+
+_BLOCK_TYPES = (np.int32, np.int32, np.float64, np.int32, np.float64)
+
+
+def _packed(entries: pa.Table, large: list, n_terms: int, penalty: float) -> pa.Table:
+    cases = pc.index_in(entries["case_id"], entries["case_id"].unique()).to_numpy()
+    firsts = entries.take(np.unique(cases, return_index=True)[1])
+    names = firsts["_group"].unique()
+    groups = pc.index_in(firsts["_group"], names).to_numpy()
+    as_term = pc.index_in(names, pa.array(large, names.type)).fill_null(-1).to_numpy()
+    is_whole = names.is_valid().to_numpy(zero_copy_only=False) & (as_term < 0)
+    spread = np.flatnonzero(as_term[groups] >= 0)
+    block = _Block(
+        np.concatenate([cases, spread]),
+        np.concatenate([entries["_term"].to_numpy(), n_terms + as_term[groups[spread]]]),
+        firsts["outcome"].to_numpy(),
+        groups,
+        is_whole / (np.bincount(groups) + penalty),
     )
-    versions, last_energy, step = LoopState(), inf, 1.0
+    columns = [[values.astype(kind).tobytes()] for values, kind in zip(block, _BLOCK_TYPES)]
+    return pa.table(dict(zip(_Block._fields, columns)))
+
+
+def _unpacked(row: Row) -> _Block:
+    return _Block(*map(np.frombuffer, row, _BLOCK_TYPES))
+
+
+def _solve(
+    blocks: RDD, n_terms: int, penalty: float, tolerance: float, max_iterations: int
+) -> np.ndarray:
+    def total(answer: Callable[[_Block], np.ndarray]) -> np.ndarray:
+        return blocks.map(answer).treeAggregate(0, np.add, np.add)
+
+    by_term = partial(_Block.by_term, n_terms=n_terms)
+
+    def image_of(vector: np.ndarray) -> np.ndarray:
+        sent = blocks.context.broadcast(vector)
+        try:
+            return total(lambda block: by_term(block, block.fitted(sent.value))) + penalty * vector
+        finally:
+            sent.destroy()
+
+    diagonal = total(lambda block: np.bincount(block.terms, minlength=n_terms)) + penalty
+    residual = total(lambda block: by_term(block, block.outcomes))
+    effects, direction, last_energy = np.zeros(n_terms), np.zeros(n_terms), np.inf
     for _ in range(max_iterations):
-        state = versions.store(_with_image(state, guess, design, penalty))
-        products = (residual * residual, residual * guess, F.col("image") * guess)
-        squares, energy, curvature = state.agg(*map(F.zeroifnull, map(F.sum, products))).first()
         # No eigenvalue of the equations is below the penalty, which bounds the error.
-        if sqrt(squares) / penalty <= tolerance:
-            return state.select("term_id", "effect")
-        carried, last_energy = energy / last_energy, energy
-        step = energy / (curvature - carried * energy / step)
-        direction = guess + carried * F.col("direction")
-        direction_image = F.col("image") + carried * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "residual": residual - step * direction_image,
-                "effect": F.col("effect") + step * direction,
-                "direction": direction,
-                "direction_image": direction_image,
-            }
-        ).drop("image")
+        if np.linalg.norm(residual) / penalty <= tolerance:
+            return effects
+        guess = residual / diagonal
+        energy = residual @ guess
+        direction, last_energy = guess + energy / last_energy * direction, energy
+        image = image_of(direction)
+        step = energy / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
     raise RuntimeError(f"the effects have not settled after {max_iterations} iterations")
-
-
-def _with_image(terms: DataFrame, value: Column, design: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`: the matrix of the normal equations times the vector of the terms' `value`."""
-    fitted = F.sum("value").over(Window.partitionBy("case_id"))
-    through_cases = (
-        design.join(terms.select("term_id", value.alias("value")), "term_id")
-        .select("term_id", fitted.alias("fitted"))
-        .groupBy("term_id")
-        .agg(F.sum("fitted").alias("image"))
-    )
-    image = F.col("image") + penalty * value
-    return terms.join(through_cases, "term_id").withColumn("image", image)

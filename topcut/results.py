@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from topcut.functions.dates import date_from_text
 from topcut.functions.scoring import placement_type_of, tier_of
-from topcut.operators.joins import join_back
+from topcut.operators.joins import join_back, lookup_table
 from topcut.operators.keys import first_per_key
 from topcut.operators.matching import affix_matches
-from topcut.operators.ordering import in_slices, with_sum_before
+from topcut.operators.ordering import in_slices, with_position, with_sum_before
 from topcut.sources.scratch import materialize
 from topcut.tables import TEAM_KEY
 
@@ -64,6 +64,23 @@ def field_sizes(appearances: DataFrame) -> DataFrame:
     return teams(appearances).groupBy("event_id").agg(F.count("*").alias("n_field"))
 
 
+def form_numbers(appearances: DataFrame) -> DataFrame:
+    """Each `raw_name` with its `number` in code-point order."""
+    names = materialize(appearances.select("raw_name").distinct())
+    number = F.col("sort_position").cast("int").alias("number")
+    return materialize(with_position(names, "raw_name").select("raw_name", number))
+
+
+def with_numbered_forms(appearances: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """The appearances with its number from `form_numbers` in place of each `raw_name`; nulls stay.
+
+    A job that only compares members gets the same answer from these, and has far less to shuffle.
+    """
+    numbers = form_numbers(appearances) if numbers is None else numbers
+    numbered = appearances.join(lookup_table(numbers), "raw_name", "left")
+    return numbered.withColumn("raw_name", F.col("number")).select(*appearances.columns)
+
+
 def lineups(appearances: DataFrame) -> DataFrame:
     """One row per team, with its raw names in code-point order as `members`."""
     members = F.sort_array(F.collect_list("raw_name"))
