@@ -1,19 +1,33 @@
 """Local scenes: groups of players who keep entering the same tournaments."""
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from hashlib import sha256
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.joins import join_back
+from topcut.operators.ordering import with_position
 from topcut.sources.inputs import read_table
-from topcut.sources.scratch import LoopState, materialize
+from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES
 
 # Plain majority votes give the scenes a quick start but would end in one giant scene. All later
 # passes count only the links beyond what a scene's size explains.
 GROWING_PASSES = 2
 
+# Bands hold about this many entries; fewer, down to the minimum, where cores would be left idle.
+BAND_ENTRIES = 2_000_000
+MIN_BAND_ENTRIES = 100_000
+
+# A node is a player or a tournament. Its id is its band, followed by a number of so many bits.
+NUMBER_BITS = 32
+
 
 def player_communities(spark: SparkSession, source: str) -> DataFrame:
     """Discover scenes of players who keep entering the same tournaments.
@@ -29,32 +43,48 @@ def player_communities(spark: SparkSession, source: str) -> DataFrame:
     return find_communities(read_table(spark, source, APPEARANCES))
 
 
-def find_communities(appearances: DataFrame) -> DataFrame:
-    """One row per player name, with its scene."""
+def find_communities(appearances: DataFrame, band_entries: int = BAND_ENTRIES) -> DataFrame:
+    """One row per player name, with its scene.
+
+    The entries are dealt once into bands of players and once into bands of tournaments, and stay
+    there. A pass shuffles only scene numbers, one per node and band in which it has a neighbour,
+    and broadcasts the number of entries of each scene that is left.
+    """
+    spark = appearances.sparkSession
     entries = materialize(appearances.select("event_id", "player_name").distinct())
     n_entries = entries.count()
-    events = entries.groupBy("event_id").agg(F.count("*").alias("n_links"))
-    events = materialize(events.withColumn("community_id", F.col("event_id")))
-
-    event_state, player_states = LoopState(), cycle([LoopState(), LoopState()])
-
-    def next_pass(players: DataFrame, n_entries: int | None) -> DataFrame:
-        moved = event_state.store(_adopt(entries, "event_id", players, "player_name", n_entries))
-        return next(player_states).store(
-            _adopt(entries, "player_name", moved, "event_id", n_entries)
+    n_busy = min(spark.sparkContext.defaultParallelism, ceil(n_entries / MIN_BAND_ENTRIES))
+    n_bands = max(1, n_busy, ceil(n_entries / band_entries))
+
+    # Ties go to the last scene by a hash, so that they do not all fall to the oldest tournament.
+    events = materialize(entries.groupBy("event_id").agg(F.count("*").alias("n_links")))
+    events = with_position(events, F.xxhash64("event_id"), "event_id")
+    events = materialize(events.withColumnRenamed("sort_position", "scene"))
+    in_band = F.dense_rank().over(Window.partitionBy("band").orderBy("player_name"))
+    links = materialize(
+        entries.join(events, "event_id", "left")
+        .withColumn("band", F.pmod(F.xxhash64("player_name"), n_bands).cast("int"))
+        .repartitionById(n_bands, "band")
+        .select(
+            "player_name",
+            "n_links",
+            F.count("*").over(Window.partitionBy("band", "player_name")).alias("n_events"),
+            _node(F.col("band"), in_band).alias("player"),
+            _node(F.col("scene") % n_bands, F.col("scene")).alias("event"),
         )
+        .dropna()
+    )
+    players = _settled_players(
+        spark,
+        _bands(links.select("player", "event", "n_events"), n_bands),
+        _bands(links.select("event", "player", "n_links"), n_bands),
+        n_entries,
+    )
 
-    players = next(player_states).store(_adopt(entries, "player_name", events, "event_id", None))
-    for _ in range(1, GROWING_PASSES):
-        players = next_pass(players, None)
-    # Every move raises the modularity, or keeps it and wins a fixed tie-break, so this ends.
-    settled = False
-    while not settled:
-        before, players = players, next_pass(players, n_entries)
-        settled = players.join(before, ["player_name", "community_id"], "left_anti").isEmpty()
-
-    sizes = players.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return join_back(players, sizes, "community_id").select(
+    sizes = players.groupBy("scene").agg(F.count("*").alias("community_size"))
+    scenes = sizes.join(events.select("scene", F.col("event_id").alias("community_id")), "scene")
+    named = players.join(links.select("player", "player_name").distinct(), "player")
+    return join_back(named, scenes, "scene").select(
         "player_name",
         "community_id",
         "community_size",
@@ -63,30 +93,134 @@ def find_communities(appearances: DataFrame) -> DataFrame:
     )
 
 
-def _adopt(
-    entries: DataFrame, node: str, neighbours: DataFrame, neighbour: str, n_entries: int | None
-) -> DataFrame:
-    """Give each node the community to which it has most links.
+class _Band(NamedTuple):
+    """Some nodes of one side, in the order of their ids, with all their links.
 
-    Given `n_entries`, the links expected by chance are taken off, in exact whole numbers.
+    A link is the position of its `own` end among these nodes and that of its `other` end among
+    all their neighbours. `audiences` has, for each band of the other side, the nodes linked to it.
     """
-    volumes = neighbours.groupBy("community_id").agg(F.sum("n_links").alias("volume"))
-    offers = join_back(neighbours.select(neighbour, "community_id"), volumes, "community_id")
-    votes = (
-        entries.join(offers, neighbour)
-        .groupBy(node, "community_id", "volume")
-        .agg(F.count("*").alias("n_inside"))
-    )
-    degrees = entries.groupBy(node).agg(F.count("*").alias("n_links"))
-    gain = F.col("n_inside").cast("decimal(18,0)")
-    if n_entries:
-        gain = gain * n_entries - F.col("n_links").cast("decimal(18,0)") * F.col("volume")
-    # Ties go by a hash, so that they do not all fall to the oldest tournament.
-    appeal = F.struct(gain, F.xxhash64("community_id"))
-    choice = F.max_by(F.struct("community_id", "n_inside"), appeal)
+
+    nodes: np.ndarray
+    n_links: np.ndarray
+    own: np.ndarray
+    other: np.ndarray
+    audiences: dict[int, np.ndarray]
+
+
+class _Choice(NamedTuple):
+    """The scene of each node of a band, with its links into it and the news for the other side."""
+
+    nodes: np.ndarray
+    n_links: np.ndarray
+    scenes: np.ndarray
+    n_inside: np.ndarray
+    news: dict[int, np.ndarray]
+
+
+def _node(band: Column, number: Column) -> Column:
+    return F.shiftleft(band.cast("bigint"), NUMBER_BITS) + number
+
+
+def _bands(links: DataFrame, n_bands: int) -> RDD:
+    """The numbered bands, from rows of a node, a neighbour and the node's number of entries."""
+    columns = links.columns
+
+    def packed(rows: pa.Table) -> pa.Table:
+        return pa.table({name: [rows[name].to_numpy().tobytes()] for name in columns})
+
     return (
-        join_back(votes, degrees, node)
-        .groupBy(node, "n_links")
-        .agg(choice.alias("choice"))
-        .select(node, "n_links", "choice.*")
+        links.withColumn("band", F.shiftright(columns[0], NUMBER_BITS).cast("int"))
+        .repartitionById(n_bands, "band")
+        .groupBy("band")
+        .applyInArrow(packed, ", ".join(f"{name} binary" for name in columns))
+        .rdd.map(_indexed)
+        .partitionBy(n_bands)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+
+def _indexed(packed: Row) -> tuple[int, _Band]:
+    ids, neighbours, n_links = (np.frombuffer(column, np.int64) for column in packed)
+    nodes, firsts, own = np.unique(ids, return_index=True, return_inverse=True)
+    other = np.unique(neighbours, return_inverse=True)[1]
+    pairs = np.unique((neighbours >> NUMBER_BITS << NUMBER_BITS) + own)
+    bands, starts = np.unique(pairs >> NUMBER_BITS, return_index=True)
+    audiences = dict(zip(bands.tolist(), np.split(pairs.astype(np.uint32), starts[1:])))
+    band = _Band(nodes, n_links[firsts], own.astype(np.uint32), other.astype(np.uint32), audiences)
+    return int(nodes[0] >> NUMBER_BITS), band
+
+
+def _settled_players(spark: SparkSession, players: RDD, events: RDD, n_entries: int) -> DataFrame:
+    """Let the two sides choose in turns until no player moves."""
+    choices = events.mapValues(lambda band: _choice(band, band.nodes, band.n_links))
+    try:
+        for side in [players, *[events, players] * (GROWING_PASSES - 1)]:
+            choices = _adopt(side, choices, None, n_entries)
+        before, (volumes, digest) = None, _census(choices)
+        # Every move raises the modularity, or keeps it and wins a fixed tie-break, so this ends.
+        while digest != before:
+            before = digest
+            for side in (events, players):
+                heard, sent = choices, spark.sparkContext.broadcast(volumes)
+                choices = _adopt(side, heard, sent, n_entries)
+                volumes, digest = _census(choices)
+                heard.unpersist()
+                sent.unpersist()
+        rows = choices.values().flatMap(lambda choice: zip(*(part.tolist() for part in choice[:4])))
+        schema = "player bigint, n_links bigint, scene bigint, n_inside bigint"
+        return materialize(spark.createDataFrame(rows, schema, verifySchema=False))
+    finally:
+        for kept in (choices, players, events):
+            kept.unpersist()
+
+
+def _census(choices: RDD) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Compute and keep the choices. Returns the scenes with their entries, and a digest."""
+
+    def summary(choice: _Choice) -> tuple:
+        digest = sha256(choice.nodes.tobytes() + choice.scenes.tobytes()).digest()
+        return _sums(choice.scenes, choice.n_links), int.from_bytes(digest)
+
+    def merged(left: tuple, right: tuple) -> tuple:
+        return _sums(*map(np.concatenate, zip(left[0], right[0]))), left[1] ^ right[1]
+
+    nothing = (np.empty(0, np.uint32), np.empty(0, np.int64)), 0
+    summaries = choices.persist(StorageLevel.MEMORY_AND_DISK).values().map(summary)
+    return summaries.treeAggregate(nothing, merged, merged)
+
+
+def _sums(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, positions = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(positions, amounts).astype(np.int64)
+
+
+def _adopt(bands: RDD, neighbours: RDD, volumes: Broadcast | None, n_entries: int) -> RDD:
+    """Give each node the scene to which it has most links.
+
+    Given `volumes`, the links expected by chance are taken off, in exact whole numbers.
+    """
+
+    def choose(band: _Band, news: Iterable[tuple[int, np.ndarray]]) -> _Choice:
+        heard = np.concatenate([scenes for _, scenes in sorted(news, key=lambda item: item[0])])
+        ballots = (band.own.astype(np.int64) << NUMBER_BITS) + heard[band.other]
+        ballots, votes = np.unique(ballots, return_counts=True)
+        node, scene, gain = ballots >> NUMBER_BITS, ballots.astype(np.uint32), votes
+        if volumes:
+            scenes, volume = volumes.value
+            gain = votes * n_entries - band.n_links[node] * volume[np.searchsorted(scenes, scene)]
+        greatest = np.maximum.reduceat(gain, np.flatnonzero(np.diff(node, prepend=-1)))
+        tied = np.flatnonzero(gain == greatest[node])
+        last = tied[np.diff(node[tied], append=-1) != 0]
+        return _choice(band, scene[last], votes[last])
+
+    n_bands = bands.getNumPartitions()
+    news = neighbours.flatMap(lambda of: [(to, (of[0], told)) for to, told in of[1].news.items()])
+    # Both sides are partitioned alike, so the bands stay where they are.
+    met = bands.cogroup(news.partitionBy(n_bands), n_bands)
+    return met.mapValues(lambda sides: choose(*sides[0], sides[1]))
+
+
+def _choice(band: _Band, scenes: np.ndarray, n_inside: np.ndarray) -> _Choice:
+    scenes = scenes.astype(np.uint32)
+    news = {to: scenes[nodes] for to, nodes in band.audiences.items()}
+    return _Choice(band.nodes, band.n_links, scenes, n_inside, news)
