@@ -1,12 +1,14 @@
 """For every team, the most similar lineup that won another tournament."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.joins import join_back, tiled_join
-from topcut.results import TEAM_SIZE, lineups
+from topcut.operators.ordering import with_position
+from topcut.results import TEAM_SIZE, lineups, with_numbered_forms
 from topcut.sources.inputs import read_table
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY
@@ -16,6 +18,13 @@ MIN_SIMILARITY = 0.5
 # The largest lineup whose subsets are listed. No team of regular size resembles a larger one.
 MAX_LISTED_SIZE = 2 * TEAM_SIZE
 
+# A candidate is one number that sorts by merit: its similarity, then so many bits for the winner.
+WINNER_BITS = 40
+SIMILARITY_STEPS = 1 << 22
+
+# The most 64-bit words in the Bloom filter of the winners' subsets. A full one only saves less.
+MAX_FILTER_WORDS = 1 << 20
+
 
 def approx_nearest_winner(spark: SparkSession, source: str) -> DataFrame:
     """Find for every team the winner of another tournament whose members are most like its own.
@@ -23,71 +32,118 @@ def approx_nearest_winner(spark: SparkSession, source: str) -> DataFrame:
     Similarity is the Jaccard index and must be at least one half; the winner's columns are null
     where none comes that close.
     """
-    return nearest_winners(lineups(read_table(spark, source, APPEARANCES)))
+    return nearest_winners(lineups(with_numbered_forms(read_table(spark, source, APPEARANCES))))
 
 
 def nearest_winners(teams: DataFrame, max_listed: int = MAX_LISTED_SIZE) -> DataFrame:
-    """The search behind `approx_nearest_winner`, done once per distinct lineup.
-
-    Each lineup keeps its best winners from two different tournaments, because one of them may be
-    the tournament of the team that asks.
-    """
+    """The search behind `approx_nearest_winner`. Until the end, teams and winners are numbers."""
     teams = materialize(teams.withColumn("team_id", F.monotonically_increasing_id()))
-    winners = teams.where(F.col("placement") == 1)
-    askers = materialize(teams.groupBy("members").agg(F.min("team_id").alias("lineup_id")))
+    winners = with_position(teams.where(F.col("placement") == 1), *TEAM_KEY, "team_id")
+    winners = materialize(winners.withColumnRenamed("sort_position", "winner"))
 
     is_listed = F.size("members") <= max_listed
-    found = _by_shared_subset(askers.where(is_listed), winners.where(is_listed), max_listed)
-    if not askers.where(~is_listed).isEmpty():
-        found = found.unionByName(_by_rare_member(askers, winners, max_listed))
-    options = found.groupBy("lineup_id").agg(
-        F.collect_set(F.struct("similarity", "event_id", "player_name")).alias("options")
-    )
-
-    best = F.array_max(F.filter("options", lambda option: option["event_id"] != F.col("event_id")))
+    by_subset = _subset_search(teams.where(is_listed), winners.where(is_listed), max_listed)
+    is_close = F.col("size") - F.col("subset_size") <= 1
+    found = by_subset(teams.where(is_listed), is_close)
+    if not teams.where(~is_listed).isEmpty():
+        found = found.unionByName(_by_rare_member(teams, winners, max_listed))
+    teams = materialize(_with_best(teams.withColumn("merit", F.lit(0)), found))
+
+    # The many smaller subsets are looked up only for teams to which they could give as much.
+    within_reach = _steps((F.size("members") - 2) / F.greatest(F.size("members"), F.lit(1)))
+    is_open = is_listed & (F.shiftright("merit", WINNER_BITS) <= within_reach)
+    asking = teams.where(is_open)
+    teams = teams.where(~is_open).unionByName(_with_best(asking, by_subset(asking, ~is_close)))
+
+    # Teams without a match get a number that no winner has, so that they stay spread out.
+    number = F.when(F.col("merit") > 0, F.col("merit") % (1 << WINNER_BITS))
     winner = ["winner_event_id", "winner_player"]
-    winning_lineups = winners.select("event_id", "player_name", "members").toDF(*winner, "winning")
+    winning_lineups = winners.select("winner", "event_id", "player_name", "members").dropna()
     match = F.when(F.col("similarity") >= MIN_SIMILARITY, F.struct(*winner, "similarity"))
     return (
-        join_back(teams, askers.join(options, "lineup_id"), "members", "left")
-        .withColumn("best", best)
-        .select(*TEAM_KEY, "members", "best.event_id", "best.player_name")
-        .toDF(*TEAM_KEY, "members", *winner)
-        .join(winning_lineups, winner, "left")
-        # Subsets were matched by hash, so the similarity is taken again from the names themselves.
+        teams.select(*TEAM_KEY, "members", number.otherwise(-F.col("team_id")).alias("winner"))
+        .join(winning_lineups.toDF("winner", *winner, "winning"), "winner", "left")
+        # Subsets were matched by hash, so the similarity is taken again from the members.
         .withColumn("similarity", _jaccard("members", "winning"))
         .select(*TEAM_KEY, match.alias("match"))
         .select(*TEAM_KEY, "match.*")
     )
 
 
-def _by_shared_subset(askers: DataFrame, winners: DataFrame, max_size: int) -> DataFrame:
-    """Candidates among small lineups, without comparing any two of them.
+def _steps(similarity: Column) -> Column:
+    return F.floor(similarity * SIMILARITY_STEPS)
+
+
+def _with_best(teams: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Raise each team's `merit` to that of its best candidate."""
+    merit = F.shiftleft(_steps(F.col("similarity")), WINNER_BITS) + F.col("winner")
+    best = candidates.groupBy("team_id").agg(F.max(merit).alias("best"))
+    raised = teams.join(best, "team_id", "left").withColumn("merit", F.greatest("merit", "best"))
+    return raised.drop("best")
+
+
+def _subset_search(
+    askers: DataFrame, winners: DataFrame, max_size: int
+) -> Callable[[DataFrame, Column], DataFrame]:
+    """A search among small lineups that compares no two of them. It takes askers and subsets.
 
     What two similar lineups share is at least half of each. Among the winners that hold a given
     subset, the smallest is the most similar to anyone else who holds it. Keeping just those per
     subset makes the join nearly one-to-one however popular a subset is, and misses no best match.
+
+    A bare half of one lineup is enough only if it is the whole of the other. Other halves, and
+    nearly all subsets that no winner holds, are dropped before they are shuffled.
     """
     shared, size, winner_size = F.col("subset_size"), F.col("size"), F.col("cost")
-    holders = materialize(_best_two(_subsets(winners, max_size), "subset", size))
-    return (
-        _subsets(askers, max_size)
-        .join(holders, "subset")
-        .withColumn("similarity", shared / (size + winner_size - shared))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .select("lineup_id", "event_id", "player_name", "similarity")
+    is_half = shared == MIN_SIMILARITY * size
+
+    def useful_halves(rows: DataFrame, others: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        halves = rows.select((MIN_SIMILARITY * F.size("members")).alias("half")).distinct()
+        small = others.join(F.broadcast(halves), F.size("members") == F.col("half"), "left_semi")
+        zero = F.lit(0).cast("bigint")
+        whole = F.aggregate("members", zero, lambda held, name: held.bitwiseXOR(F.xxhash64(name)))
+        return _sieve(small.select(whole.alias("subset")), is_exempt=~is_half)
+
+    askers_halves, winners_halves = useful_halves(askers, winners), useful_halves(winners, askers)
+    holders = materialize(_best_two(winners_halves(_subsets(winners, max_size)), "subset", size))
+    held = _sieve(holders)
+
+    def candidates(rows: DataFrame, is_chosen: Column) -> DataFrame:
+        return (
+            held(askers_halves(_subsets(rows, max_size).where(is_chosen)))
+            .join(holders.withColumnRenamed("event_id", "won_at"), "subset")
+            .withColumn("similarity", shared / (size + winner_size - shared))
+            .where((F.col("similarity") >= MIN_SIMILARITY) & (F.col("won_at") != F.col("event_id")))
+            .select("team_id", "winner", "similarity")
+        )
+
+    return candidates
+
+
+def _sieve(wanted: DataFrame, is_exempt: Column | bool = False) -> Callable[[DataFrame], DataFrame]:
+    """A Bloom filter: it keeps all rows that are exempt or of a wanted `subset`, and a few more."""
+    n_words = min(MAX_FILTER_WORDS, wanted.count() // 4 + 1)
+    word = F.pmod(F.shiftright("subset", 18), n_words)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((subset >> {at}) & 63))" for at in (0, 6, 12)))
+    words = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return lambda rows: (
+        rows.join(F.broadcast(words), word == F.col("word"), "left")
+        .where((F.col("bits").bitwiseAND(bits) == bits) | is_exempt)
+        .drop("word", "bits")
     )
 
 
 def _subsets(rows: DataFrame, max_size: int) -> DataFrame:
     """One row per subset that holds at least half of `members`, as a hash and a size."""
-    n_masks = F.pow(2, "size").cast("int") - 1
+    n_masks = F.pow(2, "size").cast("bigint") - 1
+    hashes = {f"hash_{slot}": F.xxhash64(F.get("members", slot)) for slot in range(max_size)}
+    # The shifts spread a slot's bit over the word, which keeps the loop free of branches.
     terms = (
-        F.when(F.bit_get("mask", F.lit(slot)) == 1, F.get("hashes", slot)).otherwise(0)
-        for slot in range(max_size)
+        F.shiftright(F.shiftleft("mask", 63 - slot), 63).bitwiseAND(F.col(name))
+        for slot, name in enumerate(hashes)
     )
     return (
-        rows.withColumn("hashes", F.transform("members", lambda name: F.xxhash64(name)))
+        rows.withColumns(hashes)
         .withColumn("size", F.size("members"))
         .withColumn("mask", F.explode(F.sequence(F.lit(1), n_masks)))
         .withColumn("subset_size", F.bit_count("mask"))
@@ -96,13 +152,14 @@ def _subsets(rows: DataFrame, max_size: int) -> DataFrame:
     )
 
 
-def _by_rare_member(askers: DataFrame, winners: DataFrame, max_listed: int) -> DataFrame:
+def _by_rare_member(teams: DataFrame, winners: DataFrame, max_listed: int) -> DataFrame:
     """Candidates where either lineup has too many subsets to list.
 
     Two similar lineups must share a member among the rarer half of each (prefix filtering).
     """
     in_reach = F.size("members") > MIN_SIMILARITY * max_listed
-    askers, winners = askers.where(in_reach), winners.where(in_reach)
+    teams, winners = teams.where(in_reach), winners.where(in_reach)
+    askers = materialize(teams.groupBy("members").agg(F.min("team_id").alias("lineup_id")))
     usage = askers.select(F.explode("members").alias("name")).groupBy("name").count()
 
     def rarer_half(rows: DataFrame, identity: str, size: str) -> DataFrame:
@@ -130,15 +187,22 @@ def _by_rare_member(askers: DataFrame, winners: DataFrame, max_listed: int) -> D
     )
     similarity = _jaccard("members", "winning")
     best = _best_two(pairs.where(similarity >= MIN_SIMILARITY), "lineup_id", -similarity)
-    return best.select("lineup_id", "event_id", "player_name", (-F.col("cost")).alias("similarity"))
+    options = askers.join(best.withColumnRenamed("event_id", "won_at"), "lineup_id")
+    return (
+        join_back(teams, options, "members")
+        .where(F.col("won_at") != F.col("event_id"))
+        .groupBy("team_id")
+        .agg(F.max(F.struct((-F.col("cost")).alias("similarity"), "winner")).alias("best"))
+        .select("team_id", "best.*")
+    )
 
 
 def _best_two(winners: DataFrame, key: str, cost: Column) -> DataFrame:
-    """Per key, the winners of lowest `cost` from two different tournaments."""
+    """Per key, the winners of lowest `cost` from two tournaments, as one may be the asker's own."""
     order = Window.partitionBy(key).orderBy("cost", "event_id")
     return (
         winners.groupBy(key, "event_id")
-        .agg(F.min(F.struct(cost.alias("cost"), "player_name")).alias("best"))
+        .agg(F.min(F.struct(cost.alias("cost"), "winner")).alias("best"))
         .select(key, "event_id", "best.*")
         .withColumn("choice", F.row_number().over(order))
         .where(F.col("choice") <= 2)
