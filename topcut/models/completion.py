@@ -1,12 +1,12 @@
 """Recommending the member that best completes a team."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topcut.models.forecasts import FORECAST_FROM
 from topcut.operators.graph import both_ways
 from topcut.operators.ordering import in_slices, with_sum_before
-from topcut.results import dated_events, lineups, member_pairs
+from topcut.results import TEAM_SIZE, dated_events, lineups, member_pairs
 from topcut.session import shuffle_partitions
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
@@ -21,6 +21,9 @@ FULL_WEIGHT = 1 << 20
 # A rule starts as if this many teams had contradicted it, so that one team proves little.
 PRIOR_TEAMS = 5
 
+# The best rules of so many of the most played names are broadcast. Those of the others are joined.
+COMMON_CUES = 50_000
+
 
 def team_completion(spark: SparkSession, source: str, from_year: int = FORECAST_FROM) -> DataFrame:
     """Suggest the missing member of each team of 2024 or later, hiding each member in turn.
@@ -32,17 +35,65 @@ def team_completion(spark: SparkSession, source: str, from_year: int = FORECAST_
 
 
 def complete_teams(
-    tournaments: DataFrame, appearances: DataFrame, from_year: int = FORECAST_FROM
+    tournaments: DataFrame,
+    appearances: DataFrame,
+    from_year: int = FORECAST_FROM,
+    common_cues: int = COMMON_CUES,
 ) -> DataFrame:
     """One row per member of each recent team of two or more, with the name suggested for it."""
     teams = materialize(lineups(appearances).join(dated_events(tournaments), "event_id"))
     is_past = F.year("played_on") < from_year
-    members = teams.where(~is_past & (F.size("members") > 1)).select(
+    rules = materialize(_ranked_rules(teams.where(is_past)))
+    recent = _with_rules(teams.where(~is_past & (F.size("members") > 1)), rules, common_cues)
+    has_all = F.size("rules") == F.size("members")
+    others = materialize(recent.where(~has_all).select(*TEAM_KEY, "members"))
+    return _complete_in_place(recent.where(has_all)).unionByName(_complete_by_join(others, rules))
+
+
+def _with_rules(teams: DataFrame, rules: DataFrame, common_cues: int) -> DataFrame:
+    """Add, without a shuffle of the teams, all the rules that one of regular size can need.
+
+    `rules` has a list for each common name among its first members, `last_resorts` the null cue's.
+    """
+    best = rules.where(F.col("place") < TEAM_SIZE)
+    best = best.select("trigger.cue", F.struct("precedence", "name").alias("rule"))
+    cues = teams.select(F.explode("members").alias("cue")).groupBy("cue").count()
+    lists = materialize(
+        cues.orderBy(F.desc("count"), "cue")
+        .limit(common_cues)
+        .join(best, "cue", "left")
+        .groupBy("cue")
+        .agg(F.collect_list("rule").alias("rules"))
+    )
+    slots = [f"rules_{slot}" for slot in range(TEAM_SIZE)]
+    for slot, name in enumerate(slots):
+        teams = teams.withColumn("cue", F.get(F.array_distinct("members"), slot))
+        teams = teams.join(F.broadcast(lists.toDF("cue", name)), "cue", "left")
+    last_resorts = best.where(F.col("cue").isNull()).agg(F.collect_list("rule")).scalar()
+    found = F.array_compact(F.array(*slots)).alias("rules")
+    return teams.select(*TEAM_KEY, "members", found, last_resorts.alias("last_resorts"))
+
+
+def _complete_in_place(teams: DataFrame) -> DataFrame:
+    """The suggestions for teams that carry the rules of all their members."""
+
+    def is_allowed(rule: Column) -> Column:
+        return (rule["name"] == F.col("hidden_name")) | ~F.array_contains("members", rule["name"])
+
+    audible = F.flatten(F.filter("rules", lambda _, slot: slot != F.col("slot")))
+    best = F.array_min(F.filter(F.concat(audible, "last_resorts"), is_allowed))
+    hidden = teams.select("*", F.posexplode("members").alias("slot", "hidden_name"))
+    return hidden.select(*TEAM_KEY, "hidden_name", best["name"].alias("suggested_name"))
+
+
+def _complete_by_join(teams: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same suggestions for teams of any size and any names."""
+    members = teams.select(
         *TEAM_KEY, F.size("members").alias("size"), F.posexplode("members").alias("slot", "name")
     )
     offers = materialize(
         rules_wanted(members)
-        .join(_ranked_rules(teams.where(is_past)), ["trigger", "place"])
+        .join(rules, ["trigger", "place"])
         .join(members, [*TEAM_KEY, "name"], "left")
         # A rule that names a member applies only while that one is hidden. Of those that name
         # outsiders, each cue's best matters.
