@@ -1,11 +1,11 @@
 """Whole lineups: those that are copied, and the families that they form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.operators.graph import connected_components
 from topcut.operators.joins import join_back
-from topcut.results import TEAM_SIZE, dated_events, events_with_era, lineups
+from topcut.results import TEAM_SIZE, dated_events, events_with_era, lineups, with_numbered_forms
 from topcut.sources.inputs import read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TEAM_KEY, TOURNAMENTS
@@ -57,30 +57,33 @@ def group_into_families(tournaments: DataFrame, appearances: DataFrame) -> DataF
     per lineup. A family is named after its first team.
     """
     full_teams = materialize(
-        lineups(appearances)
+        lineups(with_numbered_forms(appearances))
         .where(F.size("members") == TEAM_SIZE)
         .join(events_with_era(tournaments), "event_id")
     )
-    nodes = materialize(
-        full_teams.groupBy("era", "members")
-        .agg(F.count("*").alias("n_teams"), F.min(F.struct(*TEAM_KEY)).alias("first_team"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    nodes = full_teams.select("era", "members").distinct()
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     fives = nodes.withColumn("swapped", F.explode("members")).select(
         "era", F.array_remove("members", F.col("swapped")).alias("five"), F.col("node").alias("a")
     )
-    hubs = fives.groupBy("era", "five").agg(F.min("a").alias("b"), F.count("*").alias("n_sharing"))
-    edges = fives.join(materialize(hubs.where(F.col("n_sharing") > 1)), ["era", "five"])
+    # Five members are in at most one lineup per form, however often they are played.
+    edges = fives.select("a", F.min("a").over(Window.partitionBy("era", "five")).alias("b"))
 
-    labelled = nodes.join(materialize(connected_components(edges.select("a", "b"))), "node", "left")
-    labelled = labelled.withColumn("family", F.coalesce("component", "node"))
-    families = labelled.groupBy("family").agg(
-        F.min("first_team").alias("first_team"),
-        F.sum("n_teams").alias("n_teams"),
-        F.count("*").alias("n_lineups"),
+    components = materialize(connected_components(edges))
+    labelled = materialize(
+        nodes.join(components, "node", "left").select(
+            "era", "members", F.coalesce("component", "node").alias("family")
+        )
+    )
+    teams = materialize(full_teams.join(labelled, ["era", "members"]).drop("members"))
+    families = teams.groupBy("family").agg(
+        F.min(F.struct(*TEAM_KEY)).alias("first_team"), F.count("*").alias("n_teams")
     )
-    by_lineup = join_back(labelled.select("era", "members", "family"), families, "family")
-    return join_back(full_teams, by_lineup, ["era", "members"]).select(
+    sizes = labelled.groupBy("family").agg(F.count("*").alias("n_lineups"))
+    # Most families are one team, which needs to be told nothing.
+    families = materialize(families.where(F.col("n_teams") > 1).join(sizes, "family"))
+    teams = teams.join(families, "family", "left").fillna(1, ["n_teams", "n_lineups"])
+    return teams.withColumn("first_team", F.coalesce("first_team", F.struct(*TEAM_KEY))).select(
         *TEAM_KEY,
         "era",
         F.col("first_team.event_id").alias("family_event_id"),
