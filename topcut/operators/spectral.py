@@ -1,7 +1,7 @@
 """Dense vectors for the rows of a sparse symmetric matrix, given as cells `a`, `b` and `weight`."""
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topcut.session import shuffle_partitions
 from topcut.sources.scratch import LoopState
 
 POWER_STEPS = 3
-BAND_ROWS = 2048
+
+# Every vector is shuffled twice per band, so bands are large unless cores would be left idle.
+BAND_ROWS = 65_536
+MIN_BAND_ROWS = 2048
+TILES_PER_CORE = 2
+
+# The products of a tile that are held at once.
+STRIP_CELLS = 1 << 22
 
 
 def spectral_embedding(cells: DataFrame, dimensions: int) -> DataFrame:
@@ -58,10 +64,13 @@ def most_similar(
     Returns `a`, `place`, `b` and `similarity`: that product to nine digits, which must be positive.
     Ties go to the least `b`. Rows of another `group` and the pairs of `excluded` are passed over.
 
-    The vectors are cut into bands of about `band_rows`. Every two bands are multiplied as one tile,
-    which gives only its best. The work is quadratic in the vectors, but no tile grows with them.
+    The vectors are cut into bands of up to about `band_rows`. Every two bands are multiplied as one
+    tile, strip by strip, which gives only its best. The work is quadratic in the vectors, but the
+    size of a tile is bounded.
     """
-    n_bands, tile = max(1, ceil(vectors.count() / band_rows)), ["band_a", "band_b"]
+    n_vectors, n_cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_busy = min(ceil(sqrt(TILES_PER_CORE * n_cores)), ceil(n_vectors / MIN_BAND_ROWS))
+    n_bands, tile = max(1, n_busy, ceil(n_vectors / band_rows)), ["band_a", "band_b"]
 
     def band(name: str) -> Column:
         return F.pmod(F.xxhash64(name), n_bands).cast("int")
@@ -76,8 +85,9 @@ def most_similar(
         names = {"a": left["a"].take(rows), "b": right["a"].take(columns)}
         return pa.table(names | {"similarity": similarity})
 
+    number = F.col("band_a") * n_bands + F.col("band_b")
     members, barred = (
-        rows.repartition(shuffle_partitions(vectors.sparkSession), *tile).groupBy(*tile)
+        rows.withColumn("tile", number).repartitionById(n_bands**2, "tile").groupBy("tile")
         for rows in (
             side("band_a", "band_b").unionByName(side("band_b", "band_a")),
             excluded.select("a", "b", band("a").alias("band_a"), band("b").alias("band_b")),
@@ -100,19 +110,28 @@ def _best_cells(
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     dimensions = len(left["vector"][0])
     of_a, of_b = (_as_matrix(side["vector"].combine_chunks(), dimensions) for side in (left, right))
-    products = np.round(of_a @ of_b.T, 9)
-    groups = [pc.index_in(side["group"], left["group"]).fill_null(-1) for side in (left, right)]
-    products[np.not_equal.outer(*(group.to_numpy() for group in groups))] = 0
-    for a, b in ((barred["a"], barred["b"]), (left["a"], left["a"])):
-        at = pa.table({"a": pc.index_in(a, left["a"]), "b": pc.index_in(b, right["a"])}).drop_null()
-        products[at["a"].to_numpy(), at["b"].to_numpy()] = 0
-
-    rows, found = np.arange(len(left)), []
-    for _ in range(count):
-        columns = products.argmax(axis=1)
-        best = products[rows, columns]
-        found.append((rows[best > 0], columns[best > 0], best[best > 0]))
-        products[rows, columns] = 0
+    group_a, group_b = (
+        pc.index_in(side["group"], left["group"]).fill_null(-1).to_numpy() for side in (left, right)
+    )
+    passed_over = pa.concat_tables(
+        pa.table({"a": pc.index_in(a, left["a"]), "b": pc.index_in(b, right["a"])}).drop_null()
+        for a, b in ((barred["a"], barred["b"]), (left["a"], left["a"]))
+    ).sort_by("a")
+    barred_a, barred_b = (column.to_numpy() for column in passed_over.columns)
+
+    height, found = max(1, STRIP_CELLS // len(right)), []
+    for top in range(0, len(left), height):
+        products = of_a[top : top + height] @ of_b.T
+        products.round(9, out=products)
+        products[np.not_equal.outer(group_a[top : top + height], group_b)] = 0
+        inside = slice(*np.searchsorted(barred_a, [top, top + height]))
+        products[barred_a[inside] - top, barred_b[inside]] = 0
+        rows = np.arange(len(products))
+        for _ in range(count):
+            columns = products.argmax(axis=1)
+            best = products[rows, columns]
+            found.append((top + rows[best > 0], columns[best > 0], best[best > 0]))
+            products[rows, columns] = 0
     return tuple(map(np.concatenate, zip(*found)))
 
 
