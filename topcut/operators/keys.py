@@ -80,14 +80,40 @@ def reporting_key_violations(table_name: str) -> Iterator[None]:
         raise
 
 
-def shared_keys(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def shared_keys(
+    stored: DataFrame, new: DataFrame, key: Sequence[str], together: Sequence[str] = ()
+) -> DataFrame:
     """The keys of stored rows that also occur among the new ones.
 
-    The stored rows are first narrowed by the key's leading column, so that a small delivery does
-    not send a large table through a shuffle.
+    Each side is first narrowed to the other's values of the key's leading column, so that only
+    their overlap is shuffled. For `together`, see `with_match`.
     """
     at_risk = rows_with_keys(stored.select(*key), new.select(key[0]))
-    return at_risk.join(new, list(key), "left_semi") if key[1:] else at_risk
+    if not key[1:]:
+        return at_risk
+    new = new.join(materialize(at_risk.select(key[0]).distinct()), key[0], "left_semi")
+    if together:
+        return with_match(at_risk, new, key, together).where("has_match").select(*key)
+    return at_risk.join(new, list(key), "left_semi")
+
+
+def with_match(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """Add `has_match`: whether one of `others` has the row's key. Null matches nothing.
+
+    `together` is a part of the key that only a few rows share, such as a team's. These travel side
+    by side and compress well, whereas a join would scatter them by the whole key.
+    """
+    marks = others.select(*key, F.lit(True).alias("_is_other")).dropna()
+    return (
+        rows.withColumn("_is_other", F.lit(False))
+        .unionByName(marks, allowMissingColumns=True)
+        .repartition(*together)
+        .withColumn("has_match", F.max("_is_other").over(Window.partitionBy(*key)))
+        .where(~F.col("_is_other"))
+        .drop("_is_other")
+    )
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
