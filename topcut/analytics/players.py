@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topcut.functions.scoring import STANDARD_SCORING, Scoring, made_top_cut
 from topcut.operators.joins import join_back, tiled_join
 from topcut.operators.ordering import in_slices, with_previous, with_sum_before
-from topcut.results import best_finishes, classify, dated_events, teams
+from topcut.results import best_finishes, classify, dated_events, teams, with_numbered_forms
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TOURNAMENTS
@@ -25,7 +25,8 @@ def player_careers(spark: SparkSession, source: str) -> DataFrame:
 def summarise_careers(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
     """One row per player. The longest gap and `mean_kept` are null for a single entry."""
     entries = (
-        appearances.groupBy("player_name", "event_id")
+        with_numbered_forms(appearances)
+        .groupBy("player_name", "event_id")
         .agg(F.min("placement").alias("placement"), F.collect_set("raw_name").alias("members"))
         .join(dated_events(tournaments), "event_id")
     )
