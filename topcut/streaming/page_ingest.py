@@ -57,9 +57,10 @@ def stream_page_ingest(
         )
         events = newer.select("event_id")
         parsed = parsed.join(events, "event_id", "left_semi")
-        rows, rejects = clean_appearances(extraction.standings(parsed))
+        origins = newer.select("event_id", "page_id")
+        rows, rejects = clean_appearances(extraction.standings(parsed), origins)
         changes = {
-            LIVE_APPEARANCES: rows.join(newer, "event_id"),
+            LIVE_APPEARANCES: rows,
             LIVE_PAGE_REJECTS: rejects.unionByName(extraction.unreadable(parsed)),
             APPLIED_PAGES: newer,
         }
