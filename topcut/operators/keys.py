@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topcut.operators.joins import rows_with_keys
+from topcut.operators.joins import lookup_table, rows_with_keys
 from topcut.sources.scratch import materialize
 
 _BAD_KEY = "repeated or null primary key: "
@@ -91,7 +91,8 @@ def shared_keys(
     at_risk = rows_with_keys(stored.select(*key), new.select(key[0]))
     if not key[1:]:
         return at_risk
-    new = new.join(materialize(at_risk.select(key[0]).distinct()), key[0], "left_semi")
+    overlap = lookup_table(materialize(at_risk.select(key[0]).distinct()))
+    new = new.join(overlap, key[0], "left_semi")
     if together:
         return with_match(at_risk, new, key, together).where("has_match").select(*key)
     return at_risk.join(new, list(key), "left_semi")
