@@ -33,6 +33,7 @@ def add_league(source: Source, teams: list[tuple]) -> str:
 
 @dataclass
 class Cost:
+    rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     most_rows_written: int = 0
@@ -61,6 +62,7 @@ def measured(spark, folder: Path):
         log.stop()
     for line in (logs / "tasks").read_text().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            cost.rows_read += task["Input Metrics"]["Records Read"]
             shuffle, output = task["Shuffle Write Metrics"], task["Output Metrics"]
             cost.rows_shuffled += shuffle["Shuffle Records Written"]
             cost.bytes_shuffled += shuffle["Shuffle Bytes Written"]

@@ -1,7 +1,7 @@
 """An append compares keys only where stored and new tournaments overlap."""
 
 from tests.growth.support import FIELD_SIZE, N_TEAMS, add_league, league, measured
-from tests.support import at, rows_of
+from tests.support import assert_same_rows, at, rows_of, team
 from topcut.plans.merges import append_appearances
 
 
@@ -13,3 +13,39 @@ def test_rows_of_new_tournaments_are_shuffled_only_to_be_stored(spread_out, sour
         found = rows_of(append_appearances(spread_out, source.add(scraped_standings=scraped).path))
     assert sorted(found) == [(0, 234, 6, 234, 240), *((n, 0, 240, 0, 240) for n in range(1, 100))]
     assert cost.rows_shuffled < 14 * N_TEAMS
+
+
+def test_the_stored_table_is_read_once_to_compare_and_once_to_count(
+    spark, source, target, tmp_path
+):
+    teams = league()
+    append_appearances(spark, add_league(source, teams), target)
+    scraped = [
+        (event, at(0), n, str(n), player, "Peru", [*members, "Elm"])
+        for event, n, player, members in (teams[0], teams[-1])
+    ]
+    source.add(scraped_standings=scraped)
+    with measured(spark, tmp_path) as cost:
+        found = rows_of(append_appearances(spark, source.path, target))
+    assert_same_rows(found, source.stated("append_appearances"))
+    assert cost.rows_read < 3 * 6 * N_TEAMS
+
+
+def test_null_blank_and_repeated_standings_are_counted_once_or_not_at_all(spark, source, target):
+    repeated = (1, at(0), 0, "1", "Ana", None, ["Elm", "Fern", "Fern", "", None])
+    source.add(
+        appearances=[row for event in (1, 2, 3) for row in team(event, 1, "Ana", ["Elm"])],
+        scraped_standings=[
+            repeated,
+            repeated,
+            (1, at(0), 1, "2", None, "Peru", ["Elm"]),
+            (2, at(0), 0, "1", "ana", "Peru", ["Elm"]),
+            (4, at(0), 0, "1", "Ana", "Peru", ["Elm"]),
+            (5, at(0), 0, "1", "Ana", "Peru", None),
+            (None, at(0), 0, "1", "Ana", "Peru", ["Elm"]),
+        ],
+    )
+    first = [(1, 1, 1, 1, 2), (2, 1, 1, 0, 2), (3, 1, 0, 0, 1), (4, 0, 1, 0, 1)]
+    again = [(1, 2, 0, 2, 2), (2, 2, 0, 1, 2), (3, 1, 0, 0, 1), (4, 1, 0, 1, 1)]
+    assert_same_rows(append_appearances(spark, source.path, target), first)
+    assert_same_rows(append_appearances(spark, source.path, target), again)

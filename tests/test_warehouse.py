@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows
-from topcut.operators.keys import KeyViolation
+from topcut.operators.keys import KeyViolation, find_overlap
 from topcut.sources import scratch
 from topcut.sources.inputs import read_table
 from topcut.sources.warehouse import Warehouse
@@ -44,6 +44,16 @@ def test_an_append_may_not_repeat_a_stored_key(spark, target):
         warehouse.draft_append(NUMBERS, numbers(spark, [1, 2]))
 
 
+def test_an_append_is_checked_against_an_overlap_found_earlier(spark, target):
+    warehouse = Warehouse(spark, target)
+    stored = warehouse.replace(NUMBERS, numbers(spark, [1, 3]))
+    overlap = find_overlap(stored, numbers(spark, [1, 2]), NUMBERS.key)
+    with pytest.raises(KeyViolation):
+        warehouse.draft_append(NUMBERS, numbers(spark, [1, 2]), overlap)
+    draft = warehouse.draft_append(NUMBERS, numbers(spark, [2]), overlap)
+    assert_same_rows(warehouse.read_draft(draft).select("id"), [(1,), (2,), (3,)])
+
+
 def test_a_merge_rewrites_only_the_files_that_it_touches(spread_out, tmp_path):
     warehouse = Warehouse(spread_out, str(tmp_path / "a target ü"))
     before = set(warehouse.replace(NUMBERS, numbers(spread_out, range(80))).inputFiles())

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ class KeyViolation(ValueError):
     """A table's rows hold a repeated or null primary key."""
 
 
+class Overlap(NamedTuple):
+    """The stored `keys` that some new rows could repeat, and their distinct `leading` values."""
+
+    keys: DataFrame
+    leading: DataFrame
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of each key that comes first in `order`.
 
@@ -80,22 +88,37 @@ def reporting_key_violations(table_name: str) -> Iterator[None]:
         raise
 
 
+def find_overlap(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> Overlap:
+    """Scan the stored rows once, for any number of comparisons with the new ones or some of them.
+
+    Of the new rows, only the key's leading column is needed.
+    """
+    at_risk = materialize(rows_with_keys(stored.select(*key), new.select(key[0])))
+    return _overlap_of(at_risk, key)
+
+
 def shared_keys(
-    stored: DataFrame, new: DataFrame, key: Sequence[str], together: Sequence[str] = ()
+    stored: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    together: Sequence[str] = (),
+    overlap: Overlap | None = None,
 ) -> DataFrame:
     """The keys of stored rows that also occur among the new ones.
 
     Each side is first narrowed to the other's values of the key's leading column, so that only
-    their overlap is shuffled. For `together`, see `with_match`.
+    their overlap is shuffled. Given that `overlap` from `find_overlap`, the stored rows are not
+    read again. For `together`, see `with_match`.
     """
-    at_risk = rows_with_keys(stored.select(*key), new.select(key[0]))
-    if not key[1:]:
-        return at_risk
-    overlap = lookup_table(materialize(at_risk.select(key[0]).distinct()))
-    new = new.join(overlap, key[0], "left_semi")
+    if overlap is None:
+        at_risk = rows_with_keys(stored.select(*key), new.select(key[0]))
+        if not key[1:]:
+            return at_risk
+        overlap = _overlap_of(at_risk, key)
+    new = new.join(overlap.leading, key[0], "left_semi")
     if together:
-        return with_match(at_risk, new, key, together).where("has_match").select(*key)
-    return at_risk.join(new, list(key), "left_semi")
+        return with_match(overlap.keys, new, key, together).where("has_match").select(*key)
+    return overlap.keys.join(new, list(key), "left_semi")
 
 
 def with_match(
@@ -124,5 +147,9 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(materialize(shared_keys(stored, rows, key)), list(key), "left_anti")
 
 
+def _overlap_of(at_risk: DataFrame, key: Sequence[str]) -> Overlap:
+    return Overlap(at_risk, lookup_table(materialize(at_risk.select(key[0]).distinct())))
+
+
 def _holds_null(key: Sequence[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in key))

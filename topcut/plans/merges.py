@@ -4,7 +4,7 @@ A target that does not hold the table yet starts from a copy of the source's. Ea
 repeated with the same input without changing the table again.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from topcut.ingest.changes import Change, results_change, tournament_change
 from topcut.ingest.cleaning import clean_appearances, latest_standings
 from topcut.ingest.rejects import STANDINGS_REJECTS, TOURNAMENT_REJECTS
 from topcut.operators.joins import lookup_table
-from topcut.operators.keys import shared_keys, with_match
+from topcut.operators.keys import find_overlap, shared_keys, with_match
 from topcut.session import concurrently
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
-from topcut.sources.warehouse import Warehouse
+from topcut.sources.warehouse import Draft, Warehouse
 from topcut.tables import (
     APPEARANCES,
     CATALOG_PAGES,
@@ -72,27 +72,39 @@ def append_appearances(spark: SparkSession, source: str, target: str | None = No
     """
     warehouse = Warehouse(spark, target)
     before = _stored(warehouse, source, APPEARANCES)
+    paths_before = set(warehouse.paths[APPEARANCES.name])
     scraped = clean_appearances(latest_standings(read_table(spark, source, SCRAPED_STANDINGS)))
     offered = materialize(scraped.rows)
-    nearby = warehouse.read(APPEARANCES, near=offered)
-    skipped = materialize(shared_keys(nearby, offered, APPEARANCES.key, TEAM_KEY))
-    repeated = lookup_table(materialize(skipped.select("event_id").distinct()))
+    n_offered = materialize(_rows_per_event(offered, "n_offered"))
+    nearby = warehouse.read(APPEARANCES, near=n_offered)
+    overlap = find_overlap(nearby, n_offered, APPEARANCES.key)
+    skipped = materialize(shared_keys(nearby, offered, APPEARANCES.key, TEAM_KEY, overlap))
+    n_skipped = materialize(_rows_per_event(skipped, "n_skipped"))
+    repeated = lookup_table(n_skipped.select("event_id"))
     in_doubt, fresh = (offered.join(repeated, "event_id", how) for how in ("semi", "anti"))
     missing = with_match(in_doubt, skipped, APPEARANCES.key, TEAM_KEY).where(~F.col("has_match"))
     added = fresh.unionByName(materialize(missing.drop("has_match")))
     drafts = [
-        lambda: warehouse.draft_append(APPEARANCES, added),
+        lambda: warehouse.draft_append(APPEARANCES, added, overlap),
         lambda: warehouse.draft(STANDINGS_REJECTS, scraped.rejects),
     ]
     warehouse.publish(*concurrently(spark, drafts))
 
-    after = warehouse.read(APPEARANCES)
-    counted = {"n_before": before, "n_added": added, "n_skipped": skipped, "n_after": after}
-    tagged = [rows.select("event_id", F.lit(name).alias("tag")) for name, rows in counted.items()]
+    # The table now consists of its earlier folders and the new ones, and each is read back once.
+    new_paths = [path for path in warehouse.paths[APPEARANCES.name] if path not in paths_before]
+    written = warehouse.read_draft(Draft(APPEARANCES, new_paths))
+    ones = {"n_before": before, "n_written": written}
+    counts = [rows.select("event_id", F.lit(1).alias(name)) for name, rows in ones.items()]
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     return (
-        reduce(DataFrame.unionByName, tagged)
+        reduce(stack, [*counts, n_offered, n_skipped])
         .groupBy("event_id")
-        .agg(*(F.count_if(F.col("tag") == name).alias(name) for name in counted))
+        .agg(
+            _total("n_before").alias("n_before"),
+            (_total("n_offered") - _total("n_skipped")).alias("n_added"),
+            _total("n_skipped").alias("n_skipped"),
+            (_total("n_before") + _total("n_written")).alias("n_after"),
+        )
     )
 
 
@@ -130,6 +142,14 @@ def _publish_change(warehouse: Warehouse, table: Table, quarantine: Table, chang
     warehouse.publish(*concurrently(warehouse.spark, drafts))
 
 
+def _rows_per_event(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("event_id").agg(F.count("*").alias(name))
+
+
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
 def _whole_rows(rows: DataFrame, table: Table, name: str) -> DataFrame:
     return rows.select(*table.key, F.struct(*table.columns).alias(name))
 

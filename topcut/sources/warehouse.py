@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topcut.operators.keys import (
     KeyViolation,
+    Overlap,
     reporting_key_violations,
     shared_keys,
     with_key_check,
@@ -96,9 +97,12 @@ class Warehouse:
         """Drafts of several tables, written side by side."""
         return concurrently(self.spark, [partial(self.draft, *item) for item in contents.items()])
 
-    def draft_append(self, table: Table, rows: DataFrame) -> Draft:
-        """A draft of the stored rows, whose files stay as they are, plus these rows."""
-        return self._together(self.paths.get(table.name, []), self.draft(table, rows))
+    def draft_append(self, table: Table, rows: DataFrame, overlap: Overlap | None = None) -> Draft:
+        """A draft of the stored rows, whose files stay as they are, plus these rows.
+
+        An `overlap` that was found for all of these rows spares the key check a scan of the table.
+        """
+        return self._together(self.paths.get(table.name, []), self.draft(table, rows), overlap)
 
     def draft_merge(self, table: Table, rows: DataFrame, replaced: DataFrame) -> Draft:
         """A draft in which `rows` take the place of all stored rows that match `replaced`.
@@ -164,12 +168,14 @@ class Warehouse:
         kept = self.read_draft(Draft(table, touched)).join(replaced, replaced.columns, "left_anti")
         return sorted(set(paths).difference(touched)) + self._write(table, table.conform(kept))
 
-    def _together(self, stored_paths: list[str], added: Draft) -> Draft:
+    def _together(
+        self, stored_paths: list[str], added: Draft, overlap: Overlap | None = None
+    ) -> Draft:
         """Check the key after a change. Each part has passed alone, so only a clash is left."""
         table = added.table
         if table.key and (at_risk := paths_in(stored_paths, map(bucket_of, added.paths))):
-            stored = self.read_draft(Draft(table, at_risk))
-            if clash := shared_keys(stored, self.read_draft(added), table.key).first():
+            stored, new = self.read_draft(Draft(table, at_risk)), self.read_draft(added)
+            if clash := shared_keys(stored, new, table.key, overlap=overlap).first():
                 raise KeyViolation(f"{table.name} already holds the primary key {clash.asDict()}")
         return Draft(table, stored_paths + added.paths, replaces_all=False)
 
