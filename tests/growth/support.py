@@ -36,6 +36,7 @@ class Cost:
     rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    most_rows_shuffled: int = 0
     most_rows_written: int = 0
 
 
@@ -66,5 +67,7 @@ def measured(spark, folder: Path):
             shuffle, output = task["Shuffle Write Metrics"], task["Output Metrics"]
             cost.rows_shuffled += shuffle["Shuffle Records Written"]
             cost.bytes_shuffled += shuffle["Shuffle Bytes Written"]
+            shuffled = shuffle["Shuffle Records Written"]
+            cost.most_rows_shuffled = max(cost.most_rows_shuffled, shuffled)
             cost.most_rows_written = max(cost.most_rows_written, output["Records Written"])
     assert cost.rows_shuffled, "the event log holds no shuffle"

player_careers: hold fewer and narrower rows in each task

Symptom: Summarising careers spilled to disk once a scan task held more than about a million appearances and memory was short.
Evidence: Gathering members sorts every row of a task, and tasks were sized by compressed bytes; the second window also carried two teams per entry, and each missed top eight made a group of its own.
Fix: Let scan tasks and shuffle partitions follow the number of appearances, with at most 8 MB read per task; compare members before the second window, and group a player's misses together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 1003 s, shuffle 4.63 -> 3.94 GB, spill 1.38 -> 0.00 GB, read 1.27 -> 1.29 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 436 -> 111 MB; at 6 GB of input CPU 4498 -> 4033 s, shuffle 28.64 -> 24.50 GB, spill 8.20 -> 0.00 GB, read 7.46 -> 7.67 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 772 -> 252 MB; with hot keys, at 1 GB of input CPU 917 -> 937 s, shuffle 4.63 -> 3.94 GB, spill 1.04 -> 0.00 GB, read 1.27 -> 1.29 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 436 -> 111 MB.

@@ -1,18 +1,31 @@
 """Players over time: careers, current form, rivalries and retention. Names compare exactly."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topcut.functions.scoring import STANDARD_SCORING, Scoring, made_top_cut
 from topcut.operators.joins import join_back, tiled_join
 from topcut.operators.ordering import in_slices, with_previous, with_sum_before
-from topcut.results import best_finishes, classify, dated_events, teams, with_numbered_forms
+from topcut.results import (
+    best_finishes,
+    classify,
+    dated_events,
+    form_numbers,
+    teams,
+    with_numbered_forms,
+)
+from topcut.session import small_tasks
 from topcut.sources.inputs import read_table, read_tables
 from topcut.sources.scratch import materialize
 from topcut.tables import APPEARANCES, TOURNAMENTS
 
 FORM_DAYS = 365
 
+# The appearances that one task gathers into entries and careers.
+APPEARANCES_PER_TASK = 1_000_000
+
 
 def player_careers(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each career: span, top-eight streak, longest break and members kept between events.
@@ -23,26 +36,44 @@ def player_careers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def summarise_careers(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
-    """One row per player. The longest gap and `mean_kept` are null for a single entry."""
+    """One row per player. The longest gap and `mean_kept` are null for a single entry.
+
+    Gathering members and ordering entries sort all rows of a task, so the number of tasks follows
+    the appearances. These are counted in the scan that lists their names.
+    """
+    names = materialize(appearances.groupBy("raw_name").count())
+    n_tasks = ceil((names.agg(F.sum("count")).first()[0] or 0) / APPEARANCES_PER_TASK)
+    numbered = with_numbered_forms(appearances, form_numbers(names))
+    with small_tasks(appearances.sparkSession, n_tasks):
+        return materialize(_careers(tournaments, numbered))
+
+
+def _careers(tournaments: DataFrame, appearances: DataFrame) -> DataFrame:
     entries = (
-        with_numbered_forms(appearances)
-        .groupBy("player_name", "event_id")
+        appearances.groupBy("player_name", "event_id")
         .agg(F.min("placement").alias("placement"), F.collect_set("raw_name").alias("members"))
         .join(dated_events(tournaments), "event_id")
     )
     entries = in_slices(entries, "player_name", "played_on", "event_id")
-    # The top-eight finishes of one streak have the same number of misses before them.
+    # Members are compared first, so that the next sort carries a number instead of two teams.
+    entries = with_previous(entries, ["player_name"], "played_on", "members").withColumns(
+        {
+            "gap_days": F.datediff("played_on", "previous.played_on"),
+            "n_kept": F.array_size(F.array_intersect("members", "previous.members")),
+        }
+    )
+    # The top-eight finishes of one streak have the same number of misses before them. A player's
+    # other entries make one group.
     entries = with_sum_before(entries, ["player_name"], (~made_top_cut()).cast("int"), "n_misses")
-    entries = with_previous(entries, ["player_name"], "played_on", "members")
     return (
-        entries.groupBy("player_name", "n_misses")
+        entries.groupBy("player_name", F.when(made_top_cut(), F.col("n_misses")))
         .agg(
             F.min("played_on").alias("first_date"),
             F.max("played_on").alias("last_date"),
             F.count("*").alias("n_events"),
             F.count_if(made_top_cut()).alias("streak"),
-            F.max(F.datediff("played_on", "previous.played_on")).alias("gap_days"),
-            F.sum(F.array_size(F.array_intersect("members", "previous.members"))).alias("n_kept"),
+            F.max("gap_days").alias("gap_days"),
+            F.sum("n_kept").alias("n_kept"),
         )
         .groupBy("player_name")
         .agg(

@@ -25,6 +25,14 @@ NEW_SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# What a task reads from files or a shuffle, compressed, where it has to hold all its rows at once.
+SMALL_TASK_BYTES = 8 << 20
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def apply_job_defaults(spark: SparkSession) -> None:
     """Turn on the settings that the jobs are designed for, unless the session has chosen."""
@@ -46,6 +54,31 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, min_partitions: int) -> Iterator[None]:
+    """Run the actions of this block in small tasks, asking scans and shuffles for so many at least.
+
+    Spark sizes tasks by compressed bytes, and short, repetitive rows take many times as much room
+    in a sort. A session whose tasks are smaller already keeps them.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {name: min(in_bytes(spark.conf.get(name)), SMALL_TASK_BYTES) for name in TASK_SIZES}
+    n_scan_tasks = spark.conf.get(MIN_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism
+    settings[MIN_SCAN_TASKS] = max(int(n_scan_tasks), min_partitions)
+    settings["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), min_partitions)
+    chosen = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in chosen.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and partition counts are left to the launcher."""
     chosen = NEW_SESSION_DEFAULTS | dict(settings or {})
