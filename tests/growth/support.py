@@ -3,7 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from tests.support import Source, team, tournament
@@ -38,6 +38,7 @@ class Cost:
     bytes_shuffled: int = 0
     most_rows_shuffled: int = 0
     most_rows_written: int = 0
+    final_plans: dict[int, set[str]] = field(default_factory=dict)
 
 
 @contextmanager
@@ -62,7 +63,10 @@ def measured(spark, folder: Path):
         context.removeSparkListener(log)
         log.stop()
     for line in (logs / "tasks").read_text().splitlines():
-        if task := json.loads(line).get("Task Metrics"):
+        event = json.loads(line)
+        if plan := event.get("sparkPlanInfo"):
+            cost.final_plans[event["executionId"]] = _operators(plan)
+        if task := event.get("Task Metrics"):
             cost.rows_read += task["Input Metrics"]["Records Read"]
             shuffle, output = task["Shuffle Write Metrics"], task["Output Metrics"]
             cost.rows_shuffled += shuffle["Shuffle Records Written"]
@@ -71,3 +75,7 @@ def measured(spark, folder: Path):
             cost.most_rows_shuffled = max(cost.most_rows_shuffled, shuffled)
             cost.most_rows_written = max(cost.most_rows_written, output["Records Written"])
     assert cost.rows_shuffled, "the event log holds no shuffle"
+
+
+def _operators(plan: dict) -> set[str]:
+    return {plan["nodeName"]}.union(*map(_operators, plan["children"]))
